@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laborlake.analytics.rankings import top_rows
 from laborlake.analytics.totals import county_totals
-from laborlake.functions.geography import fips_state, label_county, label_state
+from laborlake.functions.geography import fips_state, label_county, label_postal_code, label_state
 from laborlake.functions.numbers import percent
 from laborlake.operators.county_years import by_year, county_series, has_counts, has_key, one_per_year, usable_counts
 from laborlake.operators.panel import add_state_name, filter_panel
@@ -95,7 +95,7 @@ def chart_data(raw: DataFrame, state: str, year: int, bars: int = 10) -> DataFra
     """
     label = F.col("county_state")
     rows = raw.where(has_key() & has_counts()).select(
-        *KEY, "labor_force", "unemployed", label_state(label).alias("state"), label_county(label).alias("county")
+        *KEY, "labor_force", "unemployed", label_postal_code(label).alias("state"), label_county(label).alias("county")
     )
     areas = materialize(
         one_per_year(rows.drop("county"))

@@ -12,6 +12,11 @@ from laborlake.functions.geography import US_STATES
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a statement with this name."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The complete text of the statement with this name."""
     if name == "state_names":

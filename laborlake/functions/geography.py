@@ -91,6 +91,11 @@ def label_state(label: Column) -> Column:
     return F.when(label.contains(LABEL_SEPARATOR), F.substring_index(two_pieces, LABEL_SEPARATOR, -1))
 
 
+def label_postal_code(label: Column) -> Column:
+    """Like :func:`label_state`, but the District of Columbia, whose label has one piece, gives ``DC``."""
+    return F.when(label == US_STATES["DC"], "DC").otherwise(label_state(label))
+
+
 def label_ending(label: Column) -> Column:
     """The text after the last separator, or null without one. ``A, B, TX`` gives ``TX``."""
     return F.when(label.contains(LABEL_SEPARATOR), F.substring_index(label, LABEL_SEPARATOR, -1))

@@ -84,10 +84,7 @@ def cluster_county_histories(
     histories = materialize(complete.withColumn("mean_rate", total / years))
     starts = _starting_centers(histories, k, seed)
     centers, means, sizes = _search(histories, starts) if starts.size else ([], [], [])
-    summary = [
-        {"cluster_no": number, "counties": int(size), "mean_shape": mean.tolist()}
-        for number, (size, mean) in enumerate(zip(sizes, means), start=1)
-    ]
+    summary = [(number, int(size), mean.tolist()) for number, (size, mean) in enumerate(zip(sizes, means), start=1)]
     write_parquet(literal_table(raw.sparkSession, summary, CLUSTERS), summary_path)
 
     @F.pandas_udf("cluster_no int, distance double")

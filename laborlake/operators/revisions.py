@@ -37,7 +37,7 @@ def _versions_by_window(revisions: DataFrame) -> DataFrame:
 
 def _versions_by_slices(revisions: DataFrame) -> DataFrame:
     sliced = slice_evenly(revisions.distinct(), [*KEY, *RELEASE_ORDER])
-    numbered = number_within_groups(sliced, KEY, RELEASE_ORDER)
+    numbered = number_within_groups(sliced, KEY, RELEASE_ORDER).drop("group_size")
     successors = numbered.select(
         *KEY, (F.col("position") - 1).alias("position"), F.col("released_at").alias("valid_to")
     )

@@ -1,6 +1,6 @@
 """Loading many years at once: straight through to the warehouse, or in steps that survive a stop."""
 
-from dataclasses import asdict
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,7 +81,7 @@ def resume_backfill(
     open_years = [year for year in year_range(first, last) if year not in finished]
     for step in _consecutive_steps(open_years, years_per_step):
         report = load_workbooks(files, lake, step[0], step[-1], clear_missing_years=True)
-        entries = [{**asdict(load), "finished_in_run": run} for load in report.years]
+        entries = [(*astuple(load), run) for load in report.years]
         # At most a hundred rows; as a single file they become visible all at once.
         literal_table(spark, entries, PROGRESS).coalesce(1).write.parquet(_progress_path(lake, backfill), mode="append")
     return finished_years(spark, lake, backfill)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.functions.geography import LABEL_SEPARATOR, US_STATES, label_state, state_name
+from laborlake.functions.geography import LABEL_SEPARATOR, US_STATES, label_postal_code, label_state, state_name
 from laborlake.functions.rules import first_that_applies
 from laborlake.scaling.reuse import broadcast_if_small
 
@@ -36,9 +36,8 @@ def repair_blank_states(raw: DataFrame) -> DataFrame:
     The most frequent postal code wins, and the alphabetically first on a tie. ``state_source``
     says where the state came from: ``label``, ``code`` or ``none``.
     """
-    label = F.col("county_state")
-    own_code = F.when(label == US_STATES["DC"], "DC").when(F.col("piece").isin(list(US_STATES)), F.col("piece"))
-    rows = raw.withColumn("piece", label_state(label)).withColumn("own_code", own_code)
+    own_code = F.when(F.col("piece").isin(list(US_STATES)), F.col("piece"))
+    rows = raw.withColumn("piece", label_postal_code(F.col("county_state"))).withColumn("own_code", own_code)
     votes = rows.groupBy("state_fips", "own_code").count().dropna()
     usual = votes.groupBy("state_fips").agg(
         F.min_by("own_code", F.struct(-F.col("count"), "own_code")).alias("usual_code")

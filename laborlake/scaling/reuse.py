@@ -1,8 +1,7 @@
 """Computing a DataFrame once for several uses, in ways that survive the loss of an executor."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +31,9 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: Schema) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: Schema) -> DataFrame:
     """A handful of rows as a DataFrame that lives in the plan and needs no Python task to read."""
-    columns = {name: [row[name] for row in rows] for name in schema}
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema)}
     return spark.createDataFrame(pa.table(columns), ddl(schema))
 
 

@@ -1,36 +1,44 @@
 """Merging many small Parquet files into few."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake import storage
-from laborlake.scaling.reuse import broadcast_if_small
+from laborlake.scaling.reuse import literal_table
 from laborlake.schemas import ddl
 from laborlake.sources.parquet import detect_schema
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+_REPORT = dict.fromkeys(["row_count", "files_before", "files_after"], "bigint")
 
-def _with_file_facts(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    # Structs are equal even where their fields are null, so the null partition joins like any other.
-    return rows.select(
-        "*",
-        F.struct(F.lit(0).alias("root"), *partition_by).alias("_folder"),
-        F.xxhash64("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_size").alias("_bytes"),
-        F.col("_metadata.row_index").alias("_row"),
+
+def _inventory(scan: DataFrame, partition_by: Sequence[str]) -> dict[tuple, Row]:
+    """The ``rows``, ``files`` and ``bytes`` of each partition folder. No column is read for this."""
+    files = scan.groupBy(*partition_by, "_metadata.file_path", "_metadata.file_size").count()
+    folders = files.groupBy(*partition_by).agg(
+        F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
     )
+    return {tuple(row[name] for name in partition_by): row for row in folders.collect()}
 
 
-def _inventory(rows: DataFrame) -> DataFrame:
-    files = rows.groupBy("_folder", "_file", "_bytes").count()
-    return broadcast_if_small(
-        files.groupBy("_folder").agg(
-            F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("_bytes").alias("bytes")
-        )
-    )
+def _one_task_per_file(scan: DataFrame, partition_by: Sequence[str], file_counts: dict[tuple, int]) -> DataFrame:
+    """Give each partition its own run of tasks and deal its rows evenly among them."""
+    plan, task_count = [], 0
+    for partition, file_count in file_counts.items():
+        plan.append((*partition, task_count, file_count))
+        task_count += file_count
+    if partition_by:
+        keys = {f"_{name}": dict(scan.dtypes)[name] for name in partition_by}
+        tasks = literal_table(scan.sparkSession, plan, {**keys, "_first_task": "int", "_files": "int"})
+        rows = scan.join(tasks, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in partition_by])
+    else:
+        rows = scan.withColumns({"_first_task": F.lit(0), "_files": F.lit(task_count)})
+    task = F.col("_first_task") + F.pmod(F.hash("_metadata.file_size", "_metadata.row_index"), "_files")
+    return rows.select(*scan.columns, task.alias("_task")).repartitionById(max(task_count, 1), "_task").drop("_task")
 
 
 def compact_parquet(
@@ -41,7 +49,7 @@ def compact_parquet(
     file_bytes: int = TARGET_FILE_BYTES,
     files: int | None = None,
 ) -> DataFrame:
-    """Copy a dataset into files of about ``file_bytes``, or into at most ``files`` per partition.
+    """Copy a dataset into files of about ``file_bytes``, or into ``files`` files per partition.
 
     The source stays as it is and no partition gains files. Fails if the row counts of the two
     folders differ. Returns ``row_count``, ``files_before`` and ``files_after`` per partition.
@@ -50,25 +58,14 @@ def compact_parquet(
     if inner.startswith(outer):
         raise ValueError("the source and the target of a compaction must be separate folders")
     schema = detect_schema(spark, source)
-    rows = _with_file_facts(spark.read.schema(ddl(schema)).parquet(source), partition_by)
-    wanted = F.lit(files) if files else F.ceil(F.col("bytes") / file_bytes)
-    before = _inventory(rows).withColumn("_wanted", F.least("files", wanted))
-    task_count = before.agg(F.sum("_wanted")).first()[0] or 1
-    (
-        rows.join(before.select("_folder", "_wanted"), "_folder")
-        .repartition(task_count, *partition_by, F.pmod(F.xxhash64("_file", "_row"), "_wanted"))
-        .select(*schema)
-        .write.option("partitionOverwriteMode", "static")
-        .parquet(target, mode="overwrite", partitionBy=list(partition_by))
-    )
+    scan = spark.read.schema(ddl(schema)).parquet(source)
+    before = _inventory(scan, partition_by)
+    file_counts = {key: min(found.files, files or math.ceil(found.bytes / file_bytes)) for key, found in before.items()}
+    writer = _one_task_per_file(scan, partition_by, file_counts).write.option("partitionOverwriteMode", "static")
+    writer.parquet(target, mode="overwrite", partitionBy=list(partition_by))
 
-    after = _inventory(_with_file_facts(spark.read.schema(ddl(schema)).parquet(target), partition_by))
-    both = before.alias("before").join(after.alias("after"), "_folder", "left")
-    if not both.where("NOT before.rows <=> after.rows").isEmpty():
+    after = _inventory(spark.read.schema(ddl(schema)).parquet(target), partition_by)
+    if {key: found.rows for key, found in after.items()} != {key: found.rows for key, found in before.items()}:
         raise RuntimeError(f"{target} does not hold as many rows as {source}")
-    return both.select(
-        *(F.col("_folder")[name].alias(name) for name in partition_by),
-        F.col("after.rows").alias("row_count"),
-        F.col("before.files").alias("files_before"),
-        F.col("after.files").alias("files_after"),
-    )
+    report = [(*key, found.rows, before[key].files, found.files) for key, found in after.items()]
+    return literal_table(spark, report, {**{name: schema[name] for name in partition_by}, **_REPORT})

@@ -1,5 +1,7 @@
 """An inbox of arriving files and the progress of the job that reads it."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,18 @@ class Feed:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
+@contextmanager
+def stored_batch(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
+    """The output of a stateful stream as an ordinary table of ``spark``, for the length of a block.
+
+    The state is then updated once however often the rows are used, and joins on them get the
+    adaptive execution that a stateful stream's own session has switched off.
+    """
+    with storage.temporary_folder(spark) as folder:
+        batch.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(batch.schema).parquet(f"{folder}/rows")
+
+
 def batch_folder(table: str, batch_id: int) -> str:
     """The part of a table that one batch writes."""
     return f"{table}/{BATCH}={batch_id}"

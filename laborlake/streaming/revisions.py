@@ -10,12 +10,12 @@ from laborlake import storage
 from laborlake.functions.rules import first_that_applies
 from laborlake.operators.county_years import has_key, one_per_year, usable_counts
 from laborlake.operators.revisions import latest_revisions
-from laborlake.scaling.reuse import cached, literal_table
+from laborlake.scaling.reuse import literal_table
 from laborlake.scaling.skew import salted_join
 from laborlake.schemas import FIGURES, KEY, REVISIONS, ddl
 from laborlake.sinks.parquet import distinct_years, finish_rewrites, rewrite_years, write_parquet
 from laborlake.sources.parquet import read_year_folders, read_yearly_parquet
-from laborlake.streaming.feeds import Feed, append_batch, read_batches
+from laborlake.streaming.feeds import Feed, append_batch, read_batches, stored_batch
 
 LATEST_FIGURES = {name: REVISIONS[name] for name in (*KEY, "revision_id", "released_at", "county_state", *FIGURES)}
 DAILY_COUNTS = {
@@ -44,9 +44,9 @@ def track_latest_figures(spark: SparkSession, feed: Feed, table: str) -> Streami
     A batch rewrites only the years it touches.
     """
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
         finish_rewrites(spark, table)
-        with cached(changed):
+        with stored_batch(spark, batch) as changed:
             years = distinct_years(changed)
             stored = read_year_folders(spark, table, LATEST_FIGURES, years).select(*LATEST_FIGURES)
             restated = changed.where(~F.col("withdrawn")).select(*LATEST_FIGURES)
@@ -121,8 +121,8 @@ def raise_revision_alerts(raw: DataFrame, feed: Feed, table: str, change_pct: in
     """Append the :func:`revision_alerts` of each batch to a table, once per revision."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            append_batch(revision_alerts(batch, raw, change_pct), table, batch_id)
+        with stored_batch(raw.sparkSession, batch) as arrived:
+            append_batch(revision_alerts(arrived, raw, change_pct), table, batch_id)
 
     revisions = feed.read(raw.sparkSession, REVISIONS).where(has_key())
     first_deliveries = revisions.select("revision_id", *KEY, "withdrawn", "unemployed").dropDuplicates(["revision_id"])
