@@ -18,6 +18,7 @@ from laborlake.operators.county_years import county_series, greatest_per_key, us
 from laborlake.operators.population import STANDARD_POPULATION_LAYOUT
 from laborlake.operators.sheets import cell
 from laborlake.scaling.near_names import join_within_two_edits
+from laborlake.scaling.reuse import materialize
 from laborlake.scaling.skew import salted_join
 from laborlake.schemas import LAST_YEAR
 
@@ -84,12 +85,14 @@ def match_population_labels(raw: DataFrame, sheets: DataFrame, year: int = LAST_
     )
     areas = (
         _listed_areas(sheets)
-        .groupBy(label_ending(area).alias("state"), F.lower(without_leading_dot(label_stem(area))).alias("name"))
+        .withColumn("stem", label_stem(area))
+        .groupBy(label_ending(area).alias("state"), F.lower(without_leading_dot(F.col("stem"))).alias("name"))
         .agg(F.min(area).alias("area"))
     )
-    exact = labels.join(areas, ["state", "name"], "left")
+    names = materialize(labels.join(areas, ["state", "name"], "full"))
+    exact = names.where(label.isNotNull())
     unmatched = exact.where(area.isNull()).drop("area")
-    near = join_within_two_edits(unmatched, areas, "state", "name").select(label, "distance", area)
+    near = join_within_two_edits(unmatched, names.where(area.isNotNull()).drop("county_state"), "state", "name")
     candidates = exact.select(label, F.when(area.isNotNull(), 0).alias("distance"), area).unionByName(near)
     nearest = F.min(F.when(area.isNotNull(), F.struct("distance", area)))
     return candidates.groupBy(label).agg(nearest["area"].alias("area"), nearest["distance"].alias("distance"))

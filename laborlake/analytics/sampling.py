@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions.geography import fips_state
 from laborlake.scaling.ranking import SLICE, number_within_groups
+from laborlake.scaling.reuse import materialize
 from laborlake.scaling.skew import salted_join
 from laborlake.session import shuffle_width
 from laborlake.sinks.parquet import write_parquet
@@ -20,12 +21,8 @@ def draw_counties(raw: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataF
         raise ValueError(f"the fraction must lie above 0 and not above 1, not {fraction}")
     slice_bits = shuffle_width(raw.sparkSession).bit_length()
     ticket = F.xxhash64(F.lit(seed), "fips")
-    counties = (
-        raw.where(F.isnotnull("fips"))
-        .groupBy("fips")
-        .agg(F.count("*").alias("row_count"))
-        .withColumns({"stratum": fips_state(), "ticket": ticket, SLICE: F.shiftright(ticket, 64 - slice_bits)})
-    )
+    sizes = materialize(raw.where(F.isnotnull("fips")).groupBy("fips").agg(F.count("*").alias("row_count")))
+    counties = sizes.withColumns({"stratum": fips_state(), "ticket": ticket, SLICE: F.shiftright(ticket, 64 - slice_bits)})
     quota = F.greatest(F.round(F.col("group_size") * fraction), F.lit(1))
     return number_within_groups(counties, ["stratum"], ["ticket", "fips"]).select(
         "fips",

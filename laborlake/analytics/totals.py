@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from laborlake.functions.geography import fips_state
 from laborlake.functions.numbers import percent
 from laborlake.operators.county_years import county_series, one_per_year, usable_counts, year_before
+from laborlake.scaling.reuse import broadcast_if_few_keys
 from laborlake.schemas import KEY
 
 
@@ -19,11 +20,6 @@ def county_totals() -> list[Column]:
     ]
 
 
-def county_counts(raw: DataFrame) -> DataFrame:
-    """One row of usable counts per county-year, with the ``state_fips`` from its code."""
-    return one_per_year(usable_counts(raw)).withColumn("state_fips", fips_state())
-
-
 def national_trend(raw: DataFrame) -> DataFrame:
     """National totals by year. Growth is measured only on counties that also reported the year before."""
     years = county_series(usable_counts(raw)).withColumn("earlier", year_before("labor_force"))
@@ -36,20 +32,22 @@ def national_trend(raw: DataFrame) -> DataFrame:
 
 def county_against_state_and_nation(raw: DataFrame) -> DataFrame:
     """Each county-year's rate next to its state's and the nation's, and its share of the state's labor force."""
-    counts = county_counts(raw)
+    groups = ["state_fips", "year"]
+    # The join infers this filter for one side only; stated here, both sides share one shuffle.
+    rows = usable_counts(raw).where(fips_state().isNotNull())
+    counts = one_per_year(rows).withColumn("state_fips", fips_state())
     nation = Window.partitionBy("year")
     states = (
-        counts.groupBy("state_fips", "year")
+        counts.groupBy(*groups)
         .agg(*county_totals())
         .select(
-            "state_fips",
-            "year",
+            *groups,
             F.col("labor_force").alias("state_labor_force"),
             F.col("rate").alias("state_rate"),
             percent(F.sum("unemployed").over(nation), F.sum("labor_force").over(nation)).alias("national_rate"),
         )
     )
-    return counts.join(states, ["state_fips", "year"]).select(
+    return counts.join(broadcast_if_few_keys(states, rows.select(fips_state(), "year")), groups).select(
         *KEY,
         "state_fips",
         percent("unemployed", "labor_force").alias("county_rate"),
@@ -67,7 +65,7 @@ def county_cycle_sensitivity(raw: DataFrame, min_years: int = 10) -> DataFrame:
     counts = county_series(usable_counts(raw))
     nation = counts.groupBy("year").agg(percent(F.sum("unemployed"), F.sum("labor_force")).alias("national_rate"))
     moments = (
-        counts.join(nation, "year")
+        counts.join(broadcast_if_few_keys(nation, raw.select("year")), "year")
         .withColumn("rate", percent("unemployed", "labor_force"))
         .groupBy("fips")
         .agg(

@@ -153,5 +153,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         result.show()
-    elif result is not None:
+    elif isinstance(result, ingest.LoadReport):
         print(result)

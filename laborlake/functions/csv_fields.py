@@ -7,9 +7,16 @@ that have to know when it would.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from laborlake.schemas import Schema
+
 # Possessive quantifiers keep the matching linear and off the stack, however long the line.
 _NEXT_FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
 _INTACT_FIELD = r'(?:(?:"[^"]*+")++|[^,"]*+)'
+_PLAIN_FIELDS = {
+    "string": _INTACT_FIELD,
+    **dict.fromkeys(["int", "bigint"], r"[0-9]{0,9}+"),
+    **dict.fromkeys(["float", "double"], r"(?:[0-9]++(?:\.[0-9]++)?)?"),
+}
 
 
 def split_fields(line: Column) -> Column:
@@ -33,6 +40,13 @@ def has_unpaired_quote(line: Column) -> Column:
     return quotes.bitwiseAND(1) == 1
 
 
-def has_intact_quoting(line: Column) -> Column:
-    """Whether every field is either free of quotes or wholly enclosed, with inner quotes doubled."""
-    return line.rlike(rf"\A{_INTACT_FIELD}(?:,{_INTACT_FIELD})*+\z")
+def has_intact_quoting(line: Column, fields: int | None = None) -> Column:
+    """Whether every field is free of quotes or wholly enclosed, and there are ``fields`` of them if given."""
+    repeats = "*+" if fields is None else f"{{{fields - 1}}}"
+    return line.rlike(rf"\A{_INTACT_FIELD}(?:,{_INTACT_FIELD}){repeats}\z")
+
+
+def is_plainly_sound(line: Column, schema: Schema) -> Column:
+    """A quick test that most sound lines pass and no faulty one does: its numbers are short and bare."""
+    fields = (_PLAIN_FIELDS[sql_type] for sql_type in schema.values())
+    return line.rlike(rf"\A{','.join(fields)}\z")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.functions.numbers import percent
-from laborlake.functions.rules import first_that_applies
+from laborlake.functions.rules import computed_once, first_that_applies
 from laborlake.operators.county_years import by_year, county_series, has_key
 from laborlake.scaling.ranking import number_all
 from laborlake.scaling.reuse import broadcast_if_small, materialize
@@ -47,10 +47,14 @@ def _signals(raw: DataFrame) -> DataFrame:
     )
 
 
+def _norm(signal: str) -> list[Column]:
+    quartiles = F.percentile_approx(signal, [0.25, 0.5, 0.75], 1_000)
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE, F.lit(MIN_SPREADS[signal]))
+    return [quartiles[1].alias(f"{signal}_median"), spread.alias(f"{signal}_spread")]
+
+
 def _surprise(signal: str) -> Column:
-    lower, median, upper = (F.col(f"{signal}_quartiles")[index] for index in range(3))
-    spread = F.greatest((upper - lower) / _NORMAL_QUARTILE_RANGE, F.lit(MIN_SPREADS[signal]))
-    return F.abs(F.col(signal) - median) / spread
+    return F.abs(F.col(signal) - F.col(f"{signal}_median")) / F.col(f"{signal}_spread")
 
 
 def score_unusual_counties(raw: DataFrame, review_from: float = 6.0) -> DataFrame:
@@ -61,12 +65,12 @@ def score_unusual_counties(raw: DataFrame, review_from: float = 6.0) -> DataFram
     ``rate_mismatch`` or ``sum_mismatch`` among its figures. Of repeated rows the greatest is scored.
     """
     signals = materialize(_signals(raw))
-    norms = signals.groupBy("year").agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1_000).alias(f"{name}_quartiles") for name in MIN_SPREADS)
-    )
+    norms = signals.groupBy("year").agg(*(column for name in MIN_SPREADS for column in _norm(name)))
+    surprises = F.struct(*(_surprise(name).alias(name) for name in MIN_SPREADS))
     scored = (
         signals.join(broadcast_if_small(norms), "year")
-        .withColumns({name: _surprise(name) for name in MIN_SPREADS})
+        .select(*KEY, *FIGURES, computed_once(surprises).alias("surprise"))
+        .select(*KEY, *FIGURES, "surprise.*")
         .withColumn("score", F.greatest(*MIN_SPREADS, F.lit(0.0)))
     )
     score = F.col("score")

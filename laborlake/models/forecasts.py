@@ -1,68 +1,108 @@
 """Next year's unemployment in each county: the rate, and the chance that it turns high.
 
 Every target year has its own model, learned from earlier years only, so past target years are an
-honest backtest.
+honest backtest. Recent years weigh more in the fit.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.analytics.histories import HIGH_RATE
-from laborlake.models.regression import Loss, absolute_loss, fit_linear_models, linear_prediction, logistic_loss
-from laborlake.operators.county_years import by_year, county_series, usable_rates
-from laborlake.scaling.reuse import cached
+from laborlake.models.regression import (
+    Examples,
+    absolute_loss,
+    fit_linear_models,
+    logistic_loss,
+    rate_matrix,
+    to_probability,
+)
+from laborlake.operators.county_years import rates_by_year
+from laborlake.scaling.partial_sums import in_slices
+from laborlake.scaling.reuse import materialize
+from laborlake.schemas import FIRST_YEAR
 from laborlake.sinks.parquet import write_parquet
 
 TARGET_YEARS = (2015, 2016, 2017, 2018, 2019, 2022)
 HALF_LIFE_YEARS = 2.0
+RECENT_YEARS = 5
 
-# After a shock, rates fall back toward the county's own usual level; these describe that level.
-FEATURES = ["previous_rate", "rate_before", "recent_mean", "recent_low", "lifetime_mean", "lifetime_low"]
+# After a shock, a rate falls back toward the county's own usual level; most features describe that level.
+FEATURES = ["constant", "rate", "rate_before", "recent_mean", "recent_low", "lifetime_mean", "lifetime_low"]
 
+_PREDICTIONS = "fips string, target_year int, previous_rate double, actual_rate double, prediction double"
 _SCORE_STEPS = 10_000
 
 
-def _examples(raw: DataFrame, last_target: int) -> DataFrame:
-    """For each county-year with a rate: what was known by then, and the next year's ``actual_rate``."""
-    rate = F.col("rate")
-    recent = by_year().rowsBetween(-4, Window.currentRow)
-    lifetime = by_year().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rates = county_series(usable_rates(raw).where(F.col("year") <= last_target))
-    return rates.select(
-        "fips",
-        "year",
-        rate.alias("previous_rate"),
-        F.coalesce(F.lag(rate).over(by_year()), rate).alias("rate_before"),
-        F.avg(rate).over(recent).alias("recent_mean"),
-        F.min(rate).over(recent).alias("recent_low"),
-        F.avg(rate).over(lifetime).alias("lifetime_mean"),
-        F.min(rate).over(lifetime).alias("lifetime_low"),
-        F.when(F.lead("year").over(by_year()) == F.col("year") + 1, F.lead(rate).over(by_year())).alias("actual_rate"),
-    )
+def _features(rates: np.ndarray) -> np.ndarray:
+    """The ``FEATURES`` of each year and county, from the rates of that year and earlier ones."""
 
+    def earlier(values: np.ndarray, years: int, fill: float) -> np.ndarray:
+        return np.pad(values, [(years, 0), (0, 0)], constant_values=fill)[: len(values)]
 
-def _recency_weights(target_year: int, years: np.ndarray) -> np.ndarray:
-    """An example's outcome lies one year after it. Outcomes of the target year or later get no weight."""
-    age = target_year - (years + 1)
-    return np.where(age > 0, 0.5 ** (np.maximum(age, 0) / HALF_LIFE_YEARS), 0.0)
+    sums, counts = np.nancumsum(rates, axis=0), np.cumsum(~np.isnan(rates), axis=0)
+    recent_sums, recent_counts = (totals - earlier(totals, RECENT_YEARS, 0) for totals in (sums, counts))
+    before = earlier(rates, 1, np.nan)
+    features = {
+        "constant": np.ones_like(rates),
+        "rate": rates,
+        "rate_before": np.where(np.isnan(before), rates, before),
+        "recent_mean": recent_sums / np.maximum(recent_counts, 1),
+        "recent_low": reduce(np.fmin, (earlier(rates, years, np.nan) for years in range(RECENT_YEARS))),
+        "lifetime_mean": sums / np.maximum(counts, 1),
+        "lifetime_low": np.fmin.accumulate(rates),
+    }
+    return np.stack([features[name] for name in FEATURES], axis=-1)
 
 
-def _learn(
-    examples: DataFrame, target: Column, loss: Loss, start: Sequence[float], passes: int, target_years: Sequence[int]
-) -> Column:
-    weights = [partial(_recency_weights, year) for year in target_years]
-    models = fit_linear_models(examples, target, FEATURES, loss, start, passes, weights)
-    return F.coalesce(
-        *(F.when(F.col("target_year") == year, linear_prediction(model, FEATURES)) for year, model in zip(target_years, models))
-    )
+def _examples(first: int, target_years: Sequence[int], threshold: float | None, batch: pa.RecordBatch) -> Iterator[Examples]:
+    """Per target year, the steps from one year to the next that were complete before it.
 
-
-def _targets(examples: DataFrame, target_years: Sequence[int]) -> DataFrame:
-    return examples.withColumn("target_year", F.col("year") + 1).where(F.col("target_year").isin(list(target_years)))
+    With a ``threshold``, only steps from below it count, and their outcome is whether they reach it.
+    """
+    rates = rate_matrix(batch)
+    is_step = ~np.isnan(rates[:-1] + rates[1:])
+    outcomes = rates[1:]
+    if threshold is not None:
+        is_step, outcomes = is_step & (rates[:-1] < threshold), outcomes >= threshold
+    features, targets = _features(rates)[:-1][is_step], outcomes[is_step]
+    outcome_years = first + 1 + np.nonzero(is_step)[0]
+    for target_year in target_years:
+        known = np.searchsorted(outcome_years, target_year)
+        yield Examples(features[:known], targets[:known], np.exp2((outcome_years[:known] - target_year) / HALF_LIFE_YEARS))
+
+
+def _predict(histories: DataFrame, first: int, models: dict[int, np.ndarray], link: Callable) -> DataFrame:
+    """Apply each target year's model to the counties that have a rate in the year before."""
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            rates = rate_matrix(batch)
+            features = _features(rates)
+            for target_year, model in models.items():
+                origin = target_year - 1 - first
+                counties = np.flatnonzero(~np.isnan(rates[origin]))
+                yield pa.record_batch(
+                    {
+                        "fips": batch["fips"].take(counties),
+                        "target_year": np.full(len(counties), target_year, np.int32),
+                        "previous_rate": rates[origin, counties],
+                        "actual_rate": pa.array(rates[origin + 1, counties], from_pandas=True),
+                        "prediction": link(features[origin, counties] @ model),
+                    }
+                )
+
+    return histories.mapInArrow(predict, _PREDICTIONS)
+
+
+def _histories(raw: DataFrame, first: int, target_years: Sequence[int]) -> DataFrame:
+    if min(target_years) <= first:
+        raise ValueError(f"target years must lie after {first}, the first year of the histories")
+    return materialize(rates_by_year(raw, first, max(target_years)))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
@@ -82,16 +122,16 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def forecast_county_rates(raw: DataFrame, folder: str, target_years: Sequence[int] = TARGET_YEARS) -> DataFrame:
+def forecast_county_rates(
+    raw: DataFrame, folder: str, target_years: Sequence[int] = TARGET_YEARS, first: int = FIRST_YEAR
+) -> DataFrame:
     """Write one-year-ahead ``forecasts`` and their ``backtest`` errors below ``folder``; return the forecasts."""
-    no_change = [0.0, 1.0] + [0.0] * (len(FEATURES) - 1)
-    with cached(_examples(raw, max(target_years))) as examples:
-        predicted = _learn(examples, F.col("actual_rate"), absolute_loss(0.3), no_change, 3, target_years)
-        forecast = F.least(F.greatest(predicted, F.lit(0.0)), F.lit(100.0))
-        rows = _targets(examples, target_years).select(
-            "fips", "target_year", "previous_rate", "actual_rate", forecast.alias("forecast_rate")
-        )
-        forecasts = write_parquet(rows, f"{folder}/forecasts")
+    histories = _histories(raw, first, target_years)
+    no_change = np.array([[float(name == "rate") for name in FEATURES]] * len(target_years))
+    examples = partial(_examples, first, target_years, None)
+    models = fit_linear_models(histories.drop("fips"), examples, absolute_loss(0.3), no_change, passes=3)
+    rows = _predict(histories, first, dict(zip(target_years, models)), lambda rates: np.clip(rates, 0, 100))
+    forecasts = write_parquet(rows.withColumnRenamed("prediction", "forecast_rate"), f"{folder}/forecasts")
     write_parquet(forecast_errors(forecasts), f"{folder}/backtest")
     return forecasts
 
@@ -118,19 +158,27 @@ def onset_scores(predictions: DataFrame) -> DataFrame:
 
 
 def predict_unemployment_onset(
-    raw: DataFrame, folder: str, target_years: Sequence[int] = TARGET_YEARS, threshold: float = HIGH_RATE
+    raw: DataFrame,
+    folder: str,
+    target_years: Sequence[int] = TARGET_YEARS,
+    first: int = FIRST_YEAR,
+    threshold: float = HIGH_RATE,
 ) -> DataFrame:
     """For counties below ``threshold``, the probability of reaching it next year, by logistic regression.
 
     Writes the ``predictions``, which it returns, and their ``backtest`` scores below ``folder``.
     """
-    onset = F.col("actual_rate") >= threshold
-    even_odds = [0.0] * (len(FEATURES) + 1)
-    with cached(_examples(raw, max(target_years)).where(F.col("previous_rate") < threshold)) as examples:
-        log_odds = _learn(examples, onset, logistic_loss, even_odds, 7, target_years)
-        rows = _targets(examples, target_years).select(
-            "fips", "target_year", "previous_rate", onset.alias("onset"), (1 / (1 + F.exp(-log_odds))).alias("probability")
-        )
-        predictions = write_parquet(rows, f"{folder}/predictions")
+    histories = _histories(raw, first, target_years)
+    even_odds = np.zeros((len(target_years), len(FEATURES)))
+    examples = partial(_examples, first, target_years, threshold)
+    models = fit_linear_models(histories.drop("fips"), examples, logistic_loss, even_odds, passes=7)
+    rows = _predict(histories, first, dict(zip(target_years, models)), to_probability).select(
+        "fips",
+        "target_year",
+        "previous_rate",
+        (F.col("actual_rate") >= threshold).alias("onset"),
+        F.col("prediction").alias("probability"),
+    )
+    predictions = write_parquet(rows, f"{folder}/predictions")
     write_parquet(onset_scores(predictions), f"{folder}/backtest")
     return predictions

@@ -4,72 +4,103 @@ On a log scale, a rate is its year's national level plus the county's gap to tha
 of an unknown year is predicted from the county's gaps in the nearest known years and in all others.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.functions.rules import first_that_applies
-from laborlake.models.regression import absolute_loss, fit_linear_models, linear_prediction
-from laborlake.operators.county_years import county_series, has_key, has_rate, per_county
-from laborlake.scaling.reuse import cached, materialize
-from laborlake.schemas import FIRST_YEAR, KEY, LAST_YEAR
+from laborlake.models.regression import Examples, absolute_loss, fit_linear_models, rate_matrix
+from laborlake.operators.county_years import has_key, has_rate, pivot_years
+from laborlake.scaling.partial_sums import in_slices, sum_over_batches
+from laborlake.scaling.reuse import materialize
+from laborlake.schemas import FIRST_YEAR, LAST_YEAR
+
+HOLD_OUT_ONE_IN = 20
+
+# Stands for a county-year that has rows but no rate. Any real rate is greater.
+_UNREPORTED = -1.0
+_ESTIMATES = "fips string, year int, kind string, actual_rate double, estimated_rate double"
+
+
+def _histories(raw: DataFrame, first: int, last: int, min_rates: int) -> DataFrame:
+    """Each county's rates by year, and the ``phase`` from which its held-out years follow."""
+    rate = F.when(has_rate(), F.col("unemployment_rate")).otherwise(_UNREPORTED)
+    wide = pivot_years(raw.where(has_key()).withColumn("rate", rate), first, last)
+    rate_count = F.size(F.filter(F.array(*wide.columns[1:]), lambda each: each != _UNREPORTED))
+    digits = F.regexp_extract_all("fips", F.lit("[0-9]"), 0)
+    phase = F.aggregate(digits, F.lit(first), lambda total, digit: total + digit.cast("int"))
+    return wide.where(rate_count >= min_rates).withColumn("phase", phase)
+
+
+def _visible_logs(batch: pa.RecordBatch) -> np.ndarray:
+    """All that the model ever sees: the log rates that are neither unreported nor held out."""
+    rates = rate_matrix(batch)
+    is_held_out = np.add.outer(np.arange(len(rates)), batch["phase"].to_numpy()) % HOLD_OUT_ONE_IN == 0
+    return np.log1p(np.where(is_held_out | (rates == _UNREPORTED), np.nan, rates))
+
 
-FEATURES = ["gap_before", "gap_after", "usual_gap"]
+def _national_levels(histories: DataFrame, year_count: int) -> np.ndarray:
+    """Each year's mean visible log rate, as a column. A year without any takes that of its neighbors."""
 
+    def sums_and_counts(batch: pa.RecordBatch) -> np.ndarray:
+        logs = _visible_logs(batch)
+        return np.array([np.nansum(logs, axis=1), (~np.isnan(logs)).sum(axis=1)])
 
-def _is_held_out(one_in: int) -> Column:
-    """A fixed choice, spread evenly over years and counties: by the year plus the code's digit sum."""
-    digit_sum = " + ".join(
-        f"{digit} * (octet_length(fips) - octet_length(replace(fips, '{digit}')))" for digit in range(1, 10)
-    )
-    return F.pmod(F.col("year") + F.expr(digit_sum), F.lit(one_in)) == 0
+    sums, counts = sum_over_batches(histories, sums_and_counts, (2, year_count))
+    known = np.flatnonzero(counts)
+    levels = np.interp(range(year_count), known, sums[known] / counts[known]) if known.size else sums
+    return levels[:, None]
 
 
-def _national_level(years: DataFrame, first: int, last: int) -> Column:
-    """Each year's mean visible log rate. A year without any takes that of its neighbors."""
-    known = sorted(years.groupBy("year").agg(F.avg("visible")).dropna().collect()) or [(first, 0.0)]
-    levels = np.interp(range(first, last + 1), *zip(*known))
-    return F.get(F.lit(levels), F.col("year") - first)
+def _last_known_before(gaps: np.ndarray) -> np.ndarray:
+    known = np.full_like(gaps, np.nan)
+    for year in range(1, len(gaps)):
+        known[year] = np.where(np.isnan(gaps[year - 1]), known[year - 1], gaps[year - 1])
+    return known
 
 
-def impute_unreported_rates(
-    raw: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR, min_rates: int = 10, hold_out_one_in: int = 20
-) -> DataFrame:
+def _features(gaps: np.ndarray) -> np.ndarray:
+    """Per year and county, from other years only: a constant, the gap before, the gap after, the usual gap."""
+    before, after = _last_known_before(gaps), _last_known_before(gaps[::-1])[::-1]
+    own, is_known = np.nan_to_num(gaps), ~np.isnan(gaps)
+    usual = (own.sum(axis=0) - own) / np.maximum(is_known.sum(axis=0) - is_known, 1)
+    nearest = [np.nan_to_num(np.where(np.isnan(one), other, one)) for one, other in [(before, after), (after, before)]]
+    return np.stack([np.ones_like(gaps), *nearest, usual], axis=-1)
+
+
+def _examples(levels: np.ndarray, batch: pa.RecordBatch) -> Iterator[Examples]:
+    gaps = _visible_logs(batch) - levels
+    is_known = ~np.isnan(gaps)
+    yield Examples(_features(gaps)[is_known], gaps[is_known])
+
+
+def _estimate(first: int, levels: np.ndarray, model: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        rates, gaps = rate_matrix(batch), _visible_logs(batch) - levels
+        years, counties = wanted = np.nonzero(np.isnan(gaps) & ~np.isnan(rates))
+        is_unreported = rates[wanted] == _UNREPORTED
+        yield pa.record_batch(
+            {
+                "fips": batch["fips"].take(counties),
+                "year": (first + years).astype(np.int32),
+                "kind": np.where(is_unreported, "unreported", "held_out"),
+                "actual_rate": pa.array(rates[wanted], mask=is_unreported),
+                "estimated_rate": np.expm1(levels[years, 0] + _features(gaps)[wanted] @ model).clip(0, 100),
+            }
+        )
+
+
+def impute_unreported_rates(raw: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR, min_rates: int = 10) -> DataFrame:
     """An ``estimated_rate`` for each county-year that occurs without a rate (``kind`` ``unreported``).
 
-    Some known rates are hidden from the model and estimated as well (``held_out``), next to their
-    ``actual_rate``, to show how good the estimates are. Counties need ``min_rates`` known rates.
+    To show how good the estimates are, a known rate is hidden and estimated too (``held_out``) where
+    its year plus the digit sum of its code divides by twenty. Counties need ``min_rates`` known rates.
     """
-    rows = raw.where(has_key() & F.col("year").between(first, last))
-    rates = county_series(rows.select(*KEY, F.when(has_rate(), F.col("unemployment_rate")).alias("actual_rate")))
-    kind = first_that_applies({"unreported": F.isnull("actual_rate"), "held_out": _is_held_out(hold_out_one_in)})
-    years = (
-        rates.withColumn("rate_count", F.count("actual_rate").over(per_county()))
-        .where(F.col("rate_count") >= min_rates)
-        .withColumn("kind", kind)
-        .withColumn("visible", F.when(F.isnull("kind"), F.log1p("actual_rate")))
-    )
-
-    gap = F.col("gap")
-    other_gaps = F.sum(gap).over(per_county()) - F.coalesce(gap, F.lit(0.0))
-    other_years = F.count(gap).over(per_county()) - gap.isNotNull().cast("int")
-    examples = (
-        years.withColumn("level", _national_level(years, first, last))
-        .withColumn("gap", F.col("visible") - F.col("level"))
-        .select(
-            *KEY,
-            "kind",
-            "actual_rate",
-            "level",
-            gap,
-            F.expr("lag(gap) IGNORE NULLS OVER (PARTITION BY fips ORDER BY year)").alias("gap_before"),
-            F.expr("lead(gap) IGNORE NULLS OVER (PARTITION BY fips ORDER BY year)").alias("gap_after"),
-            F.coalesce(F.try_divide(other_gaps, other_years), F.lit(0.0)).alias("usual_gap"),
-        )
-        .withColumns({side: F.coalesce(side, *FEATURES) for side in ("gap_before", "gap_after")})
-    )
-    with cached(examples):
-        (model,) = fit_linear_models(examples, gap, FEATURES, absolute_loss(0.05), [0.0, 1 / 3, 1 / 3, 1 / 3], passes=2)
-        estimate = F.expm1(F.col("level") + linear_prediction(model, FEATURES))
-        bounded = F.least(F.greatest(estimate, F.lit(0.0)), F.lit(100.0))
-        return materialize(examples.dropna(subset="kind").select(*KEY, "kind", "actual_rate", bounded.alias("estimated_rate")))
+    histories = materialize(_histories(raw, first, last, min_rates))
+    levels = _national_levels(histories.drop("fips"), last - first + 1)
+    plain_mean = np.array([[0, 1 / 3, 1 / 3, 1 / 3]])
+    (model,) = fit_linear_models(histories.drop("fips"), partial(_examples, levels), absolute_loss(0.05), plain_mean, passes=2)
+    return histories.mapInArrow(partial(_estimate, first, levels, model), _ESTIMATES)

@@ -1,77 +1,85 @@
-"""Linear models fitted by iteratively reweighted least squares.
+"""Linear models on county histories, fitted by iteratively reweighted least squares.
 
 A backtest needs one model per target year, each blind to that year and later ones. Fitting them
-one after another would scan the data for each; here a single pass advances all of them.
+one after another would scan the data for each; here a single pass advances all of them. The data
+has one row per county and one column per year, and each task derives the examples from its own
+rows, which moves far less data than a stored row of features per county-year would.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from laborlake.scaling.partial_sums import sum_over_batches
 
-# From predictions and targets to each row's pull on its prediction and the curvature of its loss.
+# From predictions and targets to each example's pull on its prediction and the curvature of its loss.
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 # A weak pull toward the starting coefficients, which therefore stand where there is no data.
 RIDGE = 0.1
 
 
-def absolute_loss(flat_below: float) -> Loss:
-    """Absolute error, so that outliers and recession years do not dominate; squared below ``flat_below``."""
+class Examples(NamedTuple):
+    """What one model learns from: a row of ``features`` for each of the ``targets``."""
 
-    def loss(predicted: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        curvature = 1 / np.maximum(np.abs(target - predicted), flat_below)
-        return (target - predicted) * curvature, curvature
+    features: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray | float = 1.0
+
+
+def rate_matrix(batch: pa.RecordBatch) -> np.ndarray:
+    """The ``rate_*`` columns with one row per year and one column per county; null becomes NaN."""
+    names = (name for name in batch.column_names if name.startswith("rate_"))
+    return np.array([batch[name].to_numpy(zero_copy_only=False) for name in names])
+
+
+def absolute_loss(squared_below: float) -> Loss:
+    """Absolute error, so that outliers and recession years do not dominate the fit."""
+
+    def loss(predicted: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        curvature = 1 / np.maximum(np.abs(targets - predicted), squared_below)
+        return (targets - predicted) * curvature, curvature
 
     return loss
 
 
-def logistic_loss(log_odds: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def to_probability(log_odds: np.ndarray) -> np.ndarray:
+    """The logistic function, in a form that cannot overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def logistic_loss(log_odds: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The loss of logistic regression, for targets of 0 and 1."""
-    probability = (1 + np.tanh(log_odds / 2)) / 2
-    return target - probability, probability * (1 - probability)
+    probability = to_probability(log_odds)
+    return targets - probability, probability * (1 - probability)
 
 
 def fit_linear_models(
-    rows: DataFrame,
-    target: Column,
-    features: Sequence[str],
+    histories: DataFrame,
+    examples: Callable[[pa.RecordBatch], Iterable[Examples]],
     loss: Loss,
-    start: Sequence[float],
+    start: np.ndarray,
     passes: int,
-    year_weights: Sequence[Callable[[np.ndarray], np.ndarray]] = (np.ones_like,),
 ) -> np.ndarray:
-    """One row of coefficients, the intercept first, for each way of weighting the rows' ``year``.
+    """Improve ``start``, which has one row of coefficients per model; ``examples`` yields once per model.
 
-    Rows with a null target or feature are not learned from. The number of passes is fixed, so a
-    model depends on nothing but the rows to which it gives weight.
+    The number of passes is fixed, so a model depends on nothing but its own examples.
     """
-    samples = rows.select("year", target.cast("double").alias("target"), *features).dropna()
-    size = len(features) + 1
-    models = np.tile(np.asarray(start, float), (len(year_weights), 1))
+    models = start
+    count, size = start.shape
 
     def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-        years, targets, *columns = (column.to_numpy().astype(float) for column in batch.columns)
-        design = np.array([np.ones_like(targets), *columns])
         sums = []
-        for coefficients, weigh in zip(models, year_weights):
-            pull, curvature = loss(coefficients @ design, targets)
-            weighted = design * weigh(years)
-            sums.append(np.column_stack([(weighted * curvature) @ design.T, weighted @ pull]))
+        for coefficients, (features, targets, weights) in zip(models, examples(batch), strict=True):
+            pull, curvature = loss(features @ coefficients, targets)
+            sums.append(np.column_stack([(features.T * (weights * curvature)) @ features, (weights * pull) @ features]))
         return np.array(sums)
 
     for _ in range(passes):
-        sums = sum_over_batches(samples, normal_equations, (len(models), size, size + 1))
+        sums = sum_over_batches(histories, normal_equations, (count, size, size + 1))
         gradients = sums[:, :, size] - RIDGE * (models - start)
         models = models + np.linalg.solve(sums[:, :, :size] + RIDGE * np.eye(size), gradients[:, :, None])[:, :, 0]
     return models
-
-
-def linear_prediction(coefficients: Sequence[float], features: Sequence[str]) -> Column:
-    """A fitted model as a column expression."""
-    terms = (f"{float(weight)!r}D * {name}" for weight, name in zip(coefficients, ["1", *features], strict=True))
-    return F.expr(" + ".join(terms))

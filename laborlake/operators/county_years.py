@@ -92,16 +92,15 @@ def year_before(column: str) -> Column:
     return F.when(follows, F.lag(column).over(by_year()))
 
 
-def rate_column(year: int) -> str:
-    """The name of a year's column in :func:`rates_by_year`."""
-    return f"rate_{year}"
+def pivot_years(rates: DataFrame, first: int, last: int) -> DataFrame:
+    """One row per county that occurs in the range, and a column such as ``rate_2005`` with each year's highest ``rate``."""
+    columns = (F.expr(f"max(if(year = {year}, rate, NULL)) AS rate_{year}") for year in range(first, last + 1))
+    return rates.where(F.col("year").between(first, last)).groupBy("fips").agg(*columns)
 
 
 def rates_by_year(raw: DataFrame, first: int, last: int) -> DataFrame:
-    """One row per county with a rate in the range, and one column per year with its highest rate."""
-    rates = usable_rates(raw).where(F.col("year").between(first, last))
-    columns = (F.expr(f"max(if(year = {year}, rate, NULL)) AS {rate_column(year)}") for year in range(first, last + 1))
-    return rates.groupBy("fips").agg(*columns)
+    """The usable rates in spreadsheet shape; a year without one is null."""
+    return pivot_years(usable_rates(raw), first, last)
 
 
 def complete_histories(raw: DataFrame, first: int, last: int) -> DataFrame:

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.functions.csv_fields import field_value, has_intact_quoting, split_fields
-from laborlake.functions.rules import computed_once, first_that_applies
+from laborlake.functions.csv_fields import has_intact_quoting
 from laborlake.operators.employment import parse_numbers_leniently
-from laborlake.schemas import COUNTS, RAW
+from laborlake.schemas import COUNTS, RAW, ddl
 
 
 def _without_point_zero(text: Column) -> Column:
@@ -19,17 +18,13 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     Whole numbers may be written like ``82.0``, as tools do once a column has a missing value.
     """
     line = F.col("line_text")
+    fields = F.from_csv(line, ddl(dict.fromkeys(RAW, "string")), {"escape": '"'})
     text = (
         lines.where(F.col("line_no") > 1)
-        .withColumn("fields", computed_once(split_fields(line)))
-        .withColumns({name: field_value(F.get("fields", index)) for index, name in enumerate(RAW)})
+        .withColumn("fields", F.when(has_intact_quoting(line, len(RAW)), fields))
+        .select("*", "fields.*")
         .withColumns({name: _without_point_zero(F.col(name)) for name in ("year", *COUNTS)})
     )
-    problem = first_that_applies(
-        {
-            "bad_quoting": ~has_intact_quoting(line),
-            "field_count": F.size("fields") != len(RAW),
-            "bad_number": F.col("bad_number"),
-        }
-    )
+    misshapen = F.when(has_intact_quoting(line), "field_count").otherwise("bad_quoting")
+    problem = F.when(F.isnull("fields"), misshapen).when(F.col("bad_number"), "bad_number")
     return parse_numbers_leniently(text).select(*lines.columns, *RAW, problem.alias("problem"))

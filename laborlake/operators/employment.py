@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laborlake.functions.numbers import is_bad_number
 from laborlake.functions.rules import any_of, first_that_applies
 from laborlake.operators import sheets
 from laborlake.scaling.skew import salted_join
@@ -38,9 +39,13 @@ class EmploymentLayout:
         return F.col("row_no").between(self.first_data_row, F.col("last_row_no") - self.footer_rows)
 
     def cell(self, field: str) -> Column:
-        """The cell that holds one of the ``SHEET_FIELDS``."""
-        place = list(SHEET_FIELDS).index(field) + 1
-        return sheets.cell(place if place < self.spacer_cell else place + 1)
+        """The cell that holds one of the ``SHEET_FIELDS``, as it is."""
+        index = list(SHEET_FIELDS).index(field)
+        return F.get("cells", index if index + 1 < self.spacer_cell else index + 1)
+
+    def is_unparsable(self, field: str) -> Column:
+        """Whether the cell of a numeric field holds something other than its number or the marker."""
+        return is_bad_number(self.cell(field), NUMBERS[field]) & (self.cell(field) != self.marker)
 
 
 STANDARD_LAYOUT = EmploymentLayout()
@@ -97,12 +102,13 @@ def parse_rows(rows: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> D
 
 def split_sound_rows(sheet: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> tuple[DataFrame, DataFrame]:
     """The clean data rows, and the others with their ``reason`` and original cells."""
-    parsed = parse_rows(trim_rows(sheet, layout).withColumn("original", F.col("cells")), layout)
-    reason = first_that_applies({name: F.col(name) for name in ("wrong_width", "bad_number")})
-    sound = parsed.where(reason.isNull()).select("source_file", "row_no", *RAW, "unreported")
-    faulty = parsed.where(reason.isNotNull()).select(
-        "source_file", "row_no", reason.alias("reason"), F.col("original").alias("cells")
-    )
+    faults = {
+        "wrong_width": F.size("cells") != layout.width,
+        "bad_number": any_of(map(layout.is_unparsable, NUMBERS)),
+    }
+    rows, is_faulty = trim_rows(sheet, layout), any_of(faults.values())
+    sound = parse_rows(rows.where(~is_faulty), layout).select("source_file", "row_no", *RAW, "unreported")
+    faulty = rows.where(is_faulty).select("source_file", "row_no", first_that_applies(faults).alias("reason"), "cells")
     return sound, faulty
 
 

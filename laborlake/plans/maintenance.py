@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from laborlake.operators.county_years import has_key
 from laborlake.operators.number_types import to_canonical_types
 from laborlake.operators.revisions import REVISED_RAW, apply_revisions, latest_revisions
-from laborlake.scaling.reuse import cached
 from laborlake.scaling.skew import mark_first_per_key
 from laborlake.schemas import KEY, LOAD_YEAR, RAW
 from laborlake.sinks.parquet import distinct_years, finish_rewrites, replace_all_years, rewrite_years, write_parquet
@@ -29,17 +28,18 @@ PREFERENCE = [
 ]
 
 
-def deduplicate_county_years(raw: DataFrame, kept_path: str, left_out_path: str) -> DataFrame:
-    """Store one whole row per county and year, and return those rows.
+def deduplicate_county_years(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Keep one whole row per county and year; return the kept rows and those left out.
 
     A reported row beats a zero-filled one, and the choice does not depend on the input's order.
-    All other rows, including those without a key, go to ``left_out_path``.
+    Rows without a key are left out. One write replaces both ``outcome=kept``, which is laid out
+    like a raw zone, and ``outcome=left_out`` below ``folder``, so the two always add up to the input.
     """
-    order = [F.desc_nulls_last(name) for name in PREFERENCE]
-    with cached(mark_first_per_key(raw.where(has_key()), KEY, order, "kept")) as marked:
-        replace_all_years(marked.where("kept").drop("kept"), kept_path)
-        write_parquet(marked.where("NOT kept").drop("kept").unionByName(raw.where(~has_key())), left_out_path)
-    return read_yearly_parquet(raw.sparkSession, kept_path, dict(raw.dtypes))
+    marked = mark_first_per_key(raw, ["year", "fips"], [F.desc_nulls_last(name) for name in PREFERENCE], "is_first")
+    is_kept = F.col("is_first") & has_key()
+    folders = {"outcome": F.when(is_kept, "kept").otherwise("left_out"), LOAD_YEAR: F.when(is_kept, F.col("year"))}
+    stored = write_parquet(marked.withColumns(folders).drop("is_first"), folder, partition_by=list(folders))
+    return stored.where("outcome = 'kept'").select(raw.columns), stored.where("outcome = 'left_out'").select(raw.columns)
 
 
 def unify_number_types(spark: SparkSession, patterns: Mapping[str, str], target: str) -> DataFrame:

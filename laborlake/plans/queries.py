@@ -46,7 +46,7 @@ def clean_sheets_unreported_as_null(spark: SparkSession, sf_dir: str) -> DataFra
 def csv_to_yearly_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the sound lines of the CSV exports into a new raw zone."""
     lake = snapshot.new_lake(spark)
-    ingest.load_csv_lines(snapshot.read_table(spark, sf_dir, "employment_csv_lines"), lake)
+    ingest.load_csv_lines(snapshot.on_all_cores(snapshot.read_table(spark, sf_dir, "employment_csv_lines")), lake)
     return read_yearly_parquet(spark, lake.raw)
 
 
@@ -87,8 +87,8 @@ def unify_raw_number_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def deduplicate_county_years(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw zone with one row per county and year."""
-    lake = snapshot.new_lake(spark)
-    return maintenance.deduplicate_county_years(snapshot.read_raw(spark, sf_dir), lake.raw, lake.quarantine("repeats"))
+    kept, _ = maintenance.deduplicate_county_years(snapshot.read_raw(spark, sf_dir), storage.scratch_folder(spark, "unique"))
+    return kept
 
 
 def upsert_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.functions.csv_fields import field_value, has_unpaired_quote, split_fields
+from laborlake.functions.csv_fields import field_value, has_unpaired_quote, is_plainly_sound, split_fields
 from laborlake.functions.numbers import is_bad_number, is_decimal_number
 from laborlake.functions.rules import any_of, computed_once, first_that_applies
 from laborlake.schemas import CSV_HEADER, DECLARED_CSV, Schema
@@ -17,7 +17,7 @@ def malformed_lines(lines: DataFrame, schema: Schema = DECLARED_CSV, header: str
     """The lines that reading with ``schema`` would skip, misread or turn into nulls, each with its ``problem``."""
     line = F.col("line_text")
     bad_number = any_of(
-        is_bad_number(field_value(F.get("fields", index)), sql_type, allow_spaces=False)
+        is_bad_number(F.get("fields", index), sql_type, allow_spaces=False)
         for index, sql_type in enumerate(schema.values())
         if sql_type != "string"
     )
@@ -31,7 +31,8 @@ def malformed_lines(lines: DataFrame, schema: Schema = DECLARED_CSV, header: str
     )
     problem = F.when(F.col("line_no") > 1, in_body).when(line != header, "bad_header")
     return (
-        lines.withColumn("fields", computed_once(split_fields(line)))
+        lines.where((F.col("line_no") == 1) | ~is_plainly_sound(line, schema))
+        .withColumn("fields", computed_once(F.transform(split_fields(line), field_value)))
         .select("source_file", "line_no", problem.alias("problem"), "line_text")
         .where(F.col("problem").isNotNull())
     )

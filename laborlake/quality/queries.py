@@ -46,7 +46,7 @@ def report_malformed_csv_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def infer_csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type that each column of each export would be given, and the leading zeros at stake."""
-    return csv_lines.infer_column_types(snapshot.read_table(spark, sf_dir, "employment_csv_lines"))
+    return csv_lines.infer_column_types(snapshot.on_all_cores(snapshot.read_table(spark, sf_dir, "employment_csv_lines")))
 
 
 def find_repeated_county_years(spark: SparkSession, sf_dir: str) -> DataFrame:

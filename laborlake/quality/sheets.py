@@ -22,7 +22,7 @@ def validate_workbooks(
 
 
 def _full_data_rows(sheet: DataFrame, layout: EmploymentLayout) -> DataFrame:
-    return name_fields(trim_rows(sheet, layout).where(F.size("cells") == layout.width), layout)
+    return trim_rows(sheet, layout).where(F.size("cells") == layout.width)
 
 
 def unparsable_cells(sheet: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> DataFrame:
@@ -30,10 +30,10 @@ def unparsable_cells(sheet: DataFrame, layout: EmploymentLayout = STANDARD_LAYOU
     checks = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.col(name).alias("cell_text"),
-            (is_bad_number(F.col(name), sql_type) & (F.col(name) != layout.marker)).alias("is_bad"),
+            layout.cell(name).alias("cell_text"),
+            layout.is_unparsable(name).alias("is_bad"),
         )
-        for name, sql_type in NUMBERS.items()
+        for name in NUMBERS
     ]
     cells = _full_data_rows(sheet, layout).select("source_file", "row_no", F.inline(F.array(*checks)))
     return cells.where("is_bad").drop("is_bad")
@@ -60,7 +60,7 @@ def reconcile_year(
 ) -> DataFrame:
     """For each county, whether the sheets add, remove, change or repeat its counts for ``year``."""
     counts = {name: NUMBERS[name] for name in ("labor_force", "unemployed")}
-    text = add_fips(_full_data_rows(sheet, layout).where(F.col("year") == str(year)))
+    text = add_fips(name_fields(_full_data_rows(sheet, layout), layout).where(F.col("year") == str(year)))
     text = sheets.replace_sentinel(text, layout.marker, layout.replacement, list(counts))
     readable = text.where(~any_of(is_bad_number(F.col(name), sql_type) for name, sql_type in counts.items()))
 

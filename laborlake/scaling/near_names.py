@@ -11,6 +11,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laborlake.session import shuffle_width
+
 MAX_EDITS = 2
 PIECES = 8
 
@@ -29,36 +31,45 @@ def _damages() -> list[Damage]:
     ]
 
 
-def _with_signatures(rows: DataFrame, block: str, name: str, damages: list[Damage]) -> DataFrame:
-    """Per row and damage, the signature of any name that this damage would turn into the row's name."""
+def _signatures(rows: DataFrame, block: str, name: str, damages: list[Damage]) -> DataFrame:
+    """Per name and damage: the name's hash, and the signature of any name that the damage turns into it."""
     cases = ", ".join(f"struct{damage}" for damage in damages)
-    spread = rows.select("*", F.expr(f"inline(array({cases})) AS (_first, _second, _first_growth, _second_growth)"))
-    text = F.col(name)
-    length = F.length(text) - F.col("_first_growth") - F.col("_second_growth")
+    spread = (
+        rows.select(block, name)
+        # Spark sizes tasks and chooses broadcasts by their input, and does not foresee this fan-out.
+        .repartition(shuffle_width(rows.sparkSession), block, name)
+        .distinct()
+        .withColumns({"_id": F.xxhash64(block, name), "_length": F.length(name), "_block": F.xxhash64(block)})
+        .select("*", F.expr(f"inline(array({cases})) AS (_first, _second, _first_growth, _second_growth)"))
+    )
+    first, second = F.col("_first"), F.col("_second")
+    length = F.col("_length") - F.col("_first_growth") - F.col("_second_growth")
 
     def cut(piece: Column) -> Column:
         return (piece * length / PIECES).cast("int")
 
-    first, second = F.col("_first"), F.col("_second")
-    head = F.left(text, cut(first))
-    middle = F.substr(text, cut(first + 1) + F.col("_first_growth") + 1, cut(second) - cut(first + 1))
-    tail = F.right(text, length - cut(second + 1))
-    return spread.select(*rows.columns, F.xxhash64(block, length, first, second, head, middle, tail).alias("_signature"))
+    head = F.left(name, cut(first))
+    middle = F.substr(name, cut(first + 1) + F.col("_first_growth") + 1, cut(second) - cut(first + 1))
+    tail = F.substr(name, F.col("_length") - (length - cut(second + 1)) + 1)
+    return spread.select("_id", F.xxhash64("_block", length, first, second, head, middle, tail))
 
 
 def join_within_two_edits(few: DataFrame, many: DataFrame, block: str, name: str) -> DataFrame:
     """All pairs of rows with an equal ``block`` whose ``name`` differs by at most two edits.
 
-    Returns the other columns of both sides and the ``distance``, once per pair. Each row of ``few``
-    costs eight times as many signatures as a row of ``many``.
+    Returns the other columns of both sides and the ``distance``. A name of ``few`` costs eight times
+    as many signatures as one of ``many``. Only hashes travel with the signatures, so both sides
+    are read twice and should be cheap to read.
     """
     undamaged = [(first, second, 0, 0) for first, second in combinations(range(PIECES), 2)]
-    probes = _with_signatures(few, block, name, _damages())
-    index = _with_signatures(many, block, name, undamaged).withColumnsRenamed({block: "_block", name: "_name"})
+    probes = _signatures(few, block, name, _damages()).toDF("_few", "_signature")
+    index = _signatures(many, block, name, undamaged).toDF("_many", "_signature")
+    pairs = probes.hint("merge").join(index, "_signature").select("_few", "_many").distinct()
+    others = many.withColumnsRenamed({block: "_block", name: "_name"})
     return (
-        probes.join(index, "_signature")
+        few.join(pairs, F.xxhash64(block, name) == F.col("_few"))
+        .join(others, F.xxhash64("_block", "_name") == F.col("_many"))
         .withColumn("distance", F.levenshtein(name, "_name", MAX_EDITS))
         .where((F.col(block) == F.col("_block")) & (F.col("distance") >= 0))
-        .drop("_signature", "_block", "_name", block, name)
-        .distinct()
+        .drop("_few", "_many", "_block", "_name", block, name)
     )

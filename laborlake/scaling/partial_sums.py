@@ -7,6 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SLICE_ROWS = 1_000
+
+
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the numpy arrays derived from one slice stay in the processor's cache."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix with one row per list."""
@@ -23,7 +32,7 @@ def sum_over_batches(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.n
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in batches:
+        for batch in in_slices(batches):
             total += statistic(batch)
         yield pa.record_batch({"slot": np.arange(total.size), "value": total.ravel()})
 

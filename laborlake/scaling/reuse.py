@@ -46,3 +46,11 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     if head.num_rows > max_rows:
         return lookup
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+
+
+def broadcast_if_few_keys(lookup: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Like :func:`broadcast_if_small`, for a costly lookup with at most one row per distinct row of ``keys``.
+
+    Only the keys are counted. The lookup stays lazy and can share a shuffle with the rows it is joined to.
+    """
+    return F.broadcast(lookup) if keys.distinct().count() <= max_rows else lookup

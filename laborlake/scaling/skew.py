@@ -67,14 +67,18 @@ def mark_first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Col
     """Keep all rows and set ``flag`` on exactly one per key: the first in ``order``.
 
     A hot key is settled in two steps, within each salt and then among the winners of the salts.
+    The result is partitioned by ranges of the keys, so writing it by the first key needs no shuffle.
     """
+    # Spark sorts fast on the first eight bytes only. These tell keys apart, yet keep the first key's rows together.
+    sort_prefix = F.shiftleft(F.hash(keys[0]).cast("bigint"), 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*keys), 32))
 
     def is_first(*group: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
+        return F.row_number().over(Window.partitionBy(sort_prefix, *group).orderBy(*order)) == 1
 
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
-        return rows.withColumn(flag, is_first(*keys))
-    marked = _salted(rows, is_hot).withColumn(flag, is_first(*keys, _SALT)).drop(_SALT)
+        return rows.repartitionByRange(*keys).withColumn(flag, is_first(*keys))
+    salted = _salted(rows, is_hot).repartitionByRange(*keys, _SALT)
+    marked = salted.withColumn(flag, is_first(*keys, _SALT)).drop(_SALT)
     contested = F.col(flag) & is_hot
     return marked.where(~contested).unionByName(marked.where(contested).withColumn(flag, is_first(*keys)))

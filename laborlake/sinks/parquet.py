@@ -1,6 +1,6 @@
 """Writing Parquet datasets, whole or one year at a time."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,13 @@ from laborlake.schemas import LOAD_YEAR
 _JOURNAL = "_rewrites"
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    rows.write.option("partitionOverwriteMode", mode).parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole dataset and return a scan of it."""
-    rows.write.parquet(path, mode="overwrite")
+    _overwrite(rows, path, partition_by, "static")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -24,10 +28,6 @@ def _clustered_by_year(rows: DataFrame) -> DataFrame:
     return filed.hint("rebalance", LOAD_YEAR)
 
 
-def _overwrite(rows: DataFrame, path: str, mode: str) -> None:
-    rows.write.option("partitionOverwriteMode", mode).parquet(path, mode="overwrite", partitionBy=LOAD_YEAR)
-
-
 def _year_folder(path: str, year: int | str) -> str:
     return f"{path}/{LOAD_YEAR}={year}"
 
@@ -41,7 +41,7 @@ def _empty_years(like: DataFrame, path: str, years: Collection[int | str]) -> No
 
 def replace_all_years(rows: DataFrame, path: str) -> None:
     """Replace a whole dataset by ``rows``, with one folder per year."""
-    _overwrite(_clustered_by_year(rows), path, "static")
+    _overwrite(_clustered_by_year(rows), path, [LOAD_YEAR], "static")
 
 
 def write_yearly_parquet(rows: DataFrame, path: str, emptied_years: Collection[int] = ()) -> None:
@@ -52,7 +52,7 @@ def write_yearly_parquet(rows: DataFrame, path: str, emptied_years: Collection[i
     """
     finish_rewrites(rows.sparkSession, path)
     _empty_years(rows, path, emptied_years)
-    _overwrite(_clustered_by_year(rows), path, "dynamic")
+    _overwrite(_clustered_by_year(rows), path, [LOAD_YEAR], "dynamic")
 
 
 def rewrite_years(rows: DataFrame, path: str, years: Collection[int]) -> None:
@@ -75,7 +75,7 @@ def rewrite_years(rows: DataFrame, path: str, years: Collection[int]) -> None:
 
 def _swap_in(staged: DataFrame, path: str, entry: str) -> None:
     spark = staged.sparkSession
-    _overwrite(staged, path, "dynamic")
+    _overwrite(staged, path, [LOAD_YEAR], "dynamic")
     _empty_years(staged, path, storage.children(spark, f"{entry}/emptied"))
     storage.touch(spark, f"{entry}/done")
 

@@ -29,6 +29,9 @@ TABLES = {
     "employment_csv_lines": schemas.CSV_LINES,
 }
 
+# By default Spark makes no split smaller than this, however many cores are idle.
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
 # A Unicode noncharacter. With it as the separator, the CSV writer passes whole lines through.
 _UNUSED_CHARACTER = chr(0xFFFF)
 
@@ -49,7 +52,7 @@ def read_raw(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def _in_at_least(tasks: int, scan: DataFrame, *keys: str) -> DataFrame:
-    return scan.repartition(tasks, *keys) if scan.rdd.getNumPartitions() < tasks else scan
+    return scan.repartition(tasks, *keys) if storage.listed_bytes(scan) < tasks * _MIN_SPLIT_BYTES else scan
 
 
 def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:

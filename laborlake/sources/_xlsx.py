@@ -3,6 +3,7 @@
 import io
 import posixpath
 import re
+import string
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -14,6 +15,8 @@ import numpy as np
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+_CHUNK_BYTES = 32 * 1024
+_FIRST_COLUMNS = {letter: number for number, letter in enumerate(string.ascii_uppercase, start=1)}
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 Cells = list[str | None]
@@ -23,10 +26,10 @@ def first_sheet(content: bytes) -> dict[int, Cells]:
     """Map the number of each row that holds a value to its cells, up to its last value."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet_part, strings_part = _find_parts(archive)
-        strings = [_plain_text(item) for item in _stream(archive, strings_part, "si")] if strings_part else []
+        strings = [_plain_text(item) for item in _children(archive, strings_part, "{*}sst")] if strings_part else []
         rows = {}
         row_no = 0
-        for row in _stream(archive, sheet_part, "row"):
+        for row in _children(archive, sheet_part, "{*}worksheet/{*}sheetData"):
             row_no = int(row.get("r") or row_no + 1)
             if not 1 <= row_no <= MAX_ROWS:
                 raise ValueError(f"row {row_no} lies outside the sheet")
@@ -54,22 +57,28 @@ def _find_parts(archive: zipfile.ZipFile) -> tuple[str, str | None]:
     return links[link_id], links.get("sharedStrings")
 
 
-def _stream(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """The elements called ``name``, one at a time, without keeping the document."""
-    suffix = "}" + name
+def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[Element]:
+    """The children of the element at ``path``. They are dropped as they are read, chunk by chunk."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as member:
-        for _, element in ElementTree.iterparse(member):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := member.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(path):
+                # The last child may still be incomplete.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{path}/*")
 
 
 def _row_cells(row: Element, strings: list[str]) -> Cells:
     cells: Cells = []
     column = 0
     for cell in row:
-        address = cell.get("r")
-        column = _column_no(address) if address else column + 1
+        letters = cell.get("r", "").rstrip("0123456789")
+        column = _FIRST_COLUMNS.get(letters) or (_column_no(letters) if letters else column + 1)
         if value := _cell_text(cell, strings):
             if column == len(cells) + 1:
                 cells.append(value)
@@ -79,12 +88,12 @@ def _row_cells(row: Element, strings: list[str]) -> Cells:
     return cells
 
 
-def _column_no(address: str) -> int:
+def _column_no(letters: str) -> int:
     column = 0
-    for letter in address.rstrip("0123456789"):
-        column = column * 26 + ord(letter) - ord("A") + 1
-    if not 1 <= column <= MAX_COLUMNS:
-        raise ValueError(f"cell {address} lies outside the sheet")
+    for letter in letters:
+        column = column * 26 + _FIRST_COLUMNS[letter]
+    if column > MAX_COLUMNS:
+        raise ValueError(f"column {letters} lies outside the sheet")
     return column
 
 

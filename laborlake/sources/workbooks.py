@@ -23,6 +23,7 @@ from laborlake.sources._xlsx import first_sheet
 _DECODED = {"row_no": "int", "last_row_no": "int", "cells": "array<string>", "error": "string"}
 _DECODED_ARROW_TYPES = [pa.int32(), pa.int32(), pa.list_(pa.string()), pa.string()]
 _CELLS_PER_BATCH = 200_000
+_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def scan_workbook_files(spark: SparkSession, folder: str, name_glob: str = f"*{WORKBOOK_SUFFIX}") -> DataFrame:
@@ -38,15 +39,13 @@ def scan_workbook_files(spark: SparkSession, folder: str, name_glob: str = f"*{W
         decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
         return F.substr(decoded, F.lit(len(root) + 2)).alias("source_file")
 
+    # Spark budgets 4 MB for opening a file, which for workbooks of a few KB makes far too many tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, storage.listed_bytes(scan) // _BYTES_PER_TASK)
     filled = scan.select(
         relative(F.col("_metadata.file_path")), F.col("modificationTime").alias("modified_at"), "content"
-    )
-    empty = (
-        storage.listed_files(scan)
-        .select(relative(F.col("uri")), F.lit(b"").alias("content"))
-        .join(filled, "source_file", "left_anti")
-    )
-    files = filled.unionByName(empty, allowMissingColumns=True)
+    ).coalesce(tasks)
+    listed = storage.listed_files(scan).select(relative(F.col("uri")), F.lit(b"").alias("content"))
+    files = filled.unionByName(listed.join(filled, "source_file", "left_anti"), allowMissingColumns=True)
     return files.select(F.xxhash64("source_file", "modified_at").alias("file_id"), "*")
 
 

@@ -95,6 +95,11 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listing.toDF(), spark).toDF("uri")
 
 
+def listed_bytes(scan: DataFrame) -> int:
+    """The total size of the files that Spark has listed for a scan, or for a union of scans."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -96,11 +96,9 @@ def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(ddl(DAILY_COUNTS)).parquet(table)
 
 
-def revision_alerts(revisions: DataFrame, raw: DataFrame, change_pct: int = 10) -> DataFrame:
-    """The keyed revisions that withdraw a county-year, add one, or move its unemployed by over ``change_pct``."""
-    revised_keys = revisions.select(*KEY).distinct()
-    rows = usable_counts(raw).select(*KEY, F.col("unemployed").alias("published_unemployed"))
-    published = one_per_year(salted_join(rows, revised_keys, KEY, "left_semi"))
+def _alerts(revisions: DataFrame, published: DataFrame, change_pct: int) -> DataFrame:
+    # A left join would shuffle all published figures; this way a small batch is sent to them instead.
+    concerned = published.join(revisions.select(*KEY).distinct(), KEY, "left_semi")
     before, after = (F.col(name).cast("decimal(20)") for name in ("published_unemployed", "unemployed"))
     alert = first_that_applies(
         {
@@ -110,7 +108,7 @@ def revision_alerts(revisions: DataFrame, raw: DataFrame, change_pct: int = 10)
         }
     )
     return (
-        salted_join(revisions, published, KEY, "left")
+        salted_join(revisions, concerned, KEY, "left")
         .withColumns({"revised_unemployed": F.col("unemployed"), "alert": alert})
         .where(F.isnotnull("alert"))
         .select(*ALERTS)
@@ -118,13 +116,22 @@ def revision_alerts(revisions: DataFrame, raw: DataFrame, change_pct: int = 10)
 
 
 def raise_revision_alerts(raw: DataFrame, feed: Feed, table: str, change_pct: int = 10) -> StreamingQuery:
-    """Append the :func:`revision_alerts` of each batch to a table, once per revision."""
+    """Append an alert to a table, once, for each revision that withdraws, adds or sharply changes a county-year.
+
+    A sharp change moves the unemployed by more than ``change_pct``. The first run stores the figures
+    of ``raw`` in the table's folder, and all revisions are compared with those.
+    """
+    spark, baseline = raw.sparkSession, f"{table}/_published/figures"
+    figures = one_per_year(usable_counts(raw).select(*KEY, F.col("unemployed").alias("published_unemployed")))
+    if not storage.is_complete(spark, baseline):
+        write_parquet(figures, baseline)
+    published = spark.read.schema(figures.schema).parquet(baseline)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        with stored_batch(raw.sparkSession, batch) as arrived:
-            append_batch(revision_alerts(arrived, raw, change_pct), table, batch_id)
+        with stored_batch(spark, batch) as arrived:
+            append_batch(_alerts(arrived, published, change_pct), table, batch_id)
 
-    revisions = feed.read(raw.sparkSession, REVISIONS).where(has_key())
+    revisions = feed.read(spark, REVISIONS).where(has_key())
     first_deliveries = revisions.select("revision_id", *KEY, "withdrawn", "unemployed").dropDuplicates(["revision_id"])
     return feed.start(first_deliveries.writeStream.foreachBatch(append))
 

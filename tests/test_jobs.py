@@ -157,9 +157,10 @@ def test_workbook_exports_report_what_is_amiss(spark, landing, tmp_path):
 
 def test_kept_and_left_out_rows_add_up_to_the_input(spark, awkward_snapshot, tmp_path):
     raw = snapshot.read_raw(spark, awkward_snapshot)
-    kept = maintenance.deduplicate_county_years(raw, f"{tmp_path}/kept", f"{tmp_path}/left")
-    assert_same_rows(kept.unionByName(spark.read.parquet(f"{tmp_path}/left")), rows_of(raw))
-    assert_same_rows(maintenance.deduplicate_county_years(kept, f"{tmp_path}/again", f"{tmp_path}/none"), rows_of(kept))
+    kept, left_out = maintenance.deduplicate_county_years(raw, f"{tmp_path}/once")
+    assert_same_rows(kept.unionByName(left_out), rows_of(raw))
+    again, _ = maintenance.deduplicate_county_years(read_yearly_parquet(spark, f"{tmp_path}/once/outcome=kept"), f"{tmp_path}/twice")
+    assert_same_rows(again, rows_of(kept))
 
 
 def test_passing_and_failing_rows_add_up_to_the_input(spark, tmp_path):
