@@ -54,15 +54,18 @@ def picker_cube(raw: DataFrame) -> DataFrame:
         .groupBy(fips_state().alias("state_fips"), "year")
         .agg(*county_totals(), F.count_if("is_first").alias("new_counties"))
     )
-    grains = F.lit(["state_year", "state", "year", "all"])
-    return (
-        cells.cube("state_fips", "year")
-        .agg(
-            F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-            F.when(F.grouping("year") == 1, F.sum("new_counties")).otherwise(F.sum("counties")).alias("counties"),
-            *county_totals()[1:],
-        )
-        .select("grain", "state_fips", "year", "counties", "labor_force", "unemployed", "rate")
+    sums = county_totals()[1:]
+    parts = cells.groupingSets([["state_fips", "year"], ["state_fips"], ["year"]], "state_fips", "year").agg(
+        F.get(F.lit(["state_year", "state", "year"]), F.grouping_id().cast("int")).alias("grain"),
+        F.when(F.grouping("year") == 1, F.sum("new_counties")).otherwise(F.sum("counties")).alias("counties"),
+        *sums,
+    )
+    # Unlike an empty grouping set, a plain aggregate gives its row even if no county counts.
+    overall = parts.where(F.col("grain") == "state").agg(
+        F.lit("all").alias("grain"), F.coalesce(F.sum("counties"), F.lit(0)).alias("counties"), *sums
+    )
+    return parts.unionByName(overall, allowMissingColumns=True).select(
+        "grain", "state_fips", "year", "counties", "labor_force", "unemployed", "rate"
     )
 
 

@@ -22,7 +22,7 @@ def _inventory(scan: DataFrame, partition_by: Sequence[str]) -> dict[tuple, Row]
     folders = files.groupBy(*partition_by).agg(
         F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
     )
-    return {tuple(row[name] for name in partition_by): row for row in folders.collect()}
+    return {tuple(row[name] for name in partition_by): row for row in folders.collect() if row.files}
 
 
 def _one_task_per_file(scan: DataFrame, partition_by: Sequence[str], file_counts: dict[tuple, int]) -> DataFrame:

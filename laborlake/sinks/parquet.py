@@ -10,6 +10,7 @@ from laborlake.schemas import LOAD_YEAR
 
 # Readers of a dataset skip names that start with an underscore.
 _JOURNAL = "_rewrites"
+_NULL_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
@@ -22,10 +23,13 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _with_load_year(rows: DataFrame) -> DataFrame:
+    return rows if LOAD_YEAR in rows.columns else rows.withColumn(LOAD_YEAR, F.col("year"))
+
+
 def _clustered_by_year(rows: DataFrame) -> DataFrame:
     """Rebalancing gives a small year one file and splits a large year over many tasks."""
-    filed = rows if LOAD_YEAR in rows.columns else rows.withColumn(LOAD_YEAR, F.col("year"))
-    return filed.hint("rebalance", LOAD_YEAR)
+    return _with_load_year(rows).hint("rebalance", LOAD_YEAR)
 
 
 def _year_folder(path: str, year: int | str) -> str:
@@ -39,9 +43,15 @@ def _empty_years(like: DataFrame, path: str, years: Collection[int | str]) -> No
             write_parquet(like.drop(LOAD_YEAR).limit(0), _year_folder(path, year))
 
 
-def replace_all_years(rows: DataFrame, path: str) -> None:
-    """Replace a whole dataset by ``rows``, with one folder per year."""
-    _overwrite(_clustered_by_year(rows), path, [LOAD_YEAR], "static")
+def replace_all_years(rows: DataFrame, path: str, cluster: bool = True) -> None:
+    """Replace a whole dataset by ``rows``, with one folder per year.
+
+    Without ``cluster`` there is no shuffle, and each task adds a file to every year that it holds.
+    """
+    _overwrite(_clustered_by_year(rows) if cluster else _with_load_year(rows), path, [LOAD_YEAR], "static")
+    if not any(name.startswith(LOAD_YEAR) for name in storage.children(rows.sparkSession, path)):
+        # Even a dataset without rows needs one file, from which readers can take its schema.
+        write_parquet(rows.drop(LOAD_YEAR).limit(0), _year_folder(path, _NULL_YEAR))
 
 
 def write_yearly_parquet(rows: DataFrame, path: str, emptied_years: Collection[int] = ()) -> None:

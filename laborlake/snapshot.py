@@ -94,8 +94,7 @@ def restore_lake(spark: SparkSession, snapshot: str) -> Lake:
 def restore_fragmented_zone(spark: SparkSession, snapshot: str, min_writers: int = 4) -> str:
     """A scratch raw zone as unclustered loads leave it: every writing task adds a file to every year."""
     zone = new_lake(spark).raw
-    rows = _in_at_least(min_writers, read_raw(spark, snapshot))
-    rows.withColumn(schemas.LOAD_YEAR, F.col("year")).write.parquet(zone, partitionBy=schemas.LOAD_YEAR)
+    replace_all_years(_in_at_least(min_writers, read_raw(spark, snapshot)), zone, cluster=False)
     return zone
 
 
