@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laborlake.functions.numbers import percent
+from laborlake.operators.county_years import county_series, greatest_per_key, usable_counts
 from laborlake.scaling.components import component_roots
 from laborlake.scaling.reuse import materialize
 from laborlake.scaling.skew import salted_join
@@ -34,3 +36,13 @@ def link_recoded_counties(raw: DataFrame) -> DataFrame:
             F.coalesce("code_count", F.lit(1)).alias("code_count"),
         )
     )
+
+
+def stitch_histories(raw: DataFrame, identities: DataFrame) -> DataFrame:
+    """One series of counts per ``county_id`` across all its codes, with the ``fips`` that supplied each year.
+
+    Where two codes of a county report the same year, the greater row wins, as among repeated rows.
+    """
+    rows = county_series(usable_counts(raw)).join(identities, "fips")
+    years = greatest_per_key(rows.select("county_id", "year", "labor_force", "unemployed", "fips"), ["county_id", "year"])
+    return years.withColumn("rate", percent("unemployed", "labor_force"))

@@ -61,6 +61,11 @@ def national_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return totals.national_trend(snapshot.read_raw(spark, sf_dir))
 
 
+def decompose_state_rate_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each state's yearly change is real, and how much comes from gaps in reporting."""
+    return totals.decompose_state_rate_change(snapshot.read_raw(spark, sf_dir))
+
+
 def county_against_state_and_nation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each county's rate next to its state's and the nation's."""
     return totals.county_against_state_and_nation(snapshot.read_raw(spark, sf_dir))
@@ -113,6 +118,12 @@ def link_recoded_counties(spark: SparkSession, sf_dir: str) -> DataFrame:
     return replace_table(mapping, snapshot.new_table_name(spark, "county_identities"))
 
 
+def stitch_county_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each county's series as one line through all its changes of code."""
+    raw = snapshot.read_raw(spark, sf_dir)
+    return identity.stitch_histories(raw, identity.link_recoded_counties(raw))
+
+
 def top_counties_by_state_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five counties with the highest and the lowest rate in each state and year."""
     return rankings.top_counties(snapshot.read_raw(spark, sf_dir))

@@ -30,6 +30,41 @@ def national_trend(raw: DataFrame) -> DataFrame:
     )
 
 
+def decompose_state_rate_change(raw: DataFrame) -> DataFrame:
+    """Split each state's change of rate from the year before into three parts that add up to it.
+
+    ``within_counties`` is the change of the counties' own rates at last year's weights.
+    ``between_counties`` comes from the labor force shifting among them, and ``coverage`` from
+    counties that reported in only one of the two years.
+    """
+    earlier_size = F.col("earlier_size")
+    is_matched = earlier_size.isNotNull()
+    # Rates of the counties that reported in both years: last year's, this year's at last year's weights, this year's.
+    matched_rates = {
+        "before": percent(F.sum("earlier_unemployed"), F.sum(earlier_size)),
+        "reweighted": F.sum(earlier_size * percent("unemployed", "labor_force")) / F.sum(earlier_size),
+        "now": percent(*(F.sum(F.when(is_matched, F.col(name))) for name in ("unemployed", "labor_force"))),
+    }
+    states = (
+        county_series(usable_counts(raw))
+        .withColumns({"earlier_size": year_before("labor_force"), "earlier_unemployed": year_before("unemployed")})
+        .groupBy(fips_state().alias("state_fips"), "year")
+        .agg(*county_totals(), *(F.coalesce(rate, F.lit(0.0)).alias(name) for name, rate in matched_rates.items()))
+        .withColumn("earlier_rate", year_before("rate", "state_fips"))
+    )
+    rate, earlier_rate = F.col("rate"), F.col("earlier_rate")
+    before, reweighted, now = map(F.col, matched_rates)
+    return states.where(earlier_rate.isNotNull()).select(
+        "state_fips",
+        "year",
+        rate,
+        (rate - earlier_rate).alias("rate_change"),
+        (reweighted - before).alias("within_counties"),
+        (now - reweighted).alias("between_counties"),
+        ((rate - now) - (earlier_rate - before)).alias("coverage"),
+    )
+
+
 def county_against_state_and_nation(raw: DataFrame) -> DataFrame:
     """Each county-year's rate next to its state's and the nation's, and its share of the state's labor force."""
     groups = ["state_fips", "year"]

@@ -179,6 +179,6 @@ def predict_unemployment_onset(
         (F.col("actual_rate") >= threshold).alias("onset"),
         F.col("prediction").alias("probability"),
     )
-    predictions = write_parquet(rows, f"{folder}/predictions")
+    predictions = write_parquet(rows.where(F.col("previous_rate") < threshold), f"{folder}/predictions")
     write_parquet(onset_scores(predictions), f"{folder}/backtest")
     return predictions

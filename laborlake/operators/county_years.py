@@ -86,10 +86,11 @@ def by_year() -> WindowSpec:
     return per_county().orderBy("year")
 
 
-def year_before(column: str) -> Column:
-    """A county's value exactly one year earlier, or null; an older year never stands in."""
-    follows = F.col("year").cast("bigint") - F.lag("year").over(by_year()) == 1
-    return F.when(follows, F.lag(column).over(by_year()))
+def year_before(column: str, area: str = "fips") -> Column:
+    """An area's value exactly one year earlier, or null; an older year never stands in."""
+    years = Window.partitionBy(area).orderBy("year")
+    follows = F.col("year").cast("bigint") - F.lag("year").over(years) == 1
+    return F.when(follows, F.lag(column).over(years))
 
 
 def pivot_years(rates: DataFrame, first: int, last: int) -> DataFrame:

@@ -1,8 +1,12 @@
 """Enriching the raw zone and publishing it as a warehouse table."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laborlake.operators.panel import enrich_employment, project_panel
+from laborlake.schemas import PANEL
 from laborlake.sinks.catalog import materialize_table
 from laborlake.sinks.parquet import finish_rewrites, write_parquet
 from laborlake.sources.catalog import register_external_table
@@ -34,3 +38,34 @@ def enrich_and_publish(spark: SparkSession, lake: Lake, table: str, raw_pattern:
     """
     finish_rewrites(spark, lake.raw)
     return publish_panel(read_parquet_glob(spark, raw_pattern or lake.raw_pattern), lake, table)
+
+
+def reconcile_publication(raw: DataFrame, table: str) -> DataFrame:
+    """Per year, the rows of the raw zone, the processed zone and the warehouse table, and whether all agree.
+
+    Contents are compared by a sum of row hashes, which needs no join, ignores order and still
+    notices a row that was lost, doubled or changed.
+    """
+    spark = raw.sparkSession
+    stages = {
+        "raw": enrich_employment(raw),
+        "processed": spark.table(external_table_name(table)),
+        "published": spark.table(table),
+    }
+    # The hash skips nulls, so their places are hashed too.
+    row_hash = F.hash(*PANEL, *map(F.isnull, PANEL))
+    summaries = (
+        rows.groupBy("year").agg(F.struct(F.count("*").alias("rows"), F.sum(row_hash).alias("checksum")).alias(stage))
+        for stage, rows in stages.items()
+    )
+    agrees = F.col("raw").eqNullSafe(F.col("processed")) & F.col("raw").eqNullSafe(F.col("published"))
+    return (
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), summaries)
+        .groupBy("year")
+        .agg(*(F.max(stage).alias(stage) for stage in stages))
+        .select(
+            "year",
+            *(F.coalesce(f"{stage}.rows", F.lit(0)).alias(f"{stage}_rows") for stage in stages),
+            agrees.alias("agrees"),
+        )
+    )

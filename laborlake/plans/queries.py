@@ -16,10 +16,21 @@ def ingest_workbooks_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_yearly_parquet(spark, lake.raw)
 
 
+def _publish(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
+    raw_files = snapshot.table_path(sf_dir, "raw_employment")
+    return publish.enrich_and_publish(spark, snapshot.new_lake(spark), table, raw_files)
+
+
 def enrich_and_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the archived raw files as the warehouse table."""
+    return _publish(spark, sf_dir, snapshot.new_table_name(spark, "county_employment"))
+
+
+def reconcile_published_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the panel, then check year by year that no row was lost, doubled or changed on the way."""
     table = snapshot.new_table_name(spark, "county_employment")
-    return publish.enrich_and_publish(spark, snapshot.new_lake(spark), table, snapshot.table_path(sf_dir, "raw_employment"))
+    _publish(spark, sf_dir, table)
+    return publish.reconcile_publication(snapshot.read_raw(spark, sf_dir), table)
 
 
 def backfill_and_publish(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -118,19 +118,21 @@ def _row_blocks(profile: DataFrame) -> DataFrame:
         F.max(F.when(is_record, F.col("last_row"))).alias("last_data_row"),
         F.max(F.when(is_record, F.col("rows")).otherwise(0)).alias("data_rows"),
     )
-    others = profile.where(F.isnotnull("row_no")).select("source_file", "kind", "row_no")
     row_no = F.col("row_no")
+    others = profile.where(row_no.isNotNull() & (F.col("column") == 1)).select("source_file", "kind", row_no)
     note = F.when((F.col("kind") == "text") & (row_no > F.col("first_data_row")), row_no)
     total = F.when((F.col("kind") == "total") & (row_no < F.col("first_data_row")), row_no)
+    landmarks = (
+        salted_join(others, extents, ["source_file"])
+        .groupBy("source_file")
+        .agg(F.max(total).alias("total_row"), F.min(note).alias("first_note"), F.max(note).alias("last_note"))
+    )
     has_tail = F.col("last_data_row") < F.col("last_row_no")
-    return (
-        extents.join(others, "source_file", "left")
-        .groupBy(*extents.columns)
-        .agg(
-            F.max(total).alias("total_row"),
-            F.when(has_tail, F.col("last_data_row") + 1).otherwise(F.min(note)).alias("first_footer_row"),
-            F.when(has_tail, F.col("last_row_no")).otherwise(F.max(note)).alias("last_footer_row"),
-        )
+    return extents.join(landmarks, "source_file", "left").withColumns(
+        {
+            "first_footer_row": F.when(has_tail, F.col("last_data_row") + 1).otherwise(F.col("first_note")),
+            "last_footer_row": F.when(has_tail, F.col("last_row_no")).otherwise(F.col("last_note")),
+        }
     )
 
 

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake import snapshot, storage
-from laborlake.quality import blank_states, csv_lines, layouts, raw_zone, series, sheets
+from laborlake.quality import area_codes, blank_states, csv_lines, layouts, raw_zone, series, sheets, workbooks
 from laborlake.schemas import FIGURES, KEY
 
 
 def validate_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each version of each employment workbook would load, and if not, why."""
-    return sheets.validate_workbooks(snapshot.read_all_workbooks(spark, sf_dir))
+    return workbooks.validate_workbooks(snapshot.read_all_workbooks(spark, sf_dir))
+
+
+def diff_workbook_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the data rows of each superseded workbook differ from those of its current version."""
+    return workbooks.diff_versions(snapshot.read_all_workbooks(spark, sf_dir))
 
 
 def report_unparsable_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,7 +67,12 @@ def check_labor_figures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def check_area_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The damaged combinations of series, state and county codes."""
-    return raw_zone.check_area_codes(snapshot.read_raw(spark, sf_dir))
+    return area_codes.check_area_codes(snapshot.read_raw(spark, sf_dir))
+
+
+def repair_area_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every raw row with its codes mended where they can be, so that a county's years join up again."""
+    return area_codes.repair_area_codes(snapshot.read_raw(spark, sf_dir))
 
 
 def profile_raw_columns(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,10 +17,6 @@ log = logging.getLogger(__name__)
 # A rate with one decimal may lie half a step from the exact ratio, and a hair more in floating point.
 RATE_TOLERANCE = 0.051
 
-# A series code is this prefix, then the county code, then zeros up to this length.
-SERIES_PREFIX = "CN"
-SERIES_LENGTH = 15
-
 _BITS_PER_MASK = 64
 
 
@@ -67,22 +63,6 @@ def check_labor_figures(raw: DataFrame, folder: str) -> DataFrame:
     return findings
 
 
-def check_area_codes(raw: DataFrame) -> DataFrame:
-    """Each combination of codes that breaks a rule, once per rule. A null breaks every rule on its column."""
-    codes = ["laus_code", "state_fips", "county_fips", "fips"]
-    series = F.concat(F.lit(SERIES_PREFIX), "fips")
-    demands = {
-        "state_shape": F.col("state_fips").rlike(r"\A[0-9]{2}\z"),
-        "county_shape": F.col("county_fips").rlike(r"\A[0-9]{3,}\z"),
-        "fips_mismatch": F.col("fips") == F.concat("state_fips", "county_fips"),
-        "series_mismatch": (F.length(series) <= SERIES_LENGTH)
-        & (F.col("laus_code") == F.rpad(series, SERIES_LENGTH, "0")),
-    }
-    rules = {name: ~demand.eqNullSafe(True) for name, demand in demands.items()}
-    damaged = raw.where(any_of(rules.values())).groupBy(*codes).agg(F.count("*").alias("row_count"))
-    return damaged.select(*codes, F.explode(all_that_apply(rules)).alias("broken_rule"), "row_count")
-
-
 def profile_columns(raw: DataFrame) -> DataFrame:
     """Per year and column: rows, nulls, empty or zero values, and the exact number of distinct values."""
     columns = {name: sql_type for name, sql_type in RAW.items() if name != "year"}

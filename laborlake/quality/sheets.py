@@ -1,4 +1,4 @@
-"""Checks on workbooks and decoded sheets, to run before a load."""
+"""Checks on decoded sheets, to run before a load."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,17 +8,7 @@ from laborlake.functions.rules import any_of, first_that_applies
 from laborlake.operators import sheets
 from laborlake.operators.county_years import greatest_per_key
 from laborlake.operators.employment import STANDARD_LAYOUT, EmploymentLayout, add_fips, name_fields, trim_rows
-from laborlake.operators.workbook_loads import judge_workbooks, parse_workbooks
-from laborlake.schemas import FIRST_YEAR, LAST_YEAR, NUMBERS
-from laborlake.sources.workbooks import select_year_files
-
-
-def validate_workbooks(
-    files: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR, layout: EmploymentLayout = STANDARD_LAYOUT
-) -> DataFrame:
-    """The verdict that a load would give each employment workbook of the range. Nothing is written."""
-    verdicts = judge_workbooks(parse_workbooks(select_year_files(files, first, last), layout))
-    return verdicts.select("file_id", "source_file", "file_year", "verdict", "data_rows", "unreported_cells")
+from laborlake.schemas import LAST_YEAR, NUMBERS
 
 
 def _full_data_rows(sheet: DataFrame, layout: EmploymentLayout) -> DataFrame:

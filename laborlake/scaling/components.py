@@ -5,6 +5,8 @@ length of a chain, never adds links, and needs only each node's least neighbor,
 and no list of neighbors is ever gathered in one place.
 """
 
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,31 +14,33 @@ from pyspark.sql import functions as F
 
 from laborlake import storage
 from laborlake.scaling.reuse import materialize
-from laborlake.scaling.skew import salted_join
+from laborlake.scaling.skew import HOT_ROWS, salted_join
+
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, join: Join) -> DataFrame:
     """Point every link at its parent's least parent, if there is one."""
     grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    return salted_join(links, grandparents, ["parent"], "left").select("node", F.coalesce("least", "parent").alias("parent"))
+    return join(links, grandparents, ["parent"], "left").select("node", F.coalesce("least", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame, nodes_like: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, join: Join) -> DataFrame:
     """Leave every node its least parent, and attach its other parents to that one."""
-    joined = salted_join(links, _least_parents(links), ["node"], keys_like=nodes_like)
+    joined = join(links, _least_parents(links), ["node"], "inner")
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return joined.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node has one parent and no parent has a parent."""
+def _most_links(links: DataFrame) -> tuple[int, int]:
+    """The greatest number of links of any node that has a parent, and of any node at all."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "member"))
     members = ends.groupBy("member").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
-    return members.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()
+    return tuple(members.agg(F.max(F.col("links") * F.col("is_child")), F.max("links")).fillna(0).first())
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -47,6 +51,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     folder = storage.scratch_folder(links.sparkSession, "components")
     for step in count():
         links = materialize(links, f"{folder}/step-{step}")
-        if _is_settled(links):
+        most_of_a_child, most_of_any = _most_links(links)
+        if most_of_a_child <= 1:
             return links
-        links = _small_star(_large_star(links), nodes_like=links)
+        join = partial(salted_join, keys_like=links) if most_of_any >= HOT_ROWS else type(links).join
+        links = _small_star(_large_star(links, join), join)

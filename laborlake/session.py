@@ -9,6 +9,11 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Streams remember every revision or key for good, which would not fit the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A dataset has a few dozen year folders, which are listed faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every column expression makes plans slow to build.

@@ -24,7 +24,8 @@ def register_external_table(spark: SparkSession, name: str, path: str) -> DataFr
 
 def refresh_external_table(spark: SparkSession, name: str) -> DataFrame:
     """Make files and partition folders that were added since registration visible."""
-    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+    description = spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", {"name": name}).collect()
+    if any(line.col_name == "# Partition Information" for line in description):
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)

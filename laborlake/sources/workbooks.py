@@ -54,14 +54,15 @@ def select_year_files(files: DataFrame, first: int = FIRST_YEAR, last: int = LAS
     return files.withColumn("file_year", file_year(F.col("source_file"), first, last)).dropna(subset="file_year")
 
 
-def _latest_ids(files: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("modified_at", "file_id"))
-    return files.groupBy("source_file").agg(newest["file_id"].alias("latest_id"))
+def version_summary(files: DataFrame) -> DataFrame:
+    """Each path's number of ``versions`` and the ``latest_id`` among them; the greater id wins a tie."""
+    latest_id = F.max(F.struct("modified_at", "file_id"))["file_id"]
+    return files.groupBy("source_file").agg(F.count("*").alias("versions"), latest_id.alias("latest_id"))
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
-    """Keep each path's newest version; the greater id wins a tie. Only metadata is aggregated."""
-    return files.join(_latest_ids(files), F.col("file_id") == F.col("latest_id"), "left_semi")
+    """Keep each path's newest version. Only metadata is aggregated, never content."""
+    return files.join(version_summary(files), F.col("file_id") == F.col("latest_id"), "left_semi")
 
 
 def explain_file_selection(files: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
@@ -82,7 +83,7 @@ def explain_file_selection(files: DataFrame, first: int = FIRST_YEAR, last: int
         },
         otherwise="selected",
     )
-    return salted_join(listing, _latest_ids(files), ["source_file"]).select(
+    return salted_join(listing, version_summary(files), ["source_file"]).select(
         "file_id", "source_file", "file_year", status.alias("status"), "size_bytes"
     )
 

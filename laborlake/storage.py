@@ -112,8 +112,11 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared checkpoint folder, for data that a returned DataFrame reads."""
-    return f"{_shared_root(spark)}/laborlake/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared checkpoint folder, for data that a returned DataFrame reads.
+
+    All such paths of an application lie in one folder, which can expire once it has ended.
+    """
+    return f"{_shared_root(spark)}/laborlake/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -83,6 +83,15 @@ def test_publishing_twice_gives_the_same_partitioned_table(spark, landing, lake)
     assert data_files(lake.raw) == raw_files
 
 
+def test_reconciling_notices_lost_doubled_and_changed_rows(spark, lake):
+    table = snapshot.new_table_name(spark, "panel")
+    published = [{}, raw_row(year=2000), raw_row(year=2001), raw_row(year=2001), raw_row(year=2002, employed=None, unemployed=5)]
+    publish.publish_panel(frame(spark, published), lake, table)
+    raw = [{}, raw_row(year=2000), raw_row(year=2001), raw_row(year=2002, employed=5, unemployed=None), raw_row(year=2003)]
+    expected = [(None, 1, 1, 1, True), (2000, 1, 1, 1, True), (2001, 1, 2, 2, False), (2002, 1, 1, 1, False), (2003, 1, 0, 0, False)]
+    assert_same_rows(publish.reconcile_publication(frame(spark, raw), table), expected)
+
+
 def test_a_stopped_backfill_resumes_without_redoing_or_leftovers(spark, landing, lake, monkeypatch):
     def stop_during_2000(files, lake, first, last, **options):
         if first == 2000:

@@ -79,6 +79,11 @@ def test_the_sample_holds_a_tenth_of_each_state_with_whole_histories(spark, awkw
     assert len(drawn & other_seed) < len(drawn) / 3
 
 
+def test_the_parts_of_a_rate_change_add_up(spark, sample_snapshot):
+    for *_, change, within, between, coverage in rows_of(queries.decompose_state_rate_change(spark, sample_snapshot)):
+        assert within + between + coverage == pytest.approx(change, abs=1e-12)
+
+
 def test_chart_data(spark):
     def county(fips, year, label, labor_force, unemployed):
         return raw_row(fips, year, county_state=label, labor_force=labor_force, unemployed=unemployed)

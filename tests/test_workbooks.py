@@ -1,6 +1,7 @@
 """Decoding workbooks, and the jobs that start from them, against a plain decoder."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,18 @@ def test_validate_workbooks(spark, awkward_snapshot, versions):
     assert_same_rows(quality.validate_workbooks(spark, awkward_snapshot), expected)
 
 
+def test_diff_workbook_versions(spark, awkward_snapshot, versions):
+    current = {version.source_file: version for version in brute_force.newest(versions)}
+    expected = []
+    for version in versions:
+        latest = current[version.source_file]
+        if version.year and version is not latest:
+            old, new = (Counter(map(tuple, each.data if each.grid else [])) for each in (version, latest))
+            counts = (rows.total() for rows in (old & new, old - new, new - old))
+            expected.append((version.source_file, version.file_id, latest.file_id, *counts))
+    assert_same_rows(quality.diff_workbook_versions(spark, awkward_snapshot), expected)
+
+
 def _accepted_rows(versions):
     return [row for version in brute_force.newest(versions) if version.is_accepted for row in version.raw_rows()]
 
