@@ -69,7 +69,9 @@ def picker_cube(raw: DataFrame) -> DataFrame:
     )
 
 
-def _points(rows: DataFrame, chart: str, area: str, label: Column, value: Column, place: Column | None = None) -> DataFrame:
+def _points(
+    rows: DataFrame, chart: str, area: str, label: Column, value: Column, place: Column | None = None
+) -> DataFrame:
     return rows.select(
         F.lit(chart).alias("chart"),
         F.col(area).alias("area"),

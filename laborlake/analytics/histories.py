@@ -141,11 +141,12 @@ def rate_band_transitions(raw: DataFrame, limits: Sequence[float] = BAND_LIMITS)
 def label_history(raw: DataFrame) -> DataFrame:
     """The county dimension: one row for each run of years in which a code carried the same label."""
     label = F.col("county_state")
+    all_years = by_year().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     years = county_series(raw.where(has_key() & (label != "")).select(*KEY, label), least=True).withColumns(
         {
             "starts_run": ~label.eqNullSafe(F.lag(label).over(by_year())),
             "previous_year": F.lag("year").over(by_year()),
-            "final_year": F.max("year").over(by_year().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "final_year": F.max("year").over(all_years),
         }
     )
     end_of_run = F.lead("previous_year").over(by_year())

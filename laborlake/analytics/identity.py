@@ -20,7 +20,8 @@ def link_recoded_counties(raw: DataFrame) -> DataFrame:
     label = F.when(F.right("county_state", F.lit(4)).rlike(r"\A, [A-Z]{2}\z"), F.col("county_state"))
     named = materialize(pairs.select(F.col("fips").alias("node"), label.alias("label")))
     linkable = named.dropna()
-    shared = linkable.groupBy("label").agg(F.min("node").alias("parent"), F.count("*").alias("codes")).where("codes > 1")
+    labels = linkable.groupBy("label").agg(F.min("node").alias("parent"), F.count("*").alias("codes"))
+    shared = labels.where("codes > 1")
     links = salted_join(linkable, shared, ["label"]).where("node != parent").select("node", "parent").distinct()
 
     roots = component_roots(links)
@@ -43,6 +44,6 @@ def stitch_histories(raw: DataFrame, identities: DataFrame) -> DataFrame:
 
     Where two codes of a county report the same year, the greater row wins, as among repeated rows.
     """
-    rows = county_series(usable_counts(raw)).join(identities, "fips")
-    years = greatest_per_key(rows.select("county_id", "year", "labor_force", "unemployed", "fips"), ["county_id", "year"])
-    return years.withColumn("rate", percent("unemployed", "labor_force"))
+    key = ["county_id", "year"]
+    rows = county_series(usable_counts(raw)).join(identities, "fips").select(*key, "labor_force", "unemployed", "fips")
+    return greatest_per_key(rows, key).withColumn("rate", percent("unemployed", "labor_force"))

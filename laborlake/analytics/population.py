@@ -42,7 +42,8 @@ def population_by_label(sheets: DataFrame) -> DataFrame:
 
 def employment_to_population(raw: DataFrame, sheets: DataFrame, year: int = LAST_YEAR) -> DataFrame:
     """Each county's employed per 100 residents; null where no area has exactly its name."""
-    rows = raw.where((F.col("year") == year) & (F.col("employed") > 0)).select("fips", "employed", "county_state").dropna()
+    reported = raw.where((F.col("year") == year) & (F.col("employed") > 0))
+    rows = reported.select("fips", "employed", "county_state").dropna()
     counties = greatest_per_key(rows, ["fips"])
     return salted_join(counties, population_by_label(sheets), ["county_state"], "left", keys_like=rows).select(
         "fips", "county_state", "employed", "population", percent("employed", "population").alias("employed_per_100")

@@ -6,7 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake import snapshot, storage
-from laborlake.analytics import dashboard, histories, identity, population, rankings, sampling, sketches, totals, vintages
+from laborlake.analytics import (
+    dashboard,
+    histories,
+    identity,
+    population,
+    rankings,
+    sampling,
+    sketches,
+    totals,
+    vintages,
+)
 from laborlake.operators import revisions
 from laborlake.operators.panel import enrich_employment, filter_panel
 from laborlake.schemas import LAST_YEAR
@@ -157,7 +167,9 @@ def approx_distinct_counties(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sample_counties_by_state(spark: SparkSession, sf_dir: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Write the histories of a share of each state's counties, and show which were drawn."""
-    return sampling.sample_counties(snapshot.read_raw(spark, sf_dir), storage.scratch_folder(spark, "sample"), fraction, seed)
+    return sampling.sample_counties(
+        snapshot.read_raw(spark, sf_dir), storage.scratch_folder(spark, "sample"), fraction, seed
+    )
 
 
 def revision_history(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -50,9 +50,11 @@ def relocation_shortlist(
             (labor_force_in(last) - labor_force_in(first)).alias("labor_force_gain"),
         )
     )
-    qualified = counties.where(
-        (F.col("years") == last - first + 1) & (F.col("labor_force") >= min_labor_force) & (F.col("labor_force_gain") > 0)
-    ).withColumn("state_fips", fips_state())
+    qualified = (
+        counties.where(F.col("years") == last - first + 1)
+        .where((F.col("labor_force") >= min_labor_force) & (F.col("labor_force_gain") > 0))
+        .withColumn("state_fips", fips_state())
+    )
     return top_rows(qualified, ["state_fips"], F.asc("five_year_rate"), n).select(
         "state_fips", "place", "fips", "five_year_rate", "labor_force", "labor_force_gain"
     )

@@ -22,7 +22,9 @@ def draw_counties(raw: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataF
     slice_bits = shuffle_width(raw.sparkSession).bit_length()
     ticket = F.xxhash64(F.lit(seed), "fips")
     sizes = materialize(raw.where(F.isnotnull("fips")).groupBy("fips").agg(F.count("*").alias("row_count")))
-    counties = sizes.withColumns({"stratum": fips_state(), "ticket": ticket, SLICE: F.shiftright(ticket, 64 - slice_bits)})
+    counties = sizes.withColumns(
+        {"stratum": fips_state(), "ticket": ticket, SLICE: F.shiftright(ticket, 64 - slice_bits)}
+    )
     quota = F.greatest(F.round(F.col("group_size") * fraction), F.lit(1))
     return number_within_groups(counties, ["stratum"], ["ticket", "fips"]).select(
         "fips",

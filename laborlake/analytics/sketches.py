@@ -39,7 +39,9 @@ def high_unemployment_sketches(raw: DataFrame, threshold: float = HIGH_RATE) ->
 
 def distinct_counties(sketches: DataFrame, spans: Sequence[tuple[int, int]] = SPANS) -> DataFrame:
     """Estimate from the sketches alone how many counties each span holds, per state and for ``all``."""
-    span_list = F.array(*(F.struct(F.lit(first).alias("first_year"), F.lit(last).alias("last_year")) for first, last in spans))
+    span_list = F.array(
+        *(F.struct(F.lit(first).alias("first_year"), F.lit(last).alias("last_year")) for first, last in spans)
+    )
     return (
         sketches.select("*", F.inline(span_list))
         .where(F.col("year").between(F.col("first_year"), F.col("last_year")))

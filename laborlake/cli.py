@@ -98,7 +98,9 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif kind is not None and parameter.default is parameter.empty:
             parser.add_argument(name, **kind)
         elif kind is not None:
-            parser.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help="default: %(default)s", **kind)
+            parser.add_argument(
+                f"--{name.replace('_', '-')}", default=parameter.default, help="default: %(default)s", **kind
+            )
 
 
 def _job_arguments(spark: SparkSession, job: Callable, given: argparse.Namespace) -> dict[str, Any]:
@@ -109,7 +111,8 @@ def _job_arguments(spark: SparkSession, job: Callable, given: argparse.Namespace
         elif parameter.annotation is Feed:
             arguments[name] = Feed(given.inbox, given.checkpoint, given.interval)
         elif parameter.annotation is DataFrame:
-            arguments[name] = (scan_workbook_files if name == _WORKBOOKS else read_parquet_glob)(spark, getattr(given, name))
+            read = scan_workbook_files if name == _WORKBOOKS else read_parquet_glob
+            arguments[name] = read(spark, getattr(given, name))
         elif name in given:
             arguments[name] = getattr(given, name)
     return arguments
@@ -119,7 +122,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("laborlake", description="Load, check, publish and analyze county labor figures.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for job in JOBS:
-        command = commands.add_parser(job.__name__, help=_summary(job), description=inspect.getdoc(job).replace("``", ""))
+        command = commands.add_parser(
+            job.__name__, help=_summary(job), description=inspect.getdoc(job).replace("``", "")
+        )
         command.set_defaults(job=job)
         _add_job_arguments(command, job)
     commands.add_parser("queries", help="List the queries.")

@@ -8,13 +8,8 @@ _DECIMAL = rf"{_WHOLE}(?:\.[0-9]++)?"
 _INTEGER_BITS = {"int": 32, "bigint": 64}
 
 
-def is_whole_number(text: Column) -> Column:
-    """Whether the text is ASCII digits with an optional sign, and nothing else."""
-    return text.rlike(rf"\A{_WHOLE}\z")
-
-
 def is_decimal_number(text: Column) -> Column:
-    """Whether the text is a whole number, optionally followed by a point and digits."""
+    """Whether the text is ASCII digits with an optional sign, optionally followed by a point and digits."""
     return text.rlike(rf"\A{_DECIMAL}\z")
 
 

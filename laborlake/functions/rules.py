@@ -19,7 +19,9 @@ def first_that_applies(rules: Mapping[str, Column], otherwise: str | None = None
 
 def all_that_apply(rules: Mapping[str, Column]) -> Column:
     """The names of all conditions that are true, as an array."""
-    return F.concat(*(F.when(condition, F.array(F.lit(name))).otherwise(F.array()) for name, condition in rules.items()))
+    return F.concat(
+        *(F.when(condition, F.array(F.lit(name))).otherwise(F.array()) for name, condition in rules.items())
+    )
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

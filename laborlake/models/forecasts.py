@@ -59,7 +59,9 @@ def _features(rates: np.ndarray) -> np.ndarray:
     return np.stack([features[name] for name in FEATURES], axis=-1)
 
 
-def _examples(first: int, target_years: Sequence[int], threshold: float | None, batch: pa.RecordBatch) -> Iterator[Examples]:
+def _examples(
+    first: int, target_years: Sequence[int], threshold: float | None, batch: pa.RecordBatch
+) -> Iterator[Examples]:
     """Per target year, the steps from one year to the next that were complete before it.
 
     With a ``threshold``, only steps from below it count, and their outcome is whether they reach it.
@@ -73,7 +75,9 @@ def _examples(first: int, target_years: Sequence[int], threshold: float | None,
     outcome_years = first + 1 + np.nonzero(is_step)[0]
     for target_year in target_years:
         known = np.searchsorted(outcome_years, target_year)
-        yield Examples(features[:known], targets[:known], np.exp2((outcome_years[:known] - target_year) / HALF_LIFE_YEARS))
+        yield Examples(
+            features[:known], targets[:known], np.exp2((outcome_years[:known] - target_year) / HALF_LIFE_YEARS)
+        )
 
 
 def _predict(histories: DataFrame, first: int, models: dict[int, np.ndarray], link: Callable) -> DataFrame:

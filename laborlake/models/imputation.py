@@ -77,7 +77,9 @@ def _examples(levels: np.ndarray, batch: pa.RecordBatch) -> Iterator[Examples]:
     yield Examples(_features(gaps)[is_known], gaps[is_known])
 
 
-def _estimate(first: int, levels: np.ndarray, model: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _estimate(
+    first: int, levels: np.ndarray, model: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         rates, gaps = rate_matrix(batch), _visible_logs(batch) - levels
         years, counties = wanted = np.nonzero(np.isnan(gaps) & ~np.isnan(rates))
@@ -93,7 +95,9 @@ def _estimate(first: int, levels: np.ndarray, model: np.ndarray, batches: Iterat
         )
 
 
-def impute_unreported_rates(raw: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR, min_rates: int = 10) -> DataFrame:
+def impute_unreported_rates(
+    raw: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR, min_rates: int = 10
+) -> DataFrame:
     """An ``estimated_rate`` for each county-year that occurs without a rate (``kind`` ``unreported``).
 
     To show how good the estimates are, a known rate is hidden and estimated too (``held_out``) where
@@ -102,5 +106,7 @@ def impute_unreported_rates(raw: DataFrame, first: int = FIRST_YEAR, last: int =
     histories = materialize(_histories(raw, first, last, min_rates))
     levels = _national_levels(histories.drop("fips"), last - first + 1)
     plain_mean = np.array([[0, 1 / 3, 1 / 3, 1 / 3]])
-    (model,) = fit_linear_models(histories.drop("fips"), partial(_examples, levels), absolute_loss(0.05), plain_mean, passes=2)
+    (model,) = fit_linear_models(
+        histories.drop("fips"), partial(_examples, levels), absolute_loss(0.05), plain_mean, passes=2
+    )
     return histories.mapInArrow(partial(_estimate, first, levels, model), _ESTIMATES)

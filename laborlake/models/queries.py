@@ -23,12 +23,16 @@ def forecast_county_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def predict_unemployment_onset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each county's chance of slipping into high unemployment, for 2022 and for five backtest years."""
-    return forecasts.predict_unemployment_onset(snapshot.read_raw(spark, sf_dir), storage.scratch_folder(spark, "onset"))
+    return forecasts.predict_unemployment_onset(
+        snapshot.read_raw(spark, sf_dir), storage.scratch_folder(spark, "onset")
+    )
 
 
 def cluster_county_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five kinds of job market, by the shape of the last twenty years."""
-    return clusters.cluster_county_histories(snapshot.read_raw(spark, sf_dir), storage.scratch_folder(spark, "clusters"))
+    return clusters.cluster_county_histories(
+        snapshot.read_raw(spark, sf_dir), storage.scratch_folder(spark, "clusters")
+    )
 
 
 def impute_unreported_rates(spark: SparkSession, sf_dir: str) -> DataFrame:

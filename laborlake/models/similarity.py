@@ -8,7 +8,9 @@ from laborlake.scaling.reuse import materialize
 from laborlake.schemas import LAST_YEAR
 
 
-def similar_counties(raw: DataFrame, k: int = 5, years: int = 10, last: int = LAST_YEAR, reach: float = 0.6) -> DataFrame:
+def similar_counties(
+    raw: DataFrame, k: int = 5, years: int = 10, last: int = LAST_YEAR, reach: float = 0.6
+) -> DataFrame:
     """For each county with a rate in all ``years`` up to ``last``, the ``k`` others with the closest rates.
 
     Distances are Euclidean and always true. A ``reach`` of 1 makes the choice exact as well; the

@@ -94,7 +94,7 @@ def year_before(column: str, area: str = "fips") -> Column:
 
 
 def pivot_years(rates: DataFrame, first: int, last: int) -> DataFrame:
-    """One row per county that occurs in the range, and a column such as ``rate_2005`` with each year's highest ``rate``."""
+    """One row per county in the range, with each year's highest ``rate`` in a column such as ``rate_2005``."""
     columns = (F.expr(f"max(if(year = {year}, rate, NULL)) AS rate_{year}") for year in range(first, last + 1))
     return rates.where(F.col("year").between(first, last)).groupBy("fips").agg(*columns)
 

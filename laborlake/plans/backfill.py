@@ -10,6 +10,7 @@ from laborlake.plans.ingest import ingest_workbooks, load_workbooks
 from laborlake.plans.publish import publish_panel
 from laborlake.scaling.reuse import literal_table
 from laborlake.schemas import FIRST_YEAR, LAST_YEAR, ddl
+from laborlake.sinks.parquet import write_parquet
 from laborlake.sources.parquet import read_yearly_parquet
 from laborlake.storage import Lake
 
@@ -48,7 +49,7 @@ def finished_years(spark: SparkSession, lake: Lake, backfill: str = "initial") -
     path = _progress_path(lake, backfill)
     if not storage.exists(spark, path):
         return literal_table(spark, [], PROGRESS)
-    return spark.read.schema(ddl(PROGRESS)).parquet(path)
+    return spark.read.schema(ddl(PROGRESS)).parquet(path, recursiveFileLookup=True)
 
 
 def _consecutive_steps(years: list[int], years_per_step: int) -> list[list[int]]:
@@ -82,6 +83,6 @@ def resume_backfill(
     for step in _consecutive_steps(open_years, years_per_step):
         report = load_workbooks(files, lake, step[0], step[-1], clear_missing_years=True)
         entries = [(*astuple(load), run) for load in report.years]
-        # At most a hundred rows; as a single file they become visible all at once.
-        literal_table(spark, entries, PROGRESS).coalesce(1).write.parquet(_progress_path(lake, backfill), mode="append")
+        record = literal_table(spark, entries, PROGRESS)
+        write_parquet(record, f"{_progress_path(lake, backfill)}/run-{run}-from-{step[0]}")
     return finished_years(spark, lake, backfill)

@@ -39,7 +39,8 @@ def deduplicate_county_years(raw: DataFrame, folder: str) -> tuple[DataFrame, Da
     is_kept = F.col("is_first") & has_key()
     folders = {"outcome": F.when(is_kept, "kept").otherwise("left_out"), LOAD_YEAR: F.when(is_kept, F.col("year"))}
     stored = write_parquet(marked.withColumns(folders).drop("is_first"), folder, partition_by=list(folders))
-    return stored.where("outcome = 'kept'").select(raw.columns), stored.where("outcome = 'left_out'").select(raw.columns)
+    kept, left_out = (stored.where(F.col("outcome") == name).select(raw.columns) for name in ("kept", "left_out"))
+    return kept, left_out
 
 
 def unify_number_types(spark: SparkSession, patterns: Mapping[str, str], target: str) -> DataFrame:
@@ -61,8 +62,9 @@ def unify_number_types(spark: SparkSession, patterns: Mapping[str, str], target:
 def upsert_revisions(revisions: DataFrame, lake: Lake) -> DataFrame:
     """Merge each key's latest revision into the raw zone, and return the whole zone.
 
-    Only years with a revision are read and rewritten. Merging the same feed again, also after a
-    stop at any point, gives the same zone. Revisions without a key are quarantined.
+    ``revisions`` must hold all known revisions of the keys in it, since the zone does not remember
+    withdrawals. Only years with a revision are read and rewritten. Merging the same feed again, also
+    after a stop at any point, gives the same zone. Revisions without a key are quarantined.
     """
     spark = revisions.sparkSession
     finish_rewrites(spark, lake.raw)

@@ -77,7 +77,9 @@ def population_workbooks_to_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_panel_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the panel, with its series code, as CSV."""
-    return exports.export_panel(spark, snapshot.table_path(sf_dir, "raw_employment"), storage.scratch_folder(spark, "export"))
+    return exports.export_panel(
+        spark, snapshot.table_path(sf_dir, "raw_employment"), storage.scratch_folder(spark, "export")
+    )
 
 
 def county_rates_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +100,9 @@ def unify_raw_number_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def deduplicate_county_years(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw zone with one row per county and year."""
-    kept, _ = maintenance.deduplicate_county_years(snapshot.read_raw(spark, sf_dir), storage.scratch_folder(spark, "unique"))
+    kept, _ = maintenance.deduplicate_county_years(
+        snapshot.read_raw(spark, sf_dir), storage.scratch_folder(spark, "unique")
+    )
     return kept
 
 

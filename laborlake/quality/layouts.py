@@ -46,6 +46,19 @@ def _row_kind(classes: Column) -> Column:
     )
 
 
+def _letter(index: Column) -> Column:
+    return F.substr("classes", index + 1, F.lit(1))
+
+
+def _whole_number(cell: Column, letter: Column) -> Column:
+    return F.when(letter.isin("Y", "W"), F.replace(cell, F.lit(",")).try_cast("bigint"))
+
+
+def _caption(cell: Column, letter: Column) -> Column:
+    """The role that a caption gives to a column of head counts, if any."""
+    return F.when(letter == "Y", F.concat(F.lit("estimate_"), F.trim(cell))).when(cell.ilike("%base%"), "base_count")
+
+
 def _profile(sheets: DataFrame) -> DataFrame:
     """Per sheet and column one row that sums up its records, and one row per filled cell of other rows."""
     classes = F.array_join(F.transform("cells", _cell_class), "")
@@ -95,19 +108,6 @@ def _profile(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _letter(index: Column) -> Column:
-    return F.substr("classes", index + 1, F.lit(1))
-
-
-def _whole_number(cell: Column, letter: Column) -> Column:
-    return F.when(letter.isin("Y", "W"), F.replace(cell, F.lit(",")).try_cast("bigint"))
-
-
-def _caption(cell: Column, letter: Column) -> Column:
-    """The role that a caption gives to a column of head counts, if any."""
-    return F.when(letter == "Y", F.concat(F.lit("estimate_"), F.trim(cell))).when(cell.ilike("%base%"), "base_count")
-
-
 def _row_blocks(profile: DataFrame) -> DataFrame:
     """Per sheet, where its records, total and footer lie."""
     is_record = F.col("kind") == "record"
@@ -136,62 +136,83 @@ def _row_blocks(profile: DataFrame) -> DataFrame:
     )
 
 
-def _column_roles(profile: DataFrame) -> DataFrame:
-    """Per sheet with records, its ``sheet_kind`` and the role of each column."""
-    sheet = Window.partitionBy("source_file")
-    column, role = F.col("column"), F.col("role")
+def _over_sheet(aggregate: Column) -> Column:
+    """An aggregate over one row per column of the same sheet."""
+    return aggregate.over(Window.partitionBy("source_file"))
 
-    def mostly(evidence: str) -> Column:
-        return F.col(evidence) * 2 > F.col("filled")
 
-    def best(evidence: str) -> Column:
-        """Whether this is the undecided column with the most such evidence, the leftmost on a tie."""
-        strength = F.when(role.isNull() & (F.col(evidence) > 0), F.struct(evidence, -column))
-        return column == F.max_by(column, strength).over(sheet)
+def _mostly(evidence: str) -> Column:
+    """Whether most filled cells of the column give this evidence."""
+    return F.col(evidence) * 2 > F.col("filled")
 
-    def decide(columns: DataFrame, rules: dict[str, Column]) -> DataFrame:
-        return columns.withColumn("role", F.coalesce(role, first_that_applies(rules)))
 
-    topmost_caption = F.min(F.when(F.isnotnull("caption"), F.struct("row_no", "caption")))["caption"]
-    captions = profile.groupBy("source_file", "column").agg(topmost_caption.alias("caption"))
-    columns = profile.where(F.col("kind") == "record").drop("caption").join(captions, ["source_file", "column"])
+def _has_most(evidence: str) -> Column:
+    """Whether this is the undecided column with the most such evidence, the leftmost on a tie."""
+    strength = F.when(F.isnull("role") & (F.col(evidence) > 0), F.struct(evidence, -F.col("column")))
+    return F.col("column") == _over_sheet(F.max_by("column", strength))
 
-    codes = {"laus_code": mostly("series_codes"), "state_fips": mostly("state_codes"), "county_fips": mostly("county_codes")}
-    is_employment = F.bool_or(mostly("series_codes") | mostly("decimals")).over(sheet)
-    columns = columns.withColumns({"role": first_that_applies(codes), "is_employment": is_employment})
-    is_employment = F.col("is_employment")
-    columns = decide(
-        columns,
+
+def _decide(columns: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    return columns.withColumn("role", F.coalesce("role", first_that_applies(rules)))
+
+
+def _roles_by_content(columns: DataFrame) -> DataFrame:
+    """Codes, labels, years and rates show what they are. Only employment sheets have codes or rates."""
+    evidence = {"laus_code": "series_codes", "state_fips": "state_codes", "county_fips": "county_codes"}
+    coded = columns.withColumns(
         {
-            "county_state": is_employment & best("labels"),
-            "area": best("labels"),
-            "year": is_employment & mostly("years") & best("years"),
-            "unemployment_rate": is_employment & mostly("decimals") & best("decimals"),
-        },
+            "role": first_that_applies({role: _mostly(name) for role, name in evidence.items()}),
+            "is_employment": _over_sheet(F.bool_or(_mostly("series_codes") | _mostly("decimals"))),
+        }
     )
+    is_employment = F.col("is_employment")
+    rules = {
+        "county_state": is_employment & _has_most("labels"),
+        "area": _has_most("labels"),
+        "year": is_employment & _mostly("years") & _has_most("years"),
+        "unemployment_rate": is_employment & _mostly("decimals") & _has_most("decimals"),
+    }
+    return _decide(coded, rules)
 
-    # Without a series code to match them against, the codes are the numbers left of the label.
-    # The other numbers fall in size from the labor force to the rate, row by row.
-    is_open = role.isNull() & mostly("figures")
-    is_code = is_open & (column < F.max(F.when(role == "county_state", column)).over(sheet)).eqNullSafe(True)
-    lacks_codes = ~F.bool_or(role.eqNullSafe("state_fips") | role.eqNullSafe("county_fips")).over(sheet)
-    columns = columns.withColumn("group", first_that_applies({"code": is_code & lacks_codes, "figure": is_open}))
-    group = F.col("group")
-    order = F.when(group == "code", column).otherwise(F.col("size_rank"))
+
+def _roles_by_order(columns: DataFrame) -> DataFrame:
+    """Tell the remaining columns of numbers apart.
+
+    Without a series code to match them against, the area codes are the numbers left of the label.
+    The other numbers fall in size from the labor force to the rate. Head counts go by their captions.
+    """
+    column, role, group = F.col("column"), F.col("role"), F.col("group")
+    lacks_codes = _over_sheet(F.count_if(role.isin("state_fips", "county_fips"))) == 0
+    label_column = _over_sheet(F.max(F.when(role == "county_state", column)))
+    groups = {
+        "settled": role.isNotNull() | ~_mostly("figures"),
+        "codes": lacks_codes & (column < label_column),
+        "figures": F.col("is_employment"),
+    }
+    order = F.when(group == "codes", column).otherwise(F.col("size_rank"))
     place = F.row_number().over(Window.partitionBy("source_file", group).orderBy(order.asc_nulls_last(), column)) - 1
-    role = F.coalesce(
-        role,
-        F.when(group == "code", F.get(F.lit(["state_fips", "county_fips"]), place)),
-        F.when((group == "figure") & is_employment, F.get(F.lit(FIGURES), place)),
-        F.when((group == "figure") & ~is_employment, F.coalesce("caption", F.lit("head_count"))),
+    return columns.withColumn("group", first_that_applies(groups, otherwise="head_counts")).withColumn(
+        "role",
+        F.when(group == "codes", F.get(F.lit(["state_fips", "county_fips"]), place))
+        .when(group == "figures", F.get(F.lit(FIGURES), place))
+        .when(group == "head_counts", F.coalesce("caption", F.lit("head_count")))
+        .otherwise(role),
     )
-    columns = columns.withColumn("role", role)
 
-    role = F.col("role")
-    is_inside = column < F.max(F.when(role.isNotNull(), column)).over(sheet)
-    columns = decide(columns, {"spacer": is_inside & (F.col("filled") * 2 <= F.col("rows")), "remark": F.lit(True)})
-    return columns.groupBy("source_file", F.when(is_employment, "employment").otherwise("population").alias("sheet_kind")).agg(
-        F.sort_array(F.collect_list(F.struct("column", "role")))["role"].alias("column_roles")
+
+def _column_roles(profile: DataFrame) -> DataFrame:
+    """Per sheet with records, its ``sheet_kind`` and its ``column_roles`` from left to right."""
+    topmost_caption = F.min(F.when(F.isnotnull("caption"), F.struct("row_no", "caption")))["caption"]
+    captions = profile.groupBy("source_file", "column").agg(topmost_caption.alias("caption"))
+    columns = profile.where(F.col("kind") == "record").drop("caption").join(captions, ["source_file", "column"])
+
+    is_inside = F.col("column") < _over_sheet(F.max(F.when(F.isnotnull("role"), F.col("column"))))
+    leftovers = {"spacer": is_inside & (F.col("filled") * 2 <= F.col("rows")), "remark": F.lit(True)}
+    sheet_kind = F.when(F.col("is_employment"), "employment").otherwise("population")
+    return (
+        _decide(_roles_by_order(_roles_by_content(columns)), leftovers)
+        .groupBy("source_file", sheet_kind.alias("sheet_kind"))
+        .agg(F.sort_array(F.collect_list(F.struct("column", "role")))["role"].alias("column_roles"))
     )
 
 
@@ -239,14 +260,18 @@ def detect_sheet_layouts(sheets: DataFrame) -> DataFrame:
     )
 
 
-def clean_by_detected_layout(sheets: DataFrame, layouts: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> DataFrame:
+def clean_by_detected_layout(
+    sheets: DataFrame, layouts: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT
+) -> DataFrame:
     """The data block of every employment sheet as raw rows, wherever its rows and columns have moved.
 
     ``layout`` supplies only the marker and its replacement. A figure that does not parse is null and
     sets ``bad_number``.
     """
     places = (F.array_position("column_roles", name).cast("int").alias(name) for name in SHEET_FIELDS)
-    blocks = layouts.where(F.col("sheet_kind") == "employment").select("source_file", "first_data_row", "last_data_row", *places)
+    blocks = layouts.where(F.col("sheet_kind") == "employment").select(
+        "source_file", "first_data_row", "last_data_row", *places
+    )
     rows = salted_join(sheets, blocks, ["source_file"]).where("row_no BETWEEN first_data_row AND last_data_row")
     fields = rows.withColumns({name: F.nullif(F.get("cells", F.col(name) - 1), F.lit("")) for name in SHEET_FIELDS})
     return parse_fields(fields, layout).select("source_file", "row_no", *RAW, "unreported", "bad_number")

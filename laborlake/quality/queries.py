@@ -29,12 +29,16 @@ def audit_sheet_trimming(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reconcile_reissued_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counties that reloading the last year would add, remove or change."""
-    return sheets.reconcile_year(snapshot.read_raw(spark, sf_dir), snapshot.read_table(spark, sf_dir, "employment_sheets"))
+    return sheets.reconcile_year(
+        snapshot.read_raw(spark, sf_dir), snapshot.read_table(spark, sf_dir, "employment_sheets")
+    )
 
 
 def detect_sheet_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The layout of every employment and population sheet, as found from its content."""
-    employment, population = (snapshot.read_table(spark, sf_dir, f"{kind}_sheets") for kind in ("employment", "population"))
+    employment, population = (
+        snapshot.read_table(spark, sf_dir, f"{kind}_sheets") for kind in ("employment", "population")
+    )
     return layouts.detect_sheet_layouts(snapshot.on_all_cores(employment.unionByName(population)))
 
 
@@ -51,7 +55,9 @@ def report_malformed_csv_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def infer_csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type that each column of each export would be given, and the leading zeros at stake."""
-    return csv_lines.infer_column_types(snapshot.on_all_cores(snapshot.read_table(spark, sf_dir, "employment_csv_lines")))
+    return csv_lines.infer_column_types(
+        snapshot.on_all_cores(snapshot.read_table(spark, sf_dir, "employment_csv_lines"))
+    )
 
 
 def find_repeated_county_years(spark: SparkSession, sf_dir: str) -> DataFrame:

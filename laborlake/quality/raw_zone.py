@@ -69,11 +69,13 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     # Each value sits in the slot of its own type, so numbers are never formatted as text.
     slots = {"string": "text", "bigint": "whole", "double": "real"}
     entries = [
-        F.struct(*((F.col(name) if kind == own else F.lit(None).cast(kind)).alias(slot) for kind, slot in slots.items()))
+        F.struct(
+            *((F.col(name) if kind == own else F.lit(None).cast(kind)).alias(slot) for kind, slot in slots.items())
+        )
         for name, own in columns.items()
     ]
-    cells = raw.select("year", F.posexplode(F.array(*entries)).alias("index", "value")).select("year", "index", "value.*")
-    values = cells.groupBy(*cells.columns).count()
+    cells = raw.select("year", F.posexplode(F.array(*entries)).alias("index", "value"))
+    values = cells.groupBy("year", "index", *(f"value.{slot}" for slot in slots.values())).count()
     is_filled = any_of(F.isnotnull(slot) for slot in slots.values())
     is_blank = any_of([F.col("text") == "", F.col("whole") == 0, F.col("real") == 0])
 

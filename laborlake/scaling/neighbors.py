@@ -91,7 +91,8 @@ def _deepen(sites: DataFrame, site_count: int, cuts: Broadcast, levels: int) ->
     """Cut every cell ``levels`` more times. One task does so from a bounded sample of one cell."""
 
     def cut_cell(sample: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_halve(_rotate(as_matrix(sample["vector"])), sample["cell"][0].as_py(), levels)))
+        points, cell = _rotate(as_matrix(sample["vector"])), sample["cell"][0].as_py()
+        return pa.Table.from_pylist(list(_halve(points, cell, levels)))
 
     known = _Cuts(*cuts.value)
     cell_count = len(known.axes) << levels
@@ -168,4 +169,5 @@ def nearest_neighbors(points: DataFrame, k: int, reach: float = 1.0, cell_rows:
     twins = surplus.select("id", F.explode("twins").alias("neighbor"), F.lit(0.0).alias("distance"))
 
     place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor"))
-    return searched.unionByName(twins).select("id", place.alias("place"), "neighbor", "distance").where(F.col("place") <= k)
+    ranked = searched.unionByName(twins).select("id", place.alias("place"), "neighbor", "distance")
+    return ranked.where(F.col("place") <= k)

@@ -24,7 +24,9 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def sum_over_batches(rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+def sum_over_batches(
+    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
     """Apply ``statistic`` to every Arrow batch of ``rows`` and add up the results, which have ``shape``.
 
     Each task sums its own batches and Spark sums the tasks, so only one array is ever collected.

@@ -13,8 +13,9 @@ _JOURNAL = "_rewrites"
 _NULL_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    rows.write.option("partitionOverwriteMode", mode).parquet(path, mode="overwrite", partitionBy=list(partition_by))
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options) -> None:
+    writer = rows.write.options(partitionOverwriteMode=mode, **options)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -43,12 +44,15 @@ def _empty_years(like: DataFrame, path: str, years: Collection[int | str]) -> No
             write_parquet(like.drop(LOAD_YEAR).limit(0), _year_folder(path, year))
 
 
-def replace_all_years(rows: DataFrame, path: str, cluster: bool = True) -> None:
+def replace_all_years(rows: DataFrame, path: str, file_rows: int | None = None) -> None:
     """Replace a whole dataset by ``rows``, with one folder per year.
 
-    Without ``cluster`` there is no shuffle, and each task adds a file to every year that it holds.
+    With ``file_rows`` there is no shuffle: each task cuts its own rows into files of at most that many.
     """
-    _overwrite(_clustered_by_year(rows) if cluster else _with_load_year(rows), path, [LOAD_YEAR], "static")
+    if file_rows:
+        _overwrite(_with_load_year(rows), path, [LOAD_YEAR], "static", maxRecordsPerFile=file_rows)
+    else:
+        _overwrite(_clustered_by_year(rows), path, [LOAD_YEAR], "static")
     if not any(name.startswith(LOAD_YEAR) for name in storage.children(rows.sparkSession, path)):
         # Even a dataset without rows needs one file, from which readers can take its schema.
         write_parquet(rows.drop(LOAD_YEAR).limit(0), _year_folder(path, _NULL_YEAR))
@@ -65,6 +69,21 @@ def write_yearly_parquet(rows: DataFrame, path: str, emptied_years: Collection[i
     _overwrite(_clustered_by_year(rows), path, [LOAD_YEAR], "dynamic")
 
 
+def append_to_years(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to their years as new files.
+
+    Spark's own append would also commit whatever a killed job left in the dataset's temporary
+    folder, so the files are written apart and then moved in.
+    """
+    spark = rows.sparkSession
+    with storage.temporary_folder(spark, f"{path}/{_JOURNAL}") as entry:
+        staged = f"{entry}/rows"
+        _overwrite(_clustered_by_year(rows), staged, [LOAD_YEAR], "static")
+        for year_folder in (name for name in storage.children(spark, staged) if name.startswith(LOAD_YEAR)):
+            for name in storage.children(spark, f"{staged}/{year_folder}"):
+                storage.move(spark, f"{staged}/{year_folder}/{name}", f"{path}/{year_folder}/{name}")
+
+
 def rewrite_years(rows: DataFrame, path: str, years: Collection[int]) -> None:
     """Replace ``years`` by ``rows``, which may be computed from those very years.
 

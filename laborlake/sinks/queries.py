@@ -21,7 +21,9 @@ def write_yearly_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def write_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The panel, stored as the processed dataset."""
-    return parquet.write_parquet(enrich_employment(snapshot.read_raw(spark, sf_dir)), snapshot.new_lake(spark).processed)
+    return parquet.write_parquet(
+        enrich_employment(snapshot.read_raw(spark, sf_dir)), snapshot.new_lake(spark).processed
+    )
 
 
 def write_csv(spark: SparkSession, sf_dir: str) -> DataFrame:

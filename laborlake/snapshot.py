@@ -91,10 +91,10 @@ def restore_lake(spark: SparkSession, snapshot: str) -> Lake:
     return lake
 
 
-def restore_fragmented_zone(spark: SparkSession, snapshot: str, min_writers: int = 4) -> str:
-    """A scratch raw zone as unclustered loads leave it: every writing task adds a file to every year."""
+def restore_fragmented_zone(spark: SparkSession, snapshot: str, min_writers: int = 3, file_rows: int = 25_000) -> str:
+    """A scratch raw zone as many small loads leave it, with several small files in each year."""
     zone = new_lake(spark).raw
-    replace_all_years(_in_at_least(min_writers, read_raw(spark, snapshot)), zone, cluster=False)
+    replace_all_years(_in_at_least(min_writers, read_raw(spark, snapshot)), zone, file_rows)
     return zone
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake import storage
-from laborlake.schemas import LOAD_YEAR, RAW, Schema, ddl
 from laborlake.scaling.reuse import literal_table
+from laborlake.schemas import LOAD_YEAR, RAW, Schema, ddl
 from laborlake.sources.task_files import open_file_system
 
 
@@ -26,7 +26,9 @@ def detect_schema(spark: SparkSession, path: str) -> Schema:
     return {name: "int" if sql_type == "void" else sql_type for name, sql_type in spark.read.parquet(path).dtypes}
 
 
-def read_year_folders(spark: SparkSession, path: str, schema: Schema, years: Collection[int] | None = None) -> DataFrame:
+def read_year_folders(
+    spark: SparkSession, path: str, schema: Schema, years: Collection[int] | None = None
+) -> DataFrame:
     """A dataset stored by year, with its ``load_year``; empty if nothing has been written yet.
 
     Only the folders of ``years`` are read. Columns that older files lack are null.

@@ -15,7 +15,9 @@ from laborlake.streaming import raw_zone, revisions, totals
 from laborlake.streaming.feeds import Feed
 
 
-def _replay(spark: SparkSession, sf_dir: str, table: str, start: Callable[[Feed], StreamingQuery], deliveries: int = 3) -> None:
+def _replay(
+    spark: SparkSession, sf_dir: str, table: str, start: Callable[[Feed], StreamingQuery], deliveries: int = 3
+) -> None:
     checkpoint = storage.scratch_folder(spark, "progress")
     for inbox in snapshot.replay_table(spark, sf_dir, table, deliveries):
         start(Feed(inbox, checkpoint)).awaitTermination()
@@ -31,7 +33,9 @@ def stream_ingest_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_enrich_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The processed panel after all raw files have arrived, with one restart on the way."""
     processed = snapshot.new_lake(spark).processed
-    _replay(spark, sf_dir, "raw_employment", lambda feed: raw_zone.enrich_raw_feed(spark, feed, processed), deliveries=2)
+    _replay(
+        spark, sf_dir, "raw_employment", lambda feed: raw_zone.enrich_raw_feed(spark, feed, processed), deliveries=2
+    )
     return raw_zone.read_streamed_panel(spark, processed)
 
 

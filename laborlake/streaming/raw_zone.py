@@ -10,7 +10,7 @@ from laborlake.operators.workbook_loads import FILE_KEY, is_accepted, open_load
 from laborlake.scaling.reuse import cached, literal_table
 from laborlake.schemas import FIRST_YEAR, LAST_YEAR, LOAD_YEAR, PANEL, RAW, WORKBOOK_FILES, ddl
 from laborlake.session import shuffle_width
-from laborlake.sinks.parquet import distinct_years, finish_rewrites, rewrite_years
+from laborlake.sinks.parquet import append_to_years, distinct_years, finish_rewrites, rewrite_years
 from laborlake.sources.parquet import read_year_folders
 from laborlake.sources.workbooks import select_year_files
 from laborlake.storage import Lake, exists
@@ -43,29 +43,39 @@ def _new_current_versions(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     return greatest_per_key(versions, ["source_file"]).where("is_new").select(*FILE_KEY, "file_year")
 
 
+def _replace_rows_of(spark: SparkSession, zone: str, files: DataFrame, fresh: DataFrame) -> None:
+    """Make ``fresh`` the zone's only rows from ``files``.
+
+    A year is rewritten only if it holds rows of these files, whether from older versions or from an
+    interrupted attempt at this very change. All other years just gain files.
+    """
+    finish_rewrites(spark, zone)
+    years = distinct_years(files, "file_year")
+    stored = read_year_folders(spark, zone, TRACED_RAW, years)
+    stale_years = distinct_years(stored.join(files, "source_file", "left_semi"), LOAD_YEAR)
+    is_stale = F.col(LOAD_YEAR).isin(stale_years)
+    rewrite_years(stored.join(files, "source_file", "left_anti").unionByName(fresh).where(is_stale), zone, stale_years)
+    if years != stale_years:
+        append_to_years(fresh.where(~is_stale), zone)
+
+
 def ingest_workbook_feed(
     spark: SparkSession, feed: Feed, lake: Lake, first: int = FIRST_YEAR, last: int = LAST_YEAR
 ) -> StreamingQuery:
     """Keep the raw zone at the newest sound version of each workbook, from a feed of file versions.
 
-    A rejected or older arrival displaces nothing. Rows name the file and sheet row they came from,
-    and a batch rewrites only the years in which a file changed.
+    A rejected or older arrival displaces nothing. Rows name the file and sheet row they came from.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        finish_rewrites(spark, lake.raw)
         files = select_year_files(batch, first, last).repartition(shuffle_width(spark), "file_id")
         earlier = read_batches(spark, _version_log(lake), VERSION_LOG, before=batch_id)
         with open_load(files.dropDuplicates(["file_id"])) as load:
             arrived = append_batch(load.verdicts, _version_log(lake), batch_id)
             with cached(_new_current_versions(arrived, earlier)) as current:
-                years = distinct_years(current, "file_year")
-                stored = read_year_folders(spark, lake.raw, TRACED_RAW, years)
-                fresh = load.parsed.where("is_data").join(current, FILE_KEY, "left_semi")
-                rows = stored.join(current, "source_file", "left_anti").unionByName(
-                    fresh.select(*TRACED_RAW, F.col("file_year").alias(LOAD_YEAR))
-                )
-                rewrite_years(rows, lake.raw, years)
+                rows = load.parsed.where("is_data").join(current, FILE_KEY, "left_semi")
+                fresh = rows.select(*TRACED_RAW, F.col("file_year").alias(LOAD_YEAR))
+                _replace_rows_of(spark, lake.raw, current, fresh)
 
     return feed.start(feed.read(spark, WORKBOOK_FILES).writeStream.foreachBatch(apply))
 

@@ -40,7 +40,9 @@ def _read_totals(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
 def _start_from_published(raw: DataFrame, folder: str) -> None:
     published = one_per_year(raw.where(has_key()).select(*KEY, "labor_force", "unemployed"))
     stored = append_batch(_contributions(published, has_counts()), f"{folder}/contributions", _PUBLISHED_BATCH)
-    append_batch(_sum_by_state_year(stored.withColumn("state_fips", fips_state())), f"{folder}/totals", _PUBLISHED_BATCH)
+    append_batch(
+        _sum_by_state_year(stored.withColumn("state_fips", fips_state())), f"{folder}/totals", _PUBLISHED_BATCH
+    )
 
 
 def _takeovers(log: DataFrame, revisions: DataFrame) -> DataFrame:

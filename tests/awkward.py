@@ -20,7 +20,14 @@ COUNTS = [None, -5, 0, 0, 1, 10, 20, 21, 40, 10_000, 12_000, 3_000_000_000]
 RATES = [None, math.nan, math.inf, -1.0, -0.0, 0.0, 3.95, 4.0, 6.0, 8.0, 8.0, 9.5, 10.0, 100.0, 100.1]
 LABELS = [
     *(None, "", " ", ", ", "A, ", ", TX", "A,TX", "A, tx", "A, TX ", "A, TX\n", "A, B, TX", "A, TX, B", "X, PR"),
-    *("District of Columbia", 'Say "A", CA', "Two\nLines, LA", "Two\r\nLines, LA", "Lone\rReturn, LA", "Back\\slash\\, CA"),
+    *(
+        "District of Columbia",
+        'Say "A", CA',
+        "Two\nLines, LA",
+        "Two\r\nLines, LA",
+        "Lone\rReturn, LA",
+        "Back\\slash\\, CA",
+    ),
     *("#Hash, TX", "Peña County, NM", "Peña County, NM", "😀 County, TX", "～ County, TX", ".Dot, TX"),
 ]
 NUMBER_TEXTS = ["7", "7", "2021", "2021", " 82 ", "+5", "-3", "007", "N.A.", None, "", "3000000000"]
@@ -37,7 +44,9 @@ def _odd_row(draw: random.Random) -> dict:
     fips = draw.choice(CODES)
     counts = {name: draw.choice(COUNTS) for name in ("labor_force", "employed", "unemployed")}
     label = draw.choice(LABELS)
-    return builders.raw_row(fips, draw.choice(YEARS), county_state=label, unemployment_rate=draw.choice(RATES), **counts)
+    return builders.raw_row(
+        fips, draw.choice(YEARS), county_state=label, unemployment_rate=draw.choice(RATES), **counts
+    )
 
 
 def _hot_row(draw: random.Random) -> dict:
@@ -111,7 +120,9 @@ def _population_sheets(draw: random.Random) -> list[tuple]:
 
 def _workbook_files(draw: random.Random) -> list[tuple]:
     sound = builders.employment_workbook(builders.data_cells(year=2003), builders.data_cells("01003", 2003))
-    versions = [(name, 0, builders.workbook(grid)) for name, grid in (_employment_grids(draw) | _population_grids(draw)).items()]
+    versions = [
+        (name, 0, builders.workbook(grid)) for name, grid in (_employment_grids(draw) | _population_grids(draw)).items()
+    ]
     versions += [
         ("broken-later/laucnty03.xlsx", 2, sound[:100]),
         ("broken-later/laucnty03.xlsx", 1, sound),
@@ -138,7 +149,11 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
         fields[draw.randrange(4, 9)] = draw.choice(NUMBER_TEXTS + BAD_NUMBER_TEXTS)
         return ",".join(map(quoted, [*fields, "extra"][: draw.choice([0, 1, 9, 11, *[10] * 12])]))
 
-    files = {"odd.csv": [",".join(CSV_HEADER), *(line() for _ in range(1_500))], "header-only.csv": ["a,b"], "blank.csv": [""]}
+    files = {
+        "odd.csv": [",".join(CSV_HEADER), *(line() for _ in range(1_500))],
+        "header-only.csv": ["a,b"],
+        "blank.csv": [""],
+    }
     return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, start=1)]
 
 

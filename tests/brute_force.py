@@ -27,7 +27,10 @@ def decode(content: bytes) -> list[list[str | None]] | None:
         return minidom.parseString(archive.read(part)).getElementsByTagName(tag) if part in archive.namelist() else []
 
     link = elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")
-    targets = {each.getAttribute("Id"): each.getAttribute("Target") for each in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        each.getAttribute("Id"): each.getAttribute("Target")
+        for each in elements("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     shared = [_text_of(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
     cells = {}
     for cell in elements("xl/" + targets[link].removeprefix("/xl/"), "c"):

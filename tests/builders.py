@@ -111,7 +111,10 @@ def workbook_from_xml(rows: str, shared: str | None = None, other_tab: str = "")
     """A workbook whose first tab, stored as the second sheet file, has the given ``<row>`` elements."""
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{_LINK_KINDS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{n}" Type="{_LINK_KINDS}/{kind}" Target="{to}"/>'
+            for n, (kind, to) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{_LINKS}">{"".join(items)}</Relationships>'
 
     targets = [("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml")]

@@ -17,7 +17,9 @@ def test_every_job_explains_itself(job, capsys):
 
 
 def test_from_landed_workbooks_through_revisions_to_the_warehouse(spark, tmp_path, lake, capsys):
-    landing = write_files(tmp_path / "landing", {"laucnty05.xlsx": employment_workbook(data_cells(), data_cells("01003"))})
+    landing = write_files(
+        tmp_path / "landing", {"laucnty05.xlsx": employment_workbook(data_cells(), data_cells("01003"))}
+    )
     write_table(tmp_path / "inbox/feed.parquet", [revision(1, day=1, unemployed=500)], REVISIONS)
     inbox, table = str(tmp_path / "inbox"), snapshot.new_table_name(spark, "panel")
 
@@ -28,7 +30,10 @@ def test_from_landed_workbooks_through_revisions_to_the_warehouse(spark, tmp_pat
     cli.main(["enrich_and_publish", lake.root, table])
 
     assert [row.alert for row in spark.read.parquet(f"{tmp_path}/alerts").collect()] == ["large_change"]
-    assert_same_rows(spark.table(table).select("fips", "state_full", "unemployed"), [("01001", "Alabama", 500), ("01003", "Alabama", 82)])
+    assert_same_rows(
+        spark.table(table).select("fips", "state_full", "unemployed"),
+        [("01001", "Alabama", 500), ("01003", "Alabama", 82)],
+    )
 
 
 def test_queries_are_listed_and_run(spark, sample_snapshot, tmp_path, capsys):

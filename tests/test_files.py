@@ -61,17 +61,26 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     folder = write_files(tmp_path, {name: "\n".join(texts).encode() for name, texts in lines.items()})
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
-    found = [(row.source_file.rpartition(f"{tmp_path.name}/")[2], *row[1:]) for row in read_csv_lines(session, folder).collect()]
+    found = [
+        (row.source_file.rpartition(f"{tmp_path.name}/")[2], *row[1:])
+        for row in read_csv_lines(session, folder).collect()
+    ]
     assert_same_rows(found, [(name, *line) for name, texts in lines.items() for line in enumerate(texts, start=1)])
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.text(' ,"\\\n\r\t#0é', max_size=5)] * 2, st.none() | st.floats()), min_size=50, max_size=200))
+@given(
+    st.lists(
+        st.tuples(*[st.text(' ,"\\\n\r\t#0é', max_size=5)] * 2, st.none() | st.floats()), min_size=50, max_size=200
+    )
+)
 def test_csv_keeps_everything_but_empty_text(spark, rows):
     schema = {"first": "string", "second": "string", "rate": "double"}
     with storage.temporary_folder(spark) as folder:
         write_csv(frame(spark, rows, schema), folder)
-        assert_same_rows(read_csv_export(spark, folder, schema), [(a or None, b or None, rate) for a, b, rate in rows], tolerance=0)
+        assert_same_rows(
+            read_csv_export(spark, folder, schema), [(a or None, b or None, rate) for a, b, rate in rows], tolerance=0
+        )
 
 
 def test_an_export_is_standard_csv_and_a_rerun_replaces_it(spark, tmp_path):

@@ -13,7 +13,16 @@ from laborlake.sinks import parquet
 from laborlake.sources.parquet import read_yearly_parquet
 from laborlake.sources.workbooks import scan_workbook_files
 from tests import builders
-from tests.builders import data_cells, data_files, employment_grid, employment_workbook, frame, raw_row, revision, values
+from tests.builders import (
+    data_cells,
+    data_files,
+    employment_grid,
+    employment_workbook,
+    frame,
+    raw_row,
+    revision,
+    values,
+)
 from tests.comparing import assert_same_rows, rows_of
 
 BLANK = [None] * 10
@@ -56,7 +65,9 @@ def test_ingest_reports_and_reloads_without_doubling(spark, landing, lake):
 
 def test_a_rejected_reissue_keeps_the_year_and_an_empty_one_clears_it(spark, tmp_path, lake):
     parquet.write_yearly_parquet(frame(spark, [raw_row(year=1999), raw_row(year=2000)]), lake.raw)
-    landing = builders.write_files(tmp_path / "landing", {"laucnty99.xlsx": b"cut", "laucnty00.xlsx": employment_workbook()})
+    landing = builders.write_files(
+        tmp_path / "landing", {"laucnty99.xlsx": b"cut", "laucnty00.xlsx": employment_workbook()}
+    )
     ingest.ingest_workbooks(spark, landing, lake, 1999, 2000)
     assert_same_rows(read_yearly_parquet(spark, lake.raw), values([raw_row(year=1999)]))
 
@@ -85,10 +96,20 @@ def test_publishing_twice_gives_the_same_partitioned_table(spark, landing, lake)
 
 def test_reconciling_notices_lost_doubled_and_changed_rows(spark, lake):
     table = snapshot.new_table_name(spark, "panel")
-    published = [{}, raw_row(year=2000), raw_row(year=2001), raw_row(year=2001), raw_row(year=2002, employed=None, unemployed=5)]
+    published = [
+        {}, raw_row(year=2000), raw_row(year=2001), raw_row(year=2001), raw_row(year=2002, employed=None, unemployed=5)
+    ]
     publish.publish_panel(frame(spark, published), lake, table)
-    raw = [{}, raw_row(year=2000), raw_row(year=2001), raw_row(year=2002, employed=5, unemployed=None), raw_row(year=2003)]
-    expected = [(None, 1, 1, 1, True), (2000, 1, 1, 1, True), (2001, 1, 2, 2, False), (2002, 1, 1, 1, False), (2003, 1, 0, 0, False)]
+    raw = [
+        {}, raw_row(year=2000), raw_row(year=2001), raw_row(year=2002, employed=5, unemployed=None), raw_row(year=2003)
+    ]
+    expected = [
+        (None, 1, 1, 1, True),
+        (2000, 1, 1, 1, True),
+        (2001, 1, 2, 2, False),
+        (2002, 1, 1, 1, False),
+        (2003, 1, 0, 0, False),
+    ]
     assert_same_rows(publish.reconcile_publication(frame(spark, raw), table), expected)
 
 
@@ -142,7 +163,9 @@ def test_every_csv_line_lands_in_the_zone_or_the_quarantine(spark, tmp_path, lak
         sound.replace('AL"', "AL"): "bad_quoting",
         sound.replace('AL"', 'A"L'): "bad_quoting",
     }
-    folder = builders.write_files(tmp_path / "in", {"a.csv": "\n".join([",".join(CSV_HEADER), sound, "," * 9, *faulty]).encode()})
+    folder = builders.write_files(
+        tmp_path / "in", {"a.csv": "\n".join([",".join(CSV_HEADER), sound, "," * 9, *faulty]).encode()}
+    )
     for _ in range(2):
         ingest.ingest_csv_exports(spark, folder, lake)
     assert_same_rows(read_yearly_parquet(spark, lake.raw), values([raw_row(), {}]))
@@ -168,7 +191,9 @@ def test_kept_and_left_out_rows_add_up_to_the_input(spark, awkward_snapshot, tmp
     raw = snapshot.read_raw(spark, awkward_snapshot)
     kept, left_out = maintenance.deduplicate_county_years(raw, f"{tmp_path}/once")
     assert_same_rows(kept.unionByName(left_out), rows_of(raw))
-    again, _ = maintenance.deduplicate_county_years(read_yearly_parquet(spark, f"{tmp_path}/once/outcome=kept"), f"{tmp_path}/twice")
+    again, _ = maintenance.deduplicate_county_years(
+        read_yearly_parquet(spark, f"{tmp_path}/once/outcome=kept"), f"{tmp_path}/twice"
+    )
     assert_same_rows(again, rows_of(kept))
 
 
@@ -199,7 +224,14 @@ def test_merging_revisions_survives_a_stop_and_a_rerun(spark, lake, monkeypatch,
     parquet.replace_all_years(frame(spark, [*bystanders, raw_row(), raw_row(), raw_row(year=2006)]), lake.raw)
     untouched = _year_files(lake, 2007)
     newest, added = revision(1, day=5, employed=7), revision(4, day=1, year=2008)
-    feed = [newest, newest, revision(2, day=1), revision(3, day=1, withdrawn=True, year=2006), added, revision(5, 1, fips=None)]
+    feed = [
+        newest,
+        newest,
+        revision(2, day=1),
+        revision(3, day=1, withdrawn=True, year=2006),
+        added,
+        revision(5, 1, fips=None),
+    ]
     revisions = frame(spark, feed, REVISIONS)
 
     def stop_now(*_):

@@ -11,11 +11,21 @@ ROLES = [*list(SHEET_FIELDS)[:5], "spacer", *list(SHEET_FIELDS)[5:]]
 COUNTIES = [
     {"fips": "01001"},
     {"fips": "22003", "labor_force": 90, "employed": 81, "unemployed": 9, "unemployment_rate": 10.0},
-    {"fips": "08001", "county_state": "District of Columbia", "labor_force": 54321, "employed": 50000, "unemployed": 4321},
+    {
+        "fips": "08001",
+        "county_state": "District of Columbia",
+        "labor_force": 54321,
+        "employed": 50000,
+        "unemployed": 4321,
+    },
 ]
 DATA = [data_cells(**county) for county in COUNTIES]
 AREAS = [[".Alder County, Alabama", "2020", "2021", "1999"], ["Birch County, Texas", "12,480", "(X)", "70000"]]
-HEADING = [["Resident counts, 2020 and 2021", *[None] * 3], ["Area", "Base count", "Estimate", None], [None, None, "2020", "2021"]]
+HEADING = [
+    ["Resident counts, 2020 and 2021", *[None] * 3],
+    ["Area", "Base count", "Estimate", None],
+    [None, None, "2020", "2021"],
+]
 TOTAL, NOTE = ["All areas", "14500", "2021", "71999"], ["Made up for a test.", *[None] * 3]
 
 ARRANGEMENTS = {
@@ -93,4 +103,6 @@ def test_the_data_blocks_of_the_sample_are_found(spark, sample_snapshot, sample_
         layout = found.pop(name)
         assert (layout.first_data_row, layout.last_data_row) == (first, last), name
         assert layout.column_roles == (roles[width] if first else None), name
-    assert {(layout.sheet_kind, layout.total_row, layout.is_standard) for layout in found.values()} == {("population", 5, True)}
+    assert {
+        (layout.sheet_kind, layout.total_row, layout.is_standard) for layout in found.values()
+    } == {("population", 5, True)}

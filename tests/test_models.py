@@ -36,7 +36,11 @@ def _with_other_rates(raw, condition):
 
 
 def _targets(rates):
-    return [(fips, year + 1, rate, rates.get((fips, year + 1))) for (fips, year), rate in rates.items() if year + 1 in forecasts.TARGET_YEARS]
+    return [
+        (fips, year + 1, rate, rates.get((fips, year + 1)))
+        for (fips, year), rate in rates.items()
+        if year + 1 in forecasts.TARGET_YEARS
+    ]
 
 
 def test_forecasts_beat_repeating_last_year_without_seeing_the_future(spark, raw, rates, tmp_path):
@@ -81,7 +85,9 @@ def test_imputation_beats_the_county_mean_without_seeing_hidden_rates(raw, rates
     def is_hidden(fips, year):
         return (year + sum(int(digit) for digit in fips if digit in "0123456789")) % 20 == 0
 
-    for fips, year in awkward_db.sql("SELECT DISTINCT fips, year FROM raw_employment WHERE year BETWEEN 1990 AND 2021").fetchall():
+    for fips, year in awkward_db.sql(
+        "SELECT DISTINCT fips, year FROM raw_employment WHERE year BETWEEN 1990 AND 2021"
+    ).fetchall():
         if len(known[fips]) >= 10 and year not in known[fips]:
             expected.append((fips, year, "unreported", None))
         elif len(known[fips]) >= 10 and is_hidden(fips, year):
@@ -104,7 +110,9 @@ def _assert_is_the_two_way_fit(table: pd.DataFrame) -> None:
     for margin in ("fips", "year"):
         sums = table.groupby(margin)[["unemployed", "expected_unemployed"]].sum()
         np.testing.assert_allclose(sums.expected_unemployed, sums.unemployed, rtol=1e-9)
-    logs = table.assign(log=np.log(table.expected_unemployed / table.labor_force)).pivot(index="fips", columns="year", values="log")
+    logs = table.assign(
+        log=np.log(table.expected_unemployed / table.labor_force)
+    ).pivot(index="fips", columns="year", values="log")
     steps = logs.diff(axis=1)
     assert (steps.max() - steps.min()).fillna(0).max() < 1e-9
     np.testing.assert_allclose(table.excess_ratio, table.unemployed / table.expected_unemployed)
@@ -120,7 +128,13 @@ def test_effects_reproduce_both_margins(raw, awkward_db):
 def test_effects_are_exact_where_years_are_barely_linked_or_not_at_all(spark):
     # These counties and years form no cycle, so the model can fit every row exactly.
     cells = [("a", 1990, 10**9, 10**8), ("a", 1991, 10**9, 10**7), ("link", 1991, 50, 1), ("link", 1992, 10, 9)]
-    cells += [("b", 1992, 10**9, 10**5), ("b", 1993, 10**8, 10**7), ("apart", 2000, 9, 1), ("apart", 2001, 9, 5), ("alone", 2010, 7, 3)]
+    cells += [
+        ("b", 1992, 10**9, 10**5),
+        ("b", 1993, 10**8, 10**7),
+        ("apart", 2000, 9, 1),
+        ("apart", 2001, 9, 5),
+        ("alone", 2010, 7, 3),
+    ]
     rows = [raw_row(fips, year, labor_force=size, unemployed=idle) for fips, year, size, idle in cells]
     ratios = [row.excess_ratio for row in effects.county_and_year_effects(frame(spark, rows)).collect()]
     assert ratios == pytest.approx([1.0] * len(cells), rel=1e-7)
@@ -160,7 +174,10 @@ def test_similar_counties_are_nearly_always_the_nearest(spark, awkward_snapshot,
     fifth = np.sort(distances)[:, 5]
     found = sorted(rows_of(queries.similar_counties(spark, awkward_snapshot)))
     assert [row[:2] for row in found] == [(fips, place) for fips in sorted(index) for place in range(1, 6)]
-    assert all(fips != other and math.isclose(distance, distances[index[fips], index[other]]) for fips, _, other, distance in found)
+    assert all(
+        fips != other and math.isclose(distance, distances[index[fips], index[other]])
+        for fips, _, other, distance in found
+    )
     assert (np.diff(np.reshape([row[3] for row in found], (-1, 5))) >= 0).all()
     assert np.mean([distance <= fifth[index[fips]] + 1e-9 for fips, _, _, distance in found]) >= 0.97
 

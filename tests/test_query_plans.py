@@ -15,7 +15,13 @@ def _shuffles(plan: str) -> int:
 
 
 @pytest.mark.parametrize(
-    "name", ["enrich_employment", "parse_numeric", "clean_population_sheets", "report_unparsable_cells", "report_malformed_csv_lines"]
+    "name", [
+        "enrich_employment",
+        "parse_numeric",
+        "clean_population_sheets",
+        "report_unparsable_cells",
+        "report_malformed_csv_lines",
+    ]
 )
 def test_row_wise_work_needs_neither_a_shuffle_nor_python(spark, sample_snapshot, name):
     plan = plan_of(QUERIES[name](spark, sample_snapshot))
@@ -48,4 +54,6 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_snapshot, name):
 
 
 def test_the_year_picker_prunes_partitions(spark, sample_snapshot):
-    assert re.search(r"PartitionFilters: \[year#\d+ IN", plan_of(QUERIES["dashboard_filter_panel"](spark, sample_snapshot)))
+    assert re.search(
+        r"PartitionFilters: \[year#\d+ IN", plan_of(QUERIES["dashboard_filter_panel"](spark, sample_snapshot))
+    )

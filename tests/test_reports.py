@@ -15,11 +15,15 @@ from tests.comparing import assert_same_rows, rows_of
 
 def test_match_population_labels(spark, awkward_snapshot, awkward_db):
     areas = defaultdict(list)
-    for (area,) in awkward_db.sql("SELECT DISTINCT cells[1] FROM population_sheets WHERE row_no > 5 AND cells[1] LIKE '%, %'").fetchall():
+    for (area,) in awkward_db.sql(
+        "SELECT DISTINCT cells[1] FROM population_sheets WHERE row_no > 5 AND cells[1] LIKE '%, %'"
+    ).fetchall():
         name, _, state = area.rpartition(", ")
         areas[state].append((name.removeprefix(".").lower(), area))
     expected = []
-    for (label,) in awkward_db.sql("SELECT DISTINCT county_state FROM raw_employment WHERE year = 2021 AND county_state LIKE '%, %'").fetchall():
+    for (label,) in awkward_db.sql(
+        "SELECT DISTINCT county_state FROM raw_employment WHERE year = 2021 AND county_state LIKE '%, %'"
+    ).fetchall():
         name, _, code = label.rpartition(", ")
         if code in US_STATES:
             name = name.lower()
@@ -33,9 +37,15 @@ def test_match_population_labels(spark, awkward_snapshot, awkward_db):
 
 def test_quantiles_stay_within_their_rank_error(spark, awkward_snapshot, awkward_db):
     usable = "year IS NOT NULL AND labor_force > 0 AND unemployment_rate BETWEEN 0 AND 100"
-    rates = dict(awkward_db.sql(f"SELECT year, list(unemployment_rate) FROM raw_employment WHERE {usable} GROUP BY year").fetchall())
+    rates = dict(
+        awkward_db.sql(
+            f"SELECT year, list(unemployment_rate) FROM raw_employment WHERE {usable} GROUP BY year"
+        ).fetchall()
+    )
     found = rows_of(queries.approx_rate_quantiles(spark, awkward_snapshot))
-    assert sorted(row[:2] for row in found) == [(year, percent) for year in sorted(rates) for percent in sketches.PERCENTS]
+    assert sorted(row[:2] for row in found) == [
+        (year, percent) for year in sorted(rates) for percent in sketches.PERCENTS
+    ]
     for year, percent, row_count, rate in found:
         assert row_count == len(rates[year]) and rate in rates[year]
         assert 100 * sum(other < rate for other in rates[year]) <= (percent + 1) * row_count
@@ -55,7 +65,9 @@ def test_distinct_counties_stay_within_their_error(spark, awkward_snapshot, awkw
 
 
 def test_a_sketch_stays_small_and_accurate_for_many_counties(spark):
-    rows = spark.range(300_000).selectExpr("concat('44', id) AS fips", "2005 AS year", "9 AS labor_force", "9D AS unemployment_rate")
+    rows = spark.range(300_000).selectExpr(
+        "concat('44', id) AS fips", "2005 AS year", "9 AS labor_force", "9D AS unemployment_rate"
+    )
     summaries = sketches.high_unemployment_sketches(rows)
     assert summaries.select(F.length("sketch")).first()[0] < 20_000
     assert sketches.distinct_counties(summaries).first().counties == pytest.approx(300_000, rel=0.05)
@@ -67,11 +79,15 @@ def test_the_sample_holds_a_tenth_of_each_state_with_whole_histories(spark, awkw
     row_counts = Counter(row[-1] for row in rows if row[-1] is not None)
     strata = Counter(fips[:2] for fips in row_counts)
     draw = rows_of(sampling.sample_counties(raw, str(tmp_path)))
-    assert_same_rows([row[:4] for row in draw], [(fips, fips[:2], strata[fips[:2]], n) for fips, n in row_counts.items()])
+    assert_same_rows(
+        [row[:4] for row in draw], [(fips, fips[:2], strata[fips[:2]], n) for fips, n in row_counts.items()]
+    )
 
     drawn = {row[0] for row in draw if row[4]}
     per_stratum = Counter(fips[:2] for fips in drawn)
-    assert all(per_stratum[stratum] >= 1 and abs(per_stratum[stratum] - size / 10) < 1 for stratum, size in strata.items())
+    assert all(
+        per_stratum[stratum] >= 1 and abs(per_stratum[stratum] - size / 10) < 1 for stratum, size in strata.items()
+    )
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), [row for row in rows if row[-1] in drawn])
 
     assert_same_rows(sampling.draw_counties(raw.repartition(7)), draw)
@@ -105,9 +121,17 @@ def test_chart_data(spark):
     jobs = {2020: [50.0, 40.0, 10.0], 2021: [400.0, 384.0, 16.0]}
     expected = {
         "scorecard": [(area, 2021, name, None, value) for area in cards for name, value in zip(measures, cards[area])],
-        "rate_trend": [(area, year, "rate", None, rate) for area in cards for year, rate in [(2020, 20.0), (2021, cards[area][4])]],
-        "jobs_trend": [("AL", year, name, None, value) for year in jobs for name, value in zip(measures[1:], jobs[year])],
-        "state_map": [("AL", 2021, "Alabama", None, 4.0), ("TX", 2021, "Texas", None, 5.0), ("DC", 2021, "District of Columbia", None, 9.0)],
+        "rate_trend": [
+            (area, year, "rate", None, rate) for area in cards for year, rate in [(2020, 20.0), (2021, cards[area][4])]
+        ],
+        "jobs_trend": [
+            ("AL", year, name, None, value) for year in jobs for name, value in zip(measures[1:], jobs[year])
+        ],
+        "state_map": [
+            ("AL", 2021, "Alabama", None, 4.0),
+            ("TX", 2021, "Texas", None, 5.0),
+            ("DC", 2021, "District of Columbia", None, 9.0),
+        ],
         "county_map": [("01001", 2021, "Alder", None, 10.0), ("01003", 2021, "Birch", None, 2.0)],
         "highest_rates": [("01001", 2021, "Alder", 1, 10.0)],
         "lowest_rates": [("01003", 2021, "Birch", 1, 2.0)],

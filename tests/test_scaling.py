@@ -118,9 +118,13 @@ def test_the_near_name_join_misses_no_pair(spark):
     variants = sorted({misspelled(name) for name in names for _ in range(5)})
     schema = {"block": "string", "name": "string"}
     few = frame(spark, [("x", name) for name in variants], schema).withColumn("variant", F.col("name"))
-    many = frame(spark, [(block, name) for name in names for block in "xy"], schema).withColumn("area", F.concat("block", "name"))
+    many = frame(
+        spark, [(block, name) for name in names for block in "xy"], schema
+    ).withColumn("area", F.concat("block", "name"))
     pairs = ((variant, name) for variant in variants for name in names if abs(len(variant) - len(name)) <= 2)
-    expected = [(variant, f"x{name}", distance) for variant, name in pairs if (distance := edit_distance(variant, name)) <= 2]
+    expected = [
+        (variant, f"x{name}", distance) for variant, name in pairs if (distance := edit_distance(variant, name)) <= 2
+    ]
     assert_same_rows(join_within_two_edits(few, many, "block", "name"), expected)
 
 
@@ -128,10 +132,21 @@ def test_the_near_name_join_misses_no_pair(spark):
 def test_neighbors_are_exact_at_full_reach(spark, monkeypatch, scattered, copies):
     monkeypatch.setattr(neighbors, "_LEVELS_PER_PASS", 3)
     vectors = np.vstack([np.random.default_rng(4).gamma(4, size=(scattered, 4)).round(), np.full((copies, 4), 3.0)])
-    points = frame(spark, [(str(index), list(vector)) for index, vector in enumerate(vectors)], {"id": "string", "vector": "array<double>"})
+    points = frame(
+        spark,
+        [(str(index), list(vector)) for index, vector in enumerate(vectors)],
+        {"id": "string", "vector": "array<double>"},
+    )
     found = rows_of(neighbors.nearest_neighbors(points, 5, cell_rows=16))
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
-    expected = [(str(index), place, value) for index, row in enumerate(distances) for place, value in enumerate(np.sort(row)[1:6], 1)]
+    expected = [
+        (str(index), place, value)
+        for index, row in enumerate(distances)
+        for place, value in enumerate(np.sort(row)[1:6], 1)
+    ]
     assert_same_rows([(point, place, distance) for point, place, _, distance in found], expected)
-    assert all(point != other and distance == pytest.approx(distances[int(point), int(other)]) for point, _, other, distance in found)
+    assert all(
+        point != other and distance == pytest.approx(distances[int(point), int(other)])
+        for point, _, other, distance in found
+    )
     assert len({(point, other) for point, _, other, _ in found}) == len(found)

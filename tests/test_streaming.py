@@ -9,7 +9,7 @@ from laborlake.schemas import RAW, REVISIONS, WORKBOOK_FILES
 from laborlake.sources.parquet import read_yearly_parquet
 from laborlake.streaming import raw_zone, revisions, totals
 from laborlake.streaming.feeds import Feed
-from tests.builders import START, data_cells, employment_workbook, frame, raw_row, revision, write_table
+from tests.builders import START, data_cells, data_files, employment_workbook, frame, raw_row, revision, write_table
 from tests.comparing import assert_same_rows
 
 
@@ -50,6 +50,7 @@ def test_workbook_versions_replace_each_other(spark, feed, lake):
     loaded = [(5, 7, "01001"), (5, 8, "01003"), (9, 7, "09009")]
     assert_same_rows(run(), loaded)
 
+    forget_last_commit(feed)
     deliver(feed, [version(6, 1, employment_workbook(data_cells("older"))), version(7, 9, b"cut")], WORKBOOK_FILES)
     assert_same_rows(run(), loaded)
 
@@ -60,6 +61,11 @@ def test_workbook_versions_replace_each_other(spark, feed, lake):
     assert_same_rows(run(), [(1, 7, "01005")])
     assert_same_rows(raw_zone.read_rejected_versions(spark, lake).select("file_id", "verdict"), [(7, "unreadable")])
 
+    stored = data_files(lake.raw)
+    deliver(feed, [version(3, 4, employment_workbook(data_cells("02002")), "b/laucnty05.xlsx")], WORKBOOK_FILES)
+    assert_same_rows(run(), [(1, 7, "01005"), (3, 7, "02002")])
+    assert stored.items() < data_files(lake.raw).items()
+
 
 def test_enriched_rows_are_appended_exactly_once(spark, feed, table):
     def run():
@@ -99,7 +105,9 @@ def test_replaced_figures_leave_no_trace_in_the_totals(spark, feed, table):
     deliver(feed, [revision(1, day=5, labor_force=500), revision(2, day=5, withdrawn=True, fips="02001")])
     assert_same_rows(run(), [("01", 2, 2500)])
     forget_last_commit(feed)
-    deliver(feed, [revision(1, day=5, labor_force=500), revision(3, day=1, fips="02001"), revision(4, day=1, fips="03001")])
+    deliver(
+        feed, [revision(1, day=5, labor_force=500), revision(3, day=1, fips="02001"), revision(4, day=1, fips="03001")]
+    )
     assert_same_rows(run(), [("01", 2, 2500), ("03", 1, 2000)])
 
 
@@ -111,7 +119,9 @@ def test_a_repeated_or_late_delivery_counts_once_on_its_release_day(spark, feed,
     deliver(feed, [revision(1, day=0.99), revision(2, day=300)])
     run()
     forget_last_commit(feed)
-    deliver(feed, [revision(1, day=0.99), revision(3, day=0, withdrawn=True) | {"received_at": START + timedelta(days=301)}])
+    deliver(
+        feed, [revision(1, day=0.99), revision(3, day=0, withdrawn=True) | {"received_at": START + timedelta(days=301)}]
+    )
     assert_same_rows(run(), [(START.date(), 2, 1, 1), (START.date() + timedelta(days=300), 1, 0, 0)])
 
 
@@ -125,5 +135,7 @@ def test_each_revision_alerts_once(spark, feed, table):
     deliver(feed, [revision(1, day=1, unemployed=111), revision(2, day=1, unemployed=110)])
     assert_same_rows(run(), [(1, "large_change")])
     forget_last_commit(feed)
-    deliver(feed, [revision(1, day=1, unemployed=111), revision(3, day=1, withdrawn=True), revision(4, day=1, year=1990)])
+    deliver(
+        feed, [revision(1, day=1, unemployed=111), revision(3, day=1, withdrawn=True), revision(4, day=1, year=1990)]
+    )
     assert_same_rows(run(), [(1, "large_change"), (3, "withdrawn"), (4, "new_figure")])

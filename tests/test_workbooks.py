@@ -25,13 +25,17 @@ def versions(awkward_snapshot):
 
 
 def test_every_kind_of_cell_is_decoded(spark):
-    shared = "<si><t> 001 </t></si><si><r><t>Pe</t></r><r><rPr><b/></rPr><t>ña_x000D_</t></r><rPh><t>guide</t></rPh></si><si><t/></si>"
+    shared = """
+        <si><t> 001 </t></si>
+        <si><r><t>Pe</t></r><r><rPr><b/></rPr><t>ña_x000D_</t></r><rPh><t>guide</t></rPh></si>
+        <si><t/></si>"""
     rows = """
         <row r="2"><c r="A2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c><c r="F2" t="s"><v>2</v></c></row>
         <row r="4"><c r="A4"><v>2000.0</v></c><c r="B4"><v>4.0999999999999996</v></c><c r="C4"><v>1.5E-7</v></c>
             <c r="D4"><v>1E+21</v></c></row>
         <row><c><f>A4+1</f><v>2001</v></c><c t="str"><f>"a"</f><v>a</v></c><c t="b"><v>1</v></c><c><v>0</v></c></row>
-        <row r="6"><c r="D6" t="inlineStr"><is><t>A &amp; B</t></is></c><c r="B6"><v>12345678901234567</v></c><c r="AA6" s="1"/></row>
+        <row r="6"><c r="D6" t="inlineStr"><is><t>A &amp; B</t></is></c>
+            <c r="B6"><v>12345678901234567</v></c><c r="AA6" s="1"/></row>
         <row r="9"><c r="A9" s="1"/><c r="B9"><f>1</f></c></row>"""
     content = workbook_from_xml(rows, shared, other_tab='<row r="1"><c r="A1"><v>9</v></c></row>')
     expected = [
@@ -76,7 +80,9 @@ def test_scan_keeps_odd_paths_and_empty_files(spark, tmp_path):
 
 
 def test_the_century_comes_from_the_range(spark):
-    names = ["laucnty95.xlsx", "a/laucnty99.xlsx", "laucnty00.xlsx", "laucnty01.xlsx", "laucnty00.xlsx\n", "laucnty00_xlsx"]
+    names = [
+        "laucnty95.xlsx", "a/laucnty99.xlsx", "laucnty00.xlsx", "laucnty01.xlsx", "laucnty00.xlsx\n", "laucnty00_xlsx"
+    ]
     files = frame(spark, [(name, b"") for name in names], FILES)
     selected = workbooks.select_year_files(files, 1998, 2000).select("source_file", "file_year")
     assert_same_rows(selected, [("a/laucnty99.xlsx", 1999), ("laucnty00.xlsx", 2000)])
@@ -94,14 +100,20 @@ def test_decode_workbooks(spark, awkward_snapshot, versions):
     ]
     assert_same_rows(sources.decode_workbooks(spark, awkward_snapshot), expected)
     current = {version.file_id for version in brute_force.newest(versions)}
-    assert_same_rows(sources.read_workbooks(spark, awkward_snapshot), [row[1:] for row in expected if row[0] in current])
+    assert_same_rows(
+        sources.read_workbooks(spark, awkward_snapshot), [row[1:] for row in expected if row[0] in current]
+    )
 
 
 def test_validate_workbooks(spark, awkward_snapshot, versions):
     def counts(version):
-        return (None, None) if version.grid is None else (len(version.data), sum(row.count("N.A.") for row in version.data))
+        return (None, None) if version.grid is None else (
+            len(version.data), sum(row.count("N.A.") for row in version.data)
+        )
 
-    expected = [(each.file_id, each.source_file, each.year, each.verdict, *counts(each)) for each in versions if each.year]
+    expected = [
+        (each.file_id, each.source_file, each.year, each.verdict, *counts(each)) for each in versions if each.year
+    ]
     assert len({row[3] for row in expected}) == 6
     assert_same_rows(quality.validate_workbooks(spark, awkward_snapshot), expected)
 
@@ -148,7 +160,10 @@ def test_population_workbooks_to_csv(spark, awkward_snapshot, versions):
     expected = []
     for version in brute_force.newest(versions):
         if version.name == "co-est2021-pop.xlsx" and version.grid:
-            rows = [(version.source_file, number, *[*cells, None, None, None][:4]) for number, cells in enumerate(version.grid, 1)]
+            rows = [
+                (version.source_file, number, *[*cells, None, None, None][:4])
+                for number, cells in enumerate(version.grid, 1)
+            ]
             expected += rows[:3153][5:-5] + rows[3153:]
     assert_same_rows(plans.population_workbooks_to_csv(spark, awkward_snapshot), expected)
 
