@@ -21,7 +21,7 @@ from laborlake.operators import revisions
 from laborlake.operators.panel import enrich_employment, filter_panel
 from laborlake.schemas import LAST_YEAR
 from laborlake.sinks.catalog import replace_table
-from laborlake.sinks.parquet import write_parquet
+from laborlake.sinks.parquet import gather_years, write_parquet
 
 
 def _revision_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def dashboard_filter_panel(
     drop_blanks: bool = False,
 ) -> DataFrame:
     """Publish the panel by year and answer one setting of the pickers from it, reading only the picked years."""
-    panel = enrich_employment(snapshot.read_raw(spark, sf_dir).hint("rebalance", "year"))
+    panel = enrich_employment(gather_years(snapshot.read_raw(spark, sf_dir)))
     published = replace_table(panel, snapshot.new_table_name(spark, "county_employment"), ["year"])
     return filter_panel(published, states, years, drop_blanks)
 

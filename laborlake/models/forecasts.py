@@ -4,7 +4,7 @@ Every target year has its own model, learned from earlier years only, so past ta
 honest backtest. Recent years weigh more in the fit.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -13,14 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.analytics.histories import HIGH_RATE
-from laborlake.models.regression import (
-    Examples,
-    absolute_loss,
-    fit_linear_models,
-    logistic_loss,
-    rate_matrix,
-    to_probability,
-)
+from laborlake.models.regression import Examples, absolute_loss, fit_linear_models, logistic_loss, rate_matrix
 from laborlake.operators.county_years import rates_by_year
 from laborlake.scaling.partial_sums import in_slices
 from laborlake.scaling.reuse import materialize
@@ -28,18 +21,23 @@ from laborlake.schemas import FIRST_YEAR
 from laborlake.sinks.parquet import write_parquet
 
 TARGET_YEARS = (2015, 2016, 2017, 2018, 2019, 2022)
-HALF_LIFE_YEARS = 2.0
+# Short, because a past recession would otherwise teach that counties with low rates jump.
+HALF_LIFE_YEARS = 1.0
 RECENT_YEARS = 5
 
 # After a shock, a rate falls back toward the county's own usual level; most features describe that level.
 FEATURES = ["constant", "rate", "rate_before", "recent_mean", "recent_low", "lifetime_mean", "lifetime_low"]
 
-_PREDICTIONS = "fips string, target_year int, previous_rate double, actual_rate double, prediction double"
+_PREDICTIONS = "fips string, target_year int, previous_rate double, actual_rate double, linear double"
 _SCORE_STEPS = 10_000
 
 
-def _features(rates: np.ndarray) -> np.ndarray:
-    """The ``FEATURES`` of each year and county, from the rates of that year and earlier ones."""
+def _features(rates: np.ndarray, threshold: float | None) -> np.ndarray:
+    """The ``FEATURES`` of each year and county, from the rates of that year and earlier ones.
+
+    Rates are measured from the ``threshold``, if any, so that the constant can stay near zero.
+    """
+    rates = rates - (threshold or 0.0)
 
     def earlier(values: np.ndarray, years: int, fill: float) -> np.ndarray:
         return np.pad(values, [(years, 0), (0, 0)], constant_values=fill)[: len(values)]
@@ -71,7 +69,7 @@ def _examples(
     outcomes = rates[1:]
     if threshold is not None:
         is_step, outcomes = is_step & (rates[:-1] < threshold), outcomes >= threshold
-    features, targets = _features(rates)[:-1][is_step], outcomes[is_step]
+    features, targets = _features(rates, threshold)[:-1][is_step], outcomes[is_step]
     outcome_years = first + 1 + np.nonzero(is_step)[0]
     for target_year in target_years:
         known = np.searchsorted(outcome_years, target_year)
@@ -80,13 +78,13 @@ def _examples(
         )
 
 
-def _predict(histories: DataFrame, first: int, models: dict[int, np.ndarray], link: Callable) -> DataFrame:
-    """Apply each target year's model to the counties that have a rate in the year before."""
+def _predict(histories: DataFrame, first: int, models: dict[int, np.ndarray], threshold: float | None) -> DataFrame:
+    """Each target year's ``linear`` prediction for the counties that have a rate in the year before."""
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             rates = rate_matrix(batch)
-            features = _features(rates)
+            features = _features(rates, threshold)
             for target_year, model in models.items():
                 origin = target_year - 1 - first
                 counties = np.flatnonzero(~np.isnan(rates[origin]))
@@ -96,7 +94,7 @@ def _predict(histories: DataFrame, first: int, models: dict[int, np.ndarray], li
                         "target_year": np.full(len(counties), target_year, np.int32),
                         "previous_rate": rates[origin, counties],
                         "actual_rate": pa.array(rates[origin + 1, counties], from_pandas=True),
-                        "prediction": link(features[origin, counties] @ model),
+                        "linear": features[origin, counties] @ model,
                     }
                 )
 
@@ -134,8 +132,9 @@ def forecast_county_rates(
     no_change = np.array([[float(name == "rate") for name in FEATURES]] * len(target_years))
     examples = partial(_examples, first, target_years, None)
     models = fit_linear_models(histories.drop("fips"), examples, absolute_loss(0.3), no_change, passes=3)
-    rows = _predict(histories, first, dict(zip(target_years, models)), lambda rates: np.clip(rates, 0, 100))
-    forecasts = write_parquet(rows.withColumnRenamed("prediction", "forecast_rate"), f"{folder}/forecasts")
+    forecast = F.least(F.greatest("linear", F.lit(0.0)), F.lit(100.0))
+    rows = _predict(histories, first, dict(zip(target_years, models)), None).withColumn("forecast_rate", forecast)
+    forecasts = write_parquet(rows.drop("linear"), f"{folder}/forecasts")
     write_parquet(forecast_errors(forecasts), f"{folder}/backtest")
     return forecasts
 
@@ -176,12 +175,12 @@ def predict_unemployment_onset(
     even_odds = np.zeros((len(target_years), len(FEATURES)))
     examples = partial(_examples, first, target_years, threshold)
     models = fit_linear_models(histories.drop("fips"), examples, logistic_loss, even_odds, passes=7)
-    rows = _predict(histories, first, dict(zip(target_years, models)), to_probability).select(
+    rows = _predict(histories, first, dict(zip(target_years, models)), threshold).select(
         "fips",
         "target_year",
         "previous_rate",
         (F.col("actual_rate") >= threshold).alias("onset"),
-        F.col("prediction").alias("probability"),
+        (1 / (1 + F.exp(-F.col("linear")))).alias("probability"),
     )
     predictions = write_parquet(rows.where(F.col("previous_rate") < threshold), f"{folder}/predictions")
     write_parquet(onset_scores(predictions), f"{folder}/backtest")

@@ -46,14 +46,10 @@ def absolute_loss(squared_below: float) -> Loss:
     return loss
 
 
-def to_probability(log_odds: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return (1 + np.tanh(log_odds / 2)) / 2
-
-
 def logistic_loss(log_odds: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The loss of logistic regression, for targets of 0 and 1."""
-    probability = to_probability(log_odds)
+    # The logistic function, in a form that cannot overflow.
+    probability = (1 + np.tanh(log_odds / 2)) / 2
     return targets - probability, probability * (1 - probability)
 
 

@@ -1,4 +1,4 @@
-"""Parsing yearly employment workbooks and judging each file as a whole."""
+"""Parsing yearly employment workbooks and assessing each file as a whole."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,7 +23,7 @@ def parse_workbooks(files: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT
     return parse_rows(rows.withColumn("unreported_cells", markers), layout)
 
 
-def judge_workbooks(parsed: DataFrame) -> DataFrame:
+def assess_workbooks(parsed: DataFrame) -> DataFrame:
     """One ``verdict`` for each file of :func:`parse_workbooks`, checked against its ``file_year``.
 
     A workbook is at most a million rows long, and its rows are summed up before the shuffle.
@@ -72,5 +72,5 @@ class WorkbookLoad:
 @contextmanager
 def open_load(year_files: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> Iterator[WorkbookLoad]:
     """Decode files that have a ``file_year`` once, for all uses within the block."""
-    with cached(parse_workbooks(year_files, layout)) as parsed, cached(judge_workbooks(parsed)) as verdicts:
+    with cached(parse_workbooks(year_files, layout)) as parsed, cached(assess_workbooks(parsed)) as verdicts:
         yield WorkbookLoad(parsed, verdicts)

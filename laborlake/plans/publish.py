@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from laborlake.operators.panel import enrich_employment, project_panel
 from laborlake.schemas import PANEL
 from laborlake.sinks.catalog import materialize_table
-from laborlake.sinks.parquet import finish_rewrites, write_parquet
+from laborlake.sinks.parquet import finish_rewrites, gather_years, write_parquet
 from laborlake.sources.catalog import register_external_table
 from laborlake.sources.parquet import read_parquet_glob
 from laborlake.storage import Lake
@@ -22,11 +22,11 @@ def external_table_name(table: str) -> str:
 def publish_panel(raw: DataFrame, lake: Lake, table: str) -> DataFrame:
     """Rebuild the processed zone, its external table and the warehouse table from raw rows.
 
-    The one shuffle merges small files and groups the rows by year. The warehouse copy, which is
-    partitioned by year, then needs none.
+    Small or mixed raw files are merged by year in one shuffle, and large yearly ones need none. The
+    warehouse copy, which is partitioned by year, then never needs one.
     """
     spark = raw.sparkSession
-    write_parquet(enrich_employment(raw.hint("rebalance", "year")), lake.processed)
+    write_parquet(enrich_employment(gather_years(raw)), lake.processed)
     register_external_table(spark, external_table_name(table), lake.processed)
     return project_panel(materialize_table(spark, external_table_name(table), table, ["year"]))
 

@@ -11,6 +11,7 @@ from laborlake.schemas import LOAD_YEAR
 # Readers of a dataset skip names that start with an underscore.
 _JOURNAL = "_rewrites"
 _NULL_YEAR = "__HIVE_DEFAULT_PARTITION__"
+_MIN_FILE_ROWS = 1_000_000
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options) -> None:
@@ -33,6 +34,20 @@ def _clustered_by_year(rows: DataFrame) -> DataFrame:
     return _with_load_year(rows).hint("rebalance", LOAD_YEAR)
 
 
+def gather_years(scan: DataFrame, check_from_bytes: int = 1024**3) -> DataFrame:
+    """Arrange a scan so that writing it by ``year`` gives few files, with a shuffle only if it needs one.
+
+    Large yearly files already give each task one year. Whether that is so is checked on the year
+    column alone; a small scan is shuffled faster than it is checked.
+    """
+    if storage.listed_bytes(scan) >= check_from_bytes:
+        files = scan.select(F.spark_partition_id().alias("task"), "year").groupBy("task", "year").count()
+        tolerated = 2 * F.count_distinct("year") + F.sum("count") / _MIN_FILE_ROWS
+        if files.agg(F.count("*") <= tolerated).first()[0]:
+            return scan
+    return scan.hint("rebalance", "year")
+
+
 def _year_folder(path: str, year: int | str) -> str:
     return f"{path}/{LOAD_YEAR}={year}"
 

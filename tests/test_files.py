@@ -21,7 +21,7 @@ from laborlake.sources.catalog import refresh_external_table, register_external_
 from laborlake.sources.csv import read_csv_export, read_csv_inferred, read_csv_lines, read_csv_strings, read_csv_typed
 from laborlake.sources.parquet import read_parquet_glob, read_yearly_parquet
 from tests.builders import data_files, frame, raw_row, values, write_files, write_table
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 LINE = 'CN0100100000000,01,001,"Alder County, AL",2005,2000,1918,82,4.5,01001'
 
@@ -109,6 +109,13 @@ def test_writing_a_year_replaces_only_that_year(spark, lake):
     assert data_files(f"{lake.raw}/{LOAD_YEAR}=2000") == before
 
 
+def test_only_scattered_years_are_shuffled(spark):
+    rows = spark.range(0, 800, 1, 8)
+    for year, is_shuffled in [("id DIV 100", False), ("id % 8", True)]:
+        gathered = parquet.gather_years(rows.selectExpr(f"{year} AS year"), check_from_bytes=0)
+        assert ("Exchange" in plan_of(gathered)) == is_shuffled
+
+
 def test_compaction_keeps_rows_and_source(spark, tmp_path):
     source, rows = tmp_path / "source", [raw_row(f"01{number:03}") for number in range(100)]
     for part in range(4):

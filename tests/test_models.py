@@ -66,7 +66,7 @@ def test_onset_probabilities_rank_well_without_seeing_the_future(spark, raw, rat
     assert table.probability.between(0, 1).all()
     onsets, others = (table.probability[table.onset.eq(outcome)].to_numpy() for outcome in (True, False))
     area = (np.sign(onsets[:, None] - others).mean() + 1) / 2
-    assert len(onsets) >= 50 and area >= 0.85
+    assert len(onsets) >= 50 and area >= 0.9
     overall = spark.read.parquet(f"{tmp_path}/real/backtest").where("target_year IS NULL").first()
     assert overall.area_under_roc == pytest.approx(area, abs=0.005)
 
