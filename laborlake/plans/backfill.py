@@ -4,14 +4,13 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlake import storage
 from laborlake.functions.file_names import year_range
 from laborlake.plans.ingest import ingest_workbooks, load_workbooks
 from laborlake.plans.publish import publish_panel
 from laborlake.scaling.reuse import literal_table
-from laborlake.schemas import FIRST_YEAR, LAST_YEAR, ddl
+from laborlake.schemas import FIRST_YEAR, LAST_YEAR
 from laborlake.sinks.parquet import write_parquet
-from laborlake.sources.parquet import read_yearly_parquet
+from laborlake.sources.parquet import read_stored_table, read_yearly_parquet
 from laborlake.storage import Lake
 
 PROGRESS = {
@@ -46,10 +45,7 @@ def _progress_path(lake: Lake, backfill: str) -> str:
 
 def finished_years(spark: SparkSession, lake: Lake, backfill: str = "initial") -> DataFrame:
     """The record of the years that a backfill has finished, one row for each."""
-    path = _progress_path(lake, backfill)
-    if not storage.exists(spark, path):
-        return literal_table(spark, [], PROGRESS)
-    return spark.read.schema(ddl(PROGRESS)).parquet(path, recursiveFileLookup=True)
+    return read_stored_table(spark, _progress_path(lake, backfill), PROGRESS)
 
 
 def _consecutive_steps(years: list[int], years_per_step: int) -> list[list[int]]:
@@ -84,5 +80,5 @@ def resume_backfill(
         report = load_workbooks(files, lake, step[0], step[-1], clear_missing_years=True)
         entries = [(*astuple(load), run) for load in report.years]
         record = literal_table(spark, entries, PROGRESS)
-        write_parquet(record, f"{_progress_path(lake, backfill)}/run-{run}-from-{step[0]}")
+        write_parquet(record, f"{_progress_path(lake, backfill)}/run={run}/step={step[0]}")
     return finished_years(spark, lake, backfill)

@@ -10,7 +10,7 @@ from laborlake.operators.county_years import has_key
 from laborlake.operators.number_types import to_canonical_types
 from laborlake.operators.revisions import REVISED_RAW, apply_revisions, latest_revisions
 from laborlake.scaling.skew import mark_first_per_key
-from laborlake.schemas import KEY, LOAD_YEAR, RAW
+from laborlake.schemas import KEY, LOAD_YEAR, RAW, STORED_RAW
 from laborlake.sinks.parquet import distinct_years, finish_rewrites, replace_all_years, rewrite_years, write_parquet
 from laborlake.sources.parquet import read_parquet_by_schema, read_year_folders, read_yearly_parquet
 from laborlake.storage import Lake
@@ -35,10 +35,11 @@ def deduplicate_county_years(raw: DataFrame, folder: str) -> tuple[DataFrame, Da
     Rows without a key are left out. One write replaces both ``outcome=kept``, which is laid out
     like a raw zone, and ``outcome=left_out`` below ``folder``, so the two always add up to the input.
     """
-    marked = mark_first_per_key(raw, ["year", "fips"], [F.desc_nulls_last(name) for name in PREFERENCE], "is_first")
-    is_kept = F.col("is_first") & has_key()
+    order = [F.desc_nulls_last(name) for name in PREFERENCE]
+    keyed = mark_first_per_key(raw.where(has_key()), ["year", "fips"], order, "is_kept")
+    marked, is_kept = keyed.unionByName(raw.where(~has_key()), allowMissingColumns=True), F.col("is_kept")
     folders = {"outcome": F.when(is_kept, "kept").otherwise("left_out"), LOAD_YEAR: F.when(is_kept, F.col("year"))}
-    stored = write_parquet(marked.withColumns(folders).drop("is_first"), folder, partition_by=list(folders))
+    stored = write_parquet(marked.withColumns(folders).drop("is_kept"), folder, partition_by=list(folders))
     kept, left_out = (stored.where(F.col("outcome") == name).select(raw.columns) for name in ("kept", "left_out"))
     return kept, left_out
 
@@ -70,7 +71,7 @@ def upsert_revisions(revisions: DataFrame, lake: Lake) -> DataFrame:
     finish_rewrites(spark, lake.raw)
     write_parquet(revisions.where(~has_key()), lake.quarantine("keyless_revisions"))
     years = distinct_years(revisions.where(has_key()))
-    zone = read_year_folders(spark, lake.raw, REVISED_RAW, years)
+    zone = read_year_folders(spark, lake.raw, STORED_RAW, years)
     latest = latest_revisions(revisions, *(name for name in RAW if name not in KEY))
     merged = apply_revisions(zone, latest).withColumn(LOAD_YEAR, F.coalesce(LOAD_YEAR, "year"))
     rewrite_years(merged, lake.raw, years)

@@ -37,6 +37,10 @@ SHEET_FIELDS: Schema = {
 
 RAW: Schema = {**SHEET_FIELDS, "fips": "string"}
 
+# Raw rows that came from a feed also say from where. A job that rewrites a year keeps all of this.
+WORKBOOK_ORIGIN: Schema = {"source_file": "string", "row_no": "int", "file_id": "bigint"}
+STORED_RAW: Schema = {**RAW, **WORKBOOK_ORIGIN, "revision_id": "bigint"}
+
 # The yearly CSV exports declare 32-bit figures and spell the series code in capitals.
 DECLARED_CSV: Schema = {**RAW, **dict.fromkeys(COUNTS, "int"), "unemployment_rate": "float"}
 CSV_HEADER = ["LAUS_code", *list(RAW)[1:]]

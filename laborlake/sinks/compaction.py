@@ -51,8 +51,8 @@ def compact_parquet(
 ) -> DataFrame:
     """Copy a dataset into files of about ``file_bytes``, or into ``files`` files per partition.
 
-    The source stays as it is and no partition gains files. Fails if the row counts of the two
-    folders differ. Returns ``row_count``, ``files_before`` and ``files_after`` per partition.
+    The source stays as it is. Fails if the row counts of the two folders differ. Returns
+    ``row_count``, ``files_before`` and ``files_after`` per partition.
     """
     outer, inner = sorted(f"{storage.to_uri(spark, path)}/" for path in (source, target))
     if inner.startswith(outer):
@@ -60,7 +60,7 @@ def compact_parquet(
     schema = detect_schema(spark, source)
     scan = spark.read.schema(ddl(schema)).parquet(source)
     before = _inventory(scan, partition_by)
-    file_counts = {key: min(found.files, files or math.ceil(found.bytes / file_bytes)) for key, found in before.items()}
+    file_counts = {key: files or math.ceil(found.bytes / file_bytes) for key, found in before.items()}
     writer = _one_task_per_file(scan, partition_by, file_counts).write.option("partitionOverwriteMode", "static")
     writer.parquet(target, mode="overwrite", partitionBy=list(partition_by))
 

@@ -34,18 +34,18 @@ def _clustered_by_year(rows: DataFrame) -> DataFrame:
     return _with_load_year(rows).hint("rebalance", LOAD_YEAR)
 
 
-def gather_years(scan: DataFrame, check_from_bytes: int = 1024**3) -> DataFrame:
-    """Arrange a scan so that writing it by ``year`` gives few files, with a shuffle only if it needs one.
+def gather_years(scan: DataFrame, column: str = "year", check_from_bytes: int = 1024**3) -> DataFrame:
+    """Arrange stored or cached rows so that writing them by year gives few files; shuffle only if needed.
 
     Large yearly files already give each task one year. Whether that is so is checked on the year
-    column alone; a small scan is shuffled faster than it is checked.
+    ``column`` alone; a small scan is shuffled faster than it is checked.
     """
-    if storage.listed_bytes(scan) >= check_from_bytes:
-        files = scan.select(F.spark_partition_id().alias("task"), "year").groupBy("task", "year").count()
-        tolerated = 2 * F.count_distinct("year") + F.sum("count") / _MIN_FILE_ROWS
+    if storage.estimated_bytes(scan) >= check_from_bytes:
+        files = scan.select(F.spark_partition_id().alias("task"), column).groupBy("task", column).count()
+        tolerated = 2 * F.count_distinct(column) + F.sum("count") / _MIN_FILE_ROWS
         if files.agg(F.count("*") <= tolerated).first()[0]:
             return scan
-    return scan.hint("rebalance", "year")
+    return scan.hint("rebalance", column)
 
 
 def _year_folder(path: str, year: int | str) -> str:
@@ -67,7 +67,7 @@ def replace_all_years(rows: DataFrame, path: str, file_rows: int | None = None)
     if file_rows:
         _overwrite(_with_load_year(rows), path, [LOAD_YEAR], "static", maxRecordsPerFile=file_rows)
     else:
-        _overwrite(_clustered_by_year(rows), path, [LOAD_YEAR], "static")
+        _overwrite(gather_years(_with_load_year(rows), LOAD_YEAR), path, [LOAD_YEAR], "static")
     if not any(name.startswith(LOAD_YEAR) for name in storage.children(rows.sparkSession, path)):
         # Even a dataset without rows needs one file, from which readers can take its schema.
         write_parquet(rows.drop(LOAD_YEAR).limit(0), _year_folder(path, _NULL_YEAR))
@@ -81,7 +81,7 @@ def write_yearly_parquet(rows: DataFrame, path: str, emptied_years: Collection[i
     """
     finish_rewrites(rows.sparkSession, path)
     _empty_years(rows, path, emptied_years)
-    _overwrite(_clustered_by_year(rows), path, [LOAD_YEAR], "dynamic")
+    _overwrite(gather_years(_with_load_year(rows), LOAD_YEAR), path, [LOAD_YEAR], "dynamic")
 
 
 def append_to_years(rows: DataFrame, path: str) -> None:

@@ -9,7 +9,7 @@ from laborlake.schemas import LOAD_YEAR, RAW
 from laborlake.sinks import catalog, compaction, csv, parquet
 from laborlake.sources.catalog import register_external_table
 from laborlake.sources.csv import read_csv_export
-from laborlake.sources.parquet import read_parquet_glob, read_yearly_parquet
+from laborlake.sources.parquet import read_yearly_parquet
 
 
 def write_yearly_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,10 +41,10 @@ def materialize_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def compact_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The archived raw rows, rewritten into as few files as their size calls for."""
-    folder = storage.scratch_folder(spark, "compacted")
-    compaction.compact_parquet(spark, snapshot.table_path(sf_dir, "raw_employment"), folder)
-    return read_parquet_glob(spark, folder)
+    """The rows of a raw zone of small files, after these were merged."""
+    target = storage.scratch_folder(spark, "compacted")
+    compaction.compact_parquet(spark, snapshot.restore_fragmented_zone(spark, sf_dir), target, [LOAD_YEAR])
+    return read_yearly_parquet(spark, target)
 
 
 def compact_raw_zone(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake import schemas, storage
+from laborlake.session import shuffle_width
 from laborlake.sinks.parquet import replace_all_years
 from laborlake.sources.task_files import open_file_system
 from laborlake.sources.workbooks import latest_versions
@@ -31,6 +32,9 @@ TABLES = {
 
 # By default Spark makes no split smaller than this, however many cores are idle.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
+_MIN_WRITERS = 3
+_SMALL_FILE_ROWS = 25_000
+_LARGE_FILE_ROWS = 10_000_000
 
 # A Unicode noncharacter. With it as the separator, the CSV writer passes whole lines through.
 _UNUSED_CHARACTER = chr(0xFFFF)
@@ -51,13 +55,14 @@ def read_raw(spark: SparkSession, snapshot: str) -> DataFrame:
     return read_table(spark, snapshot, "raw_employment")
 
 
-def _in_at_least(tasks: int, scan: DataFrame, *keys: str) -> DataFrame:
-    return scan.repartition(tasks, *keys) if storage.listed_bytes(scan) < tasks * _MIN_SPLIT_BYTES else scan
+def _has_fewer_splits(scan: DataFrame, tasks: int) -> bool:
+    return storage.estimated_bytes(scan) < tasks * _MIN_SPLIT_BYTES
 
 
 def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan with fewer splits than cores before costly work. A large one is not shuffled."""
-    return _in_at_least(scan.sparkSession.sparkContext.defaultParallelism, scan, *keys)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if _has_fewer_splits(scan, cores) else scan
 
 
 def read_all_workbooks(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -85,16 +90,17 @@ def new_table_name(spark: SparkSession, name: str) -> str:
 
 
 def restore_lake(spark: SparkSession, snapshot: str) -> Lake:
-    """A scratch lake whose raw zone holds the archived raw rows."""
-    lake = new_lake(spark)
-    replace_all_years(read_raw(spark, snapshot), lake.raw)
+    """A scratch lake whose raw zone holds the archived raw rows. A large archive is copied without a shuffle."""
+    lake, raw = new_lake(spark), read_raw(spark, snapshot)
+    replace_all_years(raw, lake.raw, None if _has_fewer_splits(raw, _MIN_WRITERS) else _LARGE_FILE_ROWS)
     return lake
 
 
-def restore_fragmented_zone(spark: SparkSession, snapshot: str, min_writers: int = 3, file_rows: int = 25_000) -> str:
+def restore_fragmented_zone(spark: SparkSession, snapshot: str) -> str:
     """A scratch raw zone as many small loads leave it, with several small files in each year."""
-    zone = new_lake(spark).raw
-    replace_all_years(_in_at_least(min_writers, read_raw(spark, snapshot)), zone, file_rows)
+    zone, raw = new_lake(spark).raw, read_raw(spark, snapshot)
+    rows = raw.repartition(_MIN_WRITERS) if _has_fewer_splits(raw, _MIN_WRITERS) else raw
+    replace_all_years(rows, zone, _SMALL_FILE_ROWS)
     return zone
 
 
@@ -144,6 +150,12 @@ def restore_csv_exports(spark: SparkSession, snapshot: str) -> str:
     return folder
 
 
+def state_partitions(spark: SparkSession, snapshot: str, name: str) -> int:
+    """The number of state stores for a stream of this table: one per core, unless it is large."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _has_fewer_splits(read_table(spark, snapshot, name), cores) else shuffle_width(spark)
+
+
 def replay_table(spark: SparkSession, snapshot: str, name: str, deliveries: int = 3) -> Iterator[str]:
     """Let a table's rows arrive in an inbox folder in several deliveries, in no particular order.
 

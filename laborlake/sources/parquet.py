@@ -26,6 +26,13 @@ def detect_schema(spark: SparkSession, path: str) -> Schema:
     return {name: "int" if sql_type == "void" else sql_type for name, sql_type in spark.read.parquet(path).dtypes}
 
 
+def read_stored_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The columns of ``schema`` from a table that a job keeps; empty if it has not written any yet."""
+    if not storage.exists(spark, path):
+        return literal_table(spark, [], schema)
+    return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
+
+
 def read_year_folders(
     spark: SparkSession, path: str, schema: Schema, years: Collection[int] | None = None
 ) -> DataFrame:
@@ -33,10 +40,7 @@ def read_year_folders(
 
     Only the folders of ``years`` are read. Columns that older files lack are null.
     """
-    stored = {**schema, LOAD_YEAR: "int"}
-    if not storage.exists(spark, path):
-        return literal_table(spark, [], stored)
-    rows = spark.read.schema(ddl(stored)).parquet(path)
+    rows = read_stored_table(spark, path, {**schema, LOAD_YEAR: "int"})
     return rows if years is None else rows.where(F.col(LOAD_YEAR).isin(list(years)))
 
 

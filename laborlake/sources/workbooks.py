@@ -40,7 +40,7 @@ def scan_workbook_files(spark: SparkSession, folder: str, name_glob: str = f"*{W
         return F.substr(decoded, F.lit(len(root) + 2)).alias("source_file")
 
     # Spark budgets 4 MB for opening a file, which for workbooks of a few KB makes far too many tasks.
-    tasks = max(spark.sparkContext.defaultParallelism, storage.listed_bytes(scan) // _BYTES_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, storage.estimated_bytes(scan) // _BYTES_PER_TASK)
     filled = scan.select(
         relative(F.col("_metadata.file_path")), F.col("modificationTime").alias("modified_at"), "content"
     ).coalesce(tasks)

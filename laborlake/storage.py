@@ -95,8 +95,8 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listing.toDF(), spark).toDF("uri")
 
 
-def listed_bytes(scan: DataFrame) -> int:
-    """The total size of the files that Spark has listed for a scan, or for a union of scans."""
+def estimated_bytes(scan: DataFrame) -> int:
+    """Spark's estimate of a DataFrame's size, which for a plain scan is the size of its files."""
     return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from laborlake import storage
-from laborlake.scaling.reuse import literal_table
 from laborlake.schemas import Schema, ddl
+from laborlake.session import SHUFFLE_PARTITIONS
 from laborlake.sinks.parquet import write_parquet
+from laborlake.sources.parquet import read_stored_table
 
 BATCH = "batch"
 
@@ -22,12 +23,14 @@ class Feed:
 
     With an ``interval`` such as ``"10 minutes"`` the job keeps running instead of stopping when
     it has caught up. ``max_batch_bytes`` bounds the size of a batch while it catches up.
+    ``state_partitions``, by default the session's shuffle partitions, is fixed by the first run.
     """
 
     inbox: str
     checkpoint: str
     interval: str | None = None
     max_batch_bytes: int = 64 * 1024**3
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The stream of rows in the Parquet files that arrive at any depth of the inbox."""
@@ -35,10 +38,16 @@ class Feed:
         # Spark would otherwise ignore a late file whose timestamp is a week older than the newest one.
         return reader.option("maxFileAge", "36500d").parquet(self.inbox, recursiveFileLookup=True)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume the job."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        # A stream copies the session's settings as it starts, so this one changes only for that moment.
+        spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 @contextmanager
@@ -65,7 +74,5 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
 
 def read_batches(spark: SparkSession, table: str, schema: Schema, before: int | None = None) -> DataFrame:
     """What :func:`append_batch` wrote, optionally only for the batches ``before`` a given one."""
-    if not storage.exists(spark, table):
-        return literal_table(spark, [], schema)
-    rows = spark.read.schema(ddl({**schema, BATCH: "bigint"})).parquet(table)
+    rows = read_stored_table(spark, table, {**schema, BATCH: "bigint"})
     return (rows if before is None else rows.where(F.col(BATCH) < before)).select(*schema)

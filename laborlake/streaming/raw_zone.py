@@ -7,16 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from laborlake.operators.county_years import greatest_per_key
 from laborlake.operators.panel import enrich_employment
 from laborlake.operators.workbook_loads import FILE_KEY, is_accepted, open_load
-from laborlake.scaling.reuse import cached, literal_table
-from laborlake.schemas import FIRST_YEAR, LAST_YEAR, LOAD_YEAR, PANEL, RAW, WORKBOOK_FILES, ddl
+from laborlake.scaling.reuse import cached
+from laborlake.schemas import FIRST_YEAR, LAST_YEAR, LOAD_YEAR, PANEL, RAW, STORED_RAW, WORKBOOK_FILES, WORKBOOK_ORIGIN
 from laborlake.session import shuffle_width
 from laborlake.sinks.parquet import append_to_years, distinct_years, finish_rewrites, rewrite_years
-from laborlake.sources.parquet import read_year_folders
+from laborlake.sources.parquet import read_stored_table, read_year_folders
 from laborlake.sources.workbooks import select_year_files
-from laborlake.storage import Lake, exists
+from laborlake.storage import Lake
 from laborlake.streaming.feeds import Feed, append_batch, read_batches
 
-TRACED_RAW = {"source_file": "string", "row_no": "int", "file_id": "bigint", **RAW}
+TRACED_RAW = {**WORKBOOK_ORIGIN, **RAW}
 VERSION_LOG = {
     "source_file": "string",
     "modified_at": "timestamp",
@@ -51,10 +51,11 @@ def _replace_rows_of(spark: SparkSession, zone: str, files: DataFrame, fresh: Da
     """
     finish_rewrites(spark, zone)
     years = distinct_years(files, "file_year")
-    stored = read_year_folders(spark, zone, TRACED_RAW, years)
+    stored = read_year_folders(spark, zone, STORED_RAW, years)
     stale_years = distinct_years(stored.join(files, "source_file", "left_semi"), LOAD_YEAR)
     is_stale = F.col(LOAD_YEAR).isin(stale_years)
-    rewrite_years(stored.join(files, "source_file", "left_anti").unionByName(fresh).where(is_stale), zone, stale_years)
+    merged = stored.join(files, "source_file", "left_anti").unionByName(fresh, allowMissingColumns=True)
+    rewrite_years(merged.where(is_stale), zone, stale_years)
     if years != stale_years:
         append_to_years(fresh.where(~is_stale), zone)
 
@@ -77,17 +78,15 @@ def ingest_workbook_feed(
                 fresh = rows.select(*TRACED_RAW, F.col("file_year").alias(LOAD_YEAR))
                 _replace_rows_of(spark, lake.raw, current, fresh)
 
-    return feed.start(feed.read(spark, WORKBOOK_FILES).writeStream.foreachBatch(apply))
+    return feed.start(spark, feed.read(spark, WORKBOOK_FILES).writeStream.foreachBatch(apply))
 
 
 def enrich_raw_feed(spark: SparkSession, feed: Feed, processed: str) -> StreamingQuery:
     """Enrich arriving raw files and append each row exactly once to a panel stored by year."""
     panel = enrich_employment(feed.read(spark, RAW))
-    return feed.start(panel.writeStream.format("parquet").partitionBy("year").option("path", processed))
+    return feed.start(spark, panel.writeStream.format("parquet").partitionBy("year").option("path", processed))
 
 
 def read_streamed_panel(spark: SparkSession, processed: str) -> DataFrame:
     """The committed rows of :func:`enrich_raw_feed`."""
-    if not exists(spark, processed):
-        return literal_table(spark, [], PANEL)
-    return spark.read.schema(ddl(PANEL)).parquet(processed).select(*PANEL)
+    return read_stored_table(spark, processed, PANEL)

@@ -10,11 +10,10 @@ from laborlake import storage
 from laborlake.functions.rules import first_that_applies
 from laborlake.operators.county_years import has_key, one_per_year, usable_counts
 from laborlake.operators.revisions import latest_revisions
-from laborlake.scaling.reuse import literal_table
 from laborlake.scaling.skew import salted_join
-from laborlake.schemas import FIGURES, KEY, REVISIONS, ddl
+from laborlake.schemas import FIGURES, KEY, REVISIONS
 from laborlake.sinks.parquet import distinct_years, finish_rewrites, rewrite_years, write_parquet
-from laborlake.sources.parquet import read_year_folders, read_yearly_parquet
+from laborlake.sources.parquet import read_stored_table, read_year_folders, read_yearly_parquet
 from laborlake.streaming.feeds import Feed, append_batch, read_batches, stored_batch
 
 LATEST_FIGURES = {name: REVISIONS[name] for name in (*KEY, "revision_id", "released_at", "county_state", *FIGURES)}
@@ -53,7 +52,7 @@ def track_latest_figures(spark: SparkSession, feed: Feed, table: str) -> Streami
             rewrite_years(stored.join(changed, KEY, "left_anti").unionByName(restated), table, years)
 
     latest = latest_revisions(feed.read(spark, REVISIONS), "county_state", *FIGURES)
-    return feed.start(latest.writeStream.outputMode("update").foreachBatch(upsert))
+    return feed.start(spark, latest.writeStream.outputMode("update").foreachBatch(upsert))
 
 
 def read_latest_figures(spark: SparkSession, table: str) -> DataFrame:
@@ -86,14 +85,12 @@ def count_daily_revisions(
     def replace(days: DataFrame, _batch_id: int) -> None:
         write_parquet(days, table)
 
-    return feed.start(counts.writeStream.outputMode("complete").foreachBatch(replace))
+    return feed.start(spark, counts.writeStream.outputMode("complete").foreachBatch(replace))
 
 
 def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
     """The table that :func:`count_daily_revisions` keeps."""
-    if not storage.exists(spark, table):
-        return literal_table(spark, [], DAILY_COUNTS)
-    return spark.read.schema(ddl(DAILY_COUNTS)).parquet(table)
+    return read_stored_table(spark, table, DAILY_COUNTS)
 
 
 def _alerts(revisions: DataFrame, published: DataFrame, change_pct: int) -> DataFrame:
@@ -133,7 +130,7 @@ def raise_revision_alerts(raw: DataFrame, feed: Feed, table: str, change_pct: in
 
     revisions = feed.read(spark, REVISIONS).where(has_key())
     first_deliveries = revisions.select("revision_id", *KEY, "withdrawn", "unemployed").dropDuplicates(["revision_id"])
-    return feed.start(first_deliveries.writeStream.foreachBatch(append))
+    return feed.start(spark, first_deliveries.writeStream.foreachBatch(append))
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:

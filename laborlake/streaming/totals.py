@@ -73,7 +73,7 @@ def track_state_year_totals(raw: DataFrame, feed: Feed, folder: str) -> Streamin
         append_batch(totals, f"{folder}/totals", batch_id)
 
     revisions = feed.read(spark, REVISIONS).select(*KEY, *RELEASE_ORDER, "withdrawn", "labor_force", "unemployed")
-    return feed.start(revisions.writeStream.foreachBatch(apply))
+    return feed.start(spark, revisions.writeStream.foreachBatch(apply))
 
 
 def read_state_year_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from laborlake import snapshot, storage
 from laborlake.plans import backfill, exports, ingest, maintenance, publish
 from laborlake.quality.raw_zone import check_labor_figures
-from laborlake.schemas import CSV_HEADER, LEGACY, LOAD_YEAR, REVISIONS
+from laborlake.schemas import CSV_HEADER, LEGACY, LOAD_YEAR, REVISIONS, STORED_RAW
 from laborlake.sinks import parquet
 from laborlake.sources.parquet import read_yearly_parquet
 from laborlake.sources.workbooks import scan_workbook_files
@@ -218,6 +218,13 @@ def test_types_are_taken_from_each_file(spark, tmp_path, lake):
     assert_same_rows(unified, [(*row, "old", row[-1] in "35") for row in values(rows)])
 
 
+def test_merging_revisions_keeps_the_origin_of_other_rows(spark, lake):
+    parquet.replace_all_years(frame(spark, [raw_row("02002", source_file="a.xlsx", row_no=7)], STORED_RAW), lake.raw)
+    maintenance.upsert_revisions(frame(spark, [revision(1, day=1)], REVISIONS), lake)
+    origins = read_yearly_parquet(spark, lake.raw, STORED_RAW).select("source_file", "row_no", "revision_id")
+    assert_same_rows(origins, [("a.xlsx", 7, None), (None, None, 1)])
+
+
 @pytest.mark.parametrize("stop", [None, "before the swap", "during the swap"])
 def test_merging_revisions_survives_a_stop_and_a_rerun(spark, lake, monkeypatch, stop):
     bystanders = [raw_row("02002"), raw_row("02002"), raw_row(None), raw_row(year=2007), raw_row(year=None)]
