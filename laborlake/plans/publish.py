@@ -28,7 +28,7 @@ def publish_panel(raw: DataFrame, lake: Lake, table: str) -> DataFrame:
     spark = raw.sparkSession
     write_parquet(enrich_employment(gather_years(raw)), lake.processed)
     register_external_table(spark, external_table_name(table), lake.processed)
-    return project_panel(materialize_table(spark, external_table_name(table), table, ["year"]))
+    return project_panel(materialize_table(spark, external_table_name(table), table, ["year"], lake.warehouse(table)))
 
 
 def enrich_and_publish(spark: SparkSession, lake: Lake, table: str, raw_pattern: str | None = None) -> DataFrame:

@@ -1,19 +1,28 @@
-"""Managed warehouse tables."""
+"""Warehouse tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from laborlake import storage
 
-def replace_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+
+def replace_table(rows: DataFrame, name: str, partition_by: Sequence[str] = (), folder: str | None = None) -> DataFrame:
     """Create or replace a table and return it with the columns in their given order.
 
-    With Spark's built-in catalog the replacement is not atomic: rerun the job after a failure.
+    Its files go to ``folder``, or else to a place that the catalog manages. With Spark's built-in
+    catalog the replacement is not atomic: rerun the job after a failure.
     """
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.table(name).select(*rows.columns)
+    spark = rows.sparkSession
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    if folder:
+        writer = writer.option("path", storage.absolute(spark, folder))
+    writer.saveAsTable(name, format="parquet", mode="overwrite", partitionBy=list(partition_by) or None)
+    return spark.table(name).select(*rows.columns)
 
 
-def materialize_table(spark: SparkSession, source: str, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize_table(
+    spark: SparkSession, source: str, target: str, partition_by: Sequence[str] = (), folder: str | None = None
+) -> DataFrame:
     """Create or replace ``target`` as a full copy of the table ``source``, without a shuffle."""
-    return replace_table(spark.table(source), target, partition_by)
+    return replace_table(spark.table(source), target, partition_by, folder)

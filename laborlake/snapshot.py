@@ -84,7 +84,7 @@ def new_table_name(spark: SparkSession, name: str) -> str:
     """The full name for a table in a new database whose files go to a scratch folder."""
     folder = storage.scratch_folder(spark, "warehouse")
     database = posixpath.basename(folder).replace("-", "_")
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    location = storage.absolute(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
     return f"{database}.{name}"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from laborlake import storage
 from laborlake.schemas import ddl
 from laborlake.sources.parquet import detect_schema
 
@@ -18,7 +19,7 @@ def register_external_table(spark: SparkSession, name: str, path: str) -> DataFr
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-    spark.catalog.createTable(name, path, "parquet", StructType.fromDDL(ddl(schema)))
+    spark.catalog.createTable(name, storage.absolute(spark, path), "parquet", StructType.fromDDL(ddl(schema)))
     return refresh_external_table(spark, name)
 
 

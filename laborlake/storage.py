@@ -35,6 +35,9 @@ class Lake:
     def processed(self) -> str:
         return f"{self.root}/processed"
 
+    def warehouse(self, table: str) -> str:
+        return f"{self.root}/warehouse/{table}"
+
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
@@ -66,6 +69,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, for the catalog, which would look for a relative one in its warehouse."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of ``path``."""
     file_system, location = _resolve(spark, path)

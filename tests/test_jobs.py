@@ -1,5 +1,6 @@
 """What the batch jobs store and report, and how they behave when rerun or stopped."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from laborlake.schemas import CSV_HEADER, LEGACY, LOAD_YEAR, REVISIONS, STORED_R
 from laborlake.sinks import parquet
 from laborlake.sources.parquet import read_yearly_parquet
 from laborlake.sources.workbooks import scan_workbook_files
+from laborlake.storage import Lake
 from tests import builders
 from tests.builders import (
     data_cells,
@@ -94,6 +96,18 @@ def test_publishing_twice_gives_the_same_partitioned_table(spark, landing, lake)
     assert data_files(lake.raw) == raw_files
 
 
+def test_publishing_works_with_a_relative_lake_and_a_catalog_that_forgets(spark, lake):
+    relative = Lake(os.path.relpath(lake.root))
+    table = snapshot.new_table_name(spark, "panel")
+    publish.publish_panel(frame(spark, [raw_row(year=2000)]), relative, table)
+    for name in (table, publish.external_table_name(table)):
+        spark.sql(f"DROP TABLE {name}")
+    assert data_files(lake.warehouse(table))
+    assert_same_rows(
+        publish.publish_panel(frame(spark, [raw_row(year=2001)]), relative, table).select("year"), [(2001,)]
+    )
+
+
 def test_reconciling_notices_lost_doubled_and_changed_rows(spark, lake):
     table = snapshot.new_table_name(spark, "panel")
     published = [
