@@ -37,8 +37,9 @@ def year_over_year(raw: DataFrame) -> DataFrame:
 
 def moving_rate(raw: DataFrame, years: int = 5) -> DataFrame:
     """The mean rate over the last ``years`` calendar years, and whether the rate tops all earlier ones."""
-    recent = by_year().rangeBetween(1 - years, Window.currentRow)
-    earlier = by_year().rowsBetween(Window.unboundedPreceding, -1)
+    calendar = per_county().orderBy(F.col("year").cast("bigint"))
+    recent = calendar.rangeBetween(1 - years, Window.currentRow)
+    earlier = calendar.rowsBetween(Window.unboundedPreceding, -1)
     return county_series(usable_rates(raw)).withColumns(
         {
             "years_used": F.count("*").over(recent).cast("int"),

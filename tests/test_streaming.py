@@ -1,5 +1,6 @@
 """The streaming jobs after each batch, and when a batch is replayed after a stop."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -25,7 +26,8 @@ def table(tmp_path) -> str:
 
 def deliver(feed: Feed, rows, schema=REVISIONS) -> None:
     inbox = Path(feed.inbox)
-    write_table(inbox / f"{len(list(inbox.glob('*')))}.parquet", rows, schema)
+    write_table(inbox / "_arriving", rows, schema)
+    (inbox / "_arriving").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
 def forget_last_commit(feed: Feed) -> None:
@@ -139,3 +141,18 @@ def test_each_revision_alerts_once(spark, feed, table):
         feed, [revision(1, day=1, unemployed=111), revision(3, day=1, withdrawn=True), revision(4, day=1, year=1990)]
     )
     assert_same_rows(run(), [(1, "large_change"), (3, "withdrawn"), (4, "new_figure")])
+
+
+def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, feed, table):
+    settings = spark.conf.getAll
+    deliver(feed, [revision(1, day=1)])
+    query = revisions.count_daily_revisions(spark, replace(feed, interval="1 second", state_partitions=2), table)
+    try:
+        query.processAllAvailable()
+        deliver(feed, [revision(2, day=1)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert revisions.read_daily_counts(spark, table).first().revisions == 2
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.getAll == settings
