@@ -16,7 +16,7 @@ from laborlake.analytics.histories import HIGH_RATE
 from laborlake.models.regression import Examples, absolute_loss, fit_linear_models, logistic_loss, rate_matrix
 from laborlake.operators.county_years import rates_by_year
 from laborlake.scaling.partial_sums import in_slices
-from laborlake.scaling.reuse import materialize
+from laborlake.scaling.reuse import materialized
 from laborlake.schemas import FIRST_YEAR
 from laborlake.sinks.parquet import write_parquet
 
@@ -104,7 +104,7 @@ def _predict(histories: DataFrame, first: int, models: dict[int, np.ndarray], th
 def _histories(raw: DataFrame, first: int, target_years: Sequence[int]) -> DataFrame:
     if min(target_years) <= first:
         raise ValueError(f"target years must lie after {first}, the first year of the histories")
-    return materialize(rates_by_year(raw, first, max(target_years)))
+    return rates_by_year(raw, first, max(target_years))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
@@ -128,13 +128,13 @@ def forecast_county_rates(
     raw: DataFrame, folder: str, target_years: Sequence[int] = TARGET_YEARS, first: int = FIRST_YEAR
 ) -> DataFrame:
     """Write one-year-ahead ``forecasts`` and their ``backtest`` errors below ``folder``; return the forecasts."""
-    histories = _histories(raw, first, target_years)
     no_change = np.array([[float(name == "rate") for name in FEATURES]] * len(target_years))
     examples = partial(_examples, first, target_years, None)
-    models = fit_linear_models(histories.drop("fips"), examples, absolute_loss(0.3), no_change, passes=3)
-    forecast = F.least(F.greatest("linear", F.lit(0.0)), F.lit(100.0))
-    rows = _predict(histories, first, dict(zip(target_years, models)), None).withColumn("forecast_rate", forecast)
-    forecasts = write_parquet(rows.drop("linear"), f"{folder}/forecasts")
+    with materialized(_histories(raw, first, target_years)) as histories:
+        models = fit_linear_models(histories.drop("fips"), examples, absolute_loss(0.3), no_change, passes=3)
+        forecast = F.least(F.greatest("linear", F.lit(0.0)), F.lit(100.0))
+        rows = _predict(histories, first, dict(zip(target_years, models)), None).withColumn("forecast_rate", forecast)
+        forecasts = write_parquet(rows.drop("linear"), f"{folder}/forecasts")
     write_parquet(forecast_errors(forecasts), f"{folder}/backtest")
     return forecasts
 
@@ -171,17 +171,17 @@ def predict_unemployment_onset(
 
     Writes the ``predictions``, which it returns, and their ``backtest`` scores below ``folder``.
     """
-    histories = _histories(raw, first, target_years)
     even_odds = np.zeros((len(target_years), len(FEATURES)))
     examples = partial(_examples, first, target_years, threshold)
-    models = fit_linear_models(histories.drop("fips"), examples, logistic_loss, even_odds, passes=7)
-    rows = _predict(histories, first, dict(zip(target_years, models)), threshold).select(
-        "fips",
-        "target_year",
-        "previous_rate",
-        (F.col("actual_rate") >= threshold).alias("onset"),
-        (1 / (1 + F.exp(-F.col("linear")))).alias("probability"),
-    )
-    predictions = write_parquet(rows.where(F.col("previous_rate") < threshold), f"{folder}/predictions")
+    with materialized(_histories(raw, first, target_years)) as histories:
+        models = fit_linear_models(histories.drop("fips"), examples, logistic_loss, even_odds, passes=7)
+        rows = _predict(histories, first, dict(zip(target_years, models)), threshold).select(
+            "fips",
+            "target_year",
+            "previous_rate",
+            (F.col("actual_rate") >= threshold).alias("onset"),
+            (1 / (1 + F.exp(-F.col("linear")))).alias("probability"),
+        )
+        predictions = write_parquet(rows.where(F.col("previous_rate") < threshold), f"{folder}/predictions")
     write_parquet(onset_scores(predictions), f"{folder}/backtest")
     return predictions

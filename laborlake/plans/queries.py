@@ -12,7 +12,9 @@ from laborlake.sources.parquet import read_yearly_parquet
 def ingest_workbooks_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the landed workbooks of all years into a new raw zone."""
     lake = snapshot.new_lake(spark)
-    ingest.ingest_workbooks(spark, snapshot.restore_landing_folder(spark, sf_dir), lake)
+    with storage.temporary_folder(spark) as landing:
+        snapshot.restore_landing_folder(spark, sf_dir, landing)
+        ingest.ingest_workbooks(spark, landing, lake)
     return read_yearly_parquet(spark, lake.raw)
 
 
@@ -35,9 +37,10 @@ def reconcile_published_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def backfill_and_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Go from the landed workbooks of all years to the warehouse table."""
-    landing = snapshot.restore_landing_folder(spark, sf_dir)
     table = snapshot.new_table_name(spark, "county_employment")
-    return backfill.backfill_and_publish(spark, landing, snapshot.new_lake(spark), table)
+    with storage.temporary_folder(spark) as landing:
+        snapshot.restore_landing_folder(spark, sf_dir, landing)
+        return backfill.backfill_and_publish(spark, landing, snapshot.new_lake(spark), table)
 
 
 def reload_revised_year(spark: SparkSession, sf_dir: str, year: int = LAST_YEAR) -> DataFrame:

@@ -31,6 +31,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of a block; the table is removed afterwards."""
+    with storage.temporary_folder(rows.sparkSession) as folder:
+        yield materialize(rows, f"{folder}/rows")
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: Schema) -> DataFrame:
     """A handful of rows as a DataFrame that lives in the plan and needs no Python task to read."""
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema)}

@@ -40,17 +40,23 @@ def materialize_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return catalog.materialize_table(spark, name, f"{name}_by_year", ["year"])
 
 
+def _compact(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+    with storage.temporary_folder(spark) as zone:
+        snapshot.restore_fragmented_zone(spark, sf_dir, zone)
+        return compaction.compact_parquet(spark, zone, target, [LOAD_YEAR])
+
+
 def compact_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows of a raw zone of small files, after these were merged."""
     target = storage.scratch_folder(spark, "compacted")
-    compaction.compact_parquet(spark, snapshot.restore_fragmented_zone(spark, sf_dir), target, [LOAD_YEAR])
+    _compact(spark, sf_dir, target)
     return read_yearly_parquet(spark, target)
 
 
 def compact_raw_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact a raw zone of small files, and show per year the rows it holds and its files before and after."""
     target = storage.scratch_folder(spark, "compacted")
-    files = compaction.compact_parquet(spark, snapshot.restore_fragmented_zone(spark, sf_dir), target, [LOAD_YEAR])
+    files = _compact(spark, sf_dir, target)
     variants = read_yearly_parquet(spark, target).groupBy(*RAW).count()
     contents = variants.groupBy("year").agg(
         F.count("*").alias("distinct_rows"), F.sum(F.col("labor_force") * F.col("count")).alias("labor_force")

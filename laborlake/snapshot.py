@@ -96,12 +96,11 @@ def restore_lake(spark: SparkSession, snapshot: str) -> Lake:
     return lake
 
 
-def restore_fragmented_zone(spark: SparkSession, snapshot: str) -> str:
-    """A scratch raw zone as many small loads leave it, with several small files in each year."""
-    zone, raw = new_lake(spark).raw, read_raw(spark, snapshot)
+def restore_fragmented_zone(spark: SparkSession, snapshot: str, zone: str) -> None:
+    """Write a raw zone as many small loads leave it, with several small files in each year."""
+    raw = read_raw(spark, snapshot)
     rows = raw.repartition(_MIN_WRITERS) if _has_fewer_splits(raw, _MIN_WRITERS) else raw
     replace_all_years(rows, zone, _SMALL_FILE_ROWS)
-    return zone
 
 
 def _safe_name(name: str) -> str:
@@ -121,14 +120,12 @@ def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield batch.select(["source_file"])
 
 
-def restore_landing_folder(spark: SparkSession, snapshot: str) -> str:
-    """A scratch landing folder with the newest version of each archived file, written by the tasks."""
-    folder = storage.scratch_folder(spark, "landing")
+def restore_landing_folder(spark: SparkSession, snapshot: str, folder: str) -> None:
+    """Fill a landing folder with the newest version of each archived file. The tasks write the files."""
     files = read_current_workbooks(spark, snapshot).select("source_file", "content")
     written = files.mapInArrow(partial(_write_files, storage.to_uri(spark, folder)), "source_file string")
     written.write.save(format="noop", mode="append")
     storage.touch(spark, f"{folder}/_SUCCESS")
-    return folder
 
 
 def restore_csv_exports(spark: SparkSession, snapshot: str) -> str:
@@ -156,12 +153,11 @@ def state_partitions(spark: SparkSession, snapshot: str, name: str) -> int:
     return cores if _has_fewer_splits(read_table(spark, snapshot, name), cores) else shuffle_width(spark)
 
 
-def replay_table(spark: SparkSession, snapshot: str, name: str, deliveries: int = 3) -> Iterator[str]:
-    """Let a table's rows arrive in an inbox folder in several deliveries, in no particular order.
+def replay_table(spark: SparkSession, snapshot: str, name: str, folder: str, deliveries: int) -> Iterator[str]:
+    """Let a table's rows arrive in an inbox below ``folder`` in several deliveries, in no particular order.
 
     Yields the inbox after each delivery. Every row arrives exactly once.
     """
-    folder = storage.scratch_folder(spark, "feed")
     inbox = f"{folder}/inbox"
     storage.touch(spark, f"{inbox}/_READY")
     rows = read_table(spark, snapshot, name).withColumn("delivery", F.floor(F.rand(0) * deliveries))

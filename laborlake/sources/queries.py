@@ -17,8 +17,9 @@ log = logging.getLogger(__name__)
 
 def scan_workbook_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size and checksum of each workbook in the landing folder; other files are passed over."""
-    files = workbooks.scan_workbook_files(spark, snapshot.restore_landing_folder(spark, sf_dir))
-    return files.select(
+    landing = storage.scratch_folder(spark, "landing")
+    snapshot.restore_landing_folder(spark, sf_dir, landing)
+    return workbooks.scan_workbook_files(spark, landing).select(
         "source_file", F.length("content").cast("bigint").alias("size_bytes"), F.md5("content").alias("md5")
     )
 

@@ -50,6 +50,17 @@ class Feed:
             spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Needs the ``update`` output mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate merges them before
+    the shuffle. A row is new if all its copies carry the same batch time.
+    """
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    seen = timed.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
+
+
 @contextmanager
 def stored_batch(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
     """The output of a stateful stream as an ordinary table of ``spark``, for the length of a block.

@@ -18,10 +18,10 @@ from laborlake.streaming.feeds import Feed
 def _replay(
     spark: SparkSession, sf_dir: str, table: str, start: Callable[[Feed], StreamingQuery], deliveries: int = 3
 ) -> None:
-    checkpoint = storage.scratch_folder(spark, "progress")
     partitions = snapshot.state_partitions(spark, sf_dir, table)
-    for inbox in snapshot.replay_table(spark, sf_dir, table, deliveries):
-        start(Feed(inbox, checkpoint, state_partitions=partitions)).awaitTermination()
+    with storage.temporary_folder(spark) as folder:
+        for inbox in snapshot.replay_table(spark, sf_dir, table, folder, deliveries):
+            start(Feed(inbox, f"{folder}/checkpoint", state_partitions=partitions)).awaitTermination()
 
 
 def stream_ingest_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:

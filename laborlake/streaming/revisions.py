@@ -13,8 +13,8 @@ from laborlake.operators.revisions import latest_revisions
 from laborlake.scaling.skew import salted_join
 from laborlake.schemas import FIGURES, KEY, REVISIONS
 from laborlake.sinks.parquet import distinct_years, finish_rewrites, rewrite_years, write_parquet
-from laborlake.sources.parquet import read_stored_table, read_year_folders, read_yearly_parquet
-from laborlake.streaming.feeds import Feed, append_batch, read_batches, stored_batch
+from laborlake.sources.parquet import read_year_folders, read_yearly_parquet
+from laborlake.streaming.feeds import Feed, append_batch, first_deliveries, read_batches, stored_batch
 
 LATEST_FIGURES = {name: REVISIONS[name] for name in (*KEY, "revision_id", "released_at", "county_state", *FIGURES)}
 DAILY_COUNTS = {
@@ -69,28 +69,26 @@ def count_daily_revisions(
     """
     released, received = F.unix_micros("released_at"), F.unix_micros("received_at")
     release_day = F.date_from_unix_date(F.floor(released / (timedelta(days=1) // _MICROSECOND)).cast("int"))
-    counts = (
-        feed.read(spark, REVISIONS)
-        .select("revision_id", "released_at", "received_at", "withdrawn")
-        .dropDuplicates(["revision_id"])
-        .groupBy(release_day.alias("release_day"))
-        .agg(
+    is_late = received - released > late_after // _MICROSECOND
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy(release_day.alias("release_day")).agg(
             F.count("*").alias("revisions"),
             F.count_if("withdrawn").alias("withdrawals"),
-            F.count_if(received - released > late_after // _MICROSECOND).alias("late_revisions"),
+            F.count_if(is_late).alias("late_revisions"),
             F.max("received_at").alias("last_received_at"),
         )
-    )
-
-    def replace(days: DataFrame, _batch_id: int) -> None:
-        write_parquet(days, table)
+        append_batch(days, table, batch_id)
 
-    return feed.start(spark, counts.writeStream.outputMode("complete").foreachBatch(replace))
+    revisions = feed.read(spark, REVISIONS).select("revision_id", "released_at", "received_at", "withdrawn")
+    return feed.start(spark, first_deliveries(revisions).writeStream.outputMode("update").foreachBatch(append))
 
 
 def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The table that :func:`count_daily_revisions` keeps."""
-    return read_stored_table(spark, table, DAILY_COUNTS)
+    """One row per day: the sum of the counts that each batch of :func:`count_daily_revisions` has stored."""
+    sums = (F.sum(name).alias(name) for name in ("revisions", "withdrawals", "late_revisions"))
+    days = read_batches(spark, table, DAILY_COUNTS).groupBy("release_day")
+    return days.agg(*sums, F.max("last_received_at").alias("last_received_at"))
 
 
 def _alerts(revisions: DataFrame, published: DataFrame, change_pct: int) -> DataFrame:
@@ -128,9 +126,8 @@ def raise_revision_alerts(raw: DataFrame, feed: Feed, table: str, change_pct: in
         with stored_batch(spark, batch) as arrived:
             append_batch(_alerts(arrived, published, change_pct), table, batch_id)
 
-    revisions = feed.read(spark, REVISIONS).where(has_key())
-    first_deliveries = revisions.select("revision_id", *KEY, "withdrawn", "unemployed").dropDuplicates(["revision_id"])
-    return feed.start(spark, first_deliveries.writeStream.foreachBatch(append))
+    revisions = feed.read(spark, REVISIONS).where(has_key()).select("revision_id", *KEY, "withdrawn", "unemployed")
+    return feed.start(spark, first_deliveries(revisions).writeStream.outputMode("update").foreachBatch(append))
 
 
 def read_alerts(spark: SparkSession, table: str) -> DataFrame:

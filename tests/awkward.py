@@ -73,7 +73,7 @@ def _revisions(draw: random.Random) -> list[dict]:
         delay = timedelta(days=draw.choice([0, 1, 1, 40]), microseconds=draw.choice([-1, 0, 1]))
         feed = {"revision_id": revision_id, "released_at": released, "received_at": released + delay}
         rows += [feed | row | {"withdrawn": draw.random() < 0.2}] * draw.choice([1, 1, 2])
-    return rows
+    return rows + rows[-1:] * 6_000
 
 
 def _employment_grid(draw: random.Random, texts: list, rows: int) -> list[list]:
