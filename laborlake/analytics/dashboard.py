@@ -1,5 +1,6 @@
 """The small tables behind the dashboard's pickers and charts."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +83,45 @@ def _points(
     )
 
 
+def _area_charts(rows: DataFrame, state: str, year: int) -> Iterator[DataFrame]:
+    areas = materialize(
+        one_per_year(rows)
+        .withColumn("state", F.explode(F.array(F.nullif("state", F.lit(NATION)), F.lit(NATION))))
+        .groupBy("state", "year")
+        .agg(*county_totals())
+        .withColumn("employed", F.col("labor_force") - F.col("unemployed"))
+    )
+    measures = areas.unpivot(["state", "year"], ["counties", *COUNTS, "rate"], "measure", "amount")
+    measure, is_compared = F.col("measure"), F.col("state").isin(state, NATION)
+    selections = {
+        "scorecard": is_compared & (F.col("year") == year),
+        "rate_trend": is_compared & (measure == "rate"),
+        "jobs_trend": (F.col("state") == state) & measure.isin(COUNTS),
+    }
+    for chart, is_shown in selections.items():
+        yield _points(measures.where(is_shown), chart, "state", measure, F.col("amount"))
+    states = add_state_name(areas.where(F.col("year") == year)).dropna(subset="state_full")
+    yield _points(states, "state_map", "state", F.col("state_full"), F.col("rate"))
+
+
+def _county_charts(rows: DataFrame, state: str, year: int, bars: int) -> Iterator[DataFrame]:
+    counties = materialize(
+        one_per_year(rows.where(F.col("year") == year))
+        .where(F.col("state") == state)
+        .withColumn("rate", percent("unemployed", "labor_force"))
+    )
+    name, rate, size = F.col("county"), F.col("rate"), F.col("labor_force")
+    yield _points(counties, "county_map", "fips", name, rate)
+    for chart, value, order in [
+        ("highest_rates", rate, rate.desc()),
+        ("lowest_rates", rate, rate.asc()),
+        ("largest_markets", size, size.desc()),
+    ]:
+        yield _points(top_rows(counties, ["state"], order, bars), chart, "fips", name, value, F.col("place"))
+    bins = counties.groupBy("state", "year", F.floor(F.least(rate, F.lit(100))).alias("bin")).count()
+    yield _points(bins, "rate_histogram", "state", F.format_string("%d%%", "bin"), F.col("count"), F.col("bin"))
+
+
 def chart_data(raw: DataFrame, state: str, year: int, bars: int = 10) -> DataFrame:
     """The points of every chart for one picker setting: ``chart``, ``area``, ``year``, ``label``, ``place``, ``value``.
 
@@ -102,42 +142,5 @@ def chart_data(raw: DataFrame, state: str, year: int, bars: int = 10) -> DataFra
     rows = raw.where(has_key() & has_counts()).select(
         *KEY, "labor_force", "unemployed", label_postal_code(label).alias("state"), label_county(label).alias("county")
     )
-    areas = materialize(
-        one_per_year(rows.drop("county"))
-        .withColumn("state", F.explode(F.array(F.nullif("state", F.lit(NATION)), F.lit(NATION))))
-        .groupBy("state", "year")
-        .agg(*county_totals())
-        .withColumn("employed", F.col("labor_force") - F.col("unemployed"))
-    )
-    counties = materialize(
-        one_per_year(rows.where(F.col("year") == year))
-        .where(F.col("state") == state)
-        .withColumn("rate", percent("unemployed", "labor_force"))
-    )
-
-    measures = areas.unpivot(["state", "year"], ["counties", *COUNTS, "rate"], "measure", "amount")
-    compared = measures.where(F.col("state").isin(state, NATION))
-    measure, rate = F.col("measure"), F.col("rate")
-    lines = {
-        "scorecard": compared.where(F.col("year") == year),
-        "rate_trend": compared.where(measure == "rate"),
-        "jobs_trend": measures.where((F.col("state") == state) & measure.isin(COUNTS)),
-    }
-    rankings = {
-        "highest_rates": (rate, rate.desc()),
-        "lowest_rates": (rate, rate.asc()),
-        "largest_markets": (F.col("labor_force"), F.desc("labor_force")),
-    }
-    states = add_state_name(areas.where(F.col("year") == year)).dropna(subset="state_full")
-    bins = counties.groupBy("state", "year", F.floor(F.least(rate, F.lit(100))).alias("bin")).count()
-    charts = [
-        *(_points(points, chart, "state", measure, F.col("amount")) for chart, points in lines.items()),
-        _points(states, "state_map", "state", F.col("state_full"), rate),
-        _points(counties, "county_map", "fips", F.col("county"), rate),
-        *(
-            _points(top_rows(counties, ["state"], order, bars), chart, "fips", F.col("county"), value, F.col("place"))
-            for chart, (value, order) in rankings.items()
-        ),
-        _points(bins, "rate_histogram", "state", F.format_string("%d%%", "bin"), F.col("count"), F.col("bin")),
-    ]
+    charts = [*_area_charts(rows.drop("county"), state, year), *_county_charts(rows, state, year, bars)]
     return reduce(DataFrame.unionByName, charts)

@@ -65,6 +65,7 @@ _ARGUMENT_KINDS = {
     float: {"type": float},
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "*"},
+    Sequence[int]: {"nargs": "*", "type": int},
     Lake: {"type": Lake, "help": "root folder of the lake"},
     DataFrame: {"help": "Parquet folder or pattern"},
 }

@@ -24,6 +24,8 @@ MAX_YEARS = 1_000
 # Newton's error after a step is about the square of that step.
 _FINAL_STEP = 1e-6
 _SINGULAR_BELOW = 1e-14
+# Far more than any 64-bit counts need, unless rounding errors drown the steps.
+_HOPELESS_PASSES = 500
 
 
 def _overlaps_and_excess(years: np.ndarray, log_factors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
@@ -52,17 +54,20 @@ def _year_factors(counties: DataFrame) -> dict[int, float]:
     pooled = sorted(counties.select(F.inline("cells")).groupBy("year").agg(pooled_rate).take(MAX_YEARS + 1))
     if len(pooled) > MAX_YEARS:
         raise ValueError(f"the panel has more than {MAX_YEARS} different years")
+    if not pooled:
+        return {}
     years = np.array([year for year, _ in pooled])
     log_factors = np.log([rate for _, rate in pooled])
-    spread = np.inf if pooled else 0.0
-    while spread > _FINAL_STEP:
+    for _ in range(_HOPELESS_PASSES):
         statistic = partial(_overlaps_and_excess, years, log_factors)
         sums = sum_over_batches(counties.select("cells"), statistic, (len(years) + 1, len(years)))
         step = _newton_step(sums[:-1], sums[-1])
         spread = np.ptp(step)
+        if spread <= _FINAL_STEP:
+            return dict(zip(years.tolist(), np.exp(log_factors + step).tolist()))
         # Shortened like this, a step is certain to improve the fit; short steps stay all but whole.
-        log_factors = log_factors + step * (np.log1p(spread) / spread if spread else 1)
-    return dict(zip(years.tolist(), np.exp(log_factors).tolist()))
+        log_factors = log_factors + step * np.log1p(spread) / spread
+    raise ArithmeticError("the counts span too many orders of magnitude for the year factors to settle")
 
 
 def county_and_year_effects(raw: DataFrame) -> DataFrame:

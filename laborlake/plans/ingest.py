@@ -1,6 +1,7 @@
 """Loading the raw zone from landed workbooks, reissued sheets and CSV exports."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,14 +136,25 @@ def clean_sheets_by_row(sheets: DataFrame, quarantine: str, layout: EmploymentLa
     return sound
 
 
-def load_csv_lines(lines: DataFrame, lake: Lake) -> None:
-    """Replace years of the raw zone by the sound lines of CSV exports; quarantine all other lines."""
-    with cached(parse_csv_lines(lines)) as parsed:
+def load_csv_lines(lines: DataFrame, lake: Lake, years: Sequence[int] = ()) -> None:
+    """Replace years of the raw zone by the sound lines of CSV exports; quarantine all other lines.
+
+    Every year that a sound line names is replaced. When loading only some years into a filled zone,
+    name them in ``years``, so that a stray line is quarantined instead of replacing its whole year.
+    """
+    parsed = parse_csv_lines(lines)
+    if years:
+        is_stray = ~F.col("year").isin(list(years)).eqNullSafe(True)
+        parsed = parsed.withColumn("problem", F.coalesce("problem", F.when(is_stray, "other_year")))
+    with cached(parsed):
         is_sound = F.col("problem").isNull()
         write_parquet(parsed.where(~is_sound).select(*CSV_LINES, "problem"), lake.quarantine("csv_lines"))
         write_yearly_parquet(parsed.where(is_sound).select(*RAW), lake.raw)
 
 
-def ingest_csv_exports(spark: SparkSession, exports: str, lake: Lake) -> None:
-    """Load a folder of yearly CSV exports into the raw zone, setting malformed lines aside."""
-    load_csv_lines(read_csv_lines(spark, exports), lake)
+def ingest_csv_exports(spark: SparkSession, exports: str, lake: Lake, years: Sequence[int] = ()) -> None:
+    """Load a folder of yearly CSV exports into the raw zone, setting malformed lines aside.
+
+    With ``years``, lines of any other year are set aside too.
+    """
+    load_csv_lines(read_csv_lines(spark, exports), lake, years)

@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -166,6 +167,12 @@ def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark):
     assert folder != storage.scratch_folder(spark, "test")
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
+        storage.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
 def test_a_temporary_folder_removes_only_itself(spark, tmp_path):
     write_files(tmp_path, {"keep": b""})
     with storage.temporary_folder(spark, str(tmp_path)) as folder:

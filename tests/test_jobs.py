@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from laborlake import snapshot, storage
 from laborlake.plans import backfill, exports, ingest, maintenance, publish
 from laborlake.quality.raw_zone import check_labor_figures
-from laborlake.schemas import CSV_HEADER, LEGACY, LOAD_YEAR, REVISIONS, STORED_RAW
+from laborlake.schemas import CSV_HEADER, CSV_LINES, LEGACY, LOAD_YEAR, REVISIONS, STORED_RAW
 from laborlake.sinks import parquet
 from laborlake.sources.parquet import read_yearly_parquet
 from laborlake.sources.workbooks import scan_workbook_files
@@ -187,6 +187,14 @@ def test_every_csv_line_lands_in_the_zone_or_the_quarantine(spark, tmp_path, lak
     assert_same_rows(quarantined, [(number, *entry) for number, entry in enumerate(faulty.items(), start=4)])
 
 
+def test_a_stray_csv_line_need_not_replace_its_year(spark, lake):
+    parquet.write_yearly_parquet(frame(spark, [raw_row(year=2004)]), lake.raw)
+    lines = [("a.csv", 1, "header"), ("a.csv", 2, ",,,,2005,,,,,"), ("a.csv", 3, ",,,,2004,,,,,")]
+    ingest.load_csv_lines(frame(spark, lines, CSV_LINES), lake, years=[2005])
+    assert_same_rows(read_yearly_parquet(spark, lake.raw), values([raw_row(year=2004), {"year": 2005}]))
+    assert_same_rows(spark.read.parquet(lake.quarantine("csv_lines")), [(*lines[2], "other_year")])
+
+
 def test_workbook_exports_report_what_is_amiss(spark, landing, tmp_path):
     areas = builders.workbook([[f".Area {number}, Texas", "1", "2", "3"] for number in range(1, 12)])
     builders.write_files(Path(landing), {"a/co-est2021-pop.xlsx": areas, "b/co-est2021-pop.xlsx": b"cut"})
