@@ -43,16 +43,17 @@ def _most_links(links: DataFrame) -> tuple[int, int]:
     return tuple(members.agg(F.max(F.col("links") * F.col("is_child")), F.max("links")).fillna(0).first())
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, path: str | None = None) -> DataFrame:
     """Turn links from a ``node`` to a lesser ``parent`` into one link per node, to its component's least member.
 
     That member has no row of its own. Each step is stored, so lost executors cost one step at most.
+    Only the result stays, at ``path`` or in a new scratch folder.
     """
-    folder = storage.scratch_folder(links.sparkSession, "components")
-    for step in count():
-        links = materialize(links, f"{folder}/step-{step}")
-        most_of_a_child, most_of_any = _most_links(links)
-        if most_of_a_child <= 1:
-            return links
-        join = partial(salted_join, keys_like=links) if most_of_any >= HOT_ROWS else type(links).join
-        links = _small_star(_large_star(links, join), join)
+    with storage.temporary_folder(links.sparkSession) as folder:
+        for step in count():
+            links = materialize(links, f"{folder}/step-{step}")
+            most_of_a_child, most_of_any = _most_links(links)
+            if most_of_a_child <= 1:
+                return materialize(links, path)
+            join = partial(salted_join, keys_like=links) if most_of_any >= HOT_ROWS else type(links).join
+            links = _small_star(_large_star(links, join), join)
