@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from laborlake.functions.geography import fips_state
 from laborlake.functions.numbers import percent
-from laborlake.operators.county_years import county_series, has_rate, one_per_year, usable_counts, usable_rates
-from laborlake.scaling.reuse import broadcast_if_few_keys
+from laborlake.operators.county_years import county_series, one_per_year, usable_counts, usable_rates
+from laborlake.scaling.reuse import join_summary
 from laborlake.schemas import KEY, LAST_YEAR
 
 
@@ -77,8 +77,8 @@ def map_classes(raw: DataFrame) -> DataFrame:
             (F.floor(5 * below / total) + 1).cast("int").alias("quintile"),
         )
     )
-    classes = broadcast_if_few_keys(classes, raw.where(has_rate()).select("year", "unemployment_rate"))
-    return rates.join(classes, ["year", "rate"]).select(*KEY, "rate", "national_rank", "share_below", "quintile")
+    keys = usable_rates(raw).select("year", "rate")
+    return join_summary(rates, classes, keys).select(*KEY, "rate", "national_rank", "share_below", "quintile")
 
 
 def state_rate_dispersion(raw: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from laborlake.functions.geography import fips_state
 from laborlake.functions.numbers import percent
 from laborlake.operators.county_years import county_series, one_per_year, usable_counts, year_before
-from laborlake.scaling.reuse import broadcast_if_few_keys
+from laborlake.scaling.reuse import join_summary
 from laborlake.schemas import KEY
 
 
@@ -82,7 +82,7 @@ def county_against_state_and_nation(raw: DataFrame) -> DataFrame:
             percent(F.sum("unemployed").over(nation), F.sum("labor_force").over(nation)).alias("national_rate"),
         )
     )
-    return counts.join(broadcast_if_few_keys(states, rows.select(fips_state(), "year")), groups).select(
+    return join_summary(counts, states, rows.select(fips_state().alias("state_fips"), "year")).select(
         *KEY,
         "state_fips",
         percent("unemployed", "labor_force").alias("county_rate"),
@@ -100,7 +100,7 @@ def county_cycle_sensitivity(raw: DataFrame, min_years: int = 10) -> DataFrame:
     counts = county_series(usable_counts(raw))
     nation = counts.groupBy("year").agg(percent(F.sum("unemployed"), F.sum("labor_force")).alias("national_rate"))
     moments = (
-        counts.join(broadcast_if_few_keys(nation, raw.select("year")), "year")
+        join_summary(counts, nation, raw.select("year"))
         .withColumn("rate", percent("unemployed", "labor_force"))
         .groupBy("fips")
         .agg(

@@ -12,7 +12,7 @@ from laborlake.functions.numbers import percent
 from laborlake.functions.rules import computed_once, first_that_applies
 from laborlake.operators.county_years import by_year, county_series, has_key
 from laborlake.scaling.ranking import number_all
-from laborlake.scaling.reuse import broadcast_if_small, materialize
+from laborlake.scaling.reuse import join_summary, materialize
 from laborlake.schemas import FIGURES, KEY
 
 # The signals, and the least spread to assume for each where nearly all counties agree exactly.
@@ -68,7 +68,7 @@ def score_unusual_counties(raw: DataFrame, review_from: float = 6.0) -> DataFram
     norms = signals.groupBy("year").agg(*(column for name in MIN_SPREADS for column in _norm(name)))
     surprises = F.struct(*(_surprise(name).alias(name) for name in MIN_SPREADS))
     scored = (
-        signals.join(broadcast_if_small(norms), "year")
+        join_summary(signals, norms, signals.select("year"))
         .select(*KEY, *FIGURES, computed_once(surprises).alias("surprise"))
         .select(*KEY, *FIGURES, "surprise.*")
         .withColumn("score", F.greatest(*MIN_SPREADS, F.lit(0.0)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions.geography import LABEL_SEPARATOR, US_STATES, label_postal_code, label_state, state_name
 from laborlake.functions.rules import first_that_applies
-from laborlake.scaling.reuse import broadcast_if_small
+from laborlake.scaling.reuse import join_summary
 
 
 def explain_blank_states(raw: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def repair_blank_states(raw: DataFrame) -> DataFrame:
     )
     source = first_that_applies({"label": F.isnotnull("own_code"), "code": F.isnotnull("usual_code")}, otherwise="none")
     state = F.coalesce("own_code", "usual_code")
-    return rows.join(broadcast_if_small(usual), "state_fips", "left").select(
+    return join_summary(rows, usual, raw.select("state_fips"), "left").select(
         "year",
         "fips",
         "state_fips",

@@ -4,6 +4,7 @@ Cut a name into equal pieces. Two edits can spoil at most two of them, so for so
 all the others appear unchanged in the edited name, at almost the same place. The text outside
 each pair is hashed into a signature, and names are joined on signatures. Their number per name is
 fixed, however long the name, and only names that agree on three quarters of their text ever meet.
+Where very many do, the shared text is stripped and the remaining quarter is signed again.
 """
 
 from itertools import combinations, product
@@ -11,10 +12,13 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laborlake.scaling.reuse import store_lookup
 from laborlake.session import shuffle_width
 
 MAX_EDITS = 2
 PIECES = 8
+# With more names than this under a signature, signing again is cheaper than comparing.
+CROWD = 256
 
 # The two spoiled pieces, and the number of characters that the edits add to each.
 Damage = tuple[int, int, int, int]
@@ -31,15 +35,14 @@ def _damages() -> list[Damage]:
     ]
 
 
-def _signatures(rows: DataFrame, block: str, name: str, damages: list[Damage]) -> DataFrame:
-    """Per name and damage: the name's hash, and the signature of any name that the damage turns into it."""
+def _signatures(names: DataFrame, damages: list[Damage]) -> DataFrame:
+    """Per name and damage: the signature of any name that the damage turns into it, and the damaged ``_rest``."""
     cases = ", ".join(f"struct{damage}" for damage in damages)
     spread = (
-        rows.select(block, name)
         # Spark sizes tasks and chooses broadcasts by their input, and does not foresee this fan-out.
-        .repartition(shuffle_width(rows.sparkSession), block, name)
+        names.repartition(shuffle_width(names.sparkSession), "_id")
         .distinct()
-        .withColumns({"_id": F.xxhash64(block, name), "_length": F.length(name), "_block": F.xxhash64(block)})
+        .withColumn("_length", F.length("_name"))
         .select("*", F.expr(f"inline(array({cases})) AS (_first, _second, _first_growth, _second_growth)"))
     )
     first, second = F.col("_first"), F.col("_second")
@@ -48,10 +51,36 @@ def _signatures(rows: DataFrame, block: str, name: str, damages: list[Damage]) -
     def cut(piece: Column) -> Column:
         return (piece * length / PIECES).cast("int")
 
-    head = F.left(name, cut(first))
-    middle = F.substr(name, cut(first + 1) + F.col("_first_growth") + 1, cut(second) - cut(first + 1))
-    tail = F.substr(name, F.col("_length") - (length - cut(second + 1)) + 1)
-    return spread.select("_id", F.xxhash64("_block", length, first, second, head, middle, tail))
+    def text(start: Column, end: Column) -> Column:
+        return F.substr("_name", start + 1, end - start)
+
+    head_end, tail_start = cut(first), F.col("_length") - (length - cut(second + 1))
+    middle_start, middle_end = (cut(piece) + F.col("_first_growth") for piece in (first + 1, second))
+    kept = text(F.lit(0), head_end), text(middle_start, middle_end), text(tail_start, F.col("_length"))
+    return spread.select(
+        "_id",
+        F.xxhash64("_block", length, first, second, *kept).alias("_signature"),
+        F.concat(text(head_end, middle_start), text(middle_end, tail_start)).alias("_rest"),
+    )
+
+
+def _candidates(few: DataFrame, many: DataFrame) -> DataFrame:
+    """The pairs of ``_id`` whose ``_name`` shares a signature within a ``_block``, perhaps several times."""
+    undamaged = [(first, second, 0, 0) for first, second in combinations(range(PIECES), 2)]
+    probes, index = _signatures(few, _damages()), _signatures(many, undamaged)
+    sizes = index.where(F.length("_rest") > MAX_EDITS).groupBy("_signature").count()
+    crowded = store_lookup(sizes.where(F.col("count") > CROWD).drop("count"))
+
+    def meet(listed: DataFrame) -> DataFrame:
+        sought = probes.select("_signature", F.col("_id").alias("_few")).hint("merge")
+        return sought.join(listed, "_signature").select("_few", F.col("_id").alias("_many"))
+
+    def stripped(signed: DataFrame) -> DataFrame:
+        return signed.join(crowded, "_signature").selectExpr("_id", "_signature AS _block", "_rest AS _name")
+
+    if crowded.isEmpty():
+        return meet(index)
+    return meet(index.join(crowded, "_signature", "left_anti")).union(_candidates(stripped(probes), stripped(index)))
 
 
 def join_within_two_edits(few: DataFrame, many: DataFrame, block: str, name: str) -> DataFrame:
@@ -59,12 +88,10 @@ def join_within_two_edits(few: DataFrame, many: DataFrame, block: str, name: str
 
     Returns the other columns of both sides and the ``distance``. A name of ``few`` costs eight times
     as many signatures as one of ``many``. Only hashes travel with the signatures, so both sides
-    are read twice and should be cheap to read.
+    are read several times and should be cheap to read.
     """
-    undamaged = [(first, second, 0, 0) for first, second in combinations(range(PIECES), 2)]
-    probes = _signatures(few, block, name, _damages()).toDF("_few", "_signature")
-    index = _signatures(many, block, name, undamaged).toDF("_many", "_signature")
-    pairs = probes.hint("merge").join(index, "_signature").select("_few", "_many").distinct()
+    signed = F.xxhash64(block, name).alias("_id"), F.xxhash64(block).alias("_block"), F.col(name).alias("_name")
+    pairs = _candidates(few.select(*signed), many.select(*signed)).distinct()
     others = many.withColumnsRenamed({block: "_block", name: "_name"})
     return (
         few.join(pairs, F.xxhash64(block, name) == F.col("_few"))

@@ -4,13 +4,18 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake import storage
+from laborlake.scaling.skew import salted_join
 from laborlake.schemas import Schema, ddl
 
 MAX_BROADCAST_ROWS = 50_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+_ROW_BYTES = 48
+_FIELD_BYTES = 8
 
 
 @contextmanager
@@ -44,20 +49,27 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: Schema) ->
     return spark.createDataFrame(pa.table(columns), ddl(schema))
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow lookup table now and mark it for broadcast if it has at most ``max_rows``.
+def store_lookup(rows: DataFrame, path: str | None = None, array_bytes: Column | None = None) -> DataFrame:
+    """Store the smaller side of a join, and mark it for broadcast if it has at most ``MAX_BROADCAST_BYTES``.
 
-    A larger one is returned as it came, to be joined by a shuffle.
+    ``array_bytes`` measures a row's arrays, if it has any. A larger table is joined by a shuffle.
+    As it is then a plain scan, adaptive execution can split the hot keys of the other side.
     """
-    head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return lookup
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    stored = materialize(rows, path)
+    varying = [F.octet_length(name) for name, sql_type in stored.dtypes if sql_type == "string"]
+    varying += [] if array_bytes is None else [array_bytes]
+    row_bytes = sum(map(F.zeroifnull, varying), F.lit(_ROW_BYTES + _FIELD_BYTES * len(stored.columns)))
+    return F.broadcast(stored) if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES else stored
 
 
-def broadcast_if_few_keys(lookup: DataFrame, keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Like :func:`broadcast_if_small`, for a costly lookup with at most one row per distinct row of ``keys``.
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: DataFrame, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join ``rows`` on the columns of ``keys`` to a narrow ``summary`` with at most one row for each of those keys.
 
-    Only the keys are counted. The lookup stays lazy and can share a shuffle with the rows it is joined to.
+    ``keys`` is a cheap scan in which the same keys are frequent as in ``rows``. If it has few different
+    ones, the summary is broadcast and can share a shuffle with the rows. Otherwise hot keys are salted.
     """
-    return F.broadcast(lookup) if keys.distinct().count() <= max_rows else lookup
+    if keys.distinct().count() <= max_rows:
+        return rows.join(F.broadcast(summary), keys.columns, how)
+    return salted_join(rows, summary, keys.columns, how, keys_like=keys)

@@ -66,8 +66,8 @@ def salted_join(
 def mark_first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:
     """Keep all rows and set ``flag`` on exactly one per key: the first in ``order``.
 
-    A hot key is settled in two steps, within each salt and then among the winners of the salts.
-    The result is partitioned by ranges of the keys, so writing it by the first key needs no shuffle.
+    Ordinary rows are shuffled once, by ranges of the keys, so writing them by the first key needs no
+    further shuffle. Hot keys are set apart first, and settled within each salt and then among the winners.
     """
     # Spark sorts fast on the first eight bytes only. These tell keys apart, yet keep the first key's rows together.
     sort_prefix = F.shiftleft(F.hash(keys[0]).cast("bigint"), 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*keys), 32))
@@ -78,7 +78,7 @@ def mark_first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Col
     is_hot = find_hot_keys(rows, keys)
     if is_hot is None:
         return rows.repartitionByRange(*keys).withColumn(flag, is_first(*keys))
-    salted = _salted(rows, is_hot).repartitionByRange(*keys, _SALT)
-    marked = salted.withColumn(flag, is_first(*keys, _SALT)).drop(_SALT)
-    contested = F.col(flag) & is_hot
-    return marked.where(~contested).unionByName(marked.where(contested).withColumn(flag, is_first(*keys)))
+    ordinary = rows.where(~is_hot).repartitionByRange(*keys).withColumn(flag, is_first(*keys))
+    heats = _salted(rows.where(is_hot), is_hot).withColumn(flag, is_first(*keys, _SALT)).drop(_SALT)
+    final = heats.where(F.col(flag)).withColumn(flag, is_first(*keys))
+    return ordinary.unionByName(heats.where(~F.col(flag))).unionByName(final)

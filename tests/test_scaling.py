@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from laborlake.operators.county_years import county_series, one_per_year
-from laborlake.scaling import neighbors, ranking, skew
+from laborlake.scaling import near_names, neighbors, ranking, reuse, skew
 from laborlake.scaling.components import component_roots
 from laborlake.scaling.near_names import join_within_two_edits
-from laborlake.scaling.reuse import broadcast_if_small
 from tests.brute_force import edit_distance
 from tests.builders import frame
 from tests.comparing import assert_same_rows, plan_of, rows_of
@@ -58,6 +57,7 @@ def test_a_salted_join_spreads_hot_keys(skewed):
 
 def test_exactly_one_row_per_key_is_marked(skewed):
     marked = skew.mark_first_per_key(skewed, ["key"], [F.desc("value")], "first")
+    assert plan_of(marked).count("rangepartitioning") == 1
     assert_same_rows(marked.drop("first"), rows_of(skewed))
     assert_same_rows(marked.where("first").drop("first"), rows_of(skewed.groupBy("key").max("value")))
 
@@ -69,12 +69,19 @@ def test_a_hot_county_is_reduced_before_its_window(skewed):
     assert_same_rows(series, rows_of(one_per_year(rows)))
 
 
-def test_only_a_small_lookup_is_broadcast(shuffling):
-    rows, lookup = shuffling.range(100), shuffling.range(10)
-    for max_rows, is_broadcast in [(10, True), (9, False)]:
-        joined = rows.join(broadcast_if_small(lookup, max_rows), "id")
+def test_a_small_summary_is_broadcast_and_a_large_one_salted(skewed):
+    for max_rows, is_broadcast in [(5_002, True), (5_001, False)]:
+        joined = reuse.join_summary(skewed, skewed.groupBy("key").count(), skewed.select("key"), max_rows=max_rows)
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
-        assert joined.count() == 10
+        assert joined.count() == 30_000
+        assert _largest_task_share(joined) < 0.25
+
+
+def test_a_lookup_is_broadcast_only_if_its_bytes_are_few(shuffling, monkeypatch):
+    monkeypatch.setattr(reuse, "MAX_BROADCAST_BYTES", 1_000)
+    for rows, letters, is_broadcast in [(10, 1, True), (100, 1, False), (10, 100, False)]:
+        lookup = reuse.store_lookup(shuffling.range(rows).withColumn("name", F.lit("x" * letters)))
+        assert ("Broadcast" in plan_of(shuffling.range(5).join(lookup, "id"))) == is_broadcast
 
 
 def test_numbering_by_slices_equals_sorting(shuffling):
@@ -150,3 +157,20 @@ def test_neighbors_are_exact_at_full_reach(spark, monkeypatch, scattered, copies
         for point, _, other, distance in found
     )
     assert len({(point, other) for point, _, other, _ in found}) == len(found)
+
+
+def test_names_with_a_long_common_ending_do_not_all_meet(spark, monkeypatch):
+    draw, met, search = random.Random(4), [], near_names._candidates
+    monkeypatch.setattr(near_names, "_candidates", lambda *sides: met.append(search(*sides)) or met[-1])
+    starts = ["".join(draw.choices("abcdefgh", k=12)) for _ in range(700)]
+    starts += [f"x{start[:5]}{start[6:]}" for start in starts[:40]] + [start[2:] for start in starts[40:80]]
+    few, many = (
+        frame(spark, [("TX", f"{start} consolidated city and borough area.", start) for start in part], schema)
+        for part, schema in [
+            (starts[400:], dict.fromkeys(["state", "name", "one"], "string")),
+            (starts[:400], dict.fromkeys(["state", "name", "other"], "string")),
+        ]
+    )
+    expected = few.crossJoin(many).selectExpr("one", "other", "levenshtein(one, other) AS edits").where("edits <= 2")
+    assert_same_rows(join_within_two_edits(few, many, "state", "name"), rows_of(expected))
+    assert 80 <= met[-1].distinct().count() < 400
