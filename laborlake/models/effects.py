@@ -5,87 +5,115 @@ chosen so that it adds up to the real number for every county and every year: a
 two fixed effects. Given the year factors, each county's factor follows from its own rows. That
 leaves one unknown per year, found by Newton's method in a few passes even where gaps tie the
 years together so weakly that scaling rows and columns in turn would take thousands.
+
+The year factors stay in a table. Tasks solve for blocks of neighboring years, and the blocks shift
+from pass to pass, so there is no limit to the number of years.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laborlake.operators.county_years import county_series, usable_counts
-from laborlake.scaling.partial_sums import sum_over_batches
-from laborlake.scaling.reuse import materialize
+from laborlake import storage
+from laborlake.operators.county_years import county_series, per_county, usable_counts
+from laborlake.scaling.partial_sums import in_slices
+from laborlake.scaling.ranking import number_all
+from laborlake.scaling.reuse import materialize, store_lookup
 
-# Each pass collects a square matrix with one row per year.
-MAX_YEARS = 1_000
+BLOCK_YEARS = 1_024
 
-# Newton's error after a step is about the square of that step.
-_FINAL_STEP = 1e-6
+# The fit is done when no year's sum is off by more than this share, and the factors have stopped moving.
+_MARGIN_ERROR = 1e-10
+_FINAL_STEP = 1e-8
 _SINGULAR_BELOW = 1e-14
-# Far more than any 64-bit counts need, unless rounding errors drown the steps.
-_HOPELESS_PASSES = 500
-
-
-def _overlaps_and_excess(years: np.ndarray, log_factors: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """How strongly the counties tie each two years together and, in a last row, each year's unexplained count."""
-    cells = batch["cells"].flatten()
-    places = (batch["cells"].value_parent_indices().to_numpy(), np.searchsorted(years, cells.field("year").to_numpy()))
-    weights, unemployed = np.zeros((2, batch.num_rows, len(years)))
-    weights[places] = cells.field("labor_force").to_numpy() * np.exp(log_factors)[places[1]]
-    unemployed[places] = cells.field("unemployed").to_numpy()
-    shares = weights / weights.sum(axis=1, keepdims=True)
-    expected = shares * unemployed.sum(axis=1, keepdims=True)
-    return np.vstack([shares.T @ expected, (unemployed - expected).sum(axis=0)])
-
-
-def _newton_step(overlaps: np.ndarray, excess: np.ndarray) -> np.ndarray:
+# Blocks that all correct the same error at once would overshoot.
+_SHARED_STEP = 2 / 3
+
+
+def _with_expected(counts: DataFrame, factors: DataFrame) -> DataFrame:
+    """Spread each county's unemployed over its years, by labor force and year factor."""
+    weight = F.col("labor_force") * F.exp("log_factor")
+    shares = counts.join(factors, "year").withColumn("share", weight / F.sum(weight).over(per_county()))
+    total = F.sum(F.col("unemployed").cast("double")).over(per_county())
+    return shares.withColumn("expected", F.col("share") * total)
+
+
+def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How strongly counties tie two years of a block. A year with itself holds its sums and its ties to other blocks."""
+    for batch in in_slices(batches):
+        for block in batch["block"].unique().to_pylist():
+            counties = batch.filter(batch["block"].to_numpy() == block)
+            cells = counties["cells"].flatten()
+            years, columns = np.unique(cells.field("year").to_numpy(), return_inverse=True)
+            share, expected, unemployed = tables = np.zeros((3, len(counties), len(years)))
+            for table, name in zip(tables, ("share", "expected", "unemployed")):
+                table[counties["cells"].value_parent_indices().to_numpy(), columns] = cells.field(name).to_numpy()
+            ties = share.T @ expected
+            np.fill_diagonal(ties, counties["share_elsewhere"].to_numpy() @ expected)
+            one, other = np.nonzero(ties + np.eye(len(years)))
+            sums = {"excess": (unemployed - expected).sum(axis=0), "total": unemployed.sum(axis=0)}
+            pairs = {"block": np.full(len(one), block), "year": years[one], "other": years[other], "tie": ties[one, other]}
+            yield pa.record_batch(pairs | {name: values[one] * (one == other) for name, values in sums.items()})
+
+
+def _newton_step(block: pa.Table) -> pa.Table:
     """The curvature is singular, since only ratios of linked years' factors matter; hence the pseudo-inverse."""
-    ties = overlaps - np.diag(np.diag(overlaps))
+    years, one = np.unique(block["year"].to_numpy(), return_inverse=True)
+    excess, total = (np.bincount(one, block[name].to_numpy()) for name in ("excess", "total"))
+    ties = np.zeros((len(years), len(years)))
+    ties[one, np.searchsorted(years, block["other"].to_numpy())] = block["tie"].to_numpy()
     strength = ties.sum(axis=1)
+    np.fill_diagonal(ties, -strength)
     scale = np.divide(1, np.sqrt(strength), out=np.zeros_like(strength), where=strength > 0)
-    curvature = (np.diag(strength) - ties) * np.outer(scale, scale)
-    return scale * (np.linalg.pinv(curvature, rcond=_SINGULAR_BELOW, hermitian=True) @ (scale * excess))
+    inverse = np.linalg.pinv(-ties * np.outer(scale, scale), rcond=_SINGULAR_BELOW, hermitian=True)
+    return pa.table({"year": years, "step": scale * (inverse @ (scale * excess)), "error": np.abs(excess) / total})
 
 
-def _year_factors(counties: DataFrame) -> dict[int, float]:
+def _steps(counts: DataFrame, factors: DataFrame, shift: int) -> DataFrame:
+    """Each year's Newton ``step`` while other blocks stand still, and the relative ``error`` of its sum."""
+    in_blocks = (
+        _with_expected(counts, factors)
+        .groupBy("fips", F.floor((F.col("position") - 1 + shift) / BLOCK_YEARS).alias("block"))
+        .agg(F.collect_list(F.struct("year", "share", "expected", "unemployed")).alias("cells"), F.sum("share").alias("share"))
+        .withColumn("share_elsewhere", F.sum("share").over(Window.partitionBy("fips")) - F.col("share"))
+    )
+    return (
+        in_blocks.mapInArrow(_ties, "block bigint, year int, other int, tie double, excess double, total double")
+        .groupBy("block", "year", "other")
+        .agg(*(F.sum(name).alias(name) for name in ("tie", "excess", "total")))
+        .groupBy("block")
+        .applyInArrow(_newton_step, "year int, step double, error double")
+    )
+
+
+def _year_factors(counts: DataFrame, folder: str) -> DataFrame:
     pooled_rate = F.sum(F.col("unemployed").cast("double")) / F.sum(F.col("labor_force").cast("double"))
-    pooled = sorted(counties.select(F.inline("cells")).groupBy("year").agg(pooled_rate).take(MAX_YEARS + 1))
-    if len(pooled) > MAX_YEARS:
-        raise ValueError(f"the panel has more than {MAX_YEARS} different years")
-    if not pooled:
-        return {}
-    years = np.array([year for year, _ in pooled])
-    log_factors = np.log([rate for _, rate in pooled])
-    for _ in range(_HOPELESS_PASSES):
-        statistic = partial(_overlaps_and_excess, years, log_factors)
-        sums = sum_over_batches(counties.select("cells"), statistic, (len(years) + 1, len(years)))
-        step = _newton_step(sums[:-1], sums[-1])
-        spread = np.ptp(step)
-        if spread <= _FINAL_STEP:
-            return dict(zip(years.tolist(), np.exp(log_factors + step).tolist()))
+    pooled = number_all(counts.groupBy("year").agg(F.log(pooled_rate).alias("log_factor")), ["year"])
+    factors = store_lookup(pooled, f"{folder}/start")
+    has_blocks, least_error = factors.count() > BLOCK_YEARS, np.inf
+    for number in count():
+        shift = BLOCK_YEARS // 2 if has_blocks and number % 2 else 0
+        stepped = store_lookup(factors.join(_steps(counts, factors, shift), "year"), f"{folder}/pass-{number}")
+        error, spread = stepped.agg(F.max("error"), F.max("step") - F.min("step")).fillna(0).first()
         # Shortened like this, a step is certain to improve the fit; short steps stay all but whole.
-        log_factors = log_factors + step * np.log1p(spread) / spread
-    raise ArithmeticError("the counts span too many orders of magnitude for the year factors to settle")
+        length = (np.log1p(spread) / spread if spread else 1) * (_SHARED_STEP if has_blocks else 1)
+        factors = stepped.select("year", "position", (F.col("log_factor") + F.col("step") * float(length)).alias("log_factor"))
+        # Once rounding errors drown the steps, the error stops falling.
+        if error <= _MARGIN_ERROR and (spread <= _FINAL_STEP or error >= least_error):
+            return store_lookup(factors)
+        least_error = min(least_error, error)
 
 
 def county_and_year_effects(raw: DataFrame) -> DataFrame:
     """Each county-year's ``expected_unemployed``, and ``excess_ratio``: above 1 where the year was unusually bad."""
-    counts = county_series(usable_counts(raw).where(F.col("unemployed") > 0))
-    cells = F.collect_list(F.struct("year", "labor_force", "unemployed"))
-    counties = materialize(counts.groupBy("fips").agg(cells.alias("cells")))
-    entries = ", ".join(f"{year}, {factor!r}D" for year, factor in _year_factors(counties).items())
-    year_factors = F.expr(f"map({entries})").cast("map<int, double>")
-
-    def weight(cell: Column) -> Column:
-        return cell["labor_force"] * year_factors[cell["year"]]
-
-    total_unemployed = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell["unemployed"])
-    total_weight = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + weight(cell))
-    return (
-        counties.withColumn("county_factor", total_unemployed / total_weight)
-        .withColumn("cell", F.explode("cells"))
-        .select("fips", "cell.*", (weight(F.col("cell")) * F.col("county_factor")).alias("expected_unemployed"))
-        .withColumn("excess_ratio", F.col("unemployed") / F.col("expected_unemployed"))
+    counts = materialize(county_series(usable_counts(raw).where(F.col("unemployed") > 0)))
+    with storage.temporary_folder(raw.sparkSession) as folder:
+        fitted = _with_expected(counts, _year_factors(counts, folder))
+    expected = F.col("expected")
+    return fitted.select(
+        *counts.columns, expected.alias("expected_unemployed"), (F.col("unemployed") / expected).alias("excess_ratio")
     )

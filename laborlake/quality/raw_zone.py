@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from laborlake.functions.geography import fips_state
 from laborlake.functions.numbers import percent
 from laborlake.functions.rules import all_that_apply, any_of
-from laborlake.operators.county_years import has_key
+from laborlake.operators.county_years import by_year, county_series, has_key
 from laborlake.schemas import COUNTS, FIRST_YEAR, KEY, LAST_YEAR, RAW
 from laborlake.sinks.parquet import write_parquet
 
@@ -17,8 +17,6 @@ log = logging.getLogger(__name__)
 # A rate with one decimal may lie half a step from the exact ratio, and a hair more in floating point.
 RATE_TOLERANCE = 0.051
 
-_BITS_PER_MASK = 64
-
 
 def repeated_county_years(raw: DataFrame) -> DataFrame:
     """The county-years with several rows; they are ``conflicting`` unless all are plain copies."""
@@ -94,24 +92,16 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 def reporting_coverage(raw: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
     """Per state and year, how many counties reported, sent only zeros or nulls, or sent nothing.
 
-    A county is expected from its first to its last row. Its years are gathered as bits of two
-    integers, so each task sends one short row per county; the range may span 64 years.
+    A county is expected from its first to its last row.
     """
-    if not 0 <= last - first < _BITS_PER_MASK:
-        raise ValueError(f"the range must hold 1 to {_BITS_PER_MASK} years, not {first}-{last}")
-    bit = F.expr(f"shiftleft(1L, year - {first})")
-    counties = (
-        raw.where(has_key() & F.col("year").between(first, last))
-        .groupBy("fips")
-        .agg(
-            F.sequence(F.min("year"), F.max("year")).alias("expected"),
-            F.bit_or(bit).alias("present"),
-            F.bit_or(F.when(F.col("labor_force") > 0, bit).otherwise(0)).alias("reported"),
-        )
-    )
-    is_present, is_reported = (F.col(mask).bitwiseAND(bit) != 0 for mask in ("present", "reported"))
+    rows = raw.where(has_key() & F.col("year").between(first, last))
+    years = county_series(rows.select(*KEY, (F.col("labor_force") > 0).eqNullSafe(True).alias("reported")))
+    until_next = years.withColumn("until", F.coalesce(F.lead("year").over(by_year()) - 1, "year"))
+    expected = F.posexplode(F.sequence("year", "until")).alias("years_later", "year")
+    is_present = F.col("years_later") == 0
+    is_reported = is_present & F.col("reported")
     return (
-        counties.select(fips_state().alias("state_fips"), "present", "reported", F.explode("expected").alias("year"))
+        until_next.select(fips_state().alias("state_fips"), "reported", expected)
         .groupBy("state_fips", "year")
         .agg(
             F.count("*").alias("expected_counties"),

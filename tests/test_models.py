@@ -140,6 +140,16 @@ def test_effects_are_exact_where_years_are_barely_linked_or_not_at_all(spark):
     assert ratios == pytest.approx([1.0] * len(cells), rel=1e-7)
 
 
+def test_effects_for_more_years_than_one_block_holds(spark):
+    draw = np.random.default_rng(0)
+    rows = [
+        raw_row(fips, year, labor_force=int(draw.integers(500, 900)), unemployed=int(draw.integers(10, 90)))
+        for fips, step in [("a", 1), ("b", 2), ("c", 3)]
+        for year in range(0, effects.BLOCK_YEARS + 30, step)
+    ]
+    _assert_is_the_two_way_fit(effects.county_and_year_effects(frame(spark, rows)).toPandas())
+
+
 def test_clusters_explain_most_of_the_variation(spark, raw, rates, tmp_path):
     histories = _histories(rates, 2002, 2021).loc[lambda table: table.min(axis=1) > 0]
     shapes = histories.div(histories.mean(axis=1), axis=0)
