@@ -1,37 +1,21 @@
-"""Ways to bring a side table to the texts, so that the texts need not be shuffled to it."""
+"""A Bloom filter that lets tasks drop hopeless rows before an exact join."""
 
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.scaling.reuse import materialize
+MAX_CELLS = 2**21
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-
-_ROW_BYTES = 48
-_FIELD_BYTES = 8
-_FILTER_CELLS_PER_KEY = 2
-_FILTER_SHIFTS = (40, 46, 52, 58)
-
-
-def store_lookup(rows: DataFrame, path: str | None = None, payload_bytes: Column | None = None) -> DataFrame:
-    """Store the smaller side of a join, and mark it for broadcast if it has at most ``MAX_BROADCAST_BYTES``.
-
-    ``payload_bytes`` measures a row's strings and arrays. A larger table is joined by a shuffle.
-    As it is then a plain scan, adaptive execution can split the hot keys of the other side.
-    """
-    stored = materialize(rows, path)
-    fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(stored.columns))
-    total = stored.agg(F.sum(fixed if payload_bytes is None else fixed + F.zeroifnull(payload_bytes))).first()[0]
-    return F.broadcast(stored) if (total or 0) <= MAX_BROADCAST_BYTES else stored
+_CELLS_PER_KEY = 2
+_SHIFTS = (40, 46, 52, 58)
 
 
 class BloomFilter(NamedTuple):
     """A set of 64-bit hashes that may wrongly admit a few others, but never misses a member.
 
-    A key sets four bits of one cell. The filter stays within ``MAX_BROADCAST_BYTES`` for any number
+    A key sets four bits of one cell. The filter stays within ``MAX_CELLS`` for any number
     of keys; too many only let more rows through to the exact join that must follow.
     """
 
@@ -41,7 +25,7 @@ class BloomFilter(NamedTuple):
         """The places of the unsigned ``hashes`` that may be members."""
         cells = self.cells[hashes.view(np.int64) & (len(self.cells) - 1)]
         places = np.flatnonzero(cells)
-        for shift in _FILTER_SHIFTS:
+        for shift in _SHIFTS:
             bits = (hashes[places] >> np.uint64(shift)) & np.uint64(63)
             places = places[(cells[places] >> bits) & np.uint64(1) == 1]
         return places
@@ -49,9 +33,9 @@ class BloomFilter(NamedTuple):
 
 def build_bloom_filter(stored: DataFrame, column: str) -> BloomFilter:
     """The filter for a column of hashes in a stored table. Spark sets the bits; only the cells are collected."""
-    wanted = min(stored.count() * _FILTER_CELLS_PER_KEY, MAX_BROADCAST_BYTES // 16)
+    wanted = min(stored.count() * _CELLS_PER_KEY, MAX_CELLS)
     cells = np.zeros(1 << max(wanted - 1, 0).bit_length(), np.uint64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(`{column}`, {shift}) & 63))" for shift in _FILTER_SHIFTS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(`{column}`, {shift}) & 63))" for shift in _SHIFTS)
     filled = stored.groupBy(F.col(column).bitwiseAND(len(cells) - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
     cells[filled[0].to_numpy()] = filled[1].to_numpy().view(np.uint64)
     return BloomFilter(cells)

@@ -16,8 +16,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.llm.lookups import BloomFilter, build_bloom_filter, store_lookup
+from laborlake.llm.bloom import BloomFilter, build_bloom_filter
 from laborlake.llm.words import as_list, hash_strings, hash_windows, map_texts, split_words, whole_text
+from laborlake.scaling.reuse import store_lookup
 
 # English numerals, and words that are capitalized at the start of a sentence without being names.
 NUMBER_WORDS = frozenset(

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlake import storage
-from laborlake.llm.lookups import store_lookup
 from laborlake.llm.words import WORD, whole_text
 from laborlake.scaling.ranking import SLICE, number_all, number_within_groups
-from laborlake.scaling.reuse import materialize
+from laborlake.scaling.reuse import materialize, store_lookup
 
 # The knapsack settles this many words of a budget; the bulk before them is spread evenly over all lengths.
 KNAPSACK_WORDS = 100_000
@@ -127,7 +126,7 @@ def _choose_counts(histogram: DataFrame, targets: DataFrame, seed: int) -> DataF
 def _cut_offs(sized: DataFrame, cells: DataFrame, folder: str) -> DataFrame:
     """The greatest chosen draw of each partly chosen cell. A large cell is ranked in ranges of the draw."""
     partly = cells.where("chosen > 0 AND chosen < documents").select(*_CELL, "documents", "chosen")
-    rows = sized.join(store_lookup(partly, f"{folder}/partly", F.octet_length("source_key")), _CELL)
+    rows = sized.join(store_lookup(partly, f"{folder}/partly"), _CELL)
     slices = F.ceil(F.sqrt("documents") / 8)
     sliced = rows.withColumn(SLICE, F.floor((F.col("draw") / 2.0**64 + 0.5) * slices))
     numbered = number_within_groups(sliced, _CELL, ["draw"])
@@ -154,7 +153,7 @@ def _plan(docs: DataFrame, weights: DataFrame, budget_share: float, max_epochs:
         cut_off = F.when(F.col("chosen") == F.col("documents"), 2**63 - 1).otherwise(F.col("cut_off"))
         plan = cells.join(_cut_offs(sized, cells, folder), _CELL, "left")
         plan = plan.select(*_CELL, "source_size", "target", "epochs", cut_off.alias("cut_off"))
-        return store_lookup(plan, payload_bytes=F.octet_length("source_key"))
+        return store_lookup(plan)
 
 
 def _with_copies(docs: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int, seed: int) -> DataFrame:

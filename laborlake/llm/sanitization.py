@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlake import storage
+from laborlake.llm.bloom import BloomFilter, build_bloom_filter
 from laborlake.llm.identifiers import TELLTALES, Span, find_identifiers
-from laborlake.llm.lookups import BloomFilter, build_bloom_filter, store_lookup
 from laborlake.llm.words import as_list, distinct, hash_strings, map_texts, split_words, text_function, whole_text
-from laborlake.scaling.reuse import materialize
+from laborlake.scaling.reuse import materialize, store_lookup
 
 REMOVED = "[REDACTED]"
 
@@ -153,7 +153,7 @@ def _revealing_places(texts: DataFrame, policy: Policy) -> DataFrame:
             .groupBy("key")
             .agg(F.sort_array(F.collect_list(F.array("start", "end", "level"))).alias("places"))
         )
-        return store_lookup(places, payload_bytes=48 * F.size("places"))
+        return store_lookup(places, array_bytes=48 * F.size("places"))
 
 
 def _masked(text: str, spans: list[Span]) -> str:

@@ -9,8 +9,8 @@ sorted by one task nor scanned whole for each capture.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laborlake.llm.lookups import store_lookup
 from laborlake.llm.urls import url_host, url_path_segments
+from laborlake.scaling.reuse import store_lookup
 
 # Of a pattern's entries with the same date, the one with the later action here counts.
 ACTIONS = ("remove", "allow", "block")
@@ -60,10 +60,10 @@ def _index(entries: DataFrame, era_days: int) -> tuple[DataFrame, DataFrame]:
         raise ValueError("an era must span at least a day")
     intervals = _changes(entries, era_days).withColumn("end", _until_next("pattern", "era"))
     intervals = intervals.select("pattern", "era", "start", "end", "labels", "depth", "entry.action", "entry.category")
-    intervals = store_lookup(intervals, payload_bytes=F.octet_length(F.concat_ws("", "pattern", "action", "category")))
+    intervals = store_lookup(intervals)
     eras = intervals.groupBy("pattern", "era").agg(F.min("start").alias("start"))
     eras = eras.select("pattern", "era", F.col("start").alias("era_start"), _until_next("pattern").alias("era_end"))
-    return store_lookup(eras, payload_bytes=F.octet_length("pattern")), intervals.where("action != 'remove'")
+    return store_lookup(eras), intervals.where("action != 'remove'")
 
 
 def _validity() -> list[Column]:
