@@ -80,7 +80,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
     is_named = not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(_STATE_CLASS.sub("", names))))
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return ".".join([tag, *_NAME_PART.findall("".join(names.split()[:1]))]), tag in FURNITURE or is_named or is_hidden
+    label = ".".join([tag, *_NAME_PART.findall("".join(names.split()[:1]))]).lower()
+    return label, tag in FURNITURE or is_named or is_hidden
 
 
 class _TreeBuilder:
@@ -140,8 +141,8 @@ class _TreeBuilder:
         elif tag == "br":
             self.pieces.append(" ")
             self.after_break = True
-        elif attributes and not (is_end or tag in VOID or attributes.endswith("/")) and _describe(tag, attributes)[1]:
-            self.skipped = [tag]
+        elif attributes and not (is_end or tag in VOID or attributes.endswith("/") or self.open[-1].tag == "pre"):
+            self.skipped = [tag] if _describe(tag, attributes)[1] else []
 
 
 def parse_page(html: str) -> Node:

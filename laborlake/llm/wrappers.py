@@ -8,7 +8,7 @@ vary too, so the article is the one region in which the varying text gathers.
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -34,6 +34,7 @@ _MIN_SHARD_PAGES = 4 * COHORT_PAGES
 _STRETCH = 32
 _MENU_LINK_SHARE = 0.6
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "section", "story"})
 
 
 class Slot:
@@ -97,20 +98,27 @@ def _descendants(node: Node) -> Iterator[Node]:
         waiting += reversed(node.children)
 
 
+def _holds(node: Node, *tags: str) -> bool:
+    return any(below.tag in tags for below in _descendants(node))
+
+
 def _chars(node: Node) -> int:
     return sum(len(block) for below in _descendants(node) for block in below.blocks)
 
 
+def _wraps_article(node: Node, page_chars: int) -> bool:
+    return _holds(node, "main") or (_holds(node, "h1") and (_holds(node, "article") or 2 * _chars(node) > page_chars))
+
+
 def _strip_furniture(node: Node, page_chars: int, in_article: bool = False) -> None:
-    """Remove what the markup itself calls furniture, unless it wraps the article, and lists of links."""
+    """Remove what the markup itself calls furniture, and lists of links. An article's own headings stay."""
     kept = []
     for child in node.children:
-        if child.is_furniture:
-            tags = {below.tag for below in _descendants(child)}
-            if "main" not in tags and not ("h1" in tags and ("article" in tags or 2 * _chars(child) > page_chars)):
-                if in_article and "header" in child.label.lower():
-                    kept += [below for below in _descendants(child) if below.tag in _HEADINGS]
-                continue
+        if child.is_furniture and not _wraps_article(child, page_chars):
+            is_own = in_article or child.tag in _HEADINGS or not _ARTICLE_WORDS.isdisjoint(child.label.split("."))
+            if is_own and "header" in child.label.split("."):
+                kept += [below for below in _descendants(child) if below.tag in _HEADINGS]
+            continue
         is_prose = child.tag == "p" or child.tag in _HEADINGS
         if is_prose or child.link_chars <= _MENU_LINK_SHARE * sum(map(len, child.blocks)):
             _strip_furniture(child, page_chars, in_article or child.tag in ("article", "main"))
@@ -126,36 +134,37 @@ def _weigh(node: Node, weights: dict[Node, int]) -> int:
     return weights[node]
 
 
+def _continues(main: Node, other: Node) -> bool:
+    """Whether a sibling looks like more of the same article: loose text, a like section, or a row of a data table."""
+    if other.tag in PARAGRAPHS or other.tag == TEXT:
+        return other.tag != "h1"
+    is_part = "." in main.label or main.tag == "section" or (main.tag == "tr" and not _holds(main, "p", *_HEADINGS))
+    return other is not main and other.label == main.label and is_part
+
+
 def _main_child(node: Node, weights: dict[Node, int]) -> Node | None:
     """The one child that holds the article, if there is one. A slot's usual weight steadies the page's own."""
 
     def weight(below: Node) -> float:
         return weights[below] + below.slot.varying_chars / max(1, below.slot.pages)
 
-    def holds(below: Node, tag: str) -> bool:
-        return any(inner.tag == tag and (tag != "h1" or weight(inner)) for inner in _descendants(below))
+    def has_title(below: Node) -> bool:
+        return any(inner.tag == "h1" and weight(inner) for inner in _descendants(below))
 
     total = sum(map(weight, node.children))
     regions = [child for child in node.children if child.tag not in PARAGRAPHS and child.tag != TEXT]
-    for tag, share in (("main", 0), ("article", 0.1), ("h1", 0.25)):
-        if marked := [child for child in regions if weight(child) >= share * total and holds(child, tag)]:
-            if tag != "h1":
-                return max(marked, key=weight)
-            regions = marked
-            break
-    else:
-        regions = [child for child in regions if 2 * weight(child) > total]
-    if not regions:
-        return None
-    main = max(regions, key=weight)
-    is_section = "." in main.label or main.tag in ("section", "tr")
-    continued = sum(
-        weight(other)
-        for other in node.children
-        if other is not main and other.tag != "h1"
-        if other.tag in PARAGRAPHS or other.tag == TEXT or (is_section and other.label == main.label)
+    after_title = {second for first, second in pairwise(node.children) if first.tag == "h1" and has_title(first)}
+    # The stronger the sign, the less of the varying text a region needs.
+    candidates = (
+        [child for child in regions if _holds(child, "main")]
+        or [child for child in regions if weight(child) >= total / 10 and _holds(child, "article")]
+        or [child for child in regions if weight(child) >= total / 4 and (has_title(child) or child in after_title)]
+        or [child for child in regions if weight(child) > total / 2]
     )
-    return main if continued <= 0.05 * total else None
+    if not candidates:
+        return None
+    main = max(candidates, key=weight)
+    return main if sum(weight(other) for other in node.children if _continues(main, other)) <= total / 20 else None
 
 
 def _article(page: Node, weights: dict[Node, int]) -> list[tuple[Slot, str]]:
