@@ -9,6 +9,7 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laborlake.analytics.sampling import sample_counties
 from laborlake.models import forecasts
-from laborlake.plans import backfill, exports, ingest, maintenance, publish
+from laborlake.operators.revisions import panel_as_of
+from laborlake.plans import backfill, consolidate, exports, ingest, maintenance, publish
 from laborlake.quality.raw_zone import check_labor_figures
 from laborlake.session import build_session
 from laborlake.sinks.compaction import compact_parquet
@@ -29,6 +31,8 @@ from laborlake.streaming.feeds import Feed
 
 JOBS = [
     ingest.ingest_workbooks,
+    ingest.ingest_new_workbooks,
+    ingest.load_sheets,
     ingest.ingest_csv_exports,
     ingest.reload_year,
     publish.enrich_and_publish,
@@ -36,8 +40,12 @@ JOBS = [
     backfill.resume_backfill,
     exports.export_employment_workbooks,
     exports.export_population_workbooks,
+    exports.export_population_counts,
     exports.export_panel,
     exports.export_rates_wide,
+    exports.enrich_csv_exports,
+    consolidate.consolidate_deliveries,
+    panel_as_of,
     maintenance.deduplicate_county_years,
     maintenance.upsert_revisions,
     compact_parquet,
@@ -63,6 +71,7 @@ _ARGUMENT_KINDS = {
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
+    datetime: {"type": datetime.fromisoformat, "help": "such as 2023-04-15T12:00Z"},
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "*"},
     Sequence[int]: {"nargs": "*", "type": int},
@@ -70,6 +79,7 @@ _ARGUMENT_KINDS = {
     DataFrame: {"help": "Parquet folder or pattern"},
 }
 _WORKBOOKS = "files"
+_OUTPUT_HELP = "write the result to this new Parquet folder instead of showing its first rows"
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -128,11 +138,13 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         _add_job_arguments(command, job)
+        if inspect.signature(job).return_annotation is DataFrame:
+            command.add_argument("--output", help=_OUTPUT_HELP)
     commands.add_parser("queries", help="List the queries.")
     query = commands.add_parser("query", help="Run a query on a snapshot.")
     query.add_argument("name", choices=find_queries(), metavar="NAME")
     query.add_argument("snapshot", help="folder of Parquet tables")
-    query.add_argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
+    query.add_argument("--output", help=_OUTPUT_HELP)
     return parser
 
 
@@ -149,13 +161,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     if given.command == "query":
         result = find_queries()[given.name](spark, given.snapshot)
-        if given.output:
-            result.write.parquet(given.output)
-            return
     else:
         result = given.job(**_job_arguments(spark, given.job, given))
 
-    if isinstance(result, StreamingQuery):
+    if getattr(given, "output", None):
+        result.write.parquet(given.output)
+    elif isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
         result.show()

@@ -1,5 +1,7 @@
 """What the names of landed files say about their content."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ WORKBOOK_SUFFIX = ".xlsx"
 EMPLOYMENT_PREFIX = "laucnty"
 POPULATION_WORKBOOK = "co-est2021-pop.xlsx"
 
+# Two Unicode noncharacters. One pads a name that no file may have, the other continues a name that is too long.
+_PAD, _CONTINUED = "\ufdd0", "\ufdd1/"
+_MAX_NAME_BYTES, _PIECE_CHARACTERS = 255, 60
+
 
 def year_range(first: int, last: int) -> range:
     """The years from ``first`` to ``last``, which two-digit file names must be able to tell apart."""
@@ -34,7 +40,23 @@ def file_year(path: Column, first: int, last: int) -> Column:
     return F.when(offset < len(year_range(first, last)), offset + first)
 
 
-def employment_name_glob(first: int, last: int) -> str:
-    """A glob for the names of the range's employment workbooks."""
-    endings = ",".join(f"{year:04d}"[-2:] for year in year_range(first, last))
-    return f"{EMPLOYMENT_PREFIX}{{{endings}}}{WORKBOOK_SUFFIX}"
+def employment_name_pattern(first: int, last: int) -> str:
+    """A regular expression for the names of the range's employment workbooks."""
+    endings = "|".join(f"{year:04d}"[-2:] for year in year_range(first, last))
+    return f"{EMPLOYMENT_PREFIX}({endings}){re.escape(WORKBOOK_SUFFIX)}"
+
+
+def storable_path(path: str) -> str:
+    """``path`` itself, unless it is the key of an object that no folder could hold; :func:`true_path` undoes this."""
+
+    def storable(name: str) -> str:
+        if len(name.encode()) > _MAX_NAME_BYTES:
+            return storable(name[:-_PIECE_CHARACTERS] + _CONTINUED[0]) + "/" + name[-_PIECE_CHARACTERS:]
+        return _PAD + name if name in ("", ".", "..") else name
+
+    return "/".join(map(storable, path.split("/")))
+
+
+def true_path(stored: Column) -> Column:
+    """The path that a :func:`storable_path` stands for."""
+    return F.replace(F.replace(stored, F.lit(_CONTINUED)), F.lit(_PAD))

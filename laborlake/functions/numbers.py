@@ -1,5 +1,8 @@
 """Reading numbers from text and from wider types, without rounding or guessing."""
 
+import re
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +31,14 @@ def is_bad_number(text: Column, sql_type: str, allow_spaces: bool = True) -> Col
     return F.when(text != "", parse_number(text, sql_type, allow_spaces).isNull()).otherwise(False)
 
 
+def reads_as_number(text: str, sql_type: str) -> bool:
+    """Whether :func:`parse_number` takes this text, for a task that has it in hand already."""
+    bits = _INTEGER_BITS.get(sql_type)
+    if not re.fullmatch(rf" *+{_WHOLE if bits else _DECIMAL} *+", text):
+        return False
+    return not bits or -(2 ** (bits - 1)) <= Decimal(text) < 2 ** (bits - 1)
+
+
 def parse_head_count(text: Column) -> Column:
     """One to eighteen bare digits as a bigint, anything else as null."""
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))

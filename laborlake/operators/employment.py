@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from laborlake.functions.numbers import is_bad_number
 from laborlake.functions.rules import any_of, first_that_applies
 from laborlake.operators import sheets
+from laborlake.scaling.reuse import store_lookup
 from laborlake.scaling.skew import salted_join
 from laborlake.schemas import FIGURES, NUMBERS, RAW, SHEET_FIELDS
 
@@ -38,10 +39,18 @@ class EmploymentLayout:
         """Whether trimming by position keeps a sheet row."""
         return F.col("row_no").between(self.first_data_row, F.col("last_row_no") - self.footer_rows)
 
+    def cell_index(self, field: str) -> int:
+        """Where in a row, from 0, one of the ``SHEET_FIELDS`` stands."""
+        index = list(SHEET_FIELDS).index(field)
+        return index if index + 1 < self.spacer_cell else index + 1
+
     def cell(self, field: str) -> Column:
         """The cell that holds one of the ``SHEET_FIELDS``, as it is."""
-        index = list(SHEET_FIELDS).index(field)
-        return F.get("cells", index if index + 1 < self.spacer_cell else index + 1)
+        return F.get("cells", self.cell_index(field))
+
+    def lacks_spacer(self) -> Column:
+        """Whether a row is a title row that has a caption where the spacer should be."""
+        return (F.col("row_no") == 1) & sheets.cell(self.spacer_cell).isNotNull()
 
     def is_unparsable(self, field: str) -> Column:
         """Whether the cell of a numeric field holds something other than its number or the marker."""
@@ -56,14 +65,17 @@ def trim_rows(sheet: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> D
     return sheets.drop_trailing_rows(sheets.drop_leading_rows(sheet, layout.banner_rows), layout.footer_rows)
 
 
-def drop_spacer(rows: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> DataFrame:
-    """Turn ``cells`` into positional columns and leave out the spacer."""
-    return sheets.drop_columns(sheets.cells_to_columns(rows, layout.width), f"_c{layout.spacer_cell - 1}")
+def drop_spacer(rows: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT, strict: bool = True) -> DataFrame:
+    """Turn ``cells`` into positional columns and leave out the spacer.
+
+    A row of another width fails the job, or is flagged as by ``cells_to_columns`` if not ``strict``.
+    """
+    return sheets.drop_columns(sheets.cells_to_columns(rows, layout.width, strict), f"_c{layout.spacer_cell - 1}")
 
 
-def name_fields(rows: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> DataFrame:
-    """Turn ``cells`` into the ``SHEET_FIELDS``, still as text."""
-    return sheets.name_columns(drop_spacer(rows, layout), list(SHEET_FIELDS))
+def name_fields(rows: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT, strict: bool = True) -> DataFrame:
+    """Like :func:`drop_spacer`, with the names of the ``SHEET_FIELDS``. They are still text."""
+    return sheets.name_columns(drop_spacer(rows, layout, strict), list(SHEET_FIELDS))
 
 
 def add_fips(rows: DataFrame) -> DataFrame:
@@ -76,9 +88,20 @@ def _as_raw_text(fields: DataFrame, layout: EmploymentLayout) -> DataFrame:
 
 
 def clean_employment(sheet: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> DataFrame:
-    """The raw table for sheets that are known to be sound. A bad number fails the job."""
-    text = _as_raw_text(name_fields(trim_rows(sheet, layout), layout), layout)
-    return sheets.parse_numeric(text, NUMBERS).select(*RAW)
+    """The raw table for sound sheets. A missing spacer, a wrong width or a bad number fails the job."""
+    complaint = F.raise_error(F.concat("source_file", F.lit(" has no spacer column")))
+    rows = sheet.where(F.when(layout.lacks_spacer(), complaint).otherwise(layout.is_data_row()))
+    return sheets.parse_numeric(_as_raw_text(name_fields(rows, layout), layout), NUMBERS).select(*RAW)
+
+
+def flag_bad_numbers(text: DataFrame) -> DataFrame:
+    """Type the numbers of flagged rows. Those that do not parse become the ``rejected_cells`` of a ``bad_number``."""
+    bad = F.array_compact(F.array(*(F.when(is_bad_number(F.col(name), kind), F.col(name)) for name, kind in NUMBERS.items())))
+    flags = {
+        "problem": F.when(F.size(bad) > 0, "bad_number").otherwise(F.col("problem")),
+        "rejected_cells": F.when(F.size(bad) > 0, bad).otherwise(F.col("rejected_cells")),
+    }
+    return sheets.parse_numeric(text.withColumns(flags), NUMBERS, strict=False)
 
 
 def parse_numbers_leniently(text: DataFrame) -> DataFrame:
@@ -95,9 +118,9 @@ def parse_fields(fields: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT)
 
 
 def parse_rows(rows: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> DataFrame:
-    """Like :func:`parse_fields`, from ``cells``, and with a ``wrong_width`` flag. Never fails."""
+    """Like :func:`parse_fields`, from ``cells``. Never fails: a row with the ``wrong_width`` has only nulls."""
     flagged = rows.withColumn("wrong_width", F.size("cells") != layout.width)
-    return parse_fields(name_fields(flagged, layout), layout)
+    return parse_fields(name_fields(flagged, layout, strict=False).drop("problem", "rejected_cells"), layout)
 
 
 def split_sound_rows(sheet: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> tuple[DataFrame, DataFrame]:
@@ -126,3 +149,29 @@ def faulty_sheets(parsed: DataFrame, year: int | None = None) -> DataFrame:
 def without_sheets(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Leave out all rows of the sheets that ``unwanted`` names."""
     return salted_join(rows, unwanted.select("source_file"), ["source_file"], "left_anti")
+
+
+def judge_sheets(sheet: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> DataFrame:
+    """Each sheet's ``width``, its ``trimmed_rows``, and as ``verdict`` its first fault or ``ok``."""
+    width = F.max(F.size("cells"))
+    faults = {
+        "no_spacer": (width < layout.spacer_cell) | F.bool_or(layout.lacks_spacer()),
+        "wrong_width": F.bool_or(F.size("cells") != layout.width),
+        "bad_number": F.bool_or(layout.is_data_row() & any_of(map(layout.is_unparsable, NUMBERS))),
+    }
+    return sheet.groupBy("source_file").agg(
+        width.alias("width"),
+        first_that_applies(faults, otherwise="ok").alias("verdict"),
+        F.count_if(~layout.is_data_row()).alias("trimmed_rows"),
+    )
+
+
+def clean_or_reject(sheet: DataFrame, verdicts: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> DataFrame:
+    """Every data row: as a raw row if its sheet's verdict is ``ok``, else with that ``problem`` and its cells."""
+    problems = verdicts.where("verdict != 'ok'").select("source_file", F.col("verdict").alias("problem"))
+    rows = trim_rows(sheet, layout).join(store_lookup(problems), "source_file", "left")
+    is_sound, cells = F.isnull("problem"), F.col("cells")
+    rows = rows.withColumns({"cells": F.when(is_sound, cells), "fault": F.col("problem"), "kept": F.when(~is_sound, cells)})
+    return parse_rows(rows, layout).select(
+        "source_file", "row_no", *RAW, F.col("fault").alias("problem"), F.col("kept").alias("rejected_cells")
+    )

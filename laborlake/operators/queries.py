@@ -1,10 +1,14 @@
-"""Each cleaning and enriching step on its own, applied to a snapshot."""
+"""Each cleaning and enriching step on its own, applied to a snapshot.
+
+A snapshot holds faulty sheets too. Where a step would fail on a row, its query returns that row with a
+``problem`` and the ``rejected_cells``, so that every data row is accounted for.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake import snapshot
 from laborlake.operators import employment, panel, population, sheets
-from laborlake.schemas import NUMBERS, SHEET_FIELDS
+from laborlake.schemas import SHEET_FIELDS
 
 
 def _employment_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,12 +40,12 @@ def drop_rows_at(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drop_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The data rows of the employment sheets as positional columns, without the spacer."""
-    return employment.drop_spacer(_data_rows(spark, sf_dir))
+    return employment.drop_spacer(_data_rows(spark, sf_dir), strict=False)
 
 
 def name_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The data rows of the employment sheets as named text columns."""
-    return employment.name_fields(_data_rows(spark, sf_dir))
+    return employment.name_fields(_data_rows(spark, sf_dir), strict=False)
 
 
 def replace_sentinel(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,25 +59,24 @@ def add_fips(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def parse_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The named data rows with typed numbers, null where a cell does not parse."""
-    return sheets.parse_numeric(replace_sentinel(spark, sf_dir), NUMBERS, strict=False)
+    """The named data rows with typed numbers."""
+    return employment.flag_bad_numbers(replace_sentinel(spark, sf_dir))
 
 
 def clean_employment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The raw rows of all employment sheets that have the right width and no bad number."""
+    """The data rows of the sound employment sheets as raw rows, and those of the others with their sheet's fault."""
     rows = _employment_sheets(spark, sf_dir)
-    faulty = employment.faulty_sheets(employment.parse_rows(employment.trim_rows(rows)))
-    return employment.clean_employment(employment.without_sheets(rows, faulty))
+    return employment.clean_or_reject(rows, employment.judge_sheets(rows))
 
 
 def clean_population(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The area rows of the population sheets, as text."""
+    """The area rows of the population sheets, with all their columns as text."""
     return population.clean_population(_population_sheets(spark, sf_dir))
 
 
 def clean_population_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The area rows of the population sheets with county, state and typed counts."""
-    return population.type_population(clean_population(spark, sf_dir))
+    return population.type_population(population.standard_areas(_population_sheets(spark, sf_dir)))
 
 
 def cast_year(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Applying the feed of restated county-years. Release order decides; arrival order never does."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.operators.county_years import greatest_per_key, has_key
+from laborlake.operators.panel import add_state_name, split_county_state
 from laborlake.scaling.ranking import number_within_groups, slice_evenly
 from laborlake.scaling.skew import find_hot_keys, salted_join
-from laborlake.schemas import KEY, RAW
+from laborlake.schemas import KEY, PANEL, RAW
 
 RELEASE_ORDER = ["released_at", "revision_id"]
 REVISED_RAW = {**RAW, "revision_id": "bigint"}
@@ -26,6 +29,16 @@ def apply_revisions(zone: DataFrame, latest: DataFrame) -> DataFrame:
     return restated.unionByName(untouched, allowMissingColumns=True)
 
 
+def panel_as_of(raw: DataFrame, revisions: DataFrame, instant: datetime) -> DataFrame:
+    """The panel as it stood at an instant, which is in UTC unless it names a zone.
+
+    Only revisions received strictly before it count. Each row says which ``revision_id`` supplied it, if any.
+    """
+    received = revisions.where(F.col("received_at") < F.lit(instant if instant.tzinfo else instant.replace(tzinfo=UTC)))
+    revised = apply_revisions(raw.select(*RAW), latest_revisions(received, *(name for name in RAW if name not in KEY)))
+    return add_state_name(split_county_state(revised)).select(*PANEL, "revision_id")
+
+
 def _versions_by_window(revisions: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*KEY).orderBy(*RELEASE_ORDER)
     is_repeat = F.lag("revision_id").over(in_order).eqNullSafe(F.col("revision_id"))

@@ -35,9 +35,24 @@ def drop_rows_at(sheet: DataFrame, labels: Collection[int]) -> DataFrame:
     return sheet.where(~F.col("row_no").isin([label + 2 for label in labels]))
 
 
-def cells_to_columns(sheet: DataFrame, width: int) -> DataFrame:
-    """Replace ``cells`` by the text columns ``_c0`` to ``_c{width - 1}``."""
-    return sheet.withColumns({f"_c{index}": cell(index + 1) for index in range(width)}).drop("cells")
+def leading_cells(sheet: DataFrame, count: int) -> DataFrame:
+    """Replace ``cells`` by the text columns ``_c0`` to ``_c{count - 1}``, however many cells a row has."""
+    return sheet.withColumns({f"_c{index}": cell(index + 1) for index in range(count)}).drop("cells")
+
+
+def cells_to_columns(sheet: DataFrame, width: int, strict: bool = True) -> DataFrame:
+    """Like :func:`leading_cells`, for rows of exactly ``width`` cells.
+
+    In any other row the figures would stand under the wrong names, so it fails the job. If not ``strict``
+    its columns are null instead, its ``problem`` is ``wrong_width``, and it keeps its ``rejected_cells``.
+    """
+    cells, fits = F.col("cells"), F.size("cells") == width
+    if strict:
+        message = F.format_string(f"row %d of %s has %d cells, not {width}", "row_no", "source_file", F.size(cells))
+        return leading_cells(sheet.withColumn("cells", F.when(fits, cells).otherwise(F.raise_error(message))), width)
+    changes = {"cells": F.when(fits, cells), "problem": F.when(~fits, "wrong_width"), "rejected_cells": F.when(~fits, cells)}
+    columns = leading_cells(sheet.withColumns(changes), width)
+    return columns.select(*columns.drop(*changes).columns, "problem", "rejected_cells")
 
 
 def drop_columns(rows: DataFrame, *names: str) -> DataFrame:

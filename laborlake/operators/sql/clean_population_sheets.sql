@@ -4,4 +4,4 @@ SELECT source_file, row_no,
        TRY_CAST(regexp_extract(replace(base_2020, ',', ''), '^[0-9]{1,18}$') AS BIGINT) AS base_2020,
        TRY_CAST(regexp_extract(replace(estimate_2020, ',', ''), '^[0-9]{1,18}$') AS BIGINT) AS estimate_2020,
        TRY_CAST(regexp_extract(replace(estimate_2021, ',', ''), '^[0-9]{1,18}$') AS BIGINT) AS estimate_2021
-FROM (SELECT *, regexp_replace(area, '^\.', '') AS label FROM {{clean_population}})
+FROM (SELECT *, regexp_replace(area, '^\.', '') AS label FROM {{population_area_rows}})

@@ -1,4 +1,4 @@
-SELECT source_file, row_no, cells[1] AS laus_code, cells[2] AS state_fips, cells[3] AS county_fips,
-       cells[4] AS county_state, cells[5] AS year, cells[7] AS labor_force, cells[8] AS employed,
-       cells[9] AS unemployed, cells[10] AS unemployment_rate
-FROM {{sheet_data_rows}}
+SELECT source_file, row_no, given[1] AS laus_code, given[2] AS state_fips, given[3] AS county_fips,
+       given[4] AS county_state, given[5] AS year, given[7] AS labor_force, given[8] AS employed,
+       given[9] AS unemployed, given[10] AS unemployment_rate, problem, rejected_cells
+FROM {{sheet_fitting_rows}}

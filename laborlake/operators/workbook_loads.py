@@ -1,51 +1,58 @@
-"""Parsing yearly employment workbooks and assessing each file as a whole."""
+"""Parsing yearly employment workbooks and assessing each file as a whole.
+
+A workbook lies in one task, so it is judged there, before any of its rows is produced.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.functions.rules import first_that_applies
+from laborlake.functions.numbers import reads_as_number
 from laborlake.operators.employment import STANDARD_LAYOUT, EmploymentLayout, parse_rows
 from laborlake.scaling.reuse import cached
-from laborlake.sources.workbooks import decode_first_sheets
+from laborlake.schemas import LOAD_YEAR, NUMBERS, RAW, WORKBOOK_ORIGIN
+from laborlake.sources.workbooks import map_first_sheets
 
 FILE_KEY = ["source_file", "file_id"]
 
-
-def parse_workbooks(files: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> DataFrame:
-    """The parsed data rows of each file (``is_data``), and one more row that stands for the file."""
-    decoded = decode_first_sheets(files).withColumn("is_data", layout.is_data_row().eqNullSafe(True))
-    rows = decoded.where(F.col("is_data") | (F.coalesce("row_no", F.lit(1)) == 1))
-    markers = F.size("cells") - F.size(F.array_remove("cells", layout.marker))
-    return parse_rows(rows.withColumn("unreported_cells", markers), layout)
-
-
-def assess_workbooks(parsed: DataFrame) -> DataFrame:
-    """One ``verdict`` for each file of :func:`parse_workbooks`, checked against its ``file_year``.
-
-    A workbook is at most a million rows long, and its rows are summed up before the shuffle.
-    """
-    is_data = F.col("is_data")
-    is_readable = F.col("error").isNull()
-    data_rows = F.count_if(is_data)
-    verdict = first_that_applies(
-        {
-            "unreadable": ~is_readable,
-            "wrong_width": F.bool_or("wrong_width"),
-            "no_data": data_rows == 0,
-            "bad_number": F.bool_or(is_data & F.col("bad_number")),
-            "wrong_year": F.bool_or(is_data & (F.col("year") != F.col("file_year"))),
-        },
-        otherwise="ok",
-    )
-    return parsed.groupBy("file_id", "source_file", "modified_at", "file_year", "error").agg(
-        verdict.alias("verdict"),
-        F.when(is_readable, data_rows).alias("data_rows"),
-        F.when(is_readable, F.sum(F.when(is_data, F.col("unreported_cells")).otherwise(0))).alias("unreported_cells"),
-    )
+_FINDINGS = {"verdict": "string", "error": "string", "data_rows": "bigint", "unreported_cells": "bigint"}
+_RECORD = {"row_no": "int", "cells": "array<string>", "second_year": "int", **_FINDINGS}
+
+
+def _judged_rows(layout: EmploymentLayout, file: dict, rows: dict[int, list], error: str | None) -> Iterator[tuple]:
+    """One record without a ``row_no`` for the file and, if its verdict is ``ok``, one for each data row."""
+    numbers = range(layout.first_data_row, max(rows, default=0) - layout.footer_rows + 1)
+    data = [cells for number, cells in rows.items() if number in numbers]
+
+    def texts(field: str, among: list[list]) -> set[str]:
+        index = layout.cell_index(field)
+        given = {cells[index] for cells in among if index < len(cells)}
+        return {layout.replacement if text == layout.marker else text for text in given} - {None}
+
+    if error:
+        verdict = "unreadable"
+    elif max(map(len, rows.values()), default=0) != layout.width:
+        verdict = "wrong_width"
+    elif not numbers:
+        verdict = "no_data"
+    elif not all(reads_as_number(text, kind) for field, kind in NUMBERS.items() for text in texts(field, data)):
+        verdict = "bad_number"
+    elif "file_year" in file and set(map(float, texts("year", data))) - {file["file_year"]}:
+        verdict = "wrong_year"
+    else:
+        verdict = "ok"
+
+    second = [rows.get(number, []) for number in numbers[1:2] if verdict == "ok"]
+    second_year = next((int(float(text)) for text in texts("year", second)), None)
+    counts = (None, None) if error else (len(numbers), sum(cells.count(layout.marker) for cells in data))
+    yield None, [], second_year, verdict, error, *counts
+    for number in numbers if verdict == "ok" else ():
+        cells = rows.get(number, [])
+        yield number, cells + [None] * (layout.width - len(cells)), second_year, *[None] * len(_FINDINGS)
 
 
 def is_accepted() -> Column:
@@ -55,22 +62,35 @@ def is_accepted() -> Column:
 
 @dataclass(frozen=True)
 class WorkbookLoad:
-    """Parsed workbooks and their verdicts."""
+    """Decoded workbooks. ``second_year`` is the year in a sound file's second data row."""
+
+    records: DataFrame
+    layout: EmploymentLayout
 
-    parsed: DataFrame
-    verdicts: DataFrame
+    def verdicts(self) -> DataFrame:
+        """Each file's own columns with its ``verdict``, ``error``, ``data_rows`` and ``unreported_cells``."""
+        return self.records.where(F.isnull("row_no")).drop("row_no", "cells")
 
     def rejected_files(self) -> DataFrame:
         """The verdicts of the files that must not load."""
-        return self.verdicts.where(~is_accepted())
+        return self.verdicts().where(~is_accepted()).drop("second_year")
 
     def accepted_rows(self) -> DataFrame:
-        """The data rows of all other files."""
-        return self.parsed.where("is_data").join(self.rejected_files(), FILE_KEY, "left_anti")
+        """The parsed data rows of all other files."""
+        return parse_rows(self.records.where(F.isnotnull("row_no")).drop(*_FINDINGS), self.layout)
+
+    def zone_rows(self) -> DataFrame:
+        """The accepted rows as the raw zone stores them: with their origin, and filed under their file's year."""
+        return self.accepted_rows().select(*RAW, *WORKBOOK_ORIGIN, F.col("file_year").alias(LOAD_YEAR))
+
+
+def decode_load(files: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> WorkbookLoad:
+    """Decode and judge files, for a single use. If they have a ``file_year``, rows of other years are a fault."""
+    return WorkbookLoad(map_first_sheets(files, partial(_judged_rows, layout), _RECORD), layout)
 
 
 @contextmanager
-def open_load(year_files: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> Iterator[WorkbookLoad]:
-    """Decode files that have a ``file_year`` once, for all uses within the block."""
-    with cached(parse_workbooks(year_files, layout)) as parsed, cached(assess_workbooks(parsed)) as verdicts:
-        yield WorkbookLoad(parsed, verdicts)
+def open_load(files: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> Iterator[WorkbookLoad]:
+    """Like :func:`decode_load`, decoding only once for all uses within the block."""
+    with cached(decode_load(files, layout).records) as records:
+        yield WorkbookLoad(records, layout)

@@ -1,16 +1,14 @@
 """Loading many years at once: straight through to the warehouse, or in steps that survive a stop."""
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.functions.file_names import year_range
 from laborlake.plans.ingest import ingest_workbooks, load_workbooks
 from laborlake.plans.publish import publish_panel
 from laborlake.scaling.reuse import literal_table
-from laborlake.schemas import FIRST_YEAR, LAST_YEAR
+from laborlake.schemas import FIRST_YEAR, LAST_YEAR, LOAD_YEAR, RAW
 from laborlake.sinks.parquet import write_parquet
-from laborlake.sources.parquet import read_stored_table, read_yearly_parquet
+from laborlake.sources.parquet import read_stored_table, read_year_folders, read_yearly_parquet
 from laborlake.storage import Lake
 
 PROGRESS = {
@@ -68,7 +66,7 @@ def resume_backfill(
 ) -> DataFrame:
     """Load those years of the range that the named backfill has not finished, and return its record.
 
-    A year is recorded only after its rows are stored. A year without a record is replaced whole,
+    A year is recorded only after its rows are stored and counted there. Any other year is replaced whole,
     so nothing that a stopped run left behind survives. Smaller steps lose less work to a stop;
     larger ones scan ``files`` less often.
     """
@@ -78,7 +76,10 @@ def resume_backfill(
     open_years = [year for year in year_range(first, last) if year not in finished]
     for step in _consecutive_steps(open_years, years_per_step):
         report = load_workbooks(files, lake, step[0], step[-1], clear_missing_years=True)
-        entries = [(*astuple(load), run) for load in report.years]
+        stored = dict(read_year_folders(spark, lake.raw, RAW, step).groupBy(LOAD_YEAR).count().collect())
+        entries = [
+            (load.year, load.accepted_files, load.rejected_files, stored.get(load.year, 0), run) for load in report.years
+        ]
         record = literal_table(spark, entries, PROGRESS)
         write_parquet(record, f"{_progress_path(lake, backfill)}/run={run}/step={step[0]}")
     return finished_years(spark, lake, backfill)

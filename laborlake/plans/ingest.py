@@ -7,23 +7,39 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlake.functions.file_names import employment_name_glob, year_range
+from laborlake import storage
+from laborlake.functions.file_names import employment_name_pattern, year_range
 from laborlake.operators import employment
 from laborlake.operators.csv_lines import parse_csv_lines
 from laborlake.operators.employment import STANDARD_LAYOUT, EmploymentLayout
-from laborlake.operators.workbook_loads import is_accepted, open_load
-from laborlake.scaling.reuse import cached
-from laborlake.schemas import CSV_LINES, FIRST_YEAR, LAST_YEAR, LOAD_YEAR, RAW
-from laborlake.sinks.parquet import write_parquet, write_yearly_parquet
+from laborlake.operators.workbook_loads import FILE_KEY, is_accepted, open_load
+from laborlake.scaling.reuse import cached, literal_table, materialize
+from laborlake.schemas import CSV_LINES, FIRST_YEAR, LAST_YEAR, LOAD_YEAR, RAW, RAW_ZONE, STORED_RAW
+from laborlake.sinks.parquet import distinct_years, replace_keys, write_parquet, write_yearly_parquet
 from laborlake.sources.csv import read_csv_lines
-from laborlake.sources.workbooks import scan_workbook_files, select_year_files
+from laborlake.sources.parquet import read_stored_table, read_year_folders
+from laborlake.sources.workbooks import list_workbook_files, open_workbook_files, scan_workbook_files, select_year_files
 from laborlake.storage import Lake
 
 log = logging.getLogger(__name__)
 
+HANDLED_FILES = {
+    "run_no": "int",
+    "source_file": "string",
+    "file_id": "bigint",
+    "modified_at": "timestamp",
+    "file_year": "int",
+    "verdict": "string",
+    "error": "string",
+    "zone_rows": "bigint",
+    "labor_force": "bigint",
+}
+QUARANTINED_ROWS = {"source_file": "string", "row_no": "int", "reason": "string", "cells": "array<string>"}
+QUARANTINED_LINES = {**CSV_LINES, "line_no": "bigint", "problem": "string"}
+
 
 class IncompleteLoadError(RuntimeError):
-    """A strict load met a rejected workbook or a year without an accepted one."""
+    """A strict load met a faulty workbook or sheet, or a year without an accepted workbook."""
 
 
 @dataclass(frozen=True)
@@ -89,7 +105,7 @@ def load_workbooks(
     """
     with open_load(select_year_files(files, first, last), layout) as load:
         report = LoadReport(
-            _tally_years(load.verdicts, year_range(first, last)),
+            _tally_years(load.verdicts(), year_range(first, last)),
             f"{lake.report('rejected_workbooks')}/years={first}-{last}",
         )
         if not report.is_complete:
@@ -101,7 +117,7 @@ def load_workbooks(
         emptied = [
             each.year for each in report.years if not each.row_count and (each.accepted_files or clear_missing_years)
         ]
-        write_yearly_parquet(load.accepted_rows().select(*RAW, F.col("file_year").alias(LOAD_YEAR)), lake.raw, emptied)
+        write_yearly_parquet(load.zone_rows(), lake.raw, emptied)
     return report
 
 
@@ -109,10 +125,73 @@ def ingest_workbooks(
     spark: SparkSession, landing: str, lake: Lake, first: int = FIRST_YEAR, last: int = LAST_YEAR, strict: bool = False
 ) -> LoadReport:
     """Load a range of years from a landing folder into the raw zone. Landed files are only read."""
-    files = scan_workbook_files(spark, landing, employment_name_glob(first, last))
+    files = scan_workbook_files(spark, landing, employment_name_pattern(first, last))
     return load_workbooks(files, lake, first, last, strict)
 
 
+def read_handled_files(spark: SparkSession, lake: Lake) -> DataFrame:
+    """What every run of :func:`ingest_new_workbooks` made of each new file, the rejected ones included."""
+    return read_stored_table(spark, lake.report("handled_workbooks"), HANDLED_FILES)
+
+
+def _stored_per_file(spark: SparkSession, lake: Lake, count: str, years: Sequence[int] | None = None) -> DataFrame:
+    sums = (F.try_sum(name).alias(name) for name in ("labor_force", "unemployed"))
+    return read_year_folders(spark, lake.raw, STORED_RAW, years).groupBy("source_file").agg(F.count("*").alias(count), *sums)
+
+
+def ingest_new_workbooks(spark: SparkSession, landing: str, lake: Lake) -> DataFrame:
+    """Load the workbooks that have landed or changed since the last run, whatever their year, and return its record.
+
+    An accepted file replaces the rows that its path supplied before, and a rejected one changes nothing.
+    Files are recorded only after their rows are stored, so a stopped run can simply be started again.
+    Unchanged files are not even opened, and a run that finds nothing new writes nothing to the lake.
+    """
+    century = FIRST_YEAR, FIRST_YEAR + 99
+    handled = read_handled_files(spark, lake)
+    current = handled.groupBy("source_file").agg(F.max_by("file_id", "run_no").alias("file_id"))
+    landed = list_workbook_files(spark, landing, employment_name_pattern(*century))
+    with storage.temporary_folder(spark) as folder:
+        new = materialize(select_year_files(landed, *century).join(current, FILE_KEY, "left_anti"), f"{folder}/new")
+        if not (years := distinct_years(new, "file_year")):
+            return literal_table(spark, [], HANDLED_FILES)
+        run_no = (handled.agg(F.max("run_no")).first()[0] or 0) + 1
+        with open_load(select_year_files(open_workbook_files(new, landing), *century)) as load:
+            accepted = load.verdicts().where(is_accepted()).select("source_file")
+            replace_keys(lake.raw, RAW_ZONE, accepted, load.zone_rows(), years)
+            record = load.verdicts().join(_stored_per_file(spark, lake, "zone_rows", years), "source_file", "left")
+            record = record.fillna({"zone_rows": 0}).select(list(HANDLED_FILES)[1:])
+            write_parquet(record, f"{lake.report('handled_workbooks')}/run_no={run_no}")
+    return read_handled_files(spark, lake).where(F.col("run_no") == run_no)
+
+
+def load_sheets(
+    sheets: DataFrame, lake: Lake, strict: bool = False, layout: EmploymentLayout = STANDARD_LAYOUT
+) -> DataFrame:
+    """Load the sound sheets into the raw zone, quarantine the data rows of the others, and account for every row.
+
+    Returns per sheet its width and verdict, the rows trimmed, loaded and quarantined, and the sums loaded,
+    all but the first three counted from what was written. A sheet that comes again replaces its earlier
+    rows; if it is faulty, it replaces only those in the quarantine. With ``strict``, a faulty sheet raises
+    :class:`IncompleteLoadError` before anything is written.
+    """
+    spark, quarantine = sheets.sparkSession, lake.quarantine("faulty_sheets")
+    verdicts = materialize(employment.judge_sheets(sheets, layout))
+    is_ok = F.col("verdict") == "ok"
+    if strict and (faulty := verdicts.where(~is_ok).orderBy("source_file").first()):
+        raise IncompleteLoadError(f"{faulty.source_file}: {faulty.verdict}")
+    rows = employment.clean_or_reject(sheets, verdicts, layout)
+    sound = rows.where(F.isnull("problem")).select(*RAW, "source_file", "row_no")
+    rejected = rows.where(F.isnotnull("problem")).drop(*RAW).toDF(*QUARANTINED_ROWS)
+    replace_keys(lake.raw, RAW_ZONE, verdicts.where(is_ok).select("source_file"), sound)
+    replace_keys(quarantine, QUARANTINED_ROWS, verdicts.select("source_file"), rejected)
+
+    loaded = _stored_per_file(spark, lake, "loaded_rows").withColumn("verdict", F.lit("ok"))
+    quarantined = read_stored_table(spark, quarantine, QUARANTINED_ROWS).groupBy("source_file").count()
+    account = verdicts.join(loaded, ["source_file", "verdict"], "left").join(quarantined, "source_file", "left")
+    counts = F.zeroifnull("loaded_rows").alias("loaded_rows"), F.zeroifnull("count").alias("quarantined_rows")
+    return materialize(account.select(*verdicts.columns, *counts, "labor_force", "unemployed"))
+
+
 def reload_year(sheets: DataFrame, lake: Lake, year: int, layout: EmploymentLayout = STANDARD_LAYOUT) -> None:
     """Replace one year of the raw zone by its reissued sheets, and touch no other year.
 
@@ -124,9 +203,9 @@ def reload_year(sheets: DataFrame, lake: Lake, year: int, layout: EmploymentLayo
         skipped = write_parquet(
             employment.faulty_sheets(parsed, year), f"{lake.report('skipped_sheets')}/{LOAD_YEAR}={year}"
         )
-        sound = employment.without_sheets(parsed.select("source_file", "row_no", *RAW), skipped)
+        sound = employment.without_sheets(parsed.select(*RAW, "source_file", "row_no"), skipped)
         write_parquet(sound.where(F.col("year").isNull()), f"{lake.quarantine('undated_rows')}/{LOAD_YEAR}={year}")
-        write_yearly_parquet(sound.where(F.col("year").isNotNull()).select(*RAW), lake.raw)
+        write_yearly_parquet(sound.where(F.col("year").isNotNull()), lake.raw)
 
 
 def clean_sheets_by_row(sheets: DataFrame, quarantine: str, layout: EmploymentLayout = STANDARD_LAYOUT) -> DataFrame:
@@ -137,19 +216,21 @@ def clean_sheets_by_row(sheets: DataFrame, quarantine: str, layout: EmploymentLa
 
 
 def load_csv_lines(lines: DataFrame, lake: Lake, years: Sequence[int] = ()) -> None:
-    """Replace years of the raw zone by the sound lines of CSV exports; quarantine all other lines.
+    """Load the sound lines of CSV exports into the raw zone, each under its own year; quarantine all other lines.
 
-    Every year that a sound line names is replaced. When loading only some years into a filled zone,
-    name them in ``years``, so that a stray line is quarantined instead of replacing its whole year.
+    In both places a file replaces only what the same file delivered before. With ``years``, lines of any
+    other year are quarantined too.
     """
     parsed = parse_csv_lines(lines)
     if years:
         is_stray = ~F.col("year").isin(list(years)).eqNullSafe(True)
         parsed = parsed.withColumn("problem", F.coalesce("problem", F.when(is_stray, "other_year")))
     with cached(parsed):
-        is_sound = F.col("problem").isNull()
-        write_parquet(parsed.where(~is_sound).select(*CSV_LINES, "problem"), lake.quarantine("csv_lines"))
-        write_yearly_parquet(parsed.where(is_sound).select(*RAW), lake.raw)
+        is_sound, delivered = F.col("problem").isNull(), lines.select("source_file").distinct()
+        faulty = parsed.where(~is_sound).select([F.col(name).cast(kind) for name, kind in QUARANTINED_LINES.items()])
+        sound = parsed.where(is_sound).select(*RAW, "source_file", F.col("line_no").try_cast("int").alias("row_no"))
+        replace_keys(lake.quarantine("csv_lines"), QUARANTINED_LINES, delivered, faulty)
+        replace_keys(lake.raw, RAW_ZONE, delivered, sound)
 
 
 def ingest_csv_exports(spark: SparkSession, exports: str, lake: Lake, years: Sequence[int] = ()) -> None:

@@ -6,13 +6,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlake.operators.county_years import has_key
+from laborlake.operators.county_years import has_key, one_per_year
 from laborlake.operators.number_types import to_canonical_types
-from laborlake.operators.revisions import REVISED_RAW, apply_revisions, latest_revisions
+from laborlake.operators.revisions import RELEASE_ORDER, REVISED_RAW, latest_revisions
 from laborlake.scaling.skew import mark_first_per_key
-from laborlake.schemas import KEY, LOAD_YEAR, RAW, STORED_RAW
-from laborlake.sinks.parquet import distinct_years, finish_rewrites, replace_all_years, rewrite_years, write_parquet
-from laborlake.sources.parquet import read_parquet_by_schema, read_year_folders, read_yearly_parquet
+from laborlake.schemas import KEY, LOAD_YEAR, RAW, RAW_ZONE, REVISIONS
+from laborlake.sinks.parquet import (
+    append_parquet,
+    clustered_by_year,
+    distinct_years,
+    replace_all_years,
+    replace_keys,
+    write_parquet,
+)
+from laborlake.sources.parquet import read_parquet_by_schema, read_stored_table, read_yearly_parquet
 from laborlake.storage import Lake
 
 # Of several rows for one county-year, the greatest by these columns is kept.
@@ -60,19 +67,28 @@ def unify_number_types(spark: SparkSession, patterns: Mapping[str, str], target:
     return read_yearly_parquet(spark, target, dict(unified.dtypes))
 
 
+def _quarantine_keyless(revisions: DataFrame, lake: Lake) -> None:
+    quarantine = lake.quarantine("keyless_revisions")
+    known = read_stored_table(revisions.sparkSession, quarantine, REVISIONS)
+    append_parquet(revisions.where(~has_key()).distinct().join(known, "revision_id", "left_anti"), quarantine)
+
+
 def upsert_revisions(revisions: DataFrame, lake: Lake) -> DataFrame:
     """Merge each key's latest revision into the raw zone, and return the whole zone.
 
-    ``revisions`` must hold all known revisions of the keys in it, since the zone does not remember
-    withdrawals. Only years with a revision are read and rewritten. Merging the same feed again, also
-    after a stop at any point, gives the same zone. Revisions without a key are quarantined.
+    The lake logs every revision that took over a key, withdrawals included, so one that arrives after
+    a newer one was merged changes nothing. Only years with a revision are read, and only files that hold
+    a revised key are written again. Merging the same feed again, also after a stop at any point, gives
+    the same zone. Revisions without a key are quarantined, each once.
     """
-    spark = revisions.sparkSession
-    finish_rewrites(spark, lake.raw)
-    write_parquet(revisions.where(~has_key()), lake.quarantine("keyless_revisions"))
+    spark, log = revisions.sparkSession, lake.report("merged_revisions")
+    _quarantine_keyless(revisions, lake)
     years = distinct_years(revisions.where(has_key()))
-    zone = read_year_folders(spark, lake.raw, STORED_RAW, years)
-    latest = latest_revisions(revisions, *(name for name in RAW if name not in KEY))
-    merged = apply_revisions(zone, latest).withColumn(LOAD_YEAR, F.coalesce(LOAD_YEAR, "year"))
-    rewrite_years(merged, lake.raw, years)
+    logged = read_stored_table(spark, log, {**REVISIONS, LOAD_YEAR: "int"}).where(F.col(LOAD_YEAR).isin(years))
+    in_force = one_per_year(logged.select(*KEY, F.struct(*RELEASE_ORDER).alias("in_force")))
+    offered = latest_revisions(revisions, *(name for name in RAW if name not in KEY)).join(in_force, KEY, "left")
+    # The log is written first, so a revision that it already names may still be missing from the zone.
+    is_due = F.isnull("in_force") | (F.struct(*RELEASE_ORDER) >= F.col("in_force"))
+    due = append_parquet(clustered_by_year(offered.where(is_due).drop("in_force")), log, [LOAD_YEAR])
+    replace_keys(lake.raw, RAW_ZONE, due.select(*KEY), due.where(~F.col("withdrawn")).select(*REVISED_RAW), years)
     return read_yearly_parquet(spark, lake.raw, REVISED_RAW)

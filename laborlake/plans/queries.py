@@ -1,12 +1,23 @@
 """The batch jobs, run from start to end on a snapshot. Each query returns what its job stored."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laborlake import snapshot, storage
+from laborlake.operators import revisions
 from laborlake.operators.employment import EmploymentLayout
-from laborlake.plans import backfill, exports, ingest, maintenance, publish
+from laborlake.operators.workbook_loads import is_accepted
+from laborlake.plans import backfill, consolidate, exports, ingest, maintenance, publish
 from laborlake.schemas import LAST_YEAR
 from laborlake.sources.parquet import read_yearly_parquet
+from laborlake.sources.workbooks import latest_versions
+
+PICKUP_TIMES = (datetime(2022, 7, 15, tzinfo=UTC), datetime(2022, 10, 15, tzinfo=UTC))
+VINTAGE = datetime(2023, 4, 15, 12, tzinfo=UTC)
 
 
 def ingest_workbooks_to_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,5 +122,42 @@ def deduplicate_county_years(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upsert_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole raw zone after the revision feed was merged into it."""
-    revisions = snapshot.read_table(spark, sf_dir, "employment_revisions")
-    return maintenance.upsert_revisions(revisions, snapshot.restore_lake(spark, sf_dir))
+    feed = snapshot.read_table(spark, sf_dir, "employment_revisions")
+    return maintenance.upsert_revisions(feed, snapshot.restore_lake(spark, sf_dir))
+
+
+def ingest_new_workbooks(spark: SparkSession, sf_dir: str, times: Sequence[datetime] = PICKUP_TIMES) -> DataFrame:
+    """What each run makes of the new workbooks, when the job runs at the given times and once after all have landed."""
+    lake, files, records = snapshot.new_lake(spark), snapshot.read_all_workbooks(spark, sf_dir), []
+    lands_before_run = sum(((F.col("modified_at") >= time).cast("int") for time in times), F.lit(1))
+    with storage.temporary_folder(spark) as landing:
+        for run_no in range(1, len(times) + 2):
+            snapshot.land_files(latest_versions(files.where(lands_before_run == run_no)), landing)
+            records.append(ingest.ingest_new_workbooks(spark, landing, lake).withColumn("run_no", F.lit(run_no)))
+    return reduce(DataFrame.union, records).select(
+        "run_no", "source_file", "file_year", is_accepted().alias("accepted"), "zone_rows", "labor_force"
+    )
+
+
+def load_sheets_or_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the sound employment sheets, quarantine the others, and show per sheet where its rows went."""
+    return ingest.load_sheets(snapshot.read_table(spark, sf_dir, "employment_sheets"), snapshot.new_lake(spark))
+
+
+def unpivot_population_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export all columns of the population sheets as one long table of counts."""
+    sheets = snapshot.read_table(spark, sf_dir, "population_sheets")
+    return exports.export_population_counts(sheets, storage.scratch_folder(spark, "export"))
+
+
+def panel_as_of(spark: SparkSession, sf_dir: str, instant: datetime = VINTAGE) -> DataFrame:
+    """The panel with only the revisions that had been received before an instant."""
+    feed = snapshot.read_table(spark, sf_dir, "employment_revisions")
+    return revisions.panel_as_of(snapshot.read_raw(spark, sf_dir), feed, instant)
+
+
+def consolidate_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the best row of each county-year from the raw zone, the CSV exports and the older raw files."""
+    raw, legacy = (snapshot.table_path(sf_dir, f"{origin}_employment") for origin in ("raw", "legacy"))
+    folder, table = snapshot.restore_csv_exports(spark, sf_dir), snapshot.new_table_name(spark, "county_employment")
+    return consolidate.consolidate_deliveries(spark, folder, snapshot.new_lake(spark), table, raw, legacy)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake import snapshot, storage
-from laborlake.quality import area_codes, blank_states, csv_lines, layouts, raw_zone, series, sheets, workbooks
+from laborlake.quality import area_codes, blank_states, csv_lines, layouts, population, raw_zone, series, sheets, workbooks
 from laborlake.schemas import FIGURES, KEY
 
 
@@ -39,13 +39,13 @@ def detect_sheet_layout(spark: SparkSession, sf_dir: str) -> DataFrame:
     employment, population = (
         snapshot.read_table(spark, sf_dir, f"{kind}_sheets") for kind in ("employment", "population")
     )
-    return layouts.detect_sheet_layouts(snapshot.on_all_cores(employment.unionByName(population)))
+    return layouts.detect_sheet_layouts(employment.unionByName(population))
 
 
 def clean_drifted_sheets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw rows of all employment sheets, read by their detected layout instead of fixed offsets."""
     rows = snapshot.read_table(spark, sf_dir, "employment_sheets")
-    return layouts.clean_by_detected_layout(rows, layouts.detect_sheet_layouts(snapshot.on_all_cores(rows)))
+    return layouts.clean_by_detected_layout(rows, layouts.detect_sheet_layouts(rows))
 
 
 def report_malformed_csv_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,9 +55,7 @@ def report_malformed_csv_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def infer_csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type that each column of each export would be given, and the leading zeros at stake."""
-    return csv_lines.infer_column_types(
-        snapshot.on_all_cores(snapshot.read_table(spark, sf_dir, "employment_csv_lines"))
-    )
+    return csv_lines.infer_column_types(snapshot.read_table(spark, sf_dir, "employment_csv_lines"))
 
 
 def find_repeated_county_years(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,3 +112,8 @@ def interpolate_missing_years(spark: SparkSession, sf_dir: str) -> DataFrame:
 def flag_labor_force_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Single years in which a county's labor force jumps and falls back."""
     return series.labor_force_spikes(snapshot.read_raw(spark, sf_dir))
+
+
+def check_population_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each population sheet's areas, summed column by column, against the total row that cleaning drops."""
+    return population.check_population_totals(snapshot.read_table(spark, sf_dir, "population_sheets"))

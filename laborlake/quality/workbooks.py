@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.operators.employment import STANDARD_LAYOUT, EmploymentLayout
-from laborlake.operators.workbook_loads import assess_workbooks, parse_workbooks
+from laborlake.operators.workbook_loads import decode_load
 from laborlake.scaling.reuse import materialize
 from laborlake.scaling.skew import salted_join
 from laborlake.schemas import FIRST_YEAR, LAST_YEAR
@@ -15,7 +15,7 @@ def validate_workbooks(
     files: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR, layout: EmploymentLayout = STANDARD_LAYOUT
 ) -> DataFrame:
     """The verdict that a load would give each employment workbook of the range. Nothing is written."""
-    verdicts = assess_workbooks(parse_workbooks(select_year_files(files, first, last), layout))
+    verdicts = decode_load(select_year_files(files, first, last), layout).verdicts()
     return verdicts.select("file_id", "source_file", "file_year", "verdict", "data_rows", "unreported_cells")
 
 

@@ -37,9 +37,10 @@ SHEET_FIELDS: Schema = {
 
 RAW: Schema = {**SHEET_FIELDS, "fips": "string"}
 
-# Raw rows that came from a feed also say from where. A job that rewrites a year keeps all of this.
+# Raw rows also say which file or revision supplied them, so that a later delivery can replace exactly those.
 WORKBOOK_ORIGIN: Schema = {"source_file": "string", "row_no": "int", "file_id": "bigint"}
 STORED_RAW: Schema = {**RAW, **WORKBOOK_ORIGIN, "revision_id": "bigint"}
+RAW_ZONE: Schema = {**STORED_RAW, LOAD_YEAR: "int"}
 
 # The yearly CSV exports declare 32-bit figures and spell the series code in capitals.
 DECLARED_CSV: Schema = {**RAW, **dict.fromkeys(COUNTS, "int"), "unemployment_rate": "float"}
@@ -81,4 +82,4 @@ REVISIONS: Schema = {
 
 def ddl(schema: Schema) -> str:
     """Spell a schema the way Spark's readers take it."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in schema.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {sql_type}" for name, sql_type in schema.items())

@@ -2,43 +2,46 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake import storage
 from laborlake.scaling.reuse import literal_table
 from laborlake.schemas import ddl
+from laborlake.session import setting
 from laborlake.sources.parquet import detect_schema
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _REPORT = dict.fromkeys(["row_count", "files_before", "files_after"], "bigint")
+# With this on, Spark would run all partitions that become a single file in one and the same task.
+_MERGE_UNION_TASKS = "spark.sql.unionOutputPartitioning"
+
+
+def _row_hash(scan: DataFrame) -> Column:
+    """A hash skips nulls, so their places are hashed too. Maps cannot be hashed as they are."""
+    values = [F.col(f"`{name}`").cast("string" if "map<" in kind else kind) for name, kind in scan.dtypes]
+    return F.hash(*values, *map(F.isnull, values))
 
 
 def _inventory(scan: DataFrame, partition_by: Sequence[str]) -> dict[tuple, Row]:
-    """The ``rows``, ``files`` and ``bytes`` of each partition folder. No column is read for this."""
-    files = scan.groupBy(*partition_by, "_metadata.file_path", "_metadata.file_size").count()
+    """The ``rows``, their ``checksum``, the ``files`` and the ``bytes`` of each partition folder."""
+    files = scan.groupBy(*partition_by, F.xxhash64("_metadata.file_path"), "_metadata.file_size").agg(
+        F.count("*").alias("rows"), F.sum(_row_hash(scan)).alias("checksum")
+    )
     folders = files.groupBy(*partition_by).agg(
-        F.sum("count").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("checksum").cast("decimal(28)")).alias("checksum"),
+        F.count("*").alias("files"),
+        F.sum("file_size").alias("bytes"),
     )
     return {tuple(row[name] for name in partition_by): row for row in folders.collect() if row.files}
 
 
-def _one_task_per_file(scan: DataFrame, partition_by: Sequence[str], file_counts: dict[tuple, int]) -> DataFrame:
-    """Give each partition its own run of tasks and deal its rows evenly among them."""
-    plan, task_count = [], 0
-    for partition, file_count in file_counts.items():
-        plan.append((*partition, task_count, file_count))
-        task_count += file_count
-    if partition_by:
-        keys = {f"_{name}": dict(scan.dtypes)[name] for name in partition_by}
-        tasks = literal_table(scan.sparkSession, plan, {**keys, "_first_task": "int", "_files": "int"})
-        rows = scan.join(tasks, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in partition_by])
-    else:
-        rows = scan.withColumns({"_first_task": F.lit(0), "_files": F.lit(task_count)})
-    task = F.col("_first_task") + F.pmod(F.hash("_metadata.file_size", "_metadata.row_index"), "_files")
-    return rows.select(*scan.columns, task.alias("_task")).repartitionById(max(task_count, 1), "_task").drop("_task")
+def _partition(scan: DataFrame, partition_by: Sequence[str], values: tuple) -> DataFrame:
+    return reduce(DataFrame.where, (F.col(name).eqNullSafe(value) for name, value in zip(partition_by, values)), scan)
 
 
 def compact_parquet(
@@ -49,10 +52,12 @@ def compact_parquet(
     file_bytes: int = TARGET_FILE_BYTES,
     files: int | None = None,
 ) -> DataFrame:
-    """Copy a dataset into files of about ``file_bytes``, or into ``files`` files per partition.
+    """Copy a dataset, with the columns of all its files, into files of about ``file_bytes``.
 
-    The source stays as it is. Fails if the row counts of the two folders differ. Returns
-    ``row_count``, ``files_before`` and ``files_after`` per partition.
+    Each task packs several small files of one partition, so no row is shuffled. Only asking for exactly
+    so many ``files`` per partition takes a shuffle. The source stays as it is. Fails if the row counts or the
+    sums of row hashes of the two folders differ. Returns ``row_count``, ``files_before`` and ``files_after``
+    per partition.
     """
     outer, inner = sorted(f"{storage.to_uri(spark, path)}/" for path in (source, target))
     if inner.startswith(outer):
@@ -60,12 +65,18 @@ def compact_parquet(
     schema = detect_schema(spark, source)
     scan = spark.read.schema(ddl(schema)).parquet(source)
     before = _inventory(scan, partition_by)
-    file_counts = {key: files or math.ceil(found.bytes / file_bytes) for key, found in before.items()}
-    writer = _one_task_per_file(scan, partition_by, file_counts).write.option("partitionOverwriteMode", "static")
-    writer.parquet(target, mode="overwrite", partitionBy=list(partition_by))
+
+    def packed(key: tuple) -> DataFrame:
+        rows = _partition(scan, partition_by, key)
+        return rows.repartition(files) if files else rows.coalesce(math.ceil(before[key].bytes / file_bytes))
+
+    with setting(spark, _MERGE_UNION_TASKS, False):
+        writer = reduce(DataFrame.union, list(map(packed, before)) or [scan]).write
+        writer.option("partitionOverwriteMode", "static").parquet(target, "overwrite", list(partition_by))
 
     after = _inventory(spark.read.schema(ddl(schema)).parquet(target), partition_by)
-    if {key: found.rows for key, found in after.items()} != {key: found.rows for key, found in before.items()}:
-        raise RuntimeError(f"{target} does not hold as many rows as {source}")
+    contents = [{key: (found.rows, found.checksum) for key, found in side.items()} for side in (before, after)]
+    if contents[0] != contents[1]:
+        raise RuntimeError(f"{target} does not hold the same rows as {source}")
     report = [(*key, found.rows, before[key].files, found.files) for key, found in after.items()]
     return literal_table(spark, report, {**{name: schema[name] for name in partition_by}, **_REPORT})

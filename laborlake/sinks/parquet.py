@@ -1,17 +1,22 @@
-"""Writing Parquet datasets, whole or one year at a time."""
+"""Writing Parquet datasets: whole, one year at a time, or only the rows with certain keys."""
 
+import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake import storage
-from laborlake.schemas import LOAD_YEAR
+from laborlake.scaling.reuse import store_lookup
+from laborlake.schemas import LOAD_YEAR, Schema, ddl
+from laborlake.sources.task_files import move_files
 
 # Readers of a dataset skip names that start with an underscore.
+REPLACED = "_replaced"
 _JOURNAL = "_rewrites"
 _NULL_YEAR = "__HIVE_DEFAULT_PARTITION__"
-_MIN_FILE_ROWS = 1_000_000
+# Files are told apart by a hash of this many values, so that a scan can skip the untouched ones without a list.
+_FILE_HASHES = 4_096
 
 
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options) -> None:
@@ -25,49 +30,47 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``rows`` to a log in a folder of their own, so that a stopped write harms no other, and return a scan of them."""
+    return write_parquet(rows, f"{path}/entry=e{uuid.uuid4().hex}", partition_by)
+
+
 def _with_load_year(rows: DataFrame) -> DataFrame:
     return rows if LOAD_YEAR in rows.columns else rows.withColumn(LOAD_YEAR, F.col("year"))
 
 
-def _clustered_by_year(rows: DataFrame) -> DataFrame:
-    """Rebalancing gives a small year one file and splits a large year over many tasks."""
+def clustered_by_year(rows: DataFrame) -> DataFrame:
+    """``rows`` with their ``load_year``, arranged so that a small year is one file and a large one is split over tasks."""
     return _with_load_year(rows).hint("rebalance", LOAD_YEAR)
 
 
-def gather_years(scan: DataFrame, column: str = "year", check_from_bytes: int = 1024**3) -> DataFrame:
-    """Arrange stored or cached rows so that writing them by year gives few files; shuffle only if needed.
+def gather_years(scan: DataFrame) -> DataFrame:
+    """Arrange stored rows so that writing them by year gives few files.
 
-    Large yearly files already give each task one year. Whether that is so is checked on the year
-    ``column`` alone; a small scan is shuffled faster than it is checked.
+    A look at the year column tells whether each task reads about one year already; then nothing is shuffled.
     """
-    if storage.estimated_bytes(scan) >= check_from_bytes:
-        files = scan.select(F.spark_partition_id().alias("task"), column).groupBy("task", column).count()
-        tolerated = 2 * F.count_distinct(column) + F.sum("count") / _MIN_FILE_ROWS
-        if files.agg(F.count("*") <= tolerated).first()[0]:
-            return scan
-    return scan.hint("rebalance", column)
+    files = scan.select(F.spark_partition_id().alias("task"), "year").distinct()
+    is_gathered = files.agg(F.count("*") <= 2 * F.count_distinct("task")).first()[0]
+    return scan if is_gathered else scan.hint("rebalance", "year")
 
 
 def _year_folder(path: str, year: int | str) -> str:
     return f"{path}/{LOAD_YEAR}={year}"
 
 
-def _empty_years(like: DataFrame, path: str, years: Collection[int | str]) -> None:
+def _empty_years(like: DataFrame, path: str, years: Collection[int]) -> None:
     """An overwrite by year passes over the years without rows, so these get an empty file."""
     for year in years:
         if storage.exists(like.sparkSession, _year_folder(path, year)):
             write_parquet(like.drop(LOAD_YEAR).limit(0), _year_folder(path, year))
 
 
-def replace_all_years(rows: DataFrame, path: str, file_rows: int | None = None) -> None:
+def replace_all_years(rows: DataFrame, path: str, rearrange: bool = True) -> None:
     """Replace a whole dataset by ``rows``, with one folder per year.
 
-    With ``file_rows`` there is no shuffle: each task cuts its own rows into files of at most that many.
+    Without ``rearrange`` there is no shuffle, and each task writes a file for each of its years.
     """
-    if file_rows:
-        _overwrite(_with_load_year(rows), path, [LOAD_YEAR], "static", maxRecordsPerFile=file_rows)
-    else:
-        _overwrite(gather_years(_with_load_year(rows), LOAD_YEAR), path, [LOAD_YEAR], "static")
+    _overwrite(clustered_by_year(rows) if rearrange else _with_load_year(rows), path, [LOAD_YEAR], "static")
     if not any(name.startswith(LOAD_YEAR) for name in storage.children(rows.sparkSession, path)):
         # Even a dataset without rows needs one file, from which readers can take its schema.
         write_parquet(rows.drop(LOAD_YEAR).limit(0), _year_folder(path, _NULL_YEAR))
@@ -77,60 +80,71 @@ def write_yearly_parquet(rows: DataFrame, path: str, emptied_years: Collection[i
     """Replace the years that ``rows`` holds and leave the files of all other years untouched.
 
     Rows are filed under their ``load_year`` if they have that column, else under their ``year``.
-    ``emptied_years`` are replaced by nothing. If ``rows`` reads ``path``, use :func:`rewrite_years`.
+    ``emptied_years`` are replaced by nothing. If ``rows`` reads ``path``, use :func:`replace_keys`.
     """
     finish_rewrites(rows.sparkSession, path)
     _empty_years(rows, path, emptied_years)
-    _overwrite(gather_years(_with_load_year(rows), LOAD_YEAR), path, [LOAD_YEAR], "dynamic")
+    _overwrite(clustered_by_year(rows), path, [LOAD_YEAR], "dynamic")
 
 
-def append_to_years(rows: DataFrame, path: str) -> None:
-    """Add ``rows`` to their years as new files.
+def _file(partition_by: Sequence[str]) -> Column:
+    """The path of a row's file within its dataset."""
+    encoded = F.substring_index("_metadata.file_path", "/", -1 - len(partition_by))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
-    Spark's own append would also commit whatever a killed job left in the dataset's temporary
-    folder, so the files are written apart and then moved in.
-    """
-    spark = rows.sparkSession
-    with storage.temporary_folder(spark, f"{path}/{_JOURNAL}") as entry:
-        staged = f"{entry}/rows"
-        _overwrite(_clustered_by_year(rows), staged, [LOAD_YEAR], "static")
-        for year_folder in (name for name in storage.children(spark, staged) if name.startswith(LOAD_YEAR)):
-            for name in storage.children(spark, f"{staged}/{year_folder}"):
-                storage.move(spark, f"{staged}/{year_folder}/{name}", f"{path}/{year_folder}/{name}")
 
+def replace_keys(
+    path: str, schema: Schema, keys: DataFrame, fresh: DataFrame, years: Collection[int] | None = None
+) -> None:
+    """Make ``fresh`` a dataset's only rows with any of the ``keys``. Doing so again gives the same rows.
 
-def rewrite_years(rows: DataFrame, path: str, years: Collection[int]) -> None:
-    """Replace ``years`` by ``rows``, which may be computed from those very years.
+    The dataset has the columns of ``schema``, and is stored by year if ``load_year`` is among them. If the keys
+    can occur only in certain ``years``, no other is read. Only the files that hold one of the keys are written
+    again, once and without a shuffle of their rows as long as the keys fit a broadcast.
 
-    Spark swaps year folders one by one, and a stop in between would lose the only copy of a year.
-    So the new rows are first stored in a journal inside the dataset. Call :func:`finish_rewrites`
-    before reading the rows to rewrite; it completes a swap that an earlier run left unfinished.
+    New files are first completed in a journal inside the dataset, so a stop loses nothing: the next call, or
+    :func:`finish_rewrites`, completes the exchange. The old files are kept below ``REPLACED``.
     """
-    if not years:
+    spark, partition_by = fresh.sparkSession, [LOAD_YEAR] if LOAD_YEAR in schema else []
+    fresh = clustered_by_year(fresh) if partition_by else fresh
+    if not storage.exists(spark, path):
+        _overwrite(fresh, path, partition_by, "static")
         return
-    spark = rows.sparkSession
+    finish_rewrites(spark, path)
+    stored = spark.read.schema(ddl(schema)).parquet(path).withColumn("_file", _file(partition_by))
+    if years is not None:
+        stored = stored.where(F.col(LOAD_YEAR).isin(list(years)))
     with storage.temporary_folder(spark, f"{path}/{_JOURNAL}") as entry:
-        staged = write_parquet(_clustered_by_year(rows), f"{entry}/rows")
-        for year in set(years) - set(distinct_years(staged, LOAD_YEAR)):
-            storage.touch(spark, f"{entry}/emptied/{year}")
+        keys = store_lookup(keys, f"{entry}/keys")
+        old = store_lookup(stored.join(keys, keys.columns, "left_semi").select("_file").distinct(), f"{entry}/old")
+        file_hash = F.pmod(F.hash("_file"), F.lit(_FILE_HASHES))
+        if hashes := [value for (value,) in old.select(file_hash).distinct().collect()]:
+            touched = stored.where(file_hash.isin(hashes)).join(old, "_file", "left_semi").drop("_file")
+            fresh = touched.join(keys, keys.columns, "left_anti").unionByName(fresh, allowMissingColumns=True)
+        _overwrite(fresh.select([name for name in schema if name in fresh.columns]), f"{entry}/rows", partition_by, "static")
+        written = spark.read.schema(ddl(schema)).parquet(f"{entry}/rows")
+        write_parquet(written.select(_file(partition_by).alias("_file")).distinct(), f"{entry}/new")
         storage.touch(spark, f"{entry}/ready")
-        _swap_in(staged, path, entry)
+        _swap_in(spark, path, entry.rpartition("/")[2])
+
+
+def _swap_in(spark: SparkSession, path: str, name: str) -> None:
+    entry = f"{_JOURNAL}/{name}"
 
+    def moves(listing: str, source: str, target: str) -> DataFrame:
+        files = spark.read.schema("_file string").parquet(f"{path}/{entry}/{listing}")
+        return files.select(F.concat(F.lit(source), "_file").alias("source"), F.concat(F.lit(target), "_file").alias("target"))
 
-def _swap_in(staged: DataFrame, path: str, entry: str) -> None:
-    spark = staged.sparkSession
-    _overwrite(staged, path, [LOAD_YEAR], "dynamic")
-    _empty_years(staged, path, storage.children(spark, f"{entry}/emptied"))
-    storage.touch(spark, f"{entry}/done")
+    move_files(moves("old", "", f"{REPLACED}/{name}/").union(moves("new", f"{entry}/rows/", "")), path)
+    storage.touch(spark, f"{path}/{entry}/done")
 
 
 def finish_rewrites(spark: SparkSession, path: str) -> None:
-    """Complete a :func:`rewrite_years` that stopped after its new rows were safely stored."""
+    """Complete a :func:`replace_keys` that stopped after its new files were safely stored."""
     for name in storage.children(spark, f"{path}/{_JOURNAL}"):
-        entry = f"{path}/{_JOURNAL}/{name}"
-        present = storage.children(spark, entry)
+        present = storage.children(spark, f"{path}/{_JOURNAL}/{name}")
         if "ready" in present and "done" not in present:
-            _swap_in(spark.read.parquet(f"{entry}/rows"), path, entry)
+            _swap_in(spark, path, name)
 
 
 def distinct_years(rows: DataFrame, column: str = "year") -> list[int]:

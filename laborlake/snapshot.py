@@ -7,13 +7,14 @@ its query first restores the archived rows, unchanged, to a scratch folder and r
 import posixpath
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake import schemas, storage
+from laborlake.functions.file_names import storable_path
+from laborlake.scaling.reuse import store_lookup
 from laborlake.session import shuffle_width
 from laborlake.sinks.parquet import replace_all_years
 from laborlake.sources.task_files import open_file_system
@@ -30,14 +31,8 @@ TABLES = {
     "employment_csv_lines": schemas.CSV_LINES,
 }
 
-# By default Spark makes no split smaller than this, however many cores are idle.
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
-_MIN_WRITERS = 3
-_SMALL_FILE_ROWS = 25_000
-_LARGE_FILE_ROWS = 10_000_000
-
-# A Unicode noncharacter. With it as the separator, the CSV writer passes whole lines through.
-_UNUSED_CHARACTER = chr(0xFFFF)
+_MIN_FRAGMENTS = 3
+_EXPORT_STRETCH_LINES = 100_000
 
 
 def table_path(snapshot: str, name: str) -> str:
@@ -55,19 +50,9 @@ def read_raw(spark: SparkSession, snapshot: str) -> DataFrame:
     return read_table(spark, snapshot, "raw_employment")
 
 
-def _has_fewer_splits(scan: DataFrame, tasks: int) -> bool:
-    return storage.estimated_bytes(scan) < tasks * _MIN_SPLIT_BYTES
-
-
-def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores before costly work. A large one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if _has_fewer_splits(scan, cores) else scan
-
-
 def read_all_workbooks(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Every archived version of every landed file, ready for decoding."""
-    return on_all_cores(read_table(spark, snapshot, "workbook_files"), "file_id")
+    """Every archived version of every landed file, spread over all tasks, as decoding costs far more than a shuffle."""
+    return read_table(spark, snapshot, "workbook_files").repartition(shuffle_width(spark), "file_id")
 
 
 def read_current_workbooks(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -90,69 +75,64 @@ def new_table_name(spark: SparkSession, name: str) -> str:
 
 
 def restore_lake(spark: SparkSession, snapshot: str) -> Lake:
-    """A scratch lake whose raw zone holds the archived raw rows. A large archive is copied without a shuffle."""
-    lake, raw = new_lake(spark), read_raw(spark, snapshot)
-    replace_all_years(raw, lake.raw, None if _has_fewer_splits(raw, _MIN_WRITERS) else _LARGE_FILE_ROWS)
+    """A scratch lake whose raw zone holds the archived raw rows."""
+    lake = new_lake(spark)
+    replace_all_years(read_raw(spark, snapshot), lake.raw)
     return lake
 
 
 def restore_fragmented_zone(spark: SparkSession, snapshot: str, zone: str) -> None:
-    """Write a raw zone as many small loads leave it, with several small files in each year."""
-    raw = read_raw(spark, snapshot)
-    rows = raw.repartition(_MIN_WRITERS) if _has_fewer_splits(raw, _MIN_WRITERS) else raw
-    replace_all_years(rows, zone, _SMALL_FILE_ROWS)
-
-
-def _safe_name(name: str) -> str:
-    """Escape a path segment so that it neither leaves its folder nor is hidden from Spark."""
-    escaped = quote(name, safe=" ()$")
-    return f"%{escaped}" if escaped[:1] in ("", ".", "_") else escaped
+    """Write a raw zone as many small loads leave it, with several files in each year."""
+    tasks = shuffle_width(spark)
+    fragment = F.col("_metadata.row_index") % max(_MIN_FRAGMENTS, tasks // 4)
+    # The fragments of a year go to neighboring tasks, so that no two of them end up in one file.
+    task = F.pmod(F.hash("year") + fragment, F.lit(tasks)).cast("int")
+    rows = read_raw(spark, snapshot).withColumn("task", task).repartitionById(tasks, "task").drop("task")
+    replace_all_years(rows, zone, rearrange=False)
 
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, folder = open_file_system(folder_uri)
     for batch in batches:
         for source_file, content in zip(batch["source_file"].to_pylist(), batch["content"]):
-            path = posixpath.join(folder, *map(_safe_name, source_file.split("/")))
+            path = f"{folder}/{storable_path(source_file)}"
             file_system.create_dir(posixpath.dirname(path))
             with file_system.open_output_stream(path, compression=None) as stream:
                 stream.write(content.as_py())
         yield batch.select(["source_file"])
 
 
-def restore_landing_folder(spark: SparkSession, snapshot: str, folder: str) -> None:
-    """Fill a landing folder with the newest version of each archived file. The tasks write the files."""
-    files = read_current_workbooks(spark, snapshot).select("source_file", "content")
-    written = files.mapInArrow(partial(_write_files, storage.to_uri(spark, folder)), "source_file string")
-    written.write.save(format="noop", mode="append")
+def land_files(files: DataFrame, folder: str) -> None:
+    """Let archived versions, one per path, land in a folder under their own names. The tasks write the files."""
+    spark = files.sparkSession
+    write = partial(_write_files, storage.to_uri(spark, folder))
+    files.select("source_file", "content").mapInArrow(write, "source_file string").write.save(format="noop", mode="append")
     storage.touch(spark, f"{folder}/_SUCCESS")
 
 
+def restore_landing_folder(spark: SparkSession, snapshot: str, folder: str) -> None:
+    """Fill a landing folder with the newest version of each archived file."""
+    land_files(read_current_workbooks(spark, snapshot), folder)
+
+
 def restore_csv_exports(spark: SparkSession, snapshot: str) -> str:
-    """A scratch folder of CSV files that hold the archived lines verbatim, below the usual header.
+    """A scratch folder of CSV files that hold the archived lines verbatim, each below its own file's header.
 
-    Lines are not regrouped by their original file, so a huge export is no burden on one task.
+    Small exports with the same header share a file, and a huge one is spread over several.
     """
-    folder = storage.scratch_folder(spark, "exports")
-    lines = read_table(spark, snapshot, "employment_csv_lines").where(F.col("line_no") > 1)
-    lines.select(F.col("line_text").alias(",".join(schemas.CSV_HEADER))).write.csv(
-        folder,
-        header=True,
-        sep=_UNUSED_CHARACTER,
-        quote="",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    folder, tasks = storage.scratch_folder(spark, "exports"), shuffle_width(spark)
+    archived = read_table(spark, snapshot, "employment_csv_lines")
+    headers = store_lookup(archived.where("line_no = 1").select("source_file", F.col("line_text").alias("header")))
+    stretch = F.hash("source_file", F.floor(F.col("line_no") / _EXPORT_STRETCH_LINES))
+    placed = archived.join(headers, "source_file", "left").fillna({"header": ""})
+    placed = placed.withColumns({"task": F.pmod(stretch, F.lit(tasks)), "variant": F.xxhash64("header")})
+    tops = placed.select("task", "variant", F.col("header").alias("line_text")).distinct()
+    lines = placed.where("line_no > 1").drop("header").unionByName(tops, allowMissingColumns=True)
+    ordered = lines.repartitionById(tasks, "task").sortWithinPartitions("variant", "source_file", "line_no")
+    ordered.select("variant", "line_text").write.option("maxRecordsPerFile", 0).partitionBy("variant").text(folder)
     return folder
 
 
-def state_partitions(spark: SparkSession, snapshot: str, name: str) -> int:
-    """The number of state stores for a stream of this table: one per core, unless it is large."""
-    cores = spark.sparkContext.defaultParallelism
-    return cores if _has_fewer_splits(read_table(spark, snapshot, name), cores) else shuffle_width(spark)
-
-
 def replay_table(spark: SparkSession, snapshot: str, name: str, folder: str, deliveries: int) -> Iterator[str]:
     """Let a table's rows arrive in an inbox below ``folder`` in several deliveries, in no particular order.
 

@@ -1,17 +1,19 @@
 """Reading Parquet by pattern, by year, and across files whose types disagree."""
 
-from collections import defaultdict
 from collections.abc import Collection, Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from laborlake import storage
-from laborlake.scaling.reuse import literal_table
+from laborlake.scaling.reuse import literal_table, materialize
 from laborlake.schemas import LOAD_YEAR, RAW, Schema, ddl
+from laborlake.session import shuffle_width
 from laborlake.sources.task_files import open_file_system
 
 
@@ -21,9 +23,10 @@ def read_parquet_glob(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def detect_schema(spark: SparkSession, path: str) -> Schema:
-    """The columns of a Parquet folder, from a file's footer and the names of its partition folders."""
+    """The columns of a Parquet folder: those in any file's footer, and the names of its partition folders."""
+    found = spark.read.parquet(path, mergeSchema=True).dtypes
     # A year column whose only folder is the null one has no type of its own.
-    return {name: "int" if sql_type == "void" else sql_type for name, sql_type in spark.read.parquet(path).dtypes}
+    return {name: "int" if sql_type == "void" else sql_type for name, sql_type in found}
 
 
 def read_stored_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -49,29 +52,42 @@ def read_yearly_parquet(spark: SparkSession, path: str, schema: Schema = RAW) ->
     return read_year_folders(spark, path, schema).select(*schema)
 
 
-def _footer_schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        schemas = []
-        for uri in batch["uri"].to_pylist():
-            file_system, path = open_file_system(quote(uri, safe="%/:@"))
-            schemas.append(str([(field.name, field.type) for field in pq.read_schema(path, filesystem=file_system)]))
-        yield batch.append_column("types", pa.array(schemas, pa.string()))
+def _open(uri: str) -> pq.ParquetFile:
+    file_system, path = open_file_system(quote(uri, safe="%/:@"))
+    return pq.ParquetFile(path, filesystem=file_system)
+
+
+def _list_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+        with _open(uri) as file:
+            types = pa.schema([(field.name, field.type) for field in file.schema_arrow]).serialize().to_pybytes()
+            groups = [{"uri": uri, "types": types, "row_group": group} for group in range(file.num_row_groups)]
+        yield pa.RecordBatch.from_pylist(groups)
+
+
+def _read_row_groups(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in (group for batch in batches for group in batch.to_pylist()):
+        with _open(group["uri"]) as file:
+            yield from (rows.cast(schema) for rows in file.iter_batches(row_groups=[group["row_group"]]))
 
 
 def read_parquet_by_schema(spark: SparkSession, pattern: str) -> list[DataFrame]:
-    """One scan for each distinct schema among the matching files.
+    """One DataFrame for each distinct schema among the matching files.
 
-    Spark cannot merge a bigint column with a double one, so tasks read the footers first. What
-    comes back from them is a fingerprint for each file that Spark has already listed.
+    Tasks read the footers, and only the distinct schemas are collected. Spark's own reader cannot pass
+    over a file whose types differ, so where they do, tasks also read the rows, a row group at a time.
     """
     scan = read_parquet_glob(spark, pattern)
-    files = storage.listed_files(scan)
-    if len(files.take(2)) == 1:
-        return [scan]
-    footers = files.mapInArrow(_footer_schemas, "uri string, types string")
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    literal_path = F.regexp_replace(path, r"[\\*?\[\]{}]", r"\\$0")
-    groups = defaultdict(list)
-    for fingerprint, member in footers.select(F.xxhash64("types"), literal_path).collect():
-        groups[fingerprint].append(member)
-    return [spark.read.option("recursiveFileLookup", True).parquet(*members) for members in groups.values()]
+    files = scan.select(F.col("_metadata.file_path").alias("uri")).distinct().repartition(shuffle_width(spark), "uri")
+    groups = materialize(files.mapInArrow(_list_row_groups, "uri string, types binary, row_group bigint"))
+    distinct = sorted(bytes(row.types) for row in groups.select("types").distinct().collect())
+    schemas = [from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(types))) for types in distinct]
+    if len(schemas) <= 1:
+        return [spark.read.schema(schema).parquet(pattern) for schema in schemas] or [scan]
+    return [
+        groups.where(F.col("types") == types)
+        .select("uri", "row_group")
+        .repartition(shuffle_width(spark), "uri", "row_group")
+        .mapInArrow(partial(_read_row_groups, to_arrow_schema(schema)), schema)
+        for types, schema in zip(distinct, schemas)
+    ]

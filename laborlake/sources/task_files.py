@@ -1,10 +1,99 @@
-"""File access from inside Python tasks, where Hadoop's connectors are out of reach."""
+"""Listing, reading and moving files in tasks, so that no list of files is ever held in one place.
 
+Python tasks cannot reach Hadoop's connectors and use Arrow's file systems instead.
+"""
+
+import posixpath
 import re
+from collections import deque
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from laborlake import storage
+from laborlake.scaling.reuse import literal_table, materialize
+from laborlake.session import shuffle_width
+
+# Having seen this many entries, a task leaves its unvisited folders to the tasks of the next pass.
+ENTRIES_PER_TASK = 10_000
+
+_LISTING = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
 
 
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a percent-encoded Hadoop URI."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    file_system, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return file_system, path.rstrip("/")
+
+
+def _walk(uri: str, names: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matching files below the given folders. A row without a size is a folder that is still to be visited."""
+    file_system, root = open_file_system(uri)
+    for batch in batches:
+        waiting, owed = deque(batch["path"].to_pylist()), len(batch)
+        while waiting and (owed > 0 or budget > 0):
+            entries = file_system.get_file_info(fs.FileSelector(f"{root}/{waiting.popleft()}".rstrip("/")))
+            owed, budget = owed - 1, budget - len(entries)
+            waiting += [entry.path[len(root) + 1 :] for entry in entries if entry.type == fs.FileType.Directory]
+            files = [
+                {"path": entry.path[len(root) + 1 :], "size_bytes": entry.size, "modified_at": entry.mtime}
+                for entry in entries
+                if entry.is_file and re.fullmatch(names, entry.base_name, re.DOTALL)
+            ]
+            yield pa.RecordBatch.from_pylist(files, _LISTING)
+        yield pa.RecordBatch.from_pylist([{"path": folder} for folder in waiting], _LISTING)
+
+
+def list_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    """``path`` (relative), ``size_bytes`` and ``modified_at`` of the files at any depth whose name matches a regex.
+
+    Unlike Spark's own listing, this shows empty files and paths that start with a dot or an underscore.
+    """
+    walk = partial(_walk, storage.to_uri(spark, folder), names, ENTRIES_PER_TASK)
+    waiting, files = literal_table(spark, [("",)], {"path": "string"}), None
+    while True:
+        found = materialize(waiting.mapInArrow(walk, "path string, size_bytes bigint, modified_at timestamp"))
+        files = found if files is None else files.union(found)
+        waiting = found.where(F.isnull("size_bytes"))
+        if waiting.isEmpty():
+            return files.where(F.isnotnull("size_bytes"))
+        waiting = waiting.repartition(shuffle_width(spark), "path")
+
+
+def file_content(spark: SparkSession, folder: str, path: Column) -> Column:
+    """The bytes of the file at a ``path`` within ``folder``. Only files whose rows pass all filters are opened."""
+    uri = storage.to_uri(spark, folder)
+
+    def read(paths: pa.Array) -> pa.Array:
+        file_system, root = open_file_system(uri)
+        contents = []
+        for name in paths.to_pylist():
+            with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                contents.append(stream.read())
+        return pa.array(contents, pa.binary())
+
+    return F.arrow_udf(read, "binary")(path)
+
+
+def move_files(moves: DataFrame, folder: str) -> None:
+    """Move each ``source`` to its ``target``, both within ``folder``. Moves that were made before are passed over."""
+    uri = storage.to_uri(moves.sparkSession, folder)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_file_system(uri)
+        for batch in batches:
+            for source, target in ((f"{root}/{row['source']}", f"{root}/{row['target']}") for row in batch.to_pylist()):
+                file_system.create_dir(posixpath.dirname(target))
+                try:
+                    file_system.move(source, target)
+                except OSError:
+                    if file_system.get_file_info(source).is_file or not file_system.get_file_info(target).is_file:
+                        raise
+            yield batch
+
+    spread = moves.repartition(moves.sparkSession.sparkContext.defaultParallelism, "source")
+    spread.mapInArrow(move, moves.schema).write.save(format="noop", mode="append")

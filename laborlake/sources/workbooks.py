@@ -6,47 +6,53 @@ files better. A *sheet* DataFrame has ``source_file``, ``row_no``, ``last_row_no
 Since every row knows its place and its sheet's length, trimming needs no shuffle.
 """
 
-from collections.abc import Iterator
-from urllib.parse import unquote, urlsplit
+import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from laborlake import storage
-from laborlake.functions.file_names import WORKBOOK_SUFFIX, file_year, two_digit_year, year_range
+from laborlake.functions.file_names import WORKBOOK_SUFFIX, file_year, true_path, two_digit_year, year_range
 from laborlake.functions.rules import first_that_applies
 from laborlake.scaling.skew import salted_join
-from laborlake.schemas import FIRST_YEAR, LAST_YEAR, ddl
-from laborlake.sources._xlsx import first_sheet
+from laborlake.schemas import FIRST_YEAR, LAST_YEAR, WORKBOOK_FILES, Schema, ddl
+from laborlake.sources._xlsx import Cells, first_sheet
+from laborlake.sources.task_files import file_content, list_files
+
+ANY_WORKBOOK = f".*{re.escape(WORKBOOK_SUFFIX)}"
+
+# Gets a file's other columns, the rows of its first sheet that hold a value, and why it is unreadable if it is.
+SheetReader = Callable[[dict, dict[int, Cells], str | None], Iterable[tuple]]
 
 _DECODED = {"row_no": "int", "last_row_no": "int", "cells": "array<string>", "error": "string"}
-_DECODED_ARROW_TYPES = [pa.int32(), pa.int32(), pa.list_(pa.string()), pa.string()]
 _CELLS_PER_BATCH = 200_000
 _BYTES_PER_TASK = 8 * 1024 * 1024
 
 
-def scan_workbook_files(spark: SparkSession, folder: str, name_glob: str = f"*{WORKBOOK_SUFFIX}") -> DataFrame:
-    """The files at any depth of a landing folder whose names match, with paths relative to it.
+def list_workbook_files(spark: SparkSession, folder: str, names: str = ANY_WORKBOOK) -> DataFrame:
+    """Like :func:`scan_workbook_files`, without opening any file. A file that is written again gets a new ``file_id``."""
+    listing = list_files(spark, folder, names).withColumn("source_file", true_path(F.col("path")))
+    return listing.withColumn("file_id", F.xxhash64("source_file", "modified_at", "size_bytes"))
 
-    Other files are never opened. Empty files are included, so that a failed download is reported.
-    """
-    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_glob)
-    root = unquote(urlsplit(storage.to_uri(spark, folder)).path).rstrip("/")
 
-    def relative(uri: Column) -> Column:
-        path = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(root) + 2)).alias("source_file")
+def open_workbook_files(listing: DataFrame, folder: str) -> DataFrame:
+    """The *files* for rows of :func:`list_workbook_files`, spread over tasks by their total size."""
+    spark = listing.sparkSession
+    total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
+    spread = listing.repartition(max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK), "file_id")
+    return spread.withColumn("content", file_content(spark, folder, F.col("path"))).select(*WORKBOOK_FILES)
 
-    # Spark budgets 4 MB for opening a file, which for workbooks of a few KB makes far too many tasks.
-    tasks = max(spark.sparkContext.defaultParallelism, storage.estimated_bytes(scan) // _BYTES_PER_TASK)
-    filled = scan.select(
-        relative(F.col("_metadata.file_path")), F.col("modificationTime").alias("modified_at"), "content"
-    ).coalesce(tasks)
-    listed = storage.listed_files(scan).select(relative(F.col("uri")), F.lit(b"").alias("content"))
-    files = filled.unionByName(listed.join(filled, "source_file", "left_anti"), allowMissingColumns=True)
-    return files.select(F.xxhash64("source_file", "modified_at").alias("file_id"), "*")
+
+def scan_workbook_files(spark: SparkSession, folder: str, names: str = ANY_WORKBOOK) -> DataFrame:
+    """The files at any depth of a landing folder whose names match a regular expression, with paths relative to it.
+
+    Other files are never opened. Empty files are included, so that a failed download is reported.
+    """
+    return open_workbook_files(list_workbook_files(spark, folder, names), folder)
 
 
 def select_year_files(files: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
@@ -61,8 +67,9 @@ def version_summary(files: DataFrame) -> DataFrame:
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
-    """Keep each path's newest version. Only metadata is aggregated, never content."""
-    return files.join(version_summary(files), F.col("file_id") == F.col("latest_id"), "left_semi")
+    """Keep each path's newest version. The content meets only the ids of superseded versions, which are few."""
+    superseded = files.select("file_id").exceptAll(version_summary(files).select("latest_id"))
+    return files.join(superseded, "file_id", "left_anti").select(files.columns)
 
 
 def explain_file_selection(files: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
@@ -94,57 +101,64 @@ def years_without_files(files: DataFrame, first: int = FIRST_YEAR, last: int = L
     return sorted(set(year_range(first, last)) - {row.file_year for row in landed})
 
 
-def _sheet_records(content: bytes) -> Iterator[tuple]:
+def _try_first_sheet(content: bytes) -> tuple[dict[int, Cells], str | None]:
     try:
-        rows = first_sheet(content)
+        return first_sheet(content), None
     except MemoryError:
         raise
     except Exception as error:
         # Damaged archives fail in many ways, and none of them may stop the other files.
-        yield None, 0, [], f"{type(error).__name__}: {error}"
-        return
+        return {}, f"{type(error).__name__}: {error}"
+
+
+def map_first_sheets(files: DataFrame, read: SheetReader, schema: Schema) -> DataFrame:
+    """Replace ``content`` by the records of ``schema``, among them ``cells``, that ``read`` makes of each file."""
+    types = [to_arrow_type(field.dataType) for field in StructType.fromDDL(ddl(schema))]
+    cells_at = list(schema).index("cells")
+
+    def record_batch(carried: pa.RecordBatch, owners: list[int], records: list[tuple]) -> pa.RecordBatch:
+        batch = carried.take(pa.array(owners))
+        for name, values, arrow_type in zip(schema, zip(*records), types):
+            batch = batch.append_column(name, pa.array(values, arrow_type))
+        return batch
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            carried = batch.drop_columns("content")
+            owners, records, cell_count = [], [], 0
+            for owner, (file, content) in enumerate(zip(carried.to_pylist(), batch["content"])):
+                for record in read(file, *_try_first_sheet(content.as_py())):
+                    owners.append(owner)
+                    records.append(record)
+                    cell_count += len(record[cells_at])
+                    if cell_count >= _CELLS_PER_BATCH:
+                        yield record_batch(carried, owners, records)
+                        owners, records, cell_count = [], [], 0
+            if records:
+                yield record_batch(carried, owners, records)
+
+    return files.mapInArrow(decode, ddl({**dict(files.drop("content").dtypes), **schema}))
+
+
+def _all_rows(pad: bool, _file: dict, rows: dict[int, Cells], error: str | None) -> Iterator[tuple]:
     if not rows:
-        yield None, 0, [], None
+        yield None, 0, [], error
         return
     last_row_no = max(rows)
-    blank = [None] * max(map(len, rows.values()))
+    blank = [None] * max(map(len, rows.values())) if pad else []
     for row_no in range(1, last_row_no + 1):
         cells = rows.get(row_no, [])
         yield row_no, last_row_no, cells + blank[len(cells) :], None
 
 
-def _record_batch(carried: pa.RecordBatch, records: list[tuple]) -> pa.RecordBatch:
-    owners, *columns = zip(*records)
-    batch = carried.take(pa.array(owners))
-    for name, values, arrow_type in zip(_DECODED, columns, _DECODED_ARROW_TYPES):
-        batch = batch.append_column(name, pa.array(values, arrow_type))
-    return batch
-
-
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        carried = batch.drop_columns("content")
-        records, cell_count = [], 0
-        for owner, content in enumerate(batch["content"]):
-            for row_no, last_row_no, cells, error in _sheet_records(content.as_py()):
-                records.append((owner, row_no, last_row_no, cells, error))
-                cell_count += len(cells)
-                if cell_count >= _CELLS_PER_BATCH:
-                    yield _record_batch(carried, records)
-                    records, cell_count = [], 0
-        if records:
-            yield _record_batch(carried, records)
-
-
-def decode_first_sheets(files: DataFrame) -> DataFrame:
+def decode_first_sheets(files: DataFrame, pad: bool = True) -> DataFrame:
     """Replace ``content`` by one row per sheet row, blank ones included; other columns are carried.
 
     No file disappears: one without values, or an unreadable one, gives a single row with a null
     ``row_no``, and ``error`` says why it was unreadable. Spark cannot push filters below this
-    step, so choose the files first.
+    step, so choose the files first. Without ``pad``, a row ends at its own last value.
     """
-    carried = dict(files.drop("content").dtypes)
-    return files.mapInArrow(_decode_batches, ddl({**carried, **_DECODED}))
+    return map_first_sheets(files, partial(_all_rows, pad), _DECODED)
 
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:

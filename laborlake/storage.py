@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,17 +97,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of each file that Spark has listed for a scan, even the empty ones it skips."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).toDF("uri")
-
-
-def estimated_bytes(scan: DataFrame) -> int:
-    """Spark's estimate of a DataFrame's size, which for a plain scan is the size of its files."""
-    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder for sessions that run on this machine alone. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="laborlake-", ignore_cleanup_errors=True)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -116,8 +110,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="laborlake-"))
-    return context.getCheckpointDir()
+    return _local_root().name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

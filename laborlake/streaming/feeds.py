@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from laborlake import storage
 from laborlake.schemas import Schema, ddl
-from laborlake.session import SHUFFLE_PARTITIONS
+from laborlake.session import SHUFFLE_PARTITIONS, setting
 from laborlake.sinks.parquet import write_parquet
 from laborlake.sources.parquet import read_stored_table
 
@@ -41,13 +41,9 @@ class Feed:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume the job."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
         # A stream copies the session's settings as it starts, so this one changes only for that moment.
-        spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
+        with setting(spark, SHUFFLE_PARTITIONS, self.state_partitions or spark.conf.get(SHUFFLE_PARTITIONS)):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

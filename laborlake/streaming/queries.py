@@ -18,7 +18,7 @@ from laborlake.streaming.feeds import Feed
 def _replay(
     spark: SparkSession, sf_dir: str, table: str, start: Callable[[Feed], StreamingQuery], deliveries: int = 3
 ) -> None:
-    partitions = snapshot.state_partitions(spark, sf_dir, table)
+    partitions = spark.sparkContext.defaultParallelism
     with storage.temporary_folder(spark) as folder:
         for inbox in snapshot.replay_table(spark, sf_dir, table, folder, deliveries):
             start(Feed(inbox, f"{folder}/checkpoint", state_partitions=partitions)).awaitTermination()

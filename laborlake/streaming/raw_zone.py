@@ -8,10 +8,10 @@ from laborlake.operators.county_years import greatest_per_key
 from laborlake.operators.panel import enrich_employment
 from laborlake.operators.workbook_loads import FILE_KEY, is_accepted, open_load
 from laborlake.scaling.reuse import cached
-from laborlake.schemas import FIRST_YEAR, LAST_YEAR, LOAD_YEAR, PANEL, RAW, STORED_RAW, WORKBOOK_FILES, WORKBOOK_ORIGIN
+from laborlake.schemas import FIRST_YEAR, LAST_YEAR, PANEL, RAW, RAW_ZONE, WORKBOOK_FILES, WORKBOOK_ORIGIN
 from laborlake.session import shuffle_width
-from laborlake.sinks.parquet import append_to_years, distinct_years, finish_rewrites, rewrite_years
-from laborlake.sources.parquet import read_stored_table, read_year_folders
+from laborlake.sinks.parquet import distinct_years, replace_keys
+from laborlake.sources.parquet import read_stored_table
 from laborlake.sources.workbooks import select_year_files
 from laborlake.storage import Lake
 from laborlake.streaming.feeds import Feed, append_batch, read_batches
@@ -39,44 +39,30 @@ def read_rejected_versions(spark: SparkSession, lake: Lake) -> DataFrame:
 def _new_current_versions(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """The arrived versions that are the newest accepted one of their path so far."""
     arrived, earlier = (versions.where(is_accepted()).select(*VERSION_LOG) for versions in (arrived, earlier))
+    earlier = earlier.join(arrived, "source_file", "left_semi")
     versions = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
     return greatest_per_key(versions, ["source_file"]).where("is_new").select(*FILE_KEY, "file_year")
 
 
-def _replace_rows_of(spark: SparkSession, zone: str, files: DataFrame, fresh: DataFrame) -> None:
-    """Make ``fresh`` the zone's only rows from ``files``.
-
-    A year is rewritten only if it holds rows of these files, whether from older versions or from an
-    interrupted attempt at this very change. All other years just gain files.
-    """
-    finish_rewrites(spark, zone)
-    years = distinct_years(files, "file_year")
-    stored = read_year_folders(spark, zone, STORED_RAW, years)
-    stale_years = distinct_years(stored.join(files, "source_file", "left_semi"), LOAD_YEAR)
-    is_stale = F.col(LOAD_YEAR).isin(stale_years)
-    merged = stored.join(files, "source_file", "left_anti").unionByName(fresh, allowMissingColumns=True)
-    rewrite_years(merged.where(is_stale), zone, stale_years)
-    if years != stale_years:
-        append_to_years(fresh.where(~is_stale), zone)
-
-
 def ingest_workbook_feed(
     spark: SparkSession, feed: Feed, lake: Lake, first: int = FIRST_YEAR, last: int = LAST_YEAR
 ) -> StreamingQuery:
     """Keep the raw zone at the newest sound version of each workbook, from a feed of file versions.
 
-    A rejected or older arrival displaces nothing. Rows name the file and sheet row they came from.
+    A rejected or older arrival displaces nothing. Rows name the file and sheet row they came from, so
+    the feed also replaces what a batch load took from the same path.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         files = select_year_files(batch, first, last).repartition(shuffle_width(spark), "file_id")
-        earlier = read_batches(spark, _version_log(lake), VERSION_LOG, before=batch_id)
         with open_load(files.dropDuplicates(["file_id"])) as load:
-            arrived = append_batch(load.verdicts, _version_log(lake), batch_id)
-            with cached(_new_current_versions(arrived, earlier)) as current:
-                rows = load.parsed.where("is_data").join(current, FILE_KEY, "left_semi")
-                fresh = rows.select(*TRACED_RAW, F.col("file_year").alias(LOAD_YEAR))
-                _replace_rows_of(spark, lake.raw, current, fresh)
+            by_year = load.verdicts().select(*VERSION_LOG).hint("rebalance", "file_year").sortWithinPartitions("file_year")
+            arrived = append_batch(by_year, _version_log(lake), batch_id)
+            years = distinct_years(arrived, "file_year")
+            earlier = read_batches(spark, _version_log(lake), VERSION_LOG, before=batch_id)
+            with cached(_new_current_versions(arrived, earlier.where(F.col("file_year").isin(years)))) as current:
+                fresh = load.zone_rows().join(current, FILE_KEY, "left_semi")
+                replace_keys(lake.raw, RAW_ZONE, current.select("source_file"), fresh, years)
 
     return feed.start(spark, feed.read(spark, WORKBOOK_FILES).writeStream.foreachBatch(apply))
 

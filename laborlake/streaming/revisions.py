@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from laborlake import storage
 from laborlake.functions.rules import first_that_applies
 from laborlake.operators.county_years import has_key, one_per_year, usable_counts
 from laborlake.operators.revisions import latest_revisions
 from laborlake.scaling.skew import salted_join
-from laborlake.schemas import FIGURES, KEY, REVISIONS
-from laborlake.sinks.parquet import distinct_years, finish_rewrites, rewrite_years, write_parquet
-from laborlake.sources.parquet import read_year_folders, read_yearly_parquet
+from laborlake.schemas import FIGURES, KEY, LOAD_YEAR, REVISIONS
+from laborlake.sinks.parquet import distinct_years, replace_keys
+from laborlake.sources.parquet import read_yearly_parquet
+from laborlake.streaming.county_log import PUBLISHED_BATCH, CountyLog
 from laborlake.streaming.feeds import Feed, append_batch, first_deliveries, read_batches, stored_batch
 
 LATEST_FIGURES = {name: REVISIONS[name] for name in (*KEY, "revision_id", "released_at", "county_state", *FIGURES)}
@@ -40,16 +40,14 @@ def track_latest_figures(spark: SparkSession, feed: Feed, table: str) -> Streami
     """Keep a table, stored by year, of each key's latest revision unless that is a withdrawal.
 
     The stream's state remembers withdrawals too, so a late older revision cannot revive a key.
-    A batch rewrites only the years it touches.
+    A batch reads only its own years, and writes again only the files that hold one of its keys.
     """
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        finish_rewrites(spark, table)
         with stored_batch(spark, batch) as changed:
-            years = distinct_years(changed)
-            stored = read_year_folders(spark, table, LATEST_FIGURES, years).select(*LATEST_FIGURES)
             restated = changed.where(~F.col("withdrawn")).select(*LATEST_FIGURES)
-            rewrite_years(stored.join(changed, KEY, "left_anti").unionByName(restated), table, years)
+            schema = {**LATEST_FIGURES, LOAD_YEAR: "int"}
+            replace_keys(table, schema, changed.select(*KEY), restated, distinct_years(changed))
 
     latest = latest_revisions(feed.read(spark, REVISIONS), "county_state", *FIGURES)
     return feed.start(spark, latest.writeStream.outputMode("update").foreachBatch(upsert))
@@ -116,15 +114,15 @@ def raise_revision_alerts(raw: DataFrame, feed: Feed, table: str, change_pct: in
     A sharp change moves the unemployed by more than ``change_pct``. The first run stores the figures
     of ``raw`` in the table's folder, and all revisions are compared with those.
     """
-    spark, baseline = raw.sparkSession, f"{table}/_published/figures"
+    spark = raw.sparkSession
     figures = one_per_year(usable_counts(raw).select(*KEY, F.col("unemployed").alias("published_unemployed")))
-    if not storage.is_complete(spark, baseline):
-        write_parquet(figures, baseline)
-    published = spark.read.schema(figures.schema).parquet(baseline)
+    published = CountyLog.open(spark, f"{table}/_published/figures", dict(figures.dtypes))
+    if not published.has(spark, PUBLISHED_BATCH):
+        published.append(figures, PUBLISHED_BATCH)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with stored_batch(spark, batch) as arrived:
-            append_batch(_alerts(arrived, published, change_pct), table, batch_id)
+            append_batch(_alerts(arrived, published.near(arrived), change_pct), table, batch_id)
 
     revisions = feed.read(spark, REVISIONS).where(has_key()).select("revision_id", *KEY, "withdrawn", "unemployed")
     return feed.start(spark, first_deliveries(revisions).writeStream.outputMode("update").foreachBatch(append))

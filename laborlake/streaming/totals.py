@@ -3,7 +3,8 @@
 The job keeps two tables below its folder. ``contributions`` is a log of what each county-year adds
 to its total; it starts with the published figures and gains one row whenever a revision takes over
 a key. ``totals`` has one small version per batch: the previous version plus that batch's changes.
-A batch reads only what earlier batches wrote, so replaying it after a stop changes nothing.
+A batch reads only what earlier batches wrote for its own buckets and years, so its cost follows the
+change, and replaying it after a stop changes nothing.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +17,12 @@ from laborlake.functions.numbers import percent
 from laborlake.operators.county_years import has_counts, has_key, one_per_year
 from laborlake.operators.revisions import RELEASE_ORDER, latest_revisions
 from laborlake.schemas import KEY, REVISIONS, ddl
-from laborlake.streaming.feeds import BATCH, Feed, append_batch, batch_folder, read_batches
+from laborlake.streaming.county_log import PUBLISHED_BATCH, CountyLog
+from laborlake.streaming.feeds import BATCH, Feed, append_batch, batch_folder
 
 _SUMS = dict.fromkeys(["counties", "labor_force", "unemployed"], "bigint")
 _CONTRIBUTIONS = {**{name: REVISIONS[name] for name in (*KEY, *RELEASE_ORDER)}, **_SUMS}
 _TOTALS = {"state_fips": "string", "year": "int", **_SUMS}
-_PUBLISHED_BATCH = -1
 
 
 def _contributions(rows: DataFrame, counts: Column) -> DataFrame:
@@ -37,12 +38,10 @@ def _read_totals(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
     return spark.read.schema(ddl(_TOTALS)).parquet(batch_folder(f"{folder}/totals", batch_id))
 
 
-def _start_from_published(raw: DataFrame, folder: str) -> None:
+def _start_from_published(raw: DataFrame, log: CountyLog, folder: str) -> None:
     published = one_per_year(raw.where(has_key()).select(*KEY, "labor_force", "unemployed"))
-    stored = append_batch(_contributions(published, has_counts()), f"{folder}/contributions", _PUBLISHED_BATCH)
-    append_batch(
-        _sum_by_state_year(stored.withColumn("state_fips", fips_state())), f"{folder}/totals", _PUBLISHED_BATCH
-    )
+    stored = log.append(_contributions(published, has_counts()), PUBLISHED_BATCH)
+    append_batch(_sum_by_state_year(stored.withColumn("state_fips", fips_state())), f"{folder}/totals", PUBLISHED_BATCH)
 
 
 def _takeovers(log: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -58,12 +57,12 @@ def _takeovers(log: DataFrame, revisions: DataFrame) -> DataFrame:
 def track_state_year_totals(raw: DataFrame, feed: Feed, folder: str) -> StreamingQuery:
     """Start from the totals of ``raw``, which only the first run reads, and apply each batch of revisions."""
     spark = raw.sparkSession
-    if not storage.is_complete(spark, batch_folder(f"{folder}/totals", _PUBLISHED_BATCH)):
-        _start_from_published(raw, folder)
+    log = CountyLog.open(spark, f"{folder}/contributions", _CONTRIBUTIONS)
+    if not storage.is_complete(spark, batch_folder(f"{folder}/totals", PUBLISHED_BATCH)):
+        _start_from_published(raw, log, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log = read_batches(spark, f"{folder}/contributions", _CONTRIBUTIONS, before=batch_id)
-        takeovers = append_batch(_takeovers(log, batch), f"{folder}/contributions", batch_id)
+        takeovers = log.append(_takeovers(log.near(batch, before=batch_id), batch), batch_id)
         changes = takeovers.select(
             fips_state().alias("state_fips"),
             "year",

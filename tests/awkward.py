@@ -93,6 +93,7 @@ def _employment_grids(draw: random.Random) -> dict[str, list[list]]:
         "huge-year/laucnty21.xlsx": builders.employment_grid([builders.data_cells(year=2**31)] * 2),
         "marked-year/laucnty21.xlsx": builders.employment_grid([builders.data_cells(year="N.A.")] * 2),
         "wide/laucnty21.xlsx": builders.employment_grid([[*builders.data_cells(year=2021), "r"]] * 2),
+        "narrow/laucnty21.xlsx": builders.employment_grid([list(filter(None, builders.data_cells(year=2021)))] * 2),
         "one-row/laucnty21.xlsx": builders.employment_grid([builders.data_cells(year=2021)]),
         "no-data/laucnty21.xlsx": builders.employment_grid([]),
         "short/laucnty21.xlsx": [builders.data_cells(year=2021)] * 2,
@@ -131,6 +132,11 @@ def _workbook_files(draw: random.Random) -> list[tuple]:
         ("empty/laucnty03.xlsx", 1, b""),
         ("empty/co-est2021-pop.xlsx", 1, b""),
         ("blank/laucnty03.xlsx", 1, builders.workbook([])),
+        *((f"{folder}/laucnty03.xlsx", 1, sound) for folder in ("peña", "a&b", "_old", ".hid", "a//..", "é" * 200)),
+        (f"{'é' * 300}.txt", 1, b"not a workbook"),
+        ("reissued/laucnty03.xlsx", 1, sound),
+        ("reissued/laucnty03.xlsx", 200, b"cut"),
+        ("reissued/laucnty03.xlsx", 300, builders.employment_workbook()),
     ]
     return [
         (10**9 + number, name, builders.START + timedelta(days=day), content)
@@ -153,6 +159,8 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
         "odd.csv": [",".join(CSV_HEADER), *(line() for _ in range(1_500))],
         "header-only.csv": ["a,b"],
         "blank.csv": [""],
+        "remarks.csv": ["# other,names", "#CN01,01001", "# a remark", " ", "\t", "  ,x", ",".join(CSV_HEADER), "a\rb,c"],
+        "blank-header.csv": [" ", "first,line"],
     }
     return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, start=1)]
 

@@ -11,8 +11,9 @@ from pyspark.errors import AnalysisException
 
 from laborlake import snapshot, storage
 from laborlake.equivalent_sql import statement
-from laborlake.schemas import CSV_HEADER, LOAD_YEAR, RAW
-from laborlake.sinks import parquet
+from laborlake.plans.maintenance import upsert_revisions
+from laborlake.schemas import CSV_HEADER, CSV_LINES, LOAD_YEAR, RAW, REVISIONS
+from laborlake.sinks import compaction, parquet
 from laborlake.sinks import queries as sinks
 from laborlake.sinks.catalog import replace_table
 from laborlake.sinks.compaction import compact_parquet
@@ -21,7 +22,7 @@ from laborlake.sources import queries as sources
 from laborlake.sources.catalog import refresh_external_table, register_external_table
 from laborlake.sources.csv import read_csv_export, read_csv_inferred, read_csv_lines, read_csv_strings, read_csv_typed
 from laborlake.sources.parquet import read_parquet_glob, read_yearly_parquet
-from tests.builders import data_files, frame, raw_row, values, write_files, write_table
+from tests.builders import data_files, frame, raw_row, revision, values, write_files, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 LINE = 'CN0100100000000,01,001,"Alder County, AL",2005,2000,1918,82,4.5,01001'
@@ -57,6 +58,22 @@ def test_strict_reading_fails_on_a_malformed_line(spark, tmp_path, line):
         read_csv_typed(spark, folder, strict=True).select("fips").collect()
 
 
+def test_every_line_below_a_header_is_read_as_it_stands(spark, tmp_path):
+    files = {"a.csv": "a,b\r\n#1,2\r\n \r\n\r\n" + "a,b\r\n" * 2_000, "b.csv": "\n\t\nx", "c.csv": "other,names"}
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    rows = read_csv_strings(session, write_files(tmp_path, {name: text.encode() for name, text in files.items()}))
+    assert rows.columns == ["a", "b"]
+    assert_same_rows(rows, [("#1", "2"), (" ", None), ("\t", None), ("x", None), *[("a", "b")] * 2_000])
+
+
+def test_restored_lines_stand_under_their_own_header(spark, tmp_path):
+    lines = [("a", 2, "#x"), ("a", 1, "one"), ("b", 1, "two"), ("b", 3, '"z'), ("b", 2, " ")]
+    write_table(tmp_path / "employment_csv_lines.parquet", lines, CSV_LINES)
+    folder = Path(snapshot.restore_csv_exports(spark, str(tmp_path)))
+    assert sorted((folder / name).read_text() for name in data_files(folder)) == ["one\n#x\n", 'two\n \n"z\n']
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = {"a.csv": [f"line {number}" * (number % 3) for number in range(1, 2000)], "b/b.csv": ["only"]}
     folder = write_files(tmp_path, {name: "\n".join(texts).encode() for name, texts in lines.items()})
@@ -113,7 +130,7 @@ def test_writing_a_year_replaces_only_that_year(spark, lake):
 def test_only_scattered_years_are_shuffled(spark):
     rows = spark.range(0, 800, 1, 8)
     for year, is_shuffled in [("id DIV 100", False), ("id % 8", True)]:
-        gathered = parquet.gather_years(rows.selectExpr(f"{year} AS year"), check_from_bytes=0)
+        gathered = parquet.gather_years(rows.selectExpr(f"{year} AS year"))
         assert ("Exchange" in plan_of(gathered)) == is_shuffled
 
 
@@ -134,6 +151,22 @@ def test_compaction_keeps_rows_and_source(spark, tmp_path):
             compact_parquet(spark, str(source), str(target))
 
 
+def test_upserting_compacting_and_registering_keep_every_column(spark, lake, tmp_path):
+    parquet.replace_all_years(frame(spark, [raw_row(year=year) for year in (2004, 2005, 2006)]), lake.raw)
+    upsert_revisions(frame(spark, [revision(7, day=1)], REVISIONS), lake)
+    compact_parquet(spark, lake.raw, f"{tmp_path}/compact", [LOAD_YEAR])
+    for folder in (lake.raw, f"{tmp_path}/compact"):
+        table = register_external_table(spark, snapshot.new_table_name(spark, "raw"), folder)
+        assert_same_rows(table.select("year", "revision_id"), [(2004, None), (2005, 7), (2006, None)])
+
+
+def test_compaction_notices_a_changed_value(spark, tmp_path, monkeypatch):
+    write_table(tmp_path / "source/part.parquet", [raw_row()])
+    monkeypatch.setattr(compaction, "_partition", lambda scan, *_: scan.replace(82, 83))
+    with pytest.raises(RuntimeError, match="same rows"):
+        compact_parquet(spark, f"{tmp_path}/source", f"{tmp_path}/target")
+
+
 def test_compact_raw_zone(spark, awkward_snapshot, awkward_db):
     summary = sinks.compact_raw_zone(spark, awkward_snapshot)
     assert_matches_sql(summary.drop("files_before", "files_after"), awkward_db, statement("raw_contents_by_year"))
@@ -163,7 +196,7 @@ def test_registering_never_drops_a_managed_table(spark, tmp_path):
 
 def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark):
     folder = storage.scratch_folder(spark, "test")
-    assert folder.startswith(spark.conf.get(storage.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
+    assert folder.startswith(spark.conf.get(storage.CHECKPOINT_SETTING))
     assert folder != storage.scratch_folder(spark, "test")
 
 

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from laborlake import snapshot, storage
-from laborlake.plans import backfill, exports, ingest, maintenance, publish
+from laborlake.plans import backfill, consolidate, exports, ingest, maintenance, publish
 from laborlake.quality.raw_zone import check_labor_figures
 from laborlake.schemas import CSV_HEADER, CSV_LINES, LEGACY, LOAD_YEAR, REVISIONS, STORED_RAW
 from laborlake.sinks import parquet
 from laborlake.sources.parquet import read_yearly_parquet
+from laborlake.sources.task_files import move_files
 from laborlake.sources.workbooks import scan_workbook_files
 from laborlake.storage import Lake
 from tests import builders
@@ -266,8 +267,9 @@ def test_merging_revisions_survives_a_stop_and_a_rerun(spark, lake, monkeypatch,
     def stop_now(*_):
         raise Stopped
 
-    def lose_a_year_and_stop(*_):
-        parquet.write_parquet(frame(spark, []), f"{lake.raw}/{LOAD_YEAR}=2005")
+    def retire_the_old_files_and_stop(moves, folder):
+        move_files(moves.where(moves.target.startswith(parquet.REPLACED)), folder)
+        assert not _year_files(lake, 2005)
         raise Stopped
 
     if stop:
@@ -275,7 +277,7 @@ def test_merging_revisions_survives_a_stop_and_a_rerun(spark, lake, monkeypatch,
             if stop == "before the swap":
                 patch.setattr(storage, "touch", stop_now)
             else:
-                patch.setattr(parquet, "_swap_in", lose_a_year_and_stop)
+                patch.setattr(parquet, "move_files", retire_the_old_files_and_stop)
             maintenance.upsert_revisions(revisions, lake)
     else:
         maintenance.upsert_revisions(revisions, lake)
@@ -284,3 +286,101 @@ def test_merging_revisions_survives_a_stop_and_a_rerun(spark, lake, monkeypatch,
     assert_same_rows(zone, values([*bystanders, newest, added], zone.columns))
     assert _year_files(lake, 2007) == untouched
     assert [row.revision_id for row in spark.read.parquet(lake.quarantine("keyless_revisions")).collect()] == [5]
+
+
+def test_a_late_older_revision_changes_nothing(spark, lake):
+    parquet.replace_all_years(frame(spark, [raw_row(), raw_row("02002")]), lake.raw)
+    newer = [revision(1, day=9), revision(2, day=9, withdrawn=True, fips="02002"), revision(3, 1, fips=None)]
+    maintenance.upsert_revisions(frame(spark, newer, REVISIONS), lake)
+    stored = data_files(lake.raw)
+    older = [revision(4, day=1), revision(5, day=1, fips="02002"), revision(6, 1, year=None)]
+    zone = maintenance.upsert_revisions(frame(spark, older, REVISIONS), lake)
+    assert_same_rows(zone.select("fips", "revision_id"), [("01001", 1)])
+    assert data_files(lake.raw) == stored
+    assert_same_rows(spark.read.parquet(lake.quarantine("keyless_revisions")).select("revision_id"), [(3,), (6,)])
+
+
+def test_one_revision_rewrites_only_the_file_that_holds_its_key(spark, lake):
+    year = Path(lake.raw) / f"{LOAD_YEAR}=2005"
+    builders.write_table(year / "hit é+%41.parquet", [raw_row(), raw_row("01003")])
+    builders.write_table(year / "other.parquet", [raw_row("02002")])
+    before = _year_files(lake, 2005)
+    zone = maintenance.upsert_revisions(frame(spark, [revision(1, day=1)], REVISIONS), lake)
+    assert_same_rows(zone.select("fips", "revision_id"), [("01001", 1), ("01003", None), ("02002", None)])
+    assert [name for name, _ in before.items() & _year_files(lake, 2005).items()] == ["other.parquet"]
+    assert [path.name for path in Path(lake.raw, parquet.REPLACED).rglob("*.parquet")] == ["hit é+%41.parquet"]
+
+
+def test_a_csv_file_replaces_only_what_it_delivered_before(spark, lake):
+    def load(name, *lines):
+        ingest.load_csv_lines(frame(spark, [(name, *line) for line in enumerate(["h", *lines], 1)], CSV_LINES), lake)
+        zone = read_yearly_parquet(spark, lake.raw, STORED_RAW).select("source_file", "year")
+        quarantine = spark.read.parquet(lake.quarantine("csv_lines")).select("source_file", "line_text")
+        return sorted(rows_of(zone)), sorted(rows_of(quarantine))
+
+    load("a", ",,,,2004,,,,,", ",,,,2004,,,,,", "bad a")
+    of_a = [("a", 2004)] * 2
+    both = load("b", ",,,,2005,,,,,", ",,,,2004,,,,,", "bad b")
+    assert both == ([*of_a, ("b", 2004), ("b", 2005)], [("a", "bad a"), ("b", "bad b")])
+    assert load("b", ",,,,2005,,,,,") == ([*of_a, ("b", 2005)], [("a", "bad a")])
+
+
+def test_new_workbooks_are_loaded_exactly_once_even_after_a_stop(spark, landing, lake, monkeypatch):
+    def run():
+        return ingest.ingest_new_workbooks(spark, landing, lake).select("run_no", "source_file", "verdict", "zone_rows")
+
+    def stop_now(*_):
+        raise Stopped
+
+    assert run().count() == 4
+    everything = data_files(lake.root), data_files(landing)
+    assert run().isEmpty()
+    assert (data_files(lake.root), data_files(landing)) == everything
+
+    arrivals = {"_late/laucnty35.xlsx": employment_workbook(data_cells(year=2035)), "a/laucnty99.xlsx": b"cut"}
+    builders.write_files(Path(landing), arrivals)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(ingest, "write_parquet", stop_now)
+        run()
+    assert_same_rows(run(), [(2, "_late/laucnty35.xlsx", "ok", 1), (2, "a/laucnty99.xlsx", "unreadable", 2)])
+    years = read_yearly_parquet(spark, lake.raw).select("year")
+    assert_same_rows(years, [(1999,), (2000,), (2035,), (None,), (None,)])
+    assert ingest.read_handled_files(spark, lake).where("verdict != 'ok'").count() == 3
+
+
+def test_every_sheet_row_is_trimmed_loaded_or_quarantined(spark, lake):
+    bad = [data_cells("02002"), data_cells("02004", employed="6.2%")]
+    grids = {"good": employment_grid([data_cells(), BLANK]), "bad": employment_grid(bad), "tiny": [["x"]] * 3}
+    sheets = builders.sheet_frame(spark, grids)
+    with pytest.raises(ingest.IncompleteLoadError, match="bad: bad_number"):
+        ingest.load_sheets(sheets, lake, strict=True)
+    assert not storage.exists(spark, lake.root)
+    expected = [
+        ("good", 10, "ok", 9, 2, 0, 2000, 82),
+        ("bad", 10, "bad_number", 9, 0, 2, None, None),
+        ("tiny", 1, "no_spacer", 3, 0, 0, None, None),
+    ]
+    for _ in range(2):
+        assert_same_rows(ingest.load_sheets(sheets, lake), expected)
+    assert_same_rows(read_yearly_parquet(spark, lake.raw), values([raw_row(), {}]))
+    quarantined = spark.read.parquet(lake.quarantine("faulty_sheets"))
+    assert_same_rows(quarantined, [("bad", number, "bad_number", cells) for number, cells in enumerate(bad, start=7)])
+
+
+def test_consolidating_publishes_or_sets_aside_every_row(spark, tmp_path, lake):
+    # The faulty line is made up for the test.
+    lines = ["header", ",,,,2005,9.0,,,,01001", ",,,,2005,9,,,,01003", ",,,,2005,N.A.,,,,01005", ",,,,,1,,,,01007"]
+    exports_folder = builders.write_files(tmp_path / "csv", {"a.csv": "\n".join(lines).encode()})
+    builders.write_table(tmp_path / "raw.parquet", [raw_row(labor_force=0), raw_row("01003", labor_force=5)])
+    builders.write_table(tmp_path / "old.parquet", [raw_row(labor_force=99), raw_row("01009", labor_force=0.5)], LEGACY)
+    table = snapshot.new_table_name(spark, "panel")
+
+    def run(*patterns):
+        panel = consolidate.consolidate_deliveries(spark, exports_folder, lake, table, *patterns)
+        return panel.select("fips", "labor_force", "origin", "candidates")
+
+    assert_same_rows(run(), [("01001", 9, "csv", 1), ("01003", 9, "csv", 1)])
+    published = run(f"{tmp_path}/raw.parquet", f"{tmp_path}/old.parquet")
+    assert_same_rows(published, [("01001", 9, "csv", 3), ("01003", 5, "raw", 2), ("01009", None, "legacy", 1)])
+    set_aside = [("csv", "bad_number"), ("csv", "no_key"), *((origin, "outranked") for origin in consolidate.ORIGINS)]
+    assert_same_rows(spark.read.parquet(lake.quarantine(table)).select("origin", "reason"), set_aside)

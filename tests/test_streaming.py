@@ -4,11 +4,14 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from laborlake.plans.ingest import load_workbooks
 from laborlake.schemas import RAW, REVISIONS, WORKBOOK_FILES
 from laborlake.sources.parquet import read_yearly_parquet
 from laborlake.streaming import raw_zone, revisions, totals
+from laborlake.streaming.county_log import CountyLog
 from laborlake.streaming.feeds import Feed
 from tests.builders import START, data_cells, data_files, employment_workbook, frame, raw_row, revision, write_table
 from tests.comparing import assert_same_rows
@@ -156,3 +159,28 @@ def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(s
     assert revisions.read_daily_counts(spark, table).first().revisions == 2
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
     assert spark.conf.getAll == settings
+
+
+def test_the_feed_replaces_the_rows_of_a_batch_load(spark, feed, lake):
+    versions = [(1, "a/laucnty05.xlsx", START, employment_workbook(data_cells()))]
+    load_workbooks(frame(spark, versions, WORKBOOK_FILES), lake, 2005, 2005)
+    deliver(feed, versions, WORKBOOK_FILES)
+    raw_zone.ingest_workbook_feed(spark, feed, lake).awaitTermination()
+    assert_same_rows(read_yearly_parquet(spark, lake.raw).select("fips"), [("01001",)])
+
+
+def test_a_batch_of_one_key_opens_only_that_keys_bucket(spark, feed, table):
+    raw = frame(spark, [raw_row(f"01{number:03}", year) for number in range(100) for year in (2004, 2005)])
+    deliver(feed, [])
+    totals.track_state_year_totals(raw, feed, table).awaitTermination()
+    log = CountyLog.open(spark, f"{table}/contributions", RAW)
+    assert {row.year for row in log.near(frame(spark, [raw_row()])).collect()} == {2005}
+    others = [path for path in Path(log.folder).rglob("*.parquet") if "01001" not in pq.read_table(path)["fips"].to_pylist()]
+    assert len(others) == log.buckets - 1
+    for path in others:
+        # Damaged on purpose, so that opening the file would fail the job.
+        path.write_bytes(b"not parquet")
+    deliver(feed, [revision(1, day=1, labor_force=500)])
+    totals.track_state_year_totals(raw, feed, table).awaitTermination()
+    current = totals.read_state_year_totals(spark, table).select("year", "labor_force")
+    assert_same_rows(current, [(2004, 200_000), (2005, 198_500)])

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from laborlake.functions.geography import US_STATES
+from laborlake.operators.workbook_loads import decode_load
 from laborlake.plans import queries as plans
 from laborlake.quality import queries as quality
 from laborlake.sources import queries as sources
-from laborlake.sources import workbooks
+from laborlake.sources import task_files, workbooks
 from laborlake.streaming import queries as streaming
 from tests import brute_force
 from tests.builders import frame, workbook_from_xml, write_files
@@ -73,12 +74,20 @@ def test_a_long_sheet_spans_several_batches(spark):
     assert_same_rows(counts, [("a", 50_000, 50_000), ("b", 50_000, 50_000)])
 
 
-def test_scan_keeps_odd_paths_and_empty_files(spark, tmp_path):
-    wanted = {"a.xlsx": b"1", "x=1/é +%20/b.xlsx": b"2", "x=1/é +%20/empty.xlsx": b""}
+@pytest.mark.parametrize("entries_per_task", [1, 1_000])
+def test_scan_keeps_odd_paths_and_empty_files(spark, tmp_path, monkeypatch, entries_per_task):
+    monkeypatch.setattr(task_files, "ENTRIES_PER_TASK", entries_per_task)
+    wanted = {"a.xlsx": b"1", "x=1/é +%20/b.xlsx": b"2", "x=1/é +%20/empty.xlsx": b"", "_b/.c.xlsx": b"5"}
     landing = write_files(tmp_path / "landing é", wanted | {"c.XLSX": b"3", "d.xlsx.tmp": b"4"})
     assert_same_rows(workbooks.scan_workbook_files(spark, landing).select("source_file", "content"), wanted.items())
 
 
+def test_a_stray_value_in_the_far_corner_is_rejected_unpadded(spark):
+    content = workbook_from_xml('<row r="1048576"><c r="XFD1048576"><v>1</v></c></row>')
+    load = decode_load(frame(spark, [("a", content)], FILES))
+    assert_same_rows(load.records.select("verdict", "data_rows"), [("wrong_width", 1_048_567)])
+
+
 def test_the_century_comes_from_the_range(spark):
     names = [
         "laucnty95.xlsx", "a/laucnty99.xlsx", "laucnty00.xlsx", "laucnty01.xlsx", "laucnty00.xlsx\n", "laucnty00_xlsx"
@@ -175,3 +184,20 @@ def test_stream_ingest_workbooks(spark, awkward_snapshot, versions):
         for number, row in enumerate(version.raw_rows(), start=7)
     ]
     assert_same_rows(streaming.stream_ingest_workbooks(spark, awkward_snapshot), expected)
+
+
+def test_ingest_new_workbooks(spark, awkward_snapshot, versions):
+    expected, seen, stored = [], set(), {}
+    for run_no, time in enumerate([*plans.PICKUP_TIMES, None], start=1):
+        for version in brute_force.newest([each for each in versions if not time or each.modified_at < time]):
+            named = re.fullmatch(r"laucnty([0-9][0-9])\.xlsx", version.name)
+            if named and version.file_id not in seen:
+                seen.add(version.file_id)
+                year = 1990 + (int(named[1]) - 90) % 100
+                accepted = version.verdict in ("ok", "no_data", "wrong_year")
+                if accepted := accepted and all(row[4] in (None, year) for row in version.raw_rows()):
+                    stored[version.source_file] = version.raw_rows()
+                rows = stored.get(version.source_file, [])
+                sizes = [row[5] for row in rows if row[5] is not None]
+                expected.append((run_no, version.source_file, year, accepted, len(rows), sum(sizes) if sizes else None))
+    assert_same_rows(plans.ingest_new_workbooks(spark, awkward_snapshot), expected)
