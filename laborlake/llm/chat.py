@@ -99,12 +99,13 @@ def _run(roles: Column, state: Column, template: ChatTemplate) -> Column:
     """The machine's state after reading ``roles`` from ``state``, and how many of them it accepted."""
 
     def step(progress: Column, role: Column) -> Column:
+        accepted = progress["accepted"]
         moves = [
-            F.when((progress["state"] == origin) & (role == speaker), _progress(F.lit(target), progress["accepted"] + 1))
+            F.when((progress["state"] == origin) & (role == speaker), _progress(F.lit(target), accepted + 1))
             for origin, allowed in template.transitions.items()
             for speaker, target in allowed.items()
         ]
-        return F.coalesce(*moves, _progress(F.lit(REJECTED), progress["accepted"]))
+        return F.coalesce(*moves, _progress(F.lit(REJECTED), accepted))
 
     return F.aggregate(roles, _progress(state, F.lit(0)), step)
 
@@ -131,14 +132,15 @@ def _verdicts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """Each part is run from every state on its own, and only these outcomes are chained per conversation."""
     states = F.lit(list(template.transitions))
     outcomes = F.map_from_arrays(states, F.transform(states, lambda state: _run(F.col("turns.role"), state, template)))
-    parts = _gather(turns, "role").select("conversation", "part", F.size("turns").alias("size"), outcomes.alias("outcomes"))
+    parts = _gather(turns, "role").withColumns({"size": F.size("turns"), "outcomes": outcomes})
 
     def chain(progress: Column, part: Column) -> Column:
         outcome = F.try_element_at(part["outcomes"], progress["state"])
         accepted = progress["accepted"] + F.coalesce(outcome["accepted"], F.lit(0))
         return _progress(F.coalesce(outcome["state"], F.lit(REJECTED)), accepted)
 
-    in_order = F.array_sort(F.collect_list(F.struct("part", "outcomes")), lambda a, b: (a["part"] - b["part"]).cast("int"))
+    gathered = F.collect_list(F.struct("part", "outcomes"))
+    in_order = F.array_sort(gathered, lambda one, other: (one["part"] - other["part"]).cast("int"))
     chained = parts.groupBy("conversation").agg(
         F.collect_list("part").alias("parts"),
         F.sum("size").alias("n_turns"),
@@ -156,7 +158,9 @@ def _verdicts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     )
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 4_096) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 4_096
+) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``segments`` of ``text`` with a ``loss`` flag.
 
     Returns ``conv_id``, ``part``, ``n_parts``, ``segments``, and for the whole conversation ``n_turns``,

@@ -144,7 +144,8 @@ def _texts(rows: DataFrame, id_column: str) -> DataFrame:
 
 def _consistent_passages(in_docs: DataFrame, in_items: DataFrame) -> DataFrame:
     """Join the windows, and group those at one distance from their place in the item. No group outgrows its item."""
-    slot_pairs = F.expr("filter(zip_with(item.slots, doc.slots, (was, now) -> struct(was, now)), slot -> slot.was != 0)")
+    slot_pairs = F.expr("filter(zip_with(item.slots, doc.slots, (was, now) -> struct(was, now)), s -> s.was != 0)")
+    places = F.expr("sequence(item.place, item.place + width - 1)")
     passages = (
         in_docs.alias("doc")
         .join(in_items.alias("item"), ["window", "width"])
@@ -158,7 +159,7 @@ def _consistent_passages(in_docs: DataFrame, in_items: DataFrame) -> DataFrame:
             (F.col("window").bitwiseAND(1) == 1).alias("by_template"),
         )
         .agg(
-            F.expr("array_distinct(flatten(collect_set(sequence(item.place, item.place + width - 1))))").alias("places"),
+            F.array_distinct(F.flatten(F.collect_set(places))).alias("places"),
             F.array_distinct(F.flatten(F.collect_set(slot_pairs))).alias("slots"),
         )
     )
@@ -193,11 +194,11 @@ def find_leaks(
             F.expr("bigint(size(array_distinct(flatten(collect_set(places)))))").alias("matched_words"),
             F.expr("min(array_min(places) + shift)").alias("first_word"),
             F.expr("max(array_max(places) + shift)").alias("last_word"),
-            F.expr("max(if(by_template, size(filter(slots, slot -> slot.was != slot.now)), 0L))").alias("changed_slots"),
+            F.expr("max(if(by_template, size(filter(slots, s -> s.was != s.now)), 0L))").alias("changed_slots"),
         )
         .withColumn("coverage", F.col("matched_words") / F.col("item_words"))
         .where((F.col("matched_words") >= min_words) | (F.col("coverage") >= min_coverage))
-        .select("doc_id", "text_hash", "item_id", "matched_words", "coverage", "first_word", "last_word", "changed_slots")
+        .drop("item_hash", "item_words")
     )
 
 

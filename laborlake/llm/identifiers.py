@@ -46,6 +46,7 @@ def _is_no_card(found: str) -> bool:
 
 
 _DIGITS = "0123456789"
+_ASSIGNED_SECRET = r"""[=:](?<=(?i:key|token|secret|password)["']? ?.) ?["']?\K(?=[\w+/-]*\d)[\w+/-]{16,}+"""
 
 # The look-behinds change no match. They keep a long run of letters or digits from being tried at every place.
 _DETECTORS = (
@@ -58,11 +59,7 @@ _DETECTORS = (
     _Detector("card", regex.compile(r"[0-9](?:[ -]?[0-9])++"), _DIGITS, _is_card),
     _Detector("phone", regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), "+", _is_phone),
     _Detector("account", regex.compile(r"(?<![0-9A-Za-z]|[0-9][.,])[0-9]{15,19}\b"), _DIGITS, _is_no_card),
-    _Detector(
-        "secret",
-        regex.compile(r"""[=:](?<=(?i:key|token|secret|password)["']? ?.) ?["']?\K(?=[\w+/-]*\d)[\w+/-]{16,}+""", regex.A),
-        "=:",
-    ),
+    _Detector("secret", regex.compile(_ASSIGNED_SECRET, regex.ASCII), "=:"),
 )
 
 KINDS = tuple(detector.kind for detector in _DETECTORS)

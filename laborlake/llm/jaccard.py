@@ -117,7 +117,8 @@ def _send_to_fragments(width: int, end: int, fragments: int, batch: pa.RecordBat
     # Equal owners side by side compress well in the shuffle.
     order = np.lexsort((owners, fragment))
     packed = partial(pa.ListArray.from_arrays, np.append(starts, len(grams)))
-    return pa.record_batch({"fragment": fragment[starts], "grams": packed(grams[order]), "owners": packed(owners[order])})
+    columns = {"fragment": fragment[starts], "grams": packed(grams[order]), "owners": packed(owners[order])}
+    return pa.record_batch(columns)
 
 
 def _count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,7 +282,8 @@ def _sum_partial_overlaps(pairs: DataFrame, sets: DataFrame, threshold: Fraction
 
     def segments(end: str) -> DataFrame:
         wanted = sets.join(pairs.select(F.col(end).alias("doc_id")), "doc_id", "left_semi")
-        return wanted.select("doc_id", "size", F.posexplode(cut).alias("fragment", "segment")).where("size(segment) > 0")
+        pieces = wanted.select("doc_id", "size", F.posexplode(cut).alias("fragment", "segment"))
+        return pieces.where(F.size("segment") > 0)
 
     others = segments("other_id").toDF("other_id", "other_size", "fragment", "other_segment")
     overlap, size, other_size = F.col("overlap"), F.col("size"), F.col("other_size")
@@ -354,7 +356,8 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
             profiles.join(store_lookup(copies), ["owner", "check"], "left")
             .withColumn("copy_of", F.when(F.col("doc_id").isNotNull(), F.coalesce("copy_of", "doc_id")))
             .join(store_lookup(roots.withColumnRenamed("node", "copy_of")), "copy_of", "left")
-            .selectExpr("doc_id", "size AS n_shingles", "coalesce(parent, copy_of) AS component_id", "copy_of", "n_rows")
+            .withColumn("component_id", F.coalesce("parent", "copy_of"))
+            .select("doc_id", F.col("size").alias("n_shingles"), "component_id", "copy_of", "n_rows")
         )
         return JaccardJoin(members, materialize(links))
 

@@ -233,6 +233,6 @@ def keep_languages(
     """
     if languages is None and not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    wanted = [language for language in (model.languages if languages is None else languages) if language != UNDETERMINED]
+    wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     prediction = _prediction(model)
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))

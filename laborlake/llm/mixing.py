@@ -137,7 +137,8 @@ def _plan(docs: DataFrame, weights: DataFrame, budget_share: float, max_epochs:
     """Per source and length: the ``epochs`` that all its documents get, and the ``cut_off`` for one more."""
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("a mix needs a budget of zero or more and at least one epoch")
-    weights = weights.groupBy(_source_key().alias("source_key")).agg(F.max(F.col("weight").cast("double")).alias("weight"))
+    weight = F.max(F.col("weight").cast("double")).alias("weight")
+    weights = weights.groupBy(_source_key().alias("source_key")).agg(weight)
     with storage.temporary_folder(docs.sparkSession) as folder:
         sized = docs.select(_source_key().alias("source_key"), _size().alias("size"), _draw(seed).alias("draw"))
         sized = materialize(sized, f"{folder}/sized")

@@ -7,7 +7,9 @@ TEXT = "#text"
 
 # HTML elements by their role in a page.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol dl li dt dd figure figcaption address".split())
-CONTAINERS = frozenset("div section article main table caption thead tbody tfoot tr td th center details summary".split())
+CONTAINERS = frozenset(
+    "div section article main table caption thead tbody tfoot tr td th center details summary".split()
+)
 FURNITURE = frozenset("nav header footer aside form menu dialog fieldset".split())
 UNRENDERED = frozenset("script style title noscript template textarea select button iframe object svg canvas".split())
 VOID = frozenset("area base col embed img input link meta source track wbr html head body".split())
@@ -65,7 +67,8 @@ class Node:
             text = child.children.pop()
             child.blocks, child.link_chars = text.blocks, text.link_chars
         last = self.children[-1] if self.children else None
-        if last and last.blocks and child.blocks and (last.label, last.is_furniture) == (child.label, child.is_furniture):
+        is_alike = last and (last.label, last.is_furniture) == (child.label, child.is_furniture)
+        if is_alike and last.blocks and child.blocks:
             last.blocks += child.blocks
             last.link_chars += child.link_chars
         elif child.blocks or child.children or child.tag in CONTAINERS:

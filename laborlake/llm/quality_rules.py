@@ -67,7 +67,7 @@ def _covered_by_repeats(windows: Column) -> Column:
         return window["words"].isin(F.get(windows, place - 1)["words"], F.get(windows, place + 1)["words"])
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
     return _let(F.sort_array(F.filter(windows, is_repeated)["start"]), covered)
@@ -141,7 +141,9 @@ def compile_rules(rules: Sequence[Rule] = RULES, stop_words: Collection[str] = S
     return _let(_let(whole_text(), split), judge)
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, the measures, ``failed_rules`` and ``kept``.
 
     Words are runs without ASCII white space, and only lines with a word count. ``n_dup_lines`` are lines

@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlake.llm import chat, decontamination, jaccard, language, licenses, mixing, quality_rules, sanitization, wrappers
+from laborlake.llm import (
+    chat,
+    decontamination,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    quality_rules,
+    sanitization,
+    wrappers,
+)
 from laborlake.snapshot import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)

@@ -119,8 +119,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, era_days: int = 30)
     """
     eras, intervals = _index(entries, era_days)
     most_labels, most_depth = intervals.agg(F.max("labels"), F.max("depth")).fillna(0).first()
-    capture = F.struct("page_id", F.col("url").cast("string"), F.col("fetched_at").cast("timestamp"))
-    captures = captures.select(capture.cast("struct<page_id: long, url: string, fetched_at: timestamp>").alias("capture"))
+    capture = F.struct("page_id", "url", "fetched_at").cast("struct<page_id: long, url: string, fetched_at: timestamp>")
+    captures = captures.select(capture.alias("capture"))
     time = F.coalesce(F.unix_micros("capture.fetched_at"), F.lit(_NEVER - 1))
     deciding = (
         _patterns_of(captures, most_labels, most_depth)
@@ -131,7 +131,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, era_days: int = 30)
         .groupBy("capture")
         .agg(F.max(F.struct("labels", "depth", "action", "pattern", "category", *_validity())).alias("entry"))
     )
-    verdict = F.when(url_host("capture.url").isNull(), "invalid").otherwise(F.coalesce("entry.action", F.lit("unlisted")))
+    verdict = F.coalesce("entry.action", F.when(F.isnull(url_host("capture.url")), "invalid").otherwise("unlisted"))
     return captures.join(deciding, "capture", "left").select(
         "capture.*",
         verdict.alias("verdict"),

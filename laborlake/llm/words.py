@@ -1,7 +1,7 @@
 """Handing texts to Python tasks in slices of bounded size, and splitting a slice into words at once."""
 
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np

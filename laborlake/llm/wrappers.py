@@ -8,7 +8,7 @@ vary too, so the article is the one region in which the varying text gathers.
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -203,7 +203,7 @@ def _extract_cohort(htmls: list[str]) -> list[str]:
     articles = [_article(page, weights) for page in pages]
     own = [[block for slot, block in article if not _is_template(slot, block)] for article in articles]
     # Where the articles themselves are mostly constant, the pages are near copies and that text is theirs.
-    if 2 * sum(len(block) for blocks in own for block in blocks) < sum(len(b) for blocks in articles for _, b in blocks):
+    if 2 * sum(map(len, chain(*own))) < sum(len(block) for _, block in chain(*articles)):
         own = [[block for _, block in article] for article in articles]
     return ["\n\n".join(blocks) for blocks in own]
 

@@ -53,16 +53,19 @@ def test_the_machine_judges_the_order_even_across_parts(spark, part_turns):
 @pytest.mark.parametrize("template", [chat.ChatTemplate(), chat.CHATML], ids=["tags", "chatml"])
 def test_any_text_survives_the_round_trip(spark, template):
     draw = random.Random(1)
-    pieces = [*template.controls(in_role=True), "0", "1", "2", "<", "/turn>", "</tur", "|>", " ", "😀", "\r", "\\E", "$1"]
+    pieces = [*template.controls(in_role=True), *"012< 😀\r", "/turn>", "</tur", "|>", "\\E", "$1"]
 
     def noise():
         return "".join(draw.choices(pieces, k=draw.randrange(7)))
 
-    conversations = [[(draw.choice(["assistant", noise()]), noise()) for _ in range(draw.randint(1, 9))] for _ in range(200)]
+    conversations = [
+        [(draw.choice(["assistant", noise()]), noise()) for _ in range(draw.randint(1, 9))] for _ in range(200)
+    ]
     formatted = chat.join_parts(chat.format_conversations(_turns(spark, conversations), template, part_turns=4))
     segments = F.col("segments")
     text = chat.formatted_text(segments)
-    read = by_id(formatted.select("conv_id", chat.read_turns(text, template), chat.text_under_loss(segments, template), text))
+    read_back = chat.read_turns(text, template), chat.text_under_loss(segments, template)
+    read = by_id(formatted.select("conv_id", *read_back, text))
     for number, turns in enumerate(conversations):
         _, read_turns, trained, shown = read[number]
         assert list(map(tuple, read_turns)) == turns
@@ -83,8 +86,8 @@ def test_odd_rows(spark, without_broadcasts):
     assert_same_rows(
         digests.drop("formatted_chars", "problem"),
         [
-            (number, count, sha256(said.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest(), valid)
-            for number, count, said, trained, valid in expected
+            (number, count, sha256(said.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest(), valid)
+            for number, count, said, loss, valid in expected
         ],
     )
     assert not re.search("Python|Pandas|Arrow", plan_of(digests))

@@ -77,7 +77,12 @@ def test_small_tiles_few_partners_and_shuffle_joins_lose_no_link(spark, monkeypa
 
 def test_a_large_group_costs_one_pair_per_member_and_a_tie_links(spark, monkeypatch):
     tried, verify = [], jaccard._sum_partial_overlaps
-    monkeypatch.setattr(jaccard, "_sum_partial_overlaps", lambda *given: tried.append(given[0].count()) or verify(*given))
+
+    def counting(pairs, *others):
+        tried.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_sum_partial_overlaps", counting)
     draw = random.Random(2)
     original = prose(draw, 100)
     texts = ["a b c d e f g h i j", "a b c d e f g h i", "k l m n o p q r s", "k l m n o p q r"]

@@ -19,13 +19,15 @@ WORDS = ["a", "abab", "ababab", "éaé", "ßb", "babaéab"]
 
 def _segmentations(rest: bytes) -> list[list[int]]:
     fitting = [(number, piece) for number, piece in enumerate(VOCABULARY.pieces) if rest.startswith(piece)]
-    return [[number, *tail] for number, piece in fitting for tail in _segmentations(rest[len(piece) :])] if rest else [[]]
+    paths = [[number, *tail] for number, piece in fitting for tail in _segmentations(rest[len(piece) :])]
+    return paths if rest else [[]]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(0)
-    rows = [(number, prose(draw, 30, sounds), name) for number, (name, sounds) in enumerate([("ab", "a b"), ("ko", "ko zu")] * 9)]
+    kinds = [("ab", "a b"), ("ko", "ko zu")] * 9
+    rows = [(number, prose(draw, 30, sounds), name) for number, (name, sounds) in enumerate(kinds)]
     labelled = frame(spark, [*rows, (None, None, "ab"), (20, "", "ko"), (21, "kozu", None)], LABELLED)
     return language.fit_language_model(with_clashing_columns(labelled), VOCABULARY, iterations=2)
 

@@ -26,7 +26,8 @@ def test_texts_are_split_once_without_a_shuffle_or_python(spark, corpus_snapshot
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_snapshot):
-    labelled = quality_verdicts(spark, sample_snapshot).join(read_corpus_table(spark, sample_snapshot, "labels"), "doc_id")
+    labels = read_corpus_table(spark, sample_snapshot, "labels")
+    labelled = quality_verdicts(spark, sample_snapshot).join(labels, "doc_id")
     assert labelled.where("NOT base_failed").selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.98
 
 
@@ -53,7 +54,8 @@ def test_each_rule_catches_its_own_fault(spark):
 
 
 def test_overlapping_repeats_count_each_word_once(spark):
-    cases = {"a a a a a": 0, "a a a a a a": 6, "a b c d e x a b c d e": 10, "a b a b a b a c": 7, "a b c d e A b c d e": 0}
+    cases = {"a a a a a": 0, "a a a a a a": 6, "a b a b a b a c": 7}
+    cases |= {"a b c d e x a b c d e": 10, "a b c d e A b c d e": 0}
     assert_same_rows(judge_quality(docs_of(spark, cases)).select("doc_id", "n_repeat_words"), enumerate(cases.values()))
 
 

@@ -31,7 +31,7 @@ def _plain_search(text: str) -> list[tuple]:
     return [(kind, *m.span()) for kind, (pattern, ok) in kinds.items() for m in re.finditer(pattern, text) if ok(m[0])]
 
 
-_PIECES = ["a", "_", "@", ".", "-", "+", " ", "(", "é", "٣", "0", "1", "255", "256", "b.c", "1.2.", "4111 1111", "11111111"]
+_PIECES = [*"a_@.-+ (é٣01", "255", "256", "b.c", "1.2.", "4111 1111", "11111111"]
 
 
 @settings(max_examples=2_000, deadline=None, database=None)

@@ -58,7 +58,7 @@ def test_verdicts_equal_a_replay_of_the_list(spark, without_broadcasts):
     draw = random.Random(0)
     hosts = ["example", "a.example", "www.a.example", "ba.example", "b.test", "10.0.0.1", "0.1"]
     paths = ["", "/x", "/x/y", "/xy", "/x/y/z/deep"]
-    entries = [(draw.choice(hosts), draw.choice(paths[:3]), draw.choice(ACTIONS), draw.randrange(90)) for _ in range(90)]
+    entries = [tuple(map(draw.choice, (hosts, paths[:3], ACTIONS, range(90)))) for _ in range(90)]
     entries += [("a.example", "", draw.choice(ACTIONS), draw.randrange(90)) for _ in range(45)]
     captures = [(draw.choice(hosts), draw.choice(paths), draw.randrange(-2, 95)) for _ in range(1_500)]
 

@@ -20,7 +20,8 @@ PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
 # In each layout {title} and {body} are the article, and every {other} is a text of its own on each page.
 LAYOUTS = {
     "semantic": """<header><h1>The Daily Made-Up</h1></header><nav><a href=/>{other}</a></nav><main><article>
-        <header><h1>{title}</h1><span>{other}</span></header>{body}<aside>{other}</aside><div class="ad-slot">{other}</div>
+        <header><h1>{title}</h1><span>{other}</span></header>{body}
+        <aside>{other}</aside><div class="ad-slot">{other}</div>
         <footer>{other}</footer></article><section id="comments"><article><p>{other}</p></article></section></main>
         <form><label>{other}</label><input></form><div style="display: none">{other}</div>""",
     "meaningless classes": """<div class=k1><div class=q>Welcome to the site, which says this on every page.</div></div>
@@ -96,7 +97,7 @@ def test_simple_tree_matching_keeps_order_and_levels():
         ("<P>un<B>bro</b>ken<br>line<p>1 < 2 <a href='x>y'>link</a></P>", "unbroken line\n\n1 < 2 link"),
         ("<script>w('</p><p>no')</script><p>yes<!-- <p>no --><style>p{}</style>!", "yes!"),
         ("one<br> <br>two<hr>three", "one\n\ntwo\n\nthree"),
-        ("<article><ul><li>a<ul><li>b</ul><li>c</ul>d <span class=ad>buy <span>x</span>!</span>e", "a\n\nb\n\nc\n\nd e"),
+        ("<article><ul><li>a<ul><li>b</ul><li>c</ul>d <em class=ad>buy <em>x</em>!</em>e", "a\n\nb\n\nc\n\nd e"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<nav>menu</nav><article></article><p class=ad>buy", ""),
         ("<p>cut <a href='off", "cut"),
