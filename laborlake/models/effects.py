@@ -15,7 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlake import storage
@@ -43,7 +43,7 @@ def _with_expected(counts: DataFrame, factors: DataFrame) -> DataFrame:
 
 
 def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How strongly counties tie two years of a block. A year with itself holds its sums and its ties to other blocks."""
+    """How strongly counties tie two years of a block. A year paired with itself has its sums and outside ties."""
     for batch in in_slices(batches):
         for block in batch["block"].unique().to_pylist():
             counties = batch.filter(batch["block"].to_numpy() == block)
@@ -56,7 +56,7 @@ def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.fill_diagonal(ties, counties["share_elsewhere"].to_numpy() @ expected)
             one, other = np.nonzero(ties + np.eye(len(years)))
             sums = {"excess": (unemployed - expected).sum(axis=0), "total": unemployed.sum(axis=0)}
-            pairs = {"block": np.full(len(one), block), "year": years[one], "other": years[other], "tie": ties[one, other]}
+            pairs = {"block": [block] * len(one), "year": years[one], "other": years[other], "tie": ties[one, other]}
             yield pa.record_batch(pairs | {name: values[one] * (one == other) for name, values in sums.items()})
 
 
@@ -75,11 +75,12 @@ def _newton_step(block: pa.Table) -> pa.Table:
 
 def _steps(counts: DataFrame, factors: DataFrame, shift: int) -> DataFrame:
     """Each year's Newton ``step`` while other blocks stand still, and the relative ``error`` of its sum."""
+    cell = F.struct("year", "share", "expected", "unemployed")
     in_blocks = (
         _with_expected(counts, factors)
         .groupBy("fips", F.floor((F.col("position") - 1 + shift) / BLOCK_YEARS).alias("block"))
-        .agg(F.collect_list(F.struct("year", "share", "expected", "unemployed")).alias("cells"), F.sum("share").alias("share"))
-        .withColumn("share_elsewhere", F.sum("share").over(Window.partitionBy("fips")) - F.col("share"))
+        .agg(F.collect_list(cell).alias("cells"), F.sum("share").alias("share"))
+        .withColumn("share_elsewhere", F.sum("share").over(per_county()) - F.col("share"))
     )
     return (
         in_blocks.mapInArrow(_ties, "block bigint, year int, other int, tie double, excess double, total double")
@@ -101,7 +102,8 @@ def _year_factors(counts: DataFrame, folder: str) -> DataFrame:
         error, spread = stepped.agg(F.max("error"), F.max("step") - F.min("step")).fillna(0).first()
         # Shortened like this, a step is certain to improve the fit; short steps stay all but whole.
         length = (np.log1p(spread) / spread if spread else 1) * (_SHARED_STEP if has_blocks else 1)
-        factors = stepped.select("year", "position", (F.col("log_factor") + F.col("step") * float(length)).alias("log_factor"))
+        moved = F.col("log_factor") + F.col("step") * float(length)
+        factors = stepped.select("year", "position", moved.alias("log_factor"))
         # Once rounding errors drown the steps, the error stops falling.
         if error <= _MARGIN_ERROR and (spread <= _FINAL_STEP or error >= least_error):
             return store_lookup(factors)

@@ -96,7 +96,8 @@ def clean_employment(sheet: DataFrame, layout: EmploymentLayout = STANDARD_LAYOU
 
 def flag_bad_numbers(text: DataFrame) -> DataFrame:
     """Type the numbers of flagged rows. Those that do not parse become the ``rejected_cells`` of a ``bad_number``."""
-    bad = F.array_compact(F.array(*(F.when(is_bad_number(F.col(name), kind), F.col(name)) for name, kind in NUMBERS.items())))
+    texts = (F.when(is_bad_number(F.col(name), sql_type), F.col(name)) for name, sql_type in NUMBERS.items())
+    bad = F.array_compact(F.array(*texts))
     flags = {
         "problem": F.when(F.size(bad) > 0, "bad_number").otherwise(F.col("problem")),
         "rejected_cells": F.when(F.size(bad) > 0, bad).otherwise(F.col("rejected_cells")),
@@ -168,10 +169,9 @@ def judge_sheets(sheet: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -
 
 def clean_or_reject(sheet: DataFrame, verdicts: DataFrame, layout: EmploymentLayout = STANDARD_LAYOUT) -> DataFrame:
     """Every data row: as a raw row if its sheet's verdict is ``ok``, else with that ``problem`` and its cells."""
-    problems = verdicts.where("verdict != 'ok'").select("source_file", F.col("verdict").alias("problem"))
-    rows = trim_rows(sheet, layout).join(store_lookup(problems), "source_file", "left")
-    is_sound, cells = F.isnull("problem"), F.col("cells")
-    rows = rows.withColumns({"cells": F.when(is_sound, cells), "fault": F.col("problem"), "kept": F.when(~is_sound, cells)})
-    return parse_rows(rows, layout).select(
-        "source_file", "row_no", *RAW, F.col("fault").alias("problem"), F.col("kept").alias("rejected_cells")
-    )
+    faults = store_lookup(verdicts.where("verdict != 'ok'").select("source_file", "verdict"))
+    is_sound, cells = F.isnull("verdict"), F.col("cells")
+    rows = trim_rows(sheet, layout).join(faults, "source_file", "left")
+    rows = rows.withColumns({"cells": F.when(is_sound, cells), "withheld": F.when(~is_sound, cells)})
+    rejection = F.col("verdict").alias("problem"), F.col("withheld").alias("rejected_cells")
+    return parse_rows(rows, layout).select("source_file", "row_no", *RAW, *rejection)

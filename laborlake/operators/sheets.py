@@ -50,9 +50,9 @@ def cells_to_columns(sheet: DataFrame, width: int, strict: bool = True) -> DataF
     if strict:
         message = F.format_string(f"row %d of %s has %d cells, not {width}", "row_no", "source_file", F.size(cells))
         return leading_cells(sheet.withColumn("cells", F.when(fits, cells).otherwise(F.raise_error(message))), width)
-    changes = {"cells": F.when(fits, cells), "problem": F.when(~fits, "wrong_width"), "rejected_cells": F.when(~fits, cells)}
-    columns = leading_cells(sheet.withColumns(changes), width)
-    return columns.select(*columns.drop(*changes).columns, "problem", "rejected_cells")
+    flags = {"problem": F.when(~fits, "wrong_width"), "rejected_cells": F.when(~fits, cells)}
+    columns = leading_cells(sheet.withColumns({"cells": F.when(fits, cells), **flags}), width)
+    return columns.select(*columns.drop(*flags).columns, *flags)
 
 
 def drop_columns(rows: DataFrame, *names: str) -> DataFrame:

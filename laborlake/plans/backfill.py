@@ -78,7 +78,8 @@ def resume_backfill(
         report = load_workbooks(files, lake, step[0], step[-1], clear_missing_years=True)
         stored = dict(read_year_folders(spark, lake.raw, RAW, step).groupBy(LOAD_YEAR).count().collect())
         entries = [
-            (load.year, load.accepted_files, load.rejected_files, stored.get(load.year, 0), run) for load in report.years
+            (load.year, load.accepted_files, load.rejected_files, stored.get(load.year, 0), run)
+            for load in report.years
         ]
         record = literal_table(spark, entries, PROGRESS)
         write_parquet(record, f"{_progress_path(lake, backfill)}/run={run}/step={step[0]}")

@@ -10,6 +10,7 @@ from laborlake.operators.county_years import has_key
 from laborlake.operators.csv_lines import parse_csv_lines
 from laborlake.operators.number_types import to_canonical_types
 from laborlake.operators.panel import add_state_name, split_county_state
+from laborlake.plans.maintenance import PREFERENCE
 from laborlake.scaling.reuse import materialized
 from laborlake.scaling.skew import mark_first_per_key
 from laborlake.schemas import KEY, PANEL, RAW
@@ -21,7 +22,7 @@ from laborlake.storage import Lake
 
 # Among reported rows, and then among the others, an earlier origin wins, and then the greatest by these columns.
 ORIGINS = ["raw", "csv", "legacy"]
-TIE_BREAKERS = ["labor_force", "unemployed", "employed", "unemployment_rate", "county_state", "state_fips", "county_fips"]
+TIE_BREAKERS = [name for name in PREFERENCE if name != "laus_code"]
 
 
 def _deliveries(spark: SparkSession, exports: str, patterns: dict[str, str | None]) -> DataFrame:

@@ -136,7 +136,8 @@ def read_handled_files(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _stored_per_file(spark: SparkSession, lake: Lake, count: str, years: Sequence[int] | None = None) -> DataFrame:
     sums = (F.try_sum(name).alias(name) for name in ("labor_force", "unemployed"))
-    return read_year_folders(spark, lake.raw, STORED_RAW, years).groupBy("source_file").agg(F.count("*").alias(count), *sums)
+    zone = read_year_folders(spark, lake.raw, STORED_RAW, years)
+    return zone.groupBy("source_file").agg(F.count("*").alias(count), *sums)
 
 
 def ingest_new_workbooks(spark: SparkSession, landing: str, lake: Lake) -> DataFrame:

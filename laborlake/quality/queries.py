@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake import snapshot, storage
-from laborlake.quality import area_codes, blank_states, csv_lines, layouts, population, raw_zone, series, sheets, workbooks
+from laborlake.quality import (
+    area_codes,
+    blank_states,
+    csv_lines,
+    layouts,
+    population,
+    raw_zone,
+    series,
+    sheets,
+    workbooks,
+)
 from laborlake.schemas import FIGURES, KEY
 
 

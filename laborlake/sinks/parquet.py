@@ -31,7 +31,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add ``rows`` to a log in a folder of their own, so that a stopped write harms no other, and return a scan of them."""
+    """Add ``rows`` to a log and return a scan of them. They get a folder of their own, so a stop harms no other."""
     return write_parquet(rows, f"{path}/entry=e{uuid.uuid4().hex}", partition_by)
 
 
@@ -40,7 +40,7 @@ def _with_load_year(rows: DataFrame) -> DataFrame:
 
 
 def clustered_by_year(rows: DataFrame) -> DataFrame:
-    """``rows`` with their ``load_year``, arranged so that a small year is one file and a large one is split over tasks."""
+    """``rows`` with their ``load_year``, arranged so that a small year is one file and a large one is split."""
     return _with_load_year(rows).hint("rebalance", LOAD_YEAR)
 
 
@@ -121,7 +121,8 @@ def replace_keys(
         if hashes := [value for (value,) in old.select(file_hash).distinct().collect()]:
             touched = stored.where(file_hash.isin(hashes)).join(old, "_file", "left_semi").drop("_file")
             fresh = touched.join(keys, keys.columns, "left_anti").unionByName(fresh, allowMissingColumns=True)
-        _overwrite(fresh.select([name for name in schema if name in fresh.columns]), f"{entry}/rows", partition_by, "static")
+        in_order = [name for name in schema if name in fresh.columns]
+        _overwrite(fresh.select(in_order), f"{entry}/rows", partition_by, "static")
         written = spark.read.schema(ddl(schema)).parquet(f"{entry}/rows")
         write_parquet(written.select(_file(partition_by).alias("_file")).distinct(), f"{entry}/new")
         storage.touch(spark, f"{entry}/ready")
@@ -133,7 +134,7 @@ def _swap_in(spark: SparkSession, path: str, name: str) -> None:
 
     def moves(listing: str, source: str, target: str) -> DataFrame:
         files = spark.read.schema("_file string").parquet(f"{path}/{entry}/{listing}")
-        return files.select(F.concat(F.lit(source), "_file").alias("source"), F.concat(F.lit(target), "_file").alias("target"))
+        return files.select(F.concat(F.lit(source), "_file"), F.concat(F.lit(target), "_file")).toDF("source", "target")
 
     move_files(moves("old", "", f"{REPLACED}/{name}/").union(moves("new", f"{entry}/rows/", "")), path)
     storage.touch(spark, f"{path}/{entry}/done")

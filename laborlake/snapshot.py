@@ -106,7 +106,8 @@ def land_files(files: DataFrame, folder: str) -> None:
     """Let archived versions, one per path, land in a folder under their own names. The tasks write the files."""
     spark = files.sparkSession
     write = partial(_write_files, storage.to_uri(spark, folder))
-    files.select("source_file", "content").mapInArrow(write, "source_file string").write.save(format="noop", mode="append")
+    written = files.select("source_file", "content").mapInArrow(write, "source_file string")
+    written.write.save(format="noop", mode="append")
     storage.touch(spark, f"{folder}/_SUCCESS")
 
 

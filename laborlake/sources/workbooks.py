@@ -34,7 +34,7 @@ _BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def list_workbook_files(spark: SparkSession, folder: str, names: str = ANY_WORKBOOK) -> DataFrame:
-    """Like :func:`scan_workbook_files`, without opening any file. A file that is written again gets a new ``file_id``."""
+    """Like :func:`scan_workbook_files`, without opening any file. A rewritten file gets a new ``file_id``."""
     listing = list_files(spark, folder, names).withColumn("source_file", true_path(F.col("path")))
     return listing.withColumn("file_id", F.xxhash64("source_file", "modified_at", "size_bytes"))
 

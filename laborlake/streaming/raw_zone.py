@@ -56,7 +56,8 @@ def ingest_workbook_feed(
     def apply(batch: DataFrame, batch_id: int) -> None:
         files = select_year_files(batch, first, last).repartition(shuffle_width(spark), "file_id")
         with open_load(files.dropDuplicates(["file_id"])) as load:
-            by_year = load.verdicts().select(*VERSION_LOG).hint("rebalance", "file_year").sortWithinPartitions("file_year")
+            verdicts = load.verdicts().select(*VERSION_LOG)
+            by_year = verdicts.hint("rebalance", "file_year").sortWithinPartitions("file_year")
             arrived = append_batch(by_year, _version_log(lake), batch_id)
             years = distinct_years(arrived, "file_year")
             earlier = read_batches(spark, _version_log(lake), VERSION_LOG, before=batch_id)

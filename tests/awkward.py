@@ -159,7 +159,7 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
         "odd.csv": [",".join(CSV_HEADER), *(line() for _ in range(1_500))],
         "header-only.csv": ["a,b"],
         "blank.csv": [""],
-        "remarks.csv": ["# other,names", "#CN01,01001", "# a remark", " ", "\t", "  ,x", ",".join(CSV_HEADER), "a\rb,c"],
+        "remarks.csv": ["# other,names", "#CN01,01001", "# note", " ", "\t", "  ,x", ",".join(CSV_HEADER), "a\rb,c"],
         "blank-header.csv": [" ", "first,line"],
     }
     return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, start=1)]

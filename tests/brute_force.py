@@ -4,6 +4,7 @@ import io
 import re
 import zipfile
 from dataclasses import dataclass
+from datetime import datetime
 from decimal import Decimal
 from functools import cache
 from xml.dom import minidom
@@ -64,6 +65,7 @@ class Version:
 
     file_id: int
     source_file: str
+    modified_at: datetime
     grid: list[list[str | None]] | None
 
     @property
@@ -111,7 +113,9 @@ def versions(snapshot: str) -> list[Version]:
     """All archived versions, the oldest first."""
     files = pq.read_table(table_path(snapshot, "workbook_files")).to_pylist()
     files.sort(key=lambda file: (file["modified_at"], file["file_id"]))
-    return [Version(file["file_id"], file["source_file"], decode(file["content"])) for file in files]
+    return [
+        Version(file["file_id"], file["source_file"], file["modified_at"], decode(file["content"])) for file in files
+    ]
 
 
 def newest(candidates: list[Version]) -> list[Version]:

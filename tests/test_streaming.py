@@ -175,7 +175,8 @@ def test_a_batch_of_one_key_opens_only_that_keys_bucket(spark, feed, table):
     totals.track_state_year_totals(raw, feed, table).awaitTermination()
     log = CountyLog.open(spark, f"{table}/contributions", RAW)
     assert {row.year for row in log.near(frame(spark, [raw_row()])).collect()} == {2005}
-    others = [path for path in Path(log.folder).rglob("*.parquet") if "01001" not in pq.read_table(path)["fips"].to_pylist()]
+    files = Path(log.folder).rglob("*.parquet")
+    others = [path for path in files if "01001" not in pq.read_table(path)["fips"].to_pylist()]
     assert len(others) == log.buckets - 1
     for path in others:
         # Damaged on purpose, so that opening the file would fail the job.
