@@ -47,6 +47,8 @@ _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""
 _END_OF = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in UNRENDERED}
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Letters between the digits of a generated name such as c3ad9f are no word.
+_NAME_WORD = re.compile(r"(?:(?<![A-Za-z0-9])[a-z]++|(?<![A-Z0-9])[A-Z](?:[a-z]++|[A-Z]*+))(?![0-9]++[A-Za-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -81,7 +83,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
         return tag, tag in FURNITURE
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
-    is_named = not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(_STATE_CLASS.sub("", names))))
+    is_named = not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", names))))
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     label = ".".join([tag, *_NAME_PART.findall("".join(names.split()[:1]))]).lower()
     return label, tag in FURNITURE or is_named or is_hidden

@@ -107,7 +107,11 @@ def _chars(node: Node) -> int:
 
 
 def _wraps_article(node: Node, page_chars: int) -> bool:
-    return _holds(node, "main") or (_holds(node, "h1") and (_holds(node, "article") or 2 * _chars(node) > page_chars))
+    """Whether an element is only named after furniture, like a page-wide form or a layout with a sidebar."""
+    if _holds(node, "h1"):
+        return _holds(node, "main", "article") or 2 * _chars(node) > page_chars
+    is_layout = node.tag in ("div", "form") and "comment" not in node.label and _holds(node, "p")
+    return _holds(node, "main") or (is_layout and 10 * _chars(node) > 9 * page_chars)
 
 
 def _strip_furniture(node: Node, page_chars: int, in_article: bool = False) -> None:

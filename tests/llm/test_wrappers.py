@@ -102,8 +102,10 @@ def test_simple_tree_matching_keeps_order_and_levels():
         ("<nav>menu</nav><article></article><p class=ad>buy", ""),
         ("<p>cut <a href='off", "cut"),
         ("<div class=post-header><h1>A</h1>by</div><pre>x <span class=comment># y</span></pre>", "A\n\nx # y"),
+        ("<div class='c3ad9f ad4e'>kept<div class=topAd2>buy</div></div>", "kept"),
+        ("<div class=sidebar-left><div class=side>x</div><p>all of the text here</div>", "all of the text here"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_markup(page, text):
     assert wrappers._extract_cohort([page]) == [text]
