@@ -45,8 +45,7 @@ class Policy(NamedTuple):
 
 _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
-_NEIGHBOR = pa.struct({"start": pa.int64(), "end": pa.int64(), "level": pa.int32(), "term": pa.int64()})
-_MENTION = pa.struct({"entity": pa.int64(), "neighbors": pa.list_(_NEIGHBOR)})
+_MENTION = pa.struct({"entity": pa.int64(), "neighbors": pa.list_(pa.int64())})
 
 
 def _ladder(term: str, broader: Mapping[str, str]) -> list[str]:
@@ -74,21 +73,22 @@ def _entities(policy: Policy, texts: pa.Array) -> Iterator[tuple[str, list[Span]
         yield text, find_identifiers(text) + named
 
 
-def _surroundings(policy: Policy, text: str, spans: list[Span]) -> Iterator[tuple]:
-    """For each mention, its entity and the nearest terms outside all mentions, on every rung of their ladders."""
+def _terms_outside(text: str, spans: list[Span]) -> list[tuple[int, int]]:
     hidden = bytearray(len(text))
     for _, start, end, _ in spans:
         hidden[start:end] = b"\1" * (end - start)
-    terms = [found.span() for found in _TERM.finditer(text) if hidden.find(1, *found.span()) < 0]
+    return [found.span() for found in _TERM.finditer(text) if hidden.find(1, *found.span()) < 0]
+
+
+def _surroundings(policy: Policy, text: str, spans: list[Span]) -> Iterator[tuple]:
+    """For each mention, its entity and the nearest terms outside all mentions, on every rung of their ladders."""
+    terms = _terms_outside(text, spans)
     for kind, start, end, _ in spans:
         here = bisect_left(terms, (start,))
         value = "".join(filter(str.isdigit, text[start:end])) if kind in ("card", "phone") else text[start:end]
-        neighbors = [
-            (first, last, level, term)
-            for first, last in terms[max(0, here - policy.context_terms) : here + policy.context_terms]
-            for level, term in enumerate(_hashes(_ladder(text[first:last].lower(), policy.broader)))
-        ]
-        yield _hashes([f"{kind}:{value}"])[0], neighbors
+        near = terms[max(0, here - policy.context_terms) : here + policy.context_terms]
+        rungs = [rung for first, last in near for rung in _ladder(text[first:last].lower(), policy.broader)]
+        yield _hashes([f"{kind}:{value}"])[0], _hashes(rungs)
 
 
 def _mentions(policy: Policy, texts: pa.Array) -> list[list[tuple]]:
@@ -111,8 +111,8 @@ def _count_documents(broader: Mapping[str, str], wanted: BloomFilter, batch: pa.
 
 
 def _neighbors(mentions: DataFrame) -> DataFrame:
-    context = F.xxhash64("neighbors.term").alias("context")
-    return mentions.select("key", "row", "entity", context, F.inline("neighbors"))
+    context = F.xxhash64("neighbors").alias("context")
+    return mentions.select("key", "row", "entity", context, F.explode("neighbors").alias("term"))
 
 
 def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy, folder: str) -> DataFrame:
@@ -137,23 +137,17 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy, folder:
     )
 
 
-def _revealing_places(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per document that has any: the ``places`` of revealing terms, each with its highest revealing rung."""
+def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Per document that has any: the hashes of the ``terms`` that stand near an entity and reveal it."""
     find = text_function(partial(_mentions, policy), pa.list_(_MENTION))
     searched = texts if policy.names else texts.where(F.col("text").rlike(TELLTALES))
     numbered = searched.select("key", F.monotonically_increasing_id().alias("row"), "text")
     with storage.temporary_folder(texts.sparkSession) as folder:
         mentions = materialize(numbered.select("key", "row", F.inline(find("text"))), f"{folder}/mentions")
         revealing = _disclosures(texts, mentions, policy, folder).where(F.col("disclosure") >= policy.max_disclosure)
-        places = (
-            _neighbors(mentions)
-            .join(store_lookup(revealing, f"{folder}/revealing"), ["entity", "term"])
-            .groupBy("key", "start", "end")
-            .agg(F.max("level").alias("level"))
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_list(F.array("start", "end", "level"))).alias("places"))
-        )
-        return store_lookup(places, array_bytes=48 * F.size("places"))
+        found = _neighbors(mentions).join(store_lookup(revealing, f"{folder}/revealing"), ["entity", "term"])
+        per_document = found.groupBy("key").agg(F.collect_set("term").alias("terms"))
+        return store_lookup(per_document, array_bytes=8 * F.size("terms"))
 
 
 def _masked(text: str, spans: list[Span]) -> str:
@@ -166,12 +160,19 @@ def _masked(text: str, spans: list[Span]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _sanitize(policy: Policy, texts: pa.Array, places: pa.Array) -> list[tuple]:
+def _generalizations(policy: Policy, text: str, spans: list[Span], revealing: set[int]) -> Iterator[Span]:
+    """Every occurrence of a revealing term, with the rung above the highest one that still reveals."""
+    for start, end in _terms_outside(text, spans):
+        ladder = _ladder(text[start:end].lower(), policy.broader)
+        if harmful := [rung for rung, term in enumerate(_hashes(ladder)) if term in revealing]:
+            yield Span("term", start, end, [*ladder, REMOVED][harmful[-1] + 1])
+
+
+def _sanitize(policy: Policy, texts: pa.Array, terms: pa.Array) -> list[tuple]:
     results = []
-    for (text, spans), revealing in zip(_entities(policy, texts), places.to_pylist()):
-        for start, end, level in revealing or ():
-            ladder = [*_ladder(text[start:end].lower(), policy.broader), REMOVED]
-            spans.append(Span("term", start, end, ladder[level + 1]))
+    for (text, spans), revealing in zip(_entities(policy, texts), terms.to_pylist()):
+        if revealing:
+            spans = [*spans, *_generalizations(policy, text, spans, set(revealing))]
         results.append((_masked(text, spans), list(map(tuple, spans))))
     return results
 
@@ -179,18 +180,18 @@ def _sanitize(policy: Policy, texts: pa.Array, places: pa.Array) -> list[tuple]:
 def _sanitized(docs: DataFrame, policy: Policy) -> DataFrame:
     """Each row as ``doc``, with its ``result``."""
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
-    texts = docs.select(F.struct("*").alias("doc"), key, whole_text().alias("text"))
+    revealing = _revealing_terms(docs.select(key, whole_text().alias("text")), policy)
     apply = text_function(partial(_sanitize, policy), pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)}))
-    with_places = texts.join(_revealing_places(texts.drop("doc"), policy), "key", "left")
-    return with_places.select("doc", apply("text", "places").alias("result"))
+    with_terms = docs.select(F.struct("*").alias("doc"), key).join(revealing, "key", "left")
+    return with_terms.select("doc", apply(whole_text("doc.text"), "terms").alias("result"))
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, the sanitized ``text``, and the ``spans`` replaced.
 
     Spans are places in the original text: the identifiers by kind and start, then protected names, then
-    revealing terms. A term is replaced where it stands near the entity that it reveals, so a document
-    without personal data never changes.
+    revealing terms. A term that stands near the entity it reveals is replaced throughout that document.
+    A document without personal data never changes.
 
     A null text counts as empty, and a long one is searched whole. Repeated rows each count and get the
     same result, as do rows with a null id. A term exactly on the threshold goes; an entity that every

@@ -68,8 +68,9 @@ def test_terms_that_reveal_an_entity_are_generalized_or_removed(spark):
 def test_the_threshold_is_a_share_of_the_information_content(spark):
     # The name has log2(64 / 4) = 4 bits. "piano" discloses 3 of them, and "violin" only 2.
     texts = [f"Ida Quill piano violin {word}" for word in "abcd"] + ["piano violin"] * 4 + ["violin"] * 8 + ["x"] * 48
+    texts[0] += " x" * 50 + " Piano"
     found = by_id(find_personal_data(docs_of(spark, texts), Policy(max_disclosure=0.75, names=["ida quill"])))
-    assert (found[0].text, found[4].text) == ("[NAME] [REDACTED] violin a", "piano violin")
+    assert (found[0].text, found[4].text) == (f"[NAME] [REDACTED] violin a{' x' * 50} [REDACTED]", "piano violin")
 
 
 def test_odd_rows(spark, without_broadcasts):
