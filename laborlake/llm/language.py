@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -49,12 +50,13 @@ class Vocabulary(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """``log_pieces`` has a row for each piece of the vocabulary and a column for each language."""
+    """``log_pieces`` has a row per piece and a column per language. ``alphabet`` holds the letters seen in training."""
 
     vocabulary: Vocabulary
     languages: list[str]
     log_priors: np.ndarray
     log_pieces: np.ndarray
+    alphabet: str = ""
 
 
 class _Lattice(NamedTuple):
@@ -165,8 +167,8 @@ def fit_language_model(
     """Learn from rows of ``doc_id``, ``text`` and ``lang``; rows with a null ``lang`` are left out.
 
     The fit is bounded: a language with more than ``sample_documents`` rows is learned from about that
-    many, drawn by a hash of their ids. The priors count all rows. Only one sum per piece and language
-    is collected. Without any label the model knows no language.
+    many, drawn by a hash of their ids. The priors count all rows. Only the alphabet and one sum per piece
+    and language are collected. Without any label the model knows no language.
     """
     vocabulary = vocabulary or load_vocabulary()
     labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
@@ -185,6 +187,8 @@ def fit_language_model(
     sample = sample.select(language.alias("language"), whole_text().alias("text"))
     counts = map_texts(sample, _count_words, "language long, word string, count long")
     with materialized(counts.groupBy("language", "word").agg(F.sum("count").alias("count"))) as words:
+        letters = words.select(F.explode(F.array_distinct(F.split("word", "")))).distinct().collect()
+        model = model._replace(alphabet="".join(sorted(letter for (letter,) in letters)))
         for _ in range(iterations):
             expected = words.mapInArrow(partial(_expectation, model), "piece long, language long, uses double")
             sums = expected.groupBy("piece", "language").agg(F.sum("uses").alias("uses")).toArrow()
@@ -202,9 +206,12 @@ def _predict(model: LanguageModel, texts: pa.Array) -> list[tuple[str, float]]:
     by_text = np.column_stack([np.bincount(numbers, scores[words.codes], len(texts)) for scores in by_word.T])
     joint = by_text + model.log_priors
     posteriors = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+    initials = pc.utf8_slice_codeunits(words.vocabulary, 0, 1)
+    is_familiar = pc.is_in(initials, pa.array(list(model.alphabet), initials.type)).to_numpy(zero_copy_only=False)
+    familiar_words = np.bincount(numbers, is_familiar[words.codes], len(texts))
     return [
-        (model.languages[best], round(posterior, 6)) if length else (UNDETERMINED, 0.0)
-        for best, posterior, length in zip(joint.argmax(axis=1), posteriors.tolist(), np.diff(words.offsets))
+        (model.languages[best], round(float(weight / length), 6)) if length else (UNDETERMINED, 0.0)
+        for best, weight, length in zip(joint.argmax(axis=1), posteriors * familiar_words, np.diff(words.offsets))
     ]
 
 
@@ -214,7 +221,10 @@ def _prediction(model: LanguageModel) -> Column:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``lang_pred`` and its posterior ``score``.
+    """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``lang_pred`` and its ``score``.
+
+    The score is the language's posterior probability times the share of words that begin with a letter
+    seen in training, so a text in a script of none of the languages scores 0.
 
     Every run of letters counts, in lower case, however long the text is. A text that is null or has no
     letter, and any text under a model without languages, is ``und`` with score 0. A tie goes to the

@@ -79,6 +79,12 @@ def test_a_tie_goes_to_the_first_language(spark, model):
     assert language.keep_languages(docs_of(spark, ["kozu"]), tied, min_score=0.6).isEmpty()
 
 
+def test_an_unknown_script_lowers_the_score(spark, model):
+    docs = docs_of(spark, ["только кириллица", "abba abba abba мир"])
+    assert_same_rows(language.identify_languages(docs, model).select("doc_id", "score"), [(0, 0.0), (1, 0.75)])
+    assert_same_rows(language.keep_languages(docs, model).select("doc_id"), [(1,)])
+
+
 def test_without_labels_nothing_is_known_and_only_letterless_texts_go(spark):
     docs = frame(spark, [(1, "abba", None), (2, "42", None)], LABELLED)
     model = language.fit_language_model(docs, VOCABULARY)
