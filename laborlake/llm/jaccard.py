@@ -42,7 +42,7 @@ from laborlake.llm.words import (
     whole_text,
 )
 from laborlake.scaling.components import component_roots
-from laborlake.scaling.reuse import materialize, store_lookup
+from laborlake.scaling.reuse import literal_table, materialize, store_lookup
 
 # The sets that share a rare n-gram are compared in tiles of about this many by this many.
 TILE_SETS = 256
@@ -59,7 +59,7 @@ _MANY_OWNERS = 0
 class JaccardJoin(NamedTuple):
     """``members``: doc_id, n_shingles, component_id, copy_of (least id with the same set), n_rows (rows with the id).
 
-    ``links``: doc_id, other_id, overlap, jaccard; enough links between ``copy_of`` ids to span every component.
+    ``links``: doc_id, other_id, overlap, jaccard; links between ``copy_of`` ids.
     """
 
     members: DataFrame
@@ -242,8 +242,8 @@ def _open_entries(rarest: DataFrame, roots: DataFrame, threshold: Fraction, fold
     )
 
 
-def _nearest_open_pairs(entries: DataFrame, threshold: Fraction, partners: int) -> DataFrame:
-    """Each set's nearest ``partners`` in other components that no bound rules out, with their ``rank``.
+def _open_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs from different components that no bound rules out, with the ``distance`` of their signatures.
 
     The largest component under an n-gram is never compared with itself, and the rest is spread over tiles.
     """
@@ -268,13 +268,15 @@ def _nearest_open_pairs(entries: DataFrame, threshold: Fraction, partners: int)
         .where(_is_enough(F.least("a.reach", "b.reach"), size, other_size, threshold))
         .where(_is_enough(F.shiftright(size + other_size - distance, 1), size, other_size, threshold))
         .select("a.doc_id", F.col("b.doc_id").alias("other_id"), distance.alias("distance"))
-        .withColumn("rank", F.dense_rank().over(Window.partitionBy("doc_id").orderBy("distance", "other_id")))
-        .where(F.col("rank") <= partners)
-        .select("doc_id", "other_id", "rank")
-        .distinct()
     )
 
 
+def _nearest(pairs: DataFrame, partners: int) -> DataFrame:
+    """Each set's nearest ``partners``, with their ``rank``. Spark drops the others before the shuffle."""
+    rank = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("distance", "other_id"))
+    return pairs.select("doc_id", "other_id", rank.alias("rank")).where(F.col("rank") <= partners).distinct()
+
+
 def _sum_partial_overlaps(pairs: DataFrame, sets: DataFrame, threshold: Fraction, fragments: int) -> DataFrame:
     """The ``pairs`` that link. Both sets are cut into segments, which meet fragment by fragment."""
     span = 2**_ORDER_BITS // fragments + 1
@@ -298,7 +300,9 @@ def _sum_partial_overlaps(pairs: DataFrame, sets: DataFrame, threshold: Fraction
     )
 
 
-def _connect(sets: DataFrame, threshold: Fraction, fragments: int, folder: str) -> tuple[DataFrame, DataFrame]:
+def _connect(
+    sets: DataFrame, threshold: Fraction, fragments: int, all_links: bool, folder: str
+) -> tuple[DataFrame, DataFrame]:
     """The links found, and the least ``parent`` of each linked ``node``."""
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
@@ -308,12 +312,17 @@ def _connect(sets: DataFrame, threshold: Fraction, fragments: int, folder: str)
         return links.selectExpr("greatest(doc_id, other_id) AS node", "least(doc_id, other_id) AS parent")
 
     rarest = materialize(_rarest_grams(sets, threshold, folder), f"{folder}/rarest")
+    if all_links:
+        unlinked = literal_table(sets.sparkSession, [], {"node": "bigint", "parent": "bigint"})
+        pairs = downwards(_open_pairs(_open_entries(rarest, unlinked, threshold, folder), threshold)).distinct()
+        links = verified(store_lookup(pairs.toDF("doc_id", "other_id"), f"{folder}/pairs"), folder)
+        return links, component_roots(downwards(links), f"{folder}/roots")
     links = verified(store_lookup(_hub_pairs(rarest, threshold, folder), f"{folder}/pairs"), folder)
     roots = component_roots(downwards(links), f"{folder}/roots")
     for attempt in count(1):
         step, partners = f"{folder}/step-{attempt}", _FIRST_PARTNERS**attempt
         entries = _open_entries(rarest, roots, threshold, step)
-        pairs = store_lookup(_nearest_open_pairs(entries, threshold, partners), f"{step}/pairs")
+        pairs = store_lookup(_nearest(_open_pairs(entries, threshold), partners), f"{step}/pairs")
         most_partners = pairs.agg(F.max("rank")).first()[0] or 0
         if most_partners and not (found := verified(pairs, step)).isEmpty():
             links = links.unionByName(found)
@@ -322,12 +331,15 @@ def _connect(sets: DataFrame, threshold: Fraction, fragments: int, folder: str)
             return links, roots
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, fragments: int = 8) -> JaccardJoin:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, fragments: int = 8, all_links: bool = False
+) -> JaccardJoin:
     """Group the documents (``doc_id``, ``text``) that chains of Jaccard similarity >= ``threshold`` connect.
 
     A document's set holds its different runs of ``shingle_words`` words, with A-Z in lower case; fewer
     words are one shingle. The threshold is compared exactly, as a fraction of at most six decimals.
-    ``component_id`` is the least id of the group.
+    ``component_id`` is the least id of the group. The links returned are enough to span every group. With
+    ``all_links`` they are all those between different sets, whose number may be the square of a group's size.
 
     A null, empty or blank text has an empty set and stays alone. Texts of any length count whole.
     An id gets one result row however often it occurs; of different texts under one id, the one with
@@ -349,7 +361,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
         chosen = texts.join(linkable, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id"])
         schema = "doc_id long, size long, grams array<long>, signature array<long>"
         sets = materialize(map_texts(chosen, partial(_list_grams, shingle_words), schema), f"{folder}/sets")
-        links, roots = _connect(sets, exact, fragments, folder)
+        links, roots = _connect(sets, exact, fragments, all_links, folder)
 
         copies = classes.where("copies > 1").select("owner", "check", F.col("doc_id").alias("copy_of"))
         members = (

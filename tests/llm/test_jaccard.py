@@ -58,13 +58,17 @@ def test_the_query_matches_its_statement(spark, corpus_snapshot, corpus_db):
     assert_matches_sql(near_copy_groups(spark, corpus_snapshot), corpus_db, statement("near_copy_groups"))
 
 
-def test_groups_and_overlaps_equal_those_of_all_pairs(spark):
+def test_groups_and_all_links_equal_those_of_all_pairs(spark):
     texts = _tangled_texts()
-    members, links = jaccard.jaccard_join(docs_of(spark, texts), 3, 0.9)
+    members, links = jaccard.jaccard_join(docs_of(spark, texts), 3, 0.9, all_links=True)
     assert_same_rows(members.select(members.columns[:3]), _brute_force(texts, 3, Fraction(9, 10)))
-    for link in links.collect():
-        left, right = _shingles(texts[link.doc_id], 3), _shingles(texts[link.other_id], 3)
-        assert (link.overlap, link.jaccard) == (len(left & right), len(left & right) / len(left | right))
+    least_ids = {frozenset(_shingles(text, 3)): number for number, text in reversed(list(enumerate(texts)))}
+    expected = [
+        (max(a, b), min(a, b), len(left & right), len(left & right) / len(left | right))
+        for (left, a), (right, b) in combinations(least_ids.items(), 2)
+        if 10 * len(left & right) >= 9 * len(left | right)
+    ]
+    assert_same_rows(links, expected)
 
 
 def test_small_tiles_few_partners_and_shuffle_joins_lose_no_link(spark, monkeypatch, without_broadcasts):
