@@ -181,7 +181,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     notice's ``label`` and ``wording``, its span ``start`` to ``end`` in code points of the text (from 0,
     end exclusive), the number of its first ``word`` (from 0), its ``edits``, and a ``similarity`` of
     1 - edits / length. Where fuzzy notices claim the same place the one that fits best is reported,
-    and of equally good ones the one listed first.
+    and of equally good ones the leftmost, then the one listed first.
 
     A null or empty text has no words and no matches, and a long one is searched whole. Repeated rows
     and null ids are scanned like any other, other columns are ignored, and no rows give no rows.
