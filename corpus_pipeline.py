@@ -19,10 +19,10 @@ from laborlake.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop those that are more likely in none than in one.
+    """Learn the languages from the documents' own labels, and drop those that score below 0.5 for all of them.
 
-    Null texts and texts without a letter go. A null ``lang`` is neither learned from nor a reason to go,
-    labels stay as they are, and repeated rows share their fate.
+    Texts that are null, have no letter or are in an unknown script go. A null ``lang`` is neither learned
+    from nor a reason to go, labels stay as they are, and repeated rows share their fate.
     """
     return language.keep_languages(docs, language.fit_language_model(docs))
 
