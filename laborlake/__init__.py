@@ -4,8 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # The few functions that run inside Python tasks travel with the task, so executors
-# need numpy, pandas and pyarrow but no installed copy of this package.
+# need this package's dependencies but no installed copy of the package itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
