@@ -50,8 +50,8 @@ TILE_SETS = 256
 _ORDER_BITS = 63
 _SIGNATURE_BITS = 10
 _SIGNATURE_LONGS = 2**_SIGNATURE_BITS // 64
-_MIN_SCREEN_FRAGMENTS = 64
-_SCREEN_FRAGMENT_GRAMS = 1_000_000
+_MIN_SCREEN_FRAGMENTS = 256
+_SCREEN_FRAGMENT_GRAMS = 500_000
 _FIRST_PARTNERS = 16
 _MANY_OWNERS = 0
 
