@@ -141,8 +141,8 @@ def _is_enough(overlap: Column, size: Column, other_size: Column, threshold: Fra
 
 def _linkable(texts: DataFrame, classes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The representatives that are left once the leading fragments have counted their private n-grams."""
-    # Enough of the order to rule out a set of which 40% is private.
-    share = min(1, (1 - threshold) * Fraction(5, 2))
+    # A wholly private set is ruled out by 1 - threshold of the order. The rest allows for chance and common phrases.
+    share = min(1, 1 - threshold + Fraction(3, 20))
     grams = (classes.agg(F.sum("size")).first()[0] or 0) * share
     fragments = max(_MIN_SCREEN_FRAGMENTS, math.ceil(grams / _SCREEN_FRAGMENT_GRAMS))
     send = partial(_send_to_fragments, width, int(share * (2**_ORDER_BITS - 1)), fragments)
