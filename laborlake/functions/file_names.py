@@ -10,8 +10,8 @@ WORKBOOK_SUFFIX = ".xlsx"
 EMPLOYMENT_PREFIX = "laucnty"
 POPULATION_WORKBOOK = "co-est2021-pop.xlsx"
 
-# Two Unicode noncharacters. One pads a name that no file may have, the other continues a name that is too long.
-_PAD, _CONTINUED = "\ufdd0", "\ufdd1/"
+# Unicode noncharacters that pad a name which no file may have, continue one that is too long, and stand for NUL.
+_PAD, _CONTINUED, _NUL = "\ufdd0", "\ufdd1", "\ufdd2"
 _MAX_NAME_BYTES, _PIECE_CHARACTERS = 255, 60
 
 
@@ -46,17 +46,27 @@ def employment_name_pattern(first: int, last: int) -> str:
     return f"{EMPLOYMENT_PREFIX}({endings}){re.escape(WORKBOOK_SUFFIX)}"
 
 
-def storable_path(path: str) -> str:
-    """``path`` itself, unless it is the key of an object that no folder could hold; :func:`true_path` undoes this."""
+def storable_path(path: str, is_taken: bool = False) -> str:
+    """``path`` itself, unless it is the key of an object that no folder could hold; :func:`true_path` undoes this.
+
+    ``is_taken`` gives another spelling, for a key that needs a file where there is a folder, or the reverse.
+    """
 
     def storable(name: str) -> str:
         if len(name.encode()) > _MAX_NAME_BYTES:
-            return storable(name[:-_PIECE_CHARACTERS] + _CONTINUED[0]) + "/" + name[-_PIECE_CHARACTERS:]
+            return storable(name[:-_PIECE_CHARACTERS] + _CONTINUED) + "/" + name[-_PIECE_CHARACTERS:]
         return _PAD + name if name in ("", ".", "..") else name
 
-    return "/".join(map(storable, path.split("/")))
+    if is_taken:
+        path = path.replace("/", f"{_PAD * 3}/") + _PAD * 2
+    return "/".join(map(storable, path.replace("\0", _NUL).split("/")))
+
+
+def storable_names(pattern: str) -> str:
+    """A regular expression for file names, widened to their spellings in a :func:`storable_path`."""
+    return f"(?:{pattern}){_PAD}*"
 
 
 def true_path(stored: Column) -> Column:
     """The path that a :func:`storable_path` stands for."""
-    return F.replace(F.replace(stored, F.lit(_CONTINUED)), F.lit(_PAD))
+    return F.replace(F.regexp_replace(stored, f"{_PAD}|{_CONTINUED}/", ""), F.lit(_NUL), F.lit("\0"))

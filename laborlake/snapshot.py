@@ -93,12 +93,18 @@ def restore_fragmented_zone(spark: SparkSession, snapshot: str, zone: str) -> No
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, folder = open_file_system(folder_uri)
+
+    def write(path: str, content: bytes) -> None:
+        file_system.create_dir(posixpath.dirname(f"{folder}/{path}"))
+        with file_system.open_output_stream(f"{folder}/{path}", compression=None) as stream:
+            stream.write(content)
+
     for batch in batches:
         for source_file, content in zip(batch["source_file"].to_pylist(), batch["content"]):
-            path = f"{folder}/{storable_path(source_file)}"
-            file_system.create_dir(posixpath.dirname(path))
-            with file_system.open_output_stream(path, compression=None) as stream:
-                stream.write(content.as_py())
+            try:
+                write(storable_path(source_file), content.as_py())
+            except OSError:
+                write(storable_path(source_file, is_taken=True), content.as_py())
         yield batch.select(["source_file"])
 
 
@@ -130,7 +136,9 @@ def restore_csv_exports(spark: SparkSession, snapshot: str) -> str:
     tops = placed.select("task", "variant", F.col("header").alias("line_text")).distinct()
     lines = placed.where("line_no > 1").drop("header").unionByName(tops, allowMissingColumns=True)
     ordered = lines.repartitionById(tasks, "task").sortWithinPartitions("variant", "source_file", "line_no")
-    ordered.select("variant", "line_text").write.option("maxRecordsPerFile", 0).partitionBy("variant").text(folder)
+    writer = ordered.select("variant", "line_text").write.option("maxRecordsPerFile", 0).partitionBy("variant")
+    # With a full CRLF behind it, even a line that itself ends in CR is read back whole.
+    writer.text(folder, lineSep="\r\n")
     return folder
 
 

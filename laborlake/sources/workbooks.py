@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from laborlake.functions.file_names import WORKBOOK_SUFFIX, file_year, true_path, two_digit_year, year_range
+from laborlake.functions.file_names import (
+    WORKBOOK_SUFFIX,
+    file_year,
+    storable_names,
+    true_path,
+    two_digit_year,
+    year_range,
+)
 from laborlake.functions.rules import first_that_applies
 from laborlake.scaling.skew import salted_join
 from laborlake.schemas import FIRST_YEAR, LAST_YEAR, WORKBOOK_FILES, Schema, ddl
@@ -35,7 +42,7 @@ _BYTES_PER_TASK = 8 * 1024 * 1024
 
 def list_workbook_files(spark: SparkSession, folder: str, names: str = ANY_WORKBOOK) -> DataFrame:
     """Like :func:`scan_workbook_files`, without opening any file. A rewritten file gets a new ``file_id``."""
-    listing = list_files(spark, folder, names).withColumn("source_file", true_path(F.col("path")))
+    listing = list_files(spark, folder, storable_names(names)).withColumn("source_file", true_path(F.col("path")))
     return listing.withColumn("file_id", F.xxhash64("source_file", "modified_at", "size_bytes"))
 
 

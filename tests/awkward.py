@@ -134,6 +134,7 @@ def _workbook_files(draw: random.Random) -> list[tuple]:
         ("blank/laucnty03.xlsx", 1, builders.workbook([])),
         *((f"{folder}/laucnty03.xlsx", 1, sound) for folder in ("peña", "a&b", "_old", ".hid", "a//..", "é" * 200)),
         (f"{'é' * 300}.txt", 1, b"not a workbook"),
+        *((name, 1, b"not a workbook") for name in ("both.xlsx", "both.xlsx/inner.xlsx", "nul\0.xlsx")),
         ("reissued/laucnty03.xlsx", 1, sound),
         ("reissued/laucnty03.xlsx", 200, b"cut"),
         ("reissued/laucnty03.xlsx", 300, builders.employment_workbook()),
@@ -159,7 +160,7 @@ def _csv_lines(draw: random.Random) -> list[tuple]:
         "odd.csv": [",".join(CSV_HEADER), *(line() for _ in range(1_500))],
         "header-only.csv": ["a,b"],
         "blank.csv": [""],
-        "remarks.csv": ["# other,names", "#CN01,01001", "# note", " ", "\t", "  ,x", ",".join(CSV_HEADER), "a\rb,c"],
+        "remarks.csv": ["# other", "#CN01,01001", "# note", " ", "\t", "  ,x", ",".join(CSV_HEADER), "a\r,c\r"],
         "blank-header.csv": [" ", "first,line"],
     }
     return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, start=1)]
