@@ -42,7 +42,7 @@ from laborlake.llm.words import (
     whole_text,
 )
 from laborlake.scaling.components import component_roots
-from laborlake.scaling.reuse import literal_table, materialize, store_lookup
+from laborlake.scaling.reuse import materialize, store_lookup
 
 # The sets that share a rare n-gram are compared in tiles of about this many by this many.
 TILE_SETS = 256
@@ -54,6 +54,7 @@ _MIN_SCREEN_FRAGMENTS = 256
 _SCREEN_FRAGMENT_GRAMS = 500_000
 _FIRST_PARTNERS = 16
 _MANY_OWNERS = 0
+_ENTRY = ["gram", "doc_id", "size", "reach", "signature"]
 
 
 class JaccardJoin(NamedTuple):
@@ -217,16 +218,19 @@ def _hub_pairs(rarest: DataFrame, threshold: Fraction, folder: str) -> DataFrame
     )
 
 
-def _open_entries(rarest: DataFrame, roots: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
-    """One row per set and rare n-gram, for the n-grams whose holders lie in different components."""
-    entries = rarest.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id",
-        "size",
-        "signature",
-        "n_shared",
-        F.coalesce("parent", "doc_id").alias("root"),
-        F.posexplode("rarest").alias("place", "gram"),
-    )
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return joined.select(*rows.columns, F.coalesce("parent", "doc_id").alias("root"))
+
+
+def _entries(rooted: DataFrame) -> DataFrame:
+    """One row per set and rare n-gram. If a pair shares no rarer one, its overlap is at most the ``reach``."""
+    places = rooted.select("*", F.posexplode("rarest").alias("at", "gram"))
+    return places.withColumn("reach", F.col("n_shared") - F.col("at")).select(*_ENTRY, "root")
+
+
+def _open_entries(entries: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
+    """Store the entries that reach far enough, of the n-grams whose holders lie in different components."""
     per_root = entries.groupBy("gram", "root").agg(F.count("*").alias("holders"), F.min("size").alias("least_size"))
     grams = per_root.groupBy("gram").agg(
         F.max_by("root", "holders").alias("main_root"),
@@ -234,12 +238,9 @@ def _open_entries(rarest: DataFrame, roots: DataFrame, threshold: Fraction, fold
         F.ceil((F.sum("holders") - F.max("holders")) / TILE_SETS).alias("tile_rows"),
         F.ceil(F.sum("holders") / TILE_SETS).alias("tile_columns"),
     )
-    # If this is the rarest n-gram that a pair shares, the overlap is at most it and the commoner ones.
-    return (
-        entries.join(store_lookup(grams.where("tile_rows > 0"), f"{folder}/grams"), "gram")
-        .withColumn("reach", F.col("n_shared") - F.col("place"))
-        .where(_is_enough(F.col("reach"), F.col("size"), F.col("least_size"), threshold))
-    )
+    contested = entries.join(store_lookup(grams.where("tile_rows > 0"), f"{folder}/grams"), "gram")
+    reaches = _is_enough(F.col("reach"), F.col("size"), F.col("least_size"), threshold)
+    return materialize(contested.where(reaches), f"{folder}/entries")
 
 
 def _open_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
@@ -254,7 +255,7 @@ def _open_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
     def every(tiles: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(tiles) - 1))
 
-    kept = ["gram", "doc_id", "size", "reach", "root", "main_root", "signature"]
+    kept = [*_ENTRY, "root", "main_root"]
     outsiders = entries.where("root != main_root")
     probes = outsiders.select(*kept, own("tile_rows").alias("row"), every("tile_columns").alias("column"))
     targets = entries.select(*kept, every("tile_rows").alias("row"), own("tile_columns").alias("column"))
@@ -262,8 +263,9 @@ def _open_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
     # Signatures differ in no more bits than the sets do in n-grams.
     distance = reduce(add, (F.expr(f"bit_count(a.signature[{i}] ^ b.signature[{i}])") for i in range(_SIGNATURE_LONGS)))
     return (
+        # A broadcast would leave all tiles to the few tasks that read the entries.
         probes.alias("a")
-        .join(targets.alias("b"), ["gram", "row", "column"])
+        .join(targets.hint("merge").alias("b"), ["gram", "row", "column"])
         .where("b.root = b.main_root OR b.root < a.root")
         .where(_is_enough(F.least("a.reach", "b.reach"), size, other_size, threshold))
         .where(_is_enough(F.shiftright(size + other_size - distance, 1), size, other_size, threshold))
@@ -313,15 +315,16 @@ def _connect(
 
     rarest = materialize(_rarest_grams(sets, threshold, folder), f"{folder}/rarest")
     if all_links:
-        unlinked = literal_table(sets.sparkSession, [], {"node": "bigint", "parent": "bigint"})
-        pairs = downwards(_open_pairs(_open_entries(rarest, unlinked, threshold, folder), threshold)).distinct()
+        entries = _open_entries(_entries(rarest.withColumn("root", F.col("doc_id"))), threshold, folder)
+        pairs = downwards(_open_pairs(entries, threshold)).distinct()
         links = verified(store_lookup(pairs.toDF("doc_id", "other_id"), f"{folder}/pairs"), folder)
         return links, component_roots(downwards(links), f"{folder}/roots")
     links = verified(store_lookup(_hub_pairs(rarest, threshold, folder), f"{folder}/pairs"), folder)
     roots = component_roots(downwards(links), f"{folder}/roots")
+    entries = _entries(_with_root(rarest, roots))
     for attempt in count(1):
         step, partners = f"{folder}/step-{attempt}", _FIRST_PARTNERS**attempt
-        entries = _open_entries(rarest, roots, threshold, step)
+        entries = _open_entries(entries, threshold, step)
         pairs = store_lookup(_nearest(_open_pairs(entries, threshold), partners), f"{step}/pairs")
         most_partners = pairs.agg(F.max("rank")).first()[0] or 0
         if most_partners and not (found := verified(pairs, step)).isEmpty():
@@ -329,6 +332,7 @@ def _connect(
             roots = component_roots(roots.unionByName(downwards(found)), f"{step}/roots")
         if most_partners < partners:
             return links, roots
+        entries = _with_root(entries.select(*_ENTRY), roots)
 
 
 def jaccard_join(
