@@ -2,22 +2,18 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laborlake import storage
-from laborlake.scaling.reuse import literal_table
+from laborlake.scaling.reuse import cached, literal_table
 from laborlake.schemas import ddl
-from laborlake.session import setting
-from laborlake.sources.parquet import detect_schema
+from laborlake.sources.parquet import detect_schema, read_listed_files
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _REPORT = dict.fromkeys(["row_count", "files_before", "files_after"], "bigint")
-# With this on, Spark would run all partitions that become a single file in one and the same task.
-_MERGE_UNION_TASKS = "spark.sql.unionOutputPartitioning"
 
 
 def _row_hash(scan: DataFrame) -> Column:
@@ -26,11 +22,14 @@ def _row_hash(scan: DataFrame) -> Column:
     return F.hash(*values, *map(F.isnull, values))
 
 
-def _inventory(scan: DataFrame, partition_by: Sequence[str]) -> dict[tuple, Row]:
-    """The ``rows``, their ``checksum``, the ``files`` and the ``bytes`` of each partition folder."""
-    files = scan.groupBy(*partition_by, F.xxhash64("_metadata.file_path"), "_metadata.file_size").agg(
+def _list_files(scan: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return scan.groupBy(*partition_by, F.col("_metadata.file_path").alias("uri"), "_metadata.file_size").agg(
         F.count("*").alias("rows"), F.sum(_row_hash(scan)).alias("checksum")
     )
+
+
+def _inventory(files: DataFrame, partition_by: Sequence[str]) -> dict[tuple, Row]:
+    """The ``rows``, their ``checksum``, the ``files`` and the ``bytes`` of each partition folder."""
     folders = files.groupBy(*partition_by).agg(
         F.sum("rows").alias("rows"),
         F.sum(F.col("checksum").cast("decimal(28)")).alias("checksum"),
@@ -40,8 +39,28 @@ def _inventory(scan: DataFrame, partition_by: Sequence[str]) -> dict[tuple, Row]
     return {tuple(row[name] for name in partition_by): row for row in folders.collect() if row.files}
 
 
-def _partition(scan: DataFrame, partition_by: Sequence[str], values: tuple) -> DataFrame:
-    return reduce(DataFrame.where, (F.col(name).eqNullSafe(value) for name, value in zip(partition_by, values)), scan)
+def _one_task_per_file(rows: DataFrame, partition_by: Sequence[str], file_counts: dict[tuple, int]) -> DataFrame:
+    """Give each partition its own run of tasks, and deal its rows among them by their ``_place`` from 0 to 1."""
+    plan, task_count = [], 0
+    for partition, file_count in file_counts.items():
+        plan.append((*partition, task_count, file_count))
+        task_count += file_count
+    if partition_by:
+        keys = {f"_{name}": dict(rows.dtypes)[name] for name in partition_by}
+        tasks = literal_table(rows.sparkSession, plan, {**keys, "_first_task": "int", "_files": "int"})
+        planned = rows.join(tasks, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in partition_by])
+    else:
+        planned = rows.withColumns({"_first_task": F.lit(0), "_files": F.lit(task_count)})
+    task = F.col("_first_task") + (F.col("_place") * F.col("_files")).cast("int")
+    dealt = planned.select(rows["*"], task.alias("_task")).drop("_place")
+    return dealt.repartitionById(max(task_count, 1), "_task").drop("_task")
+
+
+def _packed(listing: DataFrame, partition_by: Sequence[str], file_counts: dict[tuple, int]) -> DataFrame:
+    """The listed files, dealt to tasks so that those of one task are of one partition and add up to one target file."""
+    folder, size = Window.partitionBy(*partition_by), F.col("file_size")
+    place = (F.sum(size).over(folder.orderBy("uri")) - size / 2) / F.sum(size).over(folder)
+    return _one_task_per_file(listing.select(*partition_by, "uri", place.alias("_place")), partition_by, file_counts)
 
 
 def compact_parquet(
@@ -64,17 +83,17 @@ def compact_parquet(
         raise ValueError("the source and the target of a compaction must be separate folders")
     schema = detect_schema(spark, source)
     scan = spark.read.schema(ddl(schema)).parquet(source)
-    before = _inventory(scan, partition_by)
-
-    def packed(key: tuple) -> DataFrame:
-        rows = _partition(scan, partition_by, key)
-        return rows.repartition(files) if files else rows.coalesce(math.ceil(before[key].bytes / file_bytes))
-
-    with setting(spark, _MERGE_UNION_TASKS, False):
-        writer = reduce(DataFrame.union, list(map(packed, before)) or [scan]).write
-        writer.option("partitionOverwriteMode", "static").parquet(target, "overwrite", list(partition_by))
-
-    after = _inventory(spark.read.schema(ddl(schema)).parquet(target), partition_by)
+    with cached(_list_files(scan, partition_by)) as listing:
+        before = _inventory(listing, partition_by)
+        file_counts = {key: files or math.ceil(found.bytes / file_bytes) for key, found in before.items()}
+        if files:
+            place = F.hash("_metadata.file_size", "_metadata.row_index") / 2**32 + 0.5
+            rows = _one_task_per_file(scan.withColumn("_place", place), partition_by, file_counts)
+        else:
+            rows = read_listed_files(_packed(listing, partition_by, file_counts), scan.schema)
+        rows.write.option("partitionOverwriteMode", "static").parquet(target, "overwrite", list(partition_by))
+
+    after = _inventory(_list_files(spark.read.schema(ddl(schema)).parquet(target), partition_by), partition_by)
     contents = [{key: (found.rows, found.checksum) for key, found in side.items()} for side in (before, after)]
     if contents[0] != contents[1]:
         raise RuntimeError(f"{target} does not hold the same rows as {source}")

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from laborlake import storage
 from laborlake.scaling.reuse import literal_table, materialize
@@ -16,6 +17,8 @@ from laborlake.schemas import LOAD_YEAR, RAW, Schema, ddl
 from laborlake.session import shuffle_width
 from laborlake.sources.task_files import open_file_system
 
+_BATCH_ROWS = 10_000
+
 
 def read_parquet_glob(spark: SparkSession, pattern: str) -> DataFrame:
     """All rows of all files that match, repeats included. A pattern without a match is an error."""
@@ -54,7 +57,7 @@ def read_yearly_parquet(spark: SparkSession, path: str, schema: Schema = RAW) ->
 
 def _open(uri: str) -> pq.ParquetFile:
     file_system, path = open_file_system(quote(uri, safe="%/:@"))
-    return pq.ParquetFile(path, filesystem=file_system)
+    return pq.ParquetFile(path, filesystem=file_system, coerce_int96_timestamp_unit="us")
 
 
 def _list_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,10 +68,24 @@ def _list_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(groups)
 
 
-def _read_row_groups(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for group in (group for batch in batches for group in batch.to_pylist()):
-        with _open(group["uri"]) as file:
-            yield from (rows.cast(schema) for rows in file.iter_batches(row_groups=[group["row_group"]]))
+def _read_listed(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for listed in (listed for batch in batches for listed in batch.to_pylist()):
+        with _open(listed["uri"]) as file:
+            row_groups = [listed["row_group"]] if "row_group" in listed else None
+            for rows in file.iter_batches(_BATCH_ROWS, row_groups, use_threads=False):
+                stored = dict(zip(rows.column_names, rows.columns))
+                for field in (field for field in schema if field.name not in stored):
+                    stored[field.name] = pa.repeat(pa.scalar(listed.get(field.name), field.type), len(rows))
+                yield pa.record_batch(stored).select(schema.names).cast(schema)
+
+
+def read_listed_files(listing: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of the Parquet file at each ``uri``, or of its ``row_group``, read by the task that holds its entry.
+
+    Spark's own reader takes its files only from a list in one process, and decides itself which task gets
+    which. A column that a file lacks is taken from ``listing``, or else is null.
+    """
+    return listing.mapInArrow(partial(_read_listed, to_arrow_schema(schema)), schema)
 
 
 def read_parquet_by_schema(spark: SparkSession, pattern: str) -> list[DataFrame]:
@@ -84,10 +101,6 @@ def read_parquet_by_schema(spark: SparkSession, pattern: str) -> list[DataFrame]
     schemas = [from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(types))) for types in distinct]
     if len(schemas) <= 1:
         return [spark.read.schema(schema).parquet(pattern) for schema in schemas] or [scan]
-    return [
-        groups.where(F.col("types") == types)
-        .select("uri", "row_group")
-        .repartition(shuffle_width(spark), "uri", "row_group")
-        .mapInArrow(partial(_read_row_groups, to_arrow_schema(schema)), schema)
-        for types, schema in zip(distinct, schemas)
-    ]
+    listings = (groups.where(F.col("types") == types).select("uri", "row_group") for types in distinct)
+    spread = (listing.repartition(shuffle_width(spark), *listing.columns) for listing in listings)
+    return list(map(read_listed_files, spread, schemas))

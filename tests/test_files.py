@@ -23,7 +23,7 @@ from laborlake.sources.catalog import refresh_external_table, register_external_
 from laborlake.sources.csv import read_csv_export, read_csv_inferred, read_csv_lines, read_csv_strings, read_csv_typed
 from laborlake.sources.parquet import read_parquet_glob, read_yearly_parquet
 from tests.builders import data_files, frame, raw_row, revision, values, write_files, write_table
-from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 LINE = 'CN0100100000000,01,001,"Alder County, AL",2005,2000,1918,82,4.5,01001'
 
@@ -160,9 +160,23 @@ def test_upserting_compacting_and_registering_keep_every_column(spark, lake, tmp
         assert_same_rows(table.select("year", "revision_id"), [(2004, None), (2005, 7), (2006, None)])
 
 
+def test_compaction_keeps_every_type(spark, tmp_path):
+    rows = spark.range(0, 4, 1, 4).selectExpr(
+        "if(id > 0, timestamp_seconds(id * 5e9), NULL) AS time",
+        "date_from_unix_date(int(id % 2)) AS day",
+        "map('a', array(id, NULL)) AS nested",
+        "named_struct('amount', cast(id AS decimal(20, 2)), 'bytes', x'00ff') AS `a.b`",
+    )
+    rows.write.parquet(f"{tmp_path}/source", partitionBy="day")
+    compact_parquet(spark, f"{tmp_path}/source", f"{tmp_path}/target", ["day"])
+    source, target = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("source", "target"))
+    assert target.schema == source.schema
+    assert_same_rows(target, rows_of(source))
+
+
 def test_compaction_notices_a_changed_value(spark, tmp_path, monkeypatch):
     write_table(tmp_path / "source/part.parquet", [raw_row()])
-    monkeypatch.setattr(compaction, "_partition", lambda scan, *_: scan.replace(82, 83))
+    monkeypatch.setattr(compaction, "read_listed_files", lambda *_: frame(spark, [raw_row(unemployed=83)]))
     with pytest.raises(RuntimeError, match="same rows"):
         compact_parquet(spark, f"{tmp_path}/source", f"{tmp_path}/target")
 
