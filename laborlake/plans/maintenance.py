@@ -11,14 +11,7 @@ from laborlake.operators.number_types import to_canonical_types
 from laborlake.operators.revisions import RELEASE_ORDER, REVISED_RAW, latest_revisions
 from laborlake.scaling.skew import mark_first_per_key
 from laborlake.schemas import KEY, LOAD_YEAR, RAW, RAW_ZONE, REVISIONS
-from laborlake.sinks.parquet import (
-    append_parquet,
-    clustered_by_year,
-    distinct_years,
-    replace_all_years,
-    replace_keys,
-    write_parquet,
-)
+from laborlake.sinks.parquet import append_parquet, distinct_years, replace_all_years, replace_keys, write_parquet
 from laborlake.sources.parquet import read_parquet_by_schema, read_stored_table, read_yearly_parquet
 from laborlake.storage import Lake
 
@@ -84,11 +77,11 @@ def upsert_revisions(revisions: DataFrame, lake: Lake) -> DataFrame:
     spark, log = revisions.sparkSession, lake.report("merged_revisions")
     _quarantine_keyless(revisions, lake)
     years = distinct_years(revisions.where(has_key()))
-    logged = read_stored_table(spark, log, {**REVISIONS, LOAD_YEAR: "int"}).where(F.col(LOAD_YEAR).isin(years))
+    logged = read_stored_table(spark, log, REVISIONS).where(F.col("year").isin(years))
     in_force = one_per_year(logged.select(*KEY, F.struct(*RELEASE_ORDER).alias("in_force")))
     offered = latest_revisions(revisions, *(name for name in RAW if name not in KEY)).join(in_force, KEY, "left")
     # The log is written first, so a revision that it already names may still be missing from the zone.
     is_due = F.isnull("in_force") | (F.struct(*RELEASE_ORDER) >= F.col("in_force"))
-    due = append_parquet(clustered_by_year(offered.where(is_due).drop("in_force")), log, [LOAD_YEAR])
+    due = append_parquet(offered.where(is_due).drop("in_force").sortWithinPartitions("year"), log)
     replace_keys(lake.raw, RAW_ZONE, due.select(*KEY), due.where(~F.col("withdrawn")).select(*REVISED_RAW), years)
     return read_yearly_parquet(spark, lake.raw, REVISED_RAW)

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake import storage
@@ -30,16 +30,16 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def append_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Add ``rows`` to a log and return a scan of them. They get a folder of their own, so a stop harms no other."""
-    return write_parquet(rows, f"{path}/entry=e{uuid.uuid4().hex}", partition_by)
+    return write_parquet(rows, f"{path}/entry=e{uuid.uuid4().hex}")
 
 
 def _with_load_year(rows: DataFrame) -> DataFrame:
     return rows if LOAD_YEAR in rows.columns else rows.withColumn(LOAD_YEAR, F.col("year"))
 
 
-def clustered_by_year(rows: DataFrame) -> DataFrame:
+def _clustered_by_year(rows: DataFrame) -> DataFrame:
     """``rows`` with their ``load_year``, arranged so that a small year is one file and a large one is split."""
     return _with_load_year(rows).hint("rebalance", LOAD_YEAR)
 
@@ -70,7 +70,7 @@ def replace_all_years(rows: DataFrame, path: str, rearrange: bool = True) -> Non
 
     Without ``rearrange`` there is no shuffle, and each task writes a file for each of its years.
     """
-    _overwrite(clustered_by_year(rows) if rearrange else _with_load_year(rows), path, [LOAD_YEAR], "static")
+    _overwrite(_clustered_by_year(rows) if rearrange else _with_load_year(rows), path, [LOAD_YEAR], "static")
     if not any(name.startswith(LOAD_YEAR) for name in storage.children(rows.sparkSession, path)):
         # Even a dataset without rows needs one file, from which readers can take its schema.
         write_parquet(rows.drop(LOAD_YEAR).limit(0), _year_folder(path, _NULL_YEAR))
@@ -84,13 +84,14 @@ def write_yearly_parquet(rows: DataFrame, path: str, emptied_years: Collection[i
     """
     finish_rewrites(rows.sparkSession, path)
     _empty_years(rows, path, emptied_years)
-    _overwrite(clustered_by_year(rows), path, [LOAD_YEAR], "dynamic")
+    _overwrite(_clustered_by_year(rows), path, [LOAD_YEAR], "dynamic")
 
 
-def _file(partition_by: Sequence[str]) -> Column:
-    """The path of a row's file within its dataset."""
-    encoded = F.substring_index("_metadata.file_path", "/", -1 - len(partition_by))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _moves(files: DataFrame, source: str, target: str) -> DataFrame:
+    """For the URI of each ``_file``, its path within a dataset below both prefixes."""
+    encoded = F.regexp_extract("_file", f"/(({LOAD_YEAR}=[^/]*/)?[^/]*)$", 1)
+    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return files.select(F.concat(F.lit(source), name).alias("source"), F.concat(F.lit(target), name).alias("target"))
 
 
 def replace_keys(
@@ -106,12 +107,12 @@ def replace_keys(
     :func:`finish_rewrites`, completes the exchange. The old files are kept below ``REPLACED``.
     """
     spark, partition_by = fresh.sparkSession, [LOAD_YEAR] if LOAD_YEAR in schema else []
-    fresh = clustered_by_year(fresh) if partition_by else fresh
+    fresh = _clustered_by_year(fresh) if partition_by else fresh
     if not storage.exists(spark, path):
         _overwrite(fresh, path, partition_by, "static")
         return
     finish_rewrites(spark, path)
-    stored = spark.read.schema(ddl(schema)).parquet(path).withColumn("_file", _file(partition_by))
+    stored = spark.read.schema(ddl(schema)).parquet(path).withColumn("_file", F.col("_metadata.file_path"))
     if years is not None:
         stored = stored.where(F.col(LOAD_YEAR).isin(list(years)))
     with storage.temporary_folder(spark, f"{path}/{_JOURNAL}") as entry:
@@ -123,20 +124,17 @@ def replace_keys(
             fresh = touched.join(keys, keys.columns, "left_anti").unionByName(fresh, allowMissingColumns=True)
         in_order = [name for name in schema if name in fresh.columns]
         _overwrite(fresh.select(in_order), f"{entry}/rows", partition_by, "static")
-        written = spark.read.schema(ddl(schema)).parquet(f"{entry}/rows")
-        write_parquet(written.select(_file(partition_by).alias("_file")).distinct(), f"{entry}/new")
         storage.touch(spark, f"{entry}/ready")
         _swap_in(spark, path, entry.rpartition("/")[2])
 
 
 def _swap_in(spark: SparkSession, path: str, name: str) -> None:
     entry = f"{_JOURNAL}/{name}"
-
-    def moves(listing: str, source: str, target: str) -> DataFrame:
-        files = spark.read.schema("_file string").parquet(f"{path}/{entry}/{listing}")
-        return files.select(F.concat(F.lit(source), "_file"), F.concat(F.lit(target), "_file")).toDF("source", "target")
-
-    move_files(moves("old", "", f"{REPLACED}/{name}/").union(moves("new", f"{entry}/rows/", "")), path)
+    old = spark.read.schema("_file string").parquet(f"{path}/{entry}/old")
+    # A staged file that is missing has been moved already.
+    staged = spark.read.schema("_file string").option("ignoreMissingFiles", True).parquet(f"{path}/{entry}/rows")
+    new = staged.select(F.col("_metadata.file_path").alias("_file")).distinct()
+    move_files(_moves(old, "", f"{REPLACED}/{name}/").union(_moves(new, f"{entry}/rows/", "")), path)
     storage.touch(spark, f"{path}/{entry}/done")
 
 

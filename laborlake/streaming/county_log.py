@@ -40,8 +40,8 @@ class CountyLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return a scan of it. A batch that is replayed after a stop replaces itself."""
-        filed = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "year")
-        return write_parquet(filed, batch_folder(self.folder, batch_id), [BUCKET])
+        filed = rows.withColumn(BUCKET, self._bucket()).repartitionById(self.buckets, BUCKET)
+        return write_parquet(filed.sortWithinPartitions(BUCKET, "year"), batch_folder(self.folder, batch_id), [BUCKET])
 
     def has(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether a batch is stored completely."""
