@@ -43,6 +43,7 @@ from laborlake.llm.words import (
 )
 from laborlake.scaling.components import component_roots
 from laborlake.scaling.reuse import materialize, store_lookup
+from laborlake.session import shuffle_width
 
 # The sets that share a rare n-gram are compared in tiles of about this many by this many.
 TILE_SETS = 256
@@ -113,7 +114,7 @@ def _send_to_fragments(width: int, end: int, fragments: int, batch: pa.RecordBat
     sets = _shingle_sets(batch["text"], width)
     grams, owners = np.concatenate(sets), np.repeat(_fingerprints(sets)[:, 0], list(map(len, sets)))
     grams, owners = _sole_owners(grams[grams <= end], owners[grams <= end])
-    fragment = grams // (end // fragments + 1)
+    fragment = (grams // (end // fragments + 1)).astype(np.int32)
     starts = run_starts(fragment)
     # Equal owners side by side compress well in the shuffle.
     order = np.lexsort((owners, fragment))
@@ -148,7 +149,8 @@ def _linkable(texts: DataFrame, classes: DataFrame, width: int, threshold: Fract
     fragments = max(_MIN_SCREEN_FRAGMENTS, math.ceil(grams / _SCREEN_FRAGMENT_GRAMS))
     send = partial(_send_to_fragments, width, int(share * (2**_ORDER_BITS - 1)), fragments)
     private = (
-        map_texts(texts.select("text"), send, "fragment long, grams array<long>, owners array<long>")
+        map_texts(texts.select("text"), send, "fragment int, grams array<long>, owners array<long>")
+        .repartitionById(shuffle_width(texts.sparkSession), "fragment")
         .groupBy("fragment")
         .applyInArrow(_count_private, "owner long, private long")
         .groupBy("owner")
