@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, also where their numbers, names and units have been changed.
 
-Both sides are read twice: literally, and as a template in which those words are typed placeholders.
-Windows of either reading meet in a hash join. Windows that line up form a passage, which counts only
-if its slots are consistent: wherever the item repeats a value, the document must repeat one too.
+Both sides are read three ways: literally, as a template in which each of those words is a typed
+placeholder, and as one in which a whole run of them is, such as "twenty five" or "Anna Berg". Windows of
+each reading meet in a hash join. Windows that line up form a passage, which counts only if its slots are
+consistent: wherever the item repeats a value, the document must repeat one too.
 """
 
 from collections.abc import Collection
@@ -13,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.llm.bloom import BloomFilter, build_bloom_filter
-from laborlake.llm.words import as_list, hash_strings, hash_windows, map_texts, split_words, whole_text
+from laborlake.llm.words import as_list, hash_strings, hash_windows, map_texts, offsets_of, split_words, whole_text
 from laborlake.scaling.reuse import store_lookup
 
 # English numerals, and words that are capitalized at the start of a sentence without being names.
@@ -53,18 +54,31 @@ _LITERAL, _NUMBER, _NAME, _UNIT, _UNIT_WORD = range(5)
 _TOKEN = regex.compile(
     r"\d+(?:[.,]\d+)*|[$€£¥](?=\d)|(?<=\d)[%°$€£¥]|[\p{Han}\p{Hiragana}]|(?:(?![\p{Han}\p{Hiragana}])[\p{L}\p{M}])+"
 )
-_WINDOWS = "id long, text_hash long, n_words long, place long, window long, width int, slots array<long>"
+_WINDOWS = (
+    "id long, text_hash long, n_words long, place long, window long, width int, slots array<long>, bounds array<int>"
+)
+
+# A window's lowest bits tell its reading. Runs alone would not do: they also join a name to a capitalized neighbor.
+_AS_WRITTEN, _BY_WORDS, _BY_RUNS = range(3)
+_READING_BITS = 3
 
 
 class _Reading(NamedTuple):
-    """Per word of a slice of texts: its text, and its hash as written, as in the template, and as a slot or 0."""
+    """A slice of texts as hashed tokens. Text ``i`` starts at token ``offsets[i]``, token ``j`` at word ``bounds[j]``.
 
+    Per token, ``texts`` has the number of its text, and ``slots`` the hash of the value that it stands for, or 0.
+    """
+
+    number: int
     offsets: np.ndarray
+    bounds: np.ndarray
     texts: np.ndarray
-    literal: np.ndarray
-    template: np.ndarray
+    tokens: np.ndarray
     slots: np.ndarray
 
+    def windows(self, width: int) -> np.ndarray:
+        return hash_windows(self.tokens, width) & ~np.uint64(_READING_BITS) | np.uint64(self.number)
+
 
 def _kinds(tokens: pa.Array, folded: pa.Array) -> np.ndarray:
     def is_among(words: Collection[str]) -> pa.Array:
@@ -80,60 +94,77 @@ def _kinds(tokens: pa.Array, folded: pa.Array) -> np.ndarray:
     return np.select([test.to_numpy(zero_copy_only=False) for test in tests.values()], list(tests), _LITERAL)
 
 
-def _read(texts: pa.Array) -> _Reading:
+def _read(texts: pa.Array) -> tuple[_Reading, _Reading, _Reading]:
     words = split_words(texts).refine(_TOKEN.findall)
     folded = pc.replace_substring(pc.utf8_lower(words.vocabulary), "ß", "ss")
     kinds = _kinds(words.vocabulary, folded).astype(np.int8)[words.codes]
     numbers = words.text_numbers()
-    follows_number = np.append(False, (kinds[:-1] == _NUMBER) & (numbers[:-1] == numbers[1:]))[: len(kinds)]
+    is_inner = np.diff(numbers, prepend=-1) == 0
+    follows_number = is_inner & (np.roll(kinds, 1) == _NUMBER)
     kinds = np.where(kinds == _UNIT_WORD, np.where(follows_number, _UNIT, _LITERAL), kinds)
     literal, is_slot = hash_strings(as_list(folded))[words.codes], kinds != _LITERAL
     placeholders = hash_strings(["", "<number>", "<name>", "<unit>"])
-    return _Reading(words.offsets, numbers, literal, np.where(is_slot, placeholders[kinds], literal), literal * is_slot)
+    template, slots = np.where(is_slot, placeholders[kinds], literal), literal * is_slot
+    every_word = np.arange(len(kinds) + 1)
+    runs = np.flatnonzero(~(is_slot & is_inner & (np.roll(kinds, 1) == kinds)))
+    run_offsets, run_bounds = np.searchsorted(runs, words.offsets), np.append(runs, len(kinds))
+    return (
+        _Reading(_AS_WRITTEN, words.offsets, every_word, numbers, literal, np.zeros_like(slots)),
+        _Reading(_BY_WORDS, words.offsets, every_word, numbers, template, slots),
+        _Reading(_BY_RUNS, run_offsets, run_bounds, numbers[runs], template[runs], np.add.reduceat(slots, runs)),
+    )
 
 
-def _window_rows(batch: pa.RecordBatch, reading: _Reading, found: list[tuple]) -> pa.RecordBatch:
-    """Rows for the chosen ``(starts, hashes, width)``, without those that reach into the next text."""
-    parts = []
-    for starts, hashes, width in found:
-        starts = starts[reading.texts[starts] == reading.texts[starts + width - 1]]
-        texts, slots = reading.texts[starts], reading.slots[starts[:, None] + np.arange(width)]
-        columns = {
+def _window_rows(
+    batch: pa.RecordBatch, reading: _Reading, width: int, windows: np.ndarray, starts: np.ndarray
+) -> pa.RecordBatch:
+    """Rows for the ``windows`` at the chosen ``starts``, without those that reach into the next text."""
+
+    def lists(table: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(len(table) + 1) * table.shape[1], table.ravel())
+
+    starts = starts[reading.texts[starts] == reading.texts[starts + width - 1]]
+    texts, tokens = reading.texts[starts], starts[:, None] + np.arange(width + 1)
+    first_words = reading.bounds[reading.offsets]
+    return pa.record_batch(
+        {
             "id": batch["id"].take(texts),
             "text_hash": batch["text_hash"].take(texts),
-            "n_words": np.diff(reading.offsets)[texts],
+            "n_words": np.diff(first_words)[texts],
             "place": starts - reading.offsets[texts],
-            "window": hashes[starts].view(np.int64),
+            "window": windows[starts].view(np.int64),
             "width": np.full(len(starts), width, np.int32),
-            "slots": pa.ListArray.from_arrays(np.arange(len(starts) + 1) * width, slots.ravel().view(np.int64)),
+            "slots": lists(reading.slots[tokens[:, :-1]].view(np.int64)),
+            "bounds": lists((reading.bounds[tokens] - first_words[texts, None]).astype(np.int32)),
         }
-        parts.append(pa.record_batch(columns))
-    return pa.concat_batches(parts)
+    )
 
 
-def _both_hashes(reading: _Reading, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The literal and the template hash of each window. The lowest bit tells which it is."""
-    one = np.uint64(1)
-    return hash_windows(reading.literal, width) & ~one, hash_windows(reading.template, width) | one
+def _item_windows(window_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The windows that are at least half fixed words, as all literal ones are. A short item is one window."""
+    parts = []
+    for reading in _read(batch["text"]):
+        widths = np.minimum(np.diff(reading.offsets), window_words)[reading.texts]
+        slots_before = offsets_of(reading.slots != 0)
+        for width in range(MIN_ITEM_WORDS, window_words + 1):
+            windows = reading.windows(width)
+            starts = np.flatnonzero(widths[: len(windows)] == width)
+            is_telling = 2 * (slots_before[starts + width] - slots_before[starts]) <= width
+            parts.append(_window_rows(batch, reading, width, windows, starts[is_telling]))
+    return pa.concat_batches(parts)
 
 
-def _item_windows(window_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """All literal windows, and the template windows that are at least half fixed words. A short item is one window."""
-    reading, found = _read(batch["text"]), []
-    widths = np.minimum(np.diff(reading.offsets), window_words)[reading.texts]
-    slots_before = np.append(0, np.cumsum(reading.slots != 0))
-    for width in range(MIN_ITEM_WORDS, window_words + 1):
-        literal, template = _both_hashes(reading, width)
-        starts = np.flatnonzero(widths[: len(literal)] == width)
-        is_telling = 2 * (slots_before[starts + width] - slots_before[starts]) <= width
-        found += [(starts, literal, width), (starts[is_telling], template, width)]
-    return _window_rows(batch, reading, found)
+def _document_windows(shapes: list[tuple[int, int]], known: BloomFilter, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The windows that an item may have, in each reading and width among the items' ``shapes``."""
+    readings, parts = _read(batch["text"]), []
+    for number, width in shapes:
+        windows = readings[number].windows(width)
+        parts.append(_window_rows(batch, readings[number], width, windows, known.admits(windows)))
+    return pa.concat_batches(parts)
 
 
-def _document_windows(widths: list[int], known: BloomFilter, batch: pa.RecordBatch) -> pa.RecordBatch:
-    reading = _read(batch["text"])
-    found = [(known.admits(hashes), hashes, width) for width in widths for hashes in _both_hashes(reading, width)]
-    return _window_rows(batch, reading, found)
+def _reading() -> Column:
+    return F.col("window").bitwiseAND(_READING_BITS).alias("reading")
 
 
 def _texts(rows: DataFrame, id_column: str) -> DataFrame:
@@ -145,7 +176,6 @@ def _texts(rows: DataFrame, id_column: str) -> DataFrame:
 def _consistent_passages(in_docs: DataFrame, in_items: DataFrame) -> DataFrame:
     """Join the windows, and group those at one distance from their place in the item. No group outgrows its item."""
     slot_pairs = F.expr("filter(zip_with(item.slots, doc.slots, (was, now) -> struct(was, now)), s -> s.was != 0)")
-    places = F.expr("sequence(item.place, item.place + width - 1)")
     passages = (
         in_docs.alias("doc")
         .join(in_items.alias("item"), ["window", "width"])
@@ -156,14 +186,16 @@ def _consistent_passages(in_docs: DataFrame, in_items: DataFrame) -> DataFrame:
             F.col("item.text_hash").alias("item_hash"),
             F.col("item.n_words").alias("item_words"),
             (F.col("doc.place") - F.col("item.place")).alias("shift"),
-            (F.col("window").bitwiseAND(1) == 1).alias("by_template"),
+            _reading(),
         )
         .agg(
-            F.array_distinct(F.flatten(F.collect_set(places))).alias("places"),
+            F.array_distinct(F.flatten(F.collect_set(F.slice("item.bounds", 1, "width")))).alias("places"),
             F.array_distinct(F.flatten(F.collect_set(slot_pairs))).alias("slots"),
+            F.min(F.array_min("doc.bounds")).cast("long").alias("first_word"),
+            F.max(F.array_max("doc.bounds") - 1).cast("long").alias("last_word"),
         )
     )
-    return passages.where("NOT by_template OR size(array_distinct(slots.was)) = size(slots)")
+    return passages.where("size(array_distinct(slots.was)) = size(slots)")
 
 
 def find_leaks(
@@ -174,7 +206,7 @@ def find_leaks(
     A leak is ``min_words`` of the item's words, or ``min_coverage`` of them, in consistent passages of at
     least ``window_words``. Case and punctuation do not matter to a literal passage. Returns ``doc_id``,
     ``text_hash``, ``item_id``, ``matched_words``, ``coverage``, ``first_word`` and ``last_word`` in the
-    document (from 0), and ``changed_slots``, the number of different values that were replaced.
+    document (from 0), and ``changed_slots``, the number of different values replaced in its longest passage.
 
     Null and empty texts, and items of fewer than ``MIN_ITEM_WORDS`` words, match nothing. Long texts
     are searched whole. Repeated rows give one result, and equal items go by their least id. Null ids are
@@ -184,17 +216,20 @@ def find_leaks(
     if window_words < MIN_ITEM_WORDS:
         raise ValueError(f"a window needs at least {MIN_ITEM_WORDS} words")
     items = _texts(benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")), "item_id")
-    in_items = store_lookup(map_texts(items, partial(_item_windows, window_words), _WINDOWS), None, 8 * F.col("width"))
-    widths = [width for (width,) in in_items.select("width").distinct().collect()] or [window_words]
-    probe = partial(_document_windows, widths, build_bloom_filter(in_items, "window"))
+    in_items = map_texts(items, partial(_item_windows, window_words), _WINDOWS)
+    in_items = store_lookup(in_items, array_bytes=8 * F.size("slots") + 4 * F.size("bounds"))
+    shapes = [tuple(shape) for shape in in_items.select(_reading(), "width").distinct().collect()]
+    probe = partial(_document_windows, shapes or [(_AS_WRITTEN, window_words)], build_bloom_filter(in_items, "window"))
+    changed = F.expr("bigint(size(filter(slots, s -> s.was != s.now)))").alias("changed")
+    longest = F.max(F.struct(F.size("places"), F.col("reading") != _BY_RUNS, changed))
     return (
         _consistent_passages(map_texts(_texts(docs, "doc_id"), probe, _WINDOWS), in_items)
         .groupBy("doc_id", "text_hash", "item_id", "item_hash", "item_words")
         .agg(
             F.expr("bigint(size(array_distinct(flatten(collect_set(places)))))").alias("matched_words"),
-            F.expr("min(array_min(places) + shift)").alias("first_word"),
-            F.expr("max(array_max(places) + shift)").alias("last_word"),
-            F.expr("max(if(by_template, size(filter(slots, s -> s.was != s.now)), 0L))").alias("changed_slots"),
+            F.min("first_word").alias("first_word"),
+            F.max("last_word").alias("last_word"),
+            longest["changed"].alias("changed_slots"),
         )
         .withColumn("coverage", F.col("matched_words") / F.col("item_words"))
         .where((F.col("matched_words") >= min_words) | (F.col("coverage") >= min_coverage))

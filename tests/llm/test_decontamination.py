@@ -53,6 +53,23 @@ def test_rewritten_questions_are_caught_if_their_slots_are_consistent(spark):
     assert {text: found[number][1:] for number, text in enumerate(cases)} == cases
 
 
+def test_a_value_may_be_replaced_by_one_of_more_or_fewer_words(spark):
+    longer = TEMPLATE.format("Anna Berg", "Jean Luc Roy", "twenty-five", "one hundred", "km", "€")
+    pears = "{0} gives {1} pears to {2} and later {2} hands {3} back to {0}, so how many does {2} keep?"
+    titles = "the Royal Quill Society of North Fen Parish and the Old Mill Trust in short were never heard of again"
+    cases = {
+        f"they asked: {longer} and left": (1, 35, 6, 2, 45),
+        pears.format("Odile", 90, "Anna Berg", 7): (2, 20, 4, 0, 22),
+        pears.format("Odile", 90, "Anna Berg", 7).replace("later Anna Berg", "later Anna Holm"): None,
+        f"Question: {TEMPLATE.format('Ansel', 'Odile', 3, 7, 'km', '€')}": (1, 35, 6, 1, 35),
+        "the Duke of Tarnow and the Bishop in": None,
+    }
+    items = [(1, QUESTION), (2, pears.format("Ida Quill", "two hundred", "Tobin", "forty two")), (3, titles)]
+    leaks = find_leaks(docs_of(spark, cases).coalesce(1), frame(spark, items, BENCHMARK))
+    found = leaks.select("doc_id", "item_id", "matched_words", "changed_slots", "first_word", "last_word")
+    assert_same_rows(found, [(number, *leak) for number, leak in enumerate(cases.values()) if leak])
+
+
 def test_odd_rows(spark, without_broadcasts):
     long = f"{prose(random.Random(0), 20_000)} {QUESTION}"
     clean = [(1, None), (2, ""), (None, "fine"), (3, "fine"), (3, "fine")]
