@@ -11,7 +11,12 @@ CONTAINERS = frozenset(
     "div section article main table caption thead tbody tfoot tr td th center details summary".split()
 )
 FURNITURE = frozenset("nav header footer aside form menu dialog fieldset".split())
-UNRENDERED = frozenset("script style title noscript template textarea select button iframe object svg canvas".split())
+UNRENDERED = frozenset(
+    """
+    script style title template noscript noframes noembed
+    textarea select datalist button iframe object svg canvas video audio
+    """.split()
+)
 VOID = frozenset("area base col embed img input link meta source track wbr html head body".split())
 
 # Words in a class, id or role by which sites mark what is not the article.

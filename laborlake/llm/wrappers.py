@@ -192,6 +192,19 @@ def _is_template(slot: Slot, block: str) -> bool:
     return slot.is_constant(block, CONSTANT_PAGES_IN_ARTICLE if is_prose else CONSTANT_PAGES)
 
 
+def _template_blocks(articles: list[list[tuple[Slot, str]]]) -> set[tuple[Slot, str]]:
+    """The constant blocks that articles with mostly their own text have too. What only near copies share is theirs."""
+    constant = {entry for entry in chain(*articles) if _is_template(*entry)}
+
+    def is_original(article: Iterable[tuple[Slot, str]]) -> bool:
+        return sum(-len(block) if (slot, block) in constant else len(block) for slot, block in article) >= 0
+
+    if not is_original(chain(*articles)):
+        return set()
+    witnesses = Counter(entry for article in filter(is_original, articles) for entry in constant.intersection(article))
+    return {entry for entry, pages in witnesses.items() if pages >= CONSTANT_PAGES}
+
+
 def _extract_cohort(htmls: list[str]) -> list[str]:
     """Induce one wrapper from all these pages and apply it to each. Copies of an article vote once."""
     wrapper, pages, seen = Slot("body"), [], set()
@@ -205,11 +218,8 @@ def _extract_cohort(htmls: list[str]) -> list[str]:
     for page in pages:
         _weigh(page, weights)
     articles = [_article(page, weights) for page in pages]
-    own = [[block for slot, block in article if not _is_template(slot, block)] for article in articles]
-    # Where the articles themselves are mostly constant, the pages are near copies and that text is theirs.
-    if 2 * sum(map(len, chain(*own))) < sum(len(block) for _, block in chain(*articles)):
-        own = [[block for _, block in article] for article in articles]
-    return ["\n\n".join(blocks) for blocks in own]
+    template = _template_blocks(articles)
+    return ["\n\n".join(block for slot, block in article if (slot, block) not in template) for article in articles]
 
 
 def _cohorts(pages: Iterable[dict]) -> Iterator[list[dict]]:

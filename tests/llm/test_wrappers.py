@@ -83,6 +83,13 @@ def test_copies_and_near_copies_keep_their_article():
     assert [re.sub(r"\n\nUpdate \d", "", text) for text in wrappers._extract_cohort(near_copies)] == articles * 9
 
 
+def test_near_copies_keep_their_article_beside_longer_pages():
+    draw, layout = random.Random(0), "<article><h1>{}</h1><p>{}</p><p>Subscribe today.</p></article>"
+    shared = prose(draw, 30)
+    pages = [(f"Update {number}", shared) for number in range(9)] + [(title, prose(draw, 900)) for title in "AB"]
+    assert wrappers._extract_cohort([layout.format(*page) for page in pages]) == list(map("\n\n".join, pages))
+
+
 def test_simple_tree_matching_keeps_order_and_levels():
     wrapper, first = wrappers.Slot("body"), parse_page("<div><h1>a</h1><p>b</p></div><ul><li>c</ul><pre>d</pre>")
     wrappers._merge(wrapper, first, [], votes=False)
@@ -104,8 +111,9 @@ def test_simple_tree_matching_keeps_order_and_levels():
         ("<div class=post-header><h1>A</h1>by</div><pre>x <span class=comment># y</span></pre>", "A\n\nx # y"),
         ("<div class='c3ad9f ad4e'>kept<div class=topAd2>buy</div></div>", "kept"),
         ("<div class=sidebar-left><div class=side>x</div><p>all of the text here</div>", "all of the text here"),
+        ("<p>watch <video src=a.mp4>Your browser cannot play this.</video>this", "watch this"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup(page, text):
     assert wrappers._extract_cohort([page]) == [text]
