@@ -34,7 +34,7 @@ def _size() -> Column:
 
 
 def _draw(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id")
+    return F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -179,8 +179,8 @@ def plan_mix(
     Null is a source like any other. A source without a positive weight is left out, and of several
     weights the greatest counts. A null or empty text has size 0 and gets only its source's whole epochs;
     a long one is taken whole or not at all. Repeated rows all count, and as they share a draw they
-    are taken together, which may exceed the target by those repeats. Other columns are ignored, and
-    no rows give no rows.
+    are taken together, which may exceed the target by those repeats. A row without an id is drawn by
+    its text. Other columns are ignored, and no rows give no rows.
     """
     return _with_copies(docs, weights, budget_share, max_epochs, seed).selectExpr(
         "doc.doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "doc.source"

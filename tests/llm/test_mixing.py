@@ -73,6 +73,11 @@ def test_a_hot_cell_is_drawn_by_seed_and_not_by_partitioning(spark):
     assert sorted(rows_of(mixing.plan_mix(docs, weights, budget_share=0.4, seed=1))) != sorted(first)
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = frame(spark, [(None, f"text {number}", "a") for number in range(100)], SOURCED)
+    assert mixing.mix_sources(docs, frame(spark, [("a", 1.0)], WEIGHTS), budget_share=0.3).count() == 30
+
+
 def test_odd_rows(spark, without_broadcasts):
     rows = [(1, "w " * 300_000, "a"), (2, None, "a"), (3, "", "empty"), (4, "x", "unweighted"), (5, "x", "negative")]
     rows += [(None, "x", None), (6, "x", None), (6, "x", None)]
