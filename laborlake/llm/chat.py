@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laborlake.scaling.ranking import number_within_groups, slice_evenly
 from laborlake.scaling.reuse import store_lookup
 
 START, REJECTED = "start", "rejected"
@@ -27,6 +28,7 @@ TRANSITIONS = {
 }
 
 _ESCAPE = "\\"
+_BOUND_CHARS = 256
 
 
 @dataclass(frozen=True)
@@ -111,16 +113,17 @@ def _run(roles: Column, state: Column, template: ChatTemplate) -> Column:
 
 
 def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Add ``part``: 0, unless a conversation is so long that the range of its turn numbers is cut evenly."""
-    long = (
-        turns.groupBy("conversation")
-        .agg(F.ceil(F.count("*") / part_turns).alias("cuts"), F.min("turn").alias("first"), F.max("turn").alias("last"))
-        .where("cuts > 1")
-    )
-    first = F.col("first").cast("double")
-    numbered = F.floor((F.col("turn") - first) * F.col("cuts") / (F.col("last") - first + 1))
-    part = F.coalesce(numbered, "cuts", F.lit(0))
-    return turns.join(store_lookup(long), "conversation", "left").select(*turns.columns, part.alias("part"))
+    """Add ``part``, which rises every ``part_turns`` rows. Only long conversations are numbered, by many tasks."""
+    long = store_lookup(turns.groupBy("conversation").count().where(F.col("count") > part_turns))
+    short = turns.join(long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    if long.isEmpty():
+        return short
+    order = [F.asc_nulls_last("turn"), "role"]
+    # The slices' bounds come from a sample of their keys, which must not grow with the texts.
+    bounds = ["conversation", *order, F.substring("text", 1, _BOUND_CHARS)]
+    sliced = slice_evenly(turns.join(long, "conversation", "left_semi"), bounds)
+    numbered = number_within_groups(sliced, ["conversation"], [*order, "text"])
+    return short.unionByName(numbered.select(*turns.columns, F.expr(f"(position - 1) div {part_turns} AS part")))
 
 
 def _gather(turns: DataFrame, *columns: str) -> DataFrame:
@@ -166,12 +169,14 @@ def format_conversations(
     Returns ``conv_id``, ``part``, ``n_parts``, ``segments``, and for the whole conversation ``n_turns``,
     ``accepted_turns`` (those before the first out of order) and ``problem``: null, ``unexpected_role`` or
     ``unfinished``. A conversation with a problem is formatted whole all the same. It is one row, unless
-    it has more than ``part_turns`` turns: then it comes in rising parts, so that no task holds all of it.
+    it has more than ``part_turns`` turns: then it comes in parts of that many, however its turns are numbered.
 
     A null text or role is empty, and a long text is kept whole. Rows without a turn number come last, rows
-    with the same number go by role and text and share a part, and repeated rows are repeated turns. Rows
-    with a null id form one conversation. Other columns are ignored, and no rows give no rows.
+    with the same number go by role and text, and repeated rows are repeated turns. Rows with a null id
+    form one conversation. Other columns are ignored, and no rows give no rows.
     """
+    if part_turns < 1:
+        raise ValueError("a part must hold at least one turn")
     cleaned = turns.select(
         F.struct("conv_id").alias("conversation"),
         "turn",

@@ -73,6 +73,17 @@ def test_any_text_survives_the_round_trip(spark, template):
         assert shown.count(template.opening) == shown.count(template.closing) == len(turns)
 
 
+def test_parts_stay_small_however_the_turns_are_numbered(spark, without_broadcasts):
+    numberings = {1: [*range(9), 2**62], 2: [None] * 10, None: [7] * 10}
+    texts = [f"{'x' * 300} {place // 2}" for place in range(10)]
+    rows = [(key, turn, "user", text) for key, turns in numberings.items() for turn, text in zip(turns, texts)]
+    formatted = chat.format_conversations(frame(spark, rows[::-1], TURNS), part_turns=3)
+    said = formatted.select("conv_id", "part", chat.read_turns(chat.formatted_text(F.col("segments")))["text"])
+    expected = {(key, part): texts[3 * part : 3 * part + 3] for key in numberings for part in range(4)}
+    assert {(key, part): found for key, part, found in said.collect()} == expected
+    assert not re.search("Python|Pandas|Arrow", plan_of(formatted))
+
+
 def test_odd_rows(spark, without_broadcasts):
     long = "é" * 1_000_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
