@@ -1,26 +1,40 @@
 """A log of rows by county-year, of which a batch reads only the part that its own keys can lie in."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake import storage
-from laborlake.schemas import Schema
+from laborlake.schemas import Schema, ddl
 from laborlake.session import shuffle_width
 from laborlake.sinks.parquet import write_parquet
-from laborlake.streaming.feeds import batch_folder, read_batches
+from laborlake.streaming.feeds import batch_folder
 
 BUCKET = "bucket"
 # The batch that holds the published figures, before any of the feed's.
 PUBLISHED_BATCH = -1
+# This many batches are merged into a run, this many runs into a longer one, and so on.
+FAN_IN = 16
+
+
+def _runs(end: int) -> Iterator[range]:
+    """The feed's batches before ``end`` as the fewest stored runs, the latest first."""
+    length = 1
+    while end > 0:
+        while end % (length * FAN_IN) == 0:
+            length *= FAN_IN
+        yield range(end - length, end)
+        end -= length
 
 
 @dataclass(frozen=True)
 class CountyLog:
     """Each batch is filed in ``buckets`` folders by a hash of the county, and sorted by year within them.
 
-    A reader skips the other folders unopened, and within its own the row groups of other years.
+    A reader skips the other folders unopened, and within its own the row groups of other years. Batches are
+    also merged into ever longer runs, so the folders that it lists grow only with the logarithm of their number.
     """
 
     folder: str
@@ -38,17 +52,35 @@ class CountyLog:
     def _bucket(self) -> Column:
         return F.pmod(F.hash("fips"), F.lit(self.buckets))
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return a scan of it. A batch that is replayed after a stop replaces itself."""
+    def _run_folder(self, run: range) -> str:
+        return batch_folder(self.folder, run[0]) + (f"-to-{run[-1]}" if len(run) > 1 else "")
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         filed = rows.withColumn(BUCKET, self._bucket()).repartitionById(self.buckets, BUCKET)
-        return write_parquet(filed.sortWithinPartitions(BUCKET, "year"), batch_folder(self.folder, batch_id), [BUCKET])
+        return write_parquet(filed.sortWithinPartitions(BUCKET, "year"), folder, [BUCKET])
+
+    def _read(self, spark: SparkSession, batch_id: int, runs: Iterable[range]) -> DataFrame:
+        reader = spark.read.schema(ddl({**self.schema, BUCKET: "int"})).option("basePath", self.folder)
+        return reader.parquet(batch_folder(self.folder, batch_id), *map(self._run_folder, runs))
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the next batch, and any run that it completes, and return a scan of the batch.
+
+        A batch that is replayed after a stop replaces both.
+        """
+        stored = self._write(rows, batch_folder(self.folder, batch_id))
+        if len(completed := next(_runs(batch_id + 1), ())) > 1:
+            parts = (run for run in _runs(batch_id) if run[0] in completed)
+            merged = self._read(rows.sparkSession, batch_id, parts)
+            self._write(merged.select(*self.schema), self._run_folder(completed))
+        return stored
 
     def has(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether a batch is stored completely."""
         return storage.is_complete(spark, batch_folder(self.folder, batch_id))
 
-    def near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows in the buckets and years of ``keys``, optionally only of the batches ``before`` a given one."""
+    def near(self, keys: DataFrame, before: int = 0) -> DataFrame:
+        """The rows in the buckets and years of ``keys``: those published, and those of the batches ``before`` one."""
         buckets, years = keys.agg(F.collect_set(self._bucket()), F.collect_set("year")).first()
-        rows = read_batches(keys.sparkSession, self.folder, {**self.schema, BUCKET: "int"}, before)
-        return rows.where(F.col(BUCKET).isin(buckets) & F.col("year").isin(years)).drop(BUCKET)
+        rows = self._read(keys.sparkSession, PUBLISHED_BATCH, _runs(before))
+        return rows.where(F.col(BUCKET).isin(buckets) & F.col("year").isin(years)).select(*self.schema)

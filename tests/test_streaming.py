@@ -10,7 +10,7 @@ import pytest
 from laborlake.plans.ingest import load_workbooks
 from laborlake.schemas import RAW, REVISIONS, WORKBOOK_FILES
 from laborlake.sources.parquet import read_yearly_parquet
-from laborlake.streaming import raw_zone, revisions, totals
+from laborlake.streaming import county_log, raw_zone, revisions, totals
 from laborlake.streaming.county_log import CountyLog
 from laborlake.streaming.feeds import Feed
 from tests.builders import START, data_cells, data_files, employment_workbook, frame, raw_row, revision, write_table
@@ -185,3 +185,21 @@ def test_a_batch_of_one_key_opens_only_that_keys_bucket(spark, feed, table):
     totals.track_state_year_totals(raw, feed, table).awaitTermination()
     current = totals.read_state_year_totals(spark, table).select("year", "labor_force")
     assert_same_rows(current, [(2004, 200_000), (2005, 198_500)])
+
+
+def test_a_long_log_is_read_from_few_runs():
+    for end in (0, 1, 15, 16, 17, 256, 4_095, 1_000_000):
+        runs = list(county_log._runs(end))[::-1]
+        assert [0, *(run.stop for run in runs)] == [*(run.start for run in runs), end]
+        assert len(runs) == sum(int(digit, 16) for digit in f"{end:x}")
+
+
+def test_merged_batches_are_read_once_also_after_a_replay(spark, table, monkeypatch):
+    monkeypatch.setattr(county_log, "FAN_IN", 2)
+    log, keys = CountyLog(table, RAW, 2), frame(spark, [raw_row()])
+    for batch_id in (county_log.PUBLISHED_BATCH, 0, 1, 2, 3, 3, 4):
+        log.append(frame(spark, [] if batch_id == 2 else [raw_row(labor_force=1_000 + batch_id)]), batch_id)
+    assert_same_rows(log.near(keys, before=1).select("labor_force"), [(999,), (1_000,)])
+    rows = log.near(keys, before=5)
+    assert_same_rows(rows.select("labor_force"), [(999,), (1_000,), (1_001,), (1_003,), (1_004,)])
+    assert {Path(file).parts[-3] for file in rows.inputFiles()} == {"batch=-1", "batch=0-to-3", "batch=4"}
