@@ -31,14 +31,14 @@ class Policy(NamedTuple):
 
     ``max_disclosure``: the share of an entity's information content from which a term must go.
     ``context_terms``: how many terms on either side of a mention count as occurring with it.
-    ``min_contexts``: in how many different surroundings they must meet; copies of a passage are one.
+    ``min_texts``: in how many different whole texts they must meet; exact copies of a text are one.
     ``broader``: a more general term for lower-case terms, such as a region for a town. Numbers lose digits.
     ``names``: entities to protect besides the identifiers, matched as whole words in any case.
     """
 
     max_disclosure: float = 0.9
     context_terms: int = 12
-    min_contexts: int = 3
+    min_texts: int = 3
     broader: Mapping[str, str] = {}
     names: Sequence[str] = ()
 
@@ -111,8 +111,7 @@ def _count_documents(broader: Mapping[str, str], wanted: BloomFilter, batch: pa.
 
 
 def _neighbors(mentions: DataFrame) -> DataFrame:
-    context = F.xxhash64("neighbors").alias("context")
-    return mentions.select("key", "row", "entity", context, F.explode("neighbors").alias("term"))
+    return mentions.select("key", "row", "entity", F.explode("neighbors").alias("term"))
 
 
 def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy, folder: str) -> DataFrame:
@@ -120,8 +119,8 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy, folder:
     together = (
         _neighbors(mentions)
         .groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("with_both"), F.count_distinct("context").alias("contexts"))
-        .where(F.col("contexts") >= policy.min_contexts)
+        .agg(F.count_distinct("row").alias("with_both"), F.count_distinct("key.text_hash").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
     )
     together = materialize(together, f"{folder}/together")
     count = partial(_count_documents, dict(policy.broader), build_bloom_filter(together, "term"))

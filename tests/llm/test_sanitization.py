@@ -73,6 +73,17 @@ def test_the_threshold_is_a_share_of_the_information_content(spark):
     assert (found[0].text, found[4].text) == (f"[NAME] [REDACTED] violin a{' x' * 50} [REDACTED]", "piano violin")
 
 
+def test_a_shared_signature_counts_once_for_each_different_text(spark):
+    filler = " and so on" * 10
+    signed = [f"{word}{filler} Quillby ida@mail.example{filler}" for word in "abc"]
+    copied = [f"{word}{filler} Tarnow joe@mail.example{filler}" for word in "ddee"]
+    found = by_id(find_personal_data(docs_of(spark, signed + copied + [filler] * 20)))
+    assert [found[number].text for number in range(7)] == [
+        *(f"{word}{filler} [REDACTED] [EMAIL]{filler}" for word in "abc"),
+        *(f"{word}{filler} Tarnow [EMAIL]{filler}" for word in "ddee"),
+    ]
+
+
 def test_odd_rows(spark, without_broadcasts):
     long = "a" * 500_000 + " @ " + "1" * 500_000 + " key=" * 1_000
     cases = [
