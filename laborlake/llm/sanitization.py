@@ -1,4 +1,4 @@
-"""Masking personal data, and the terms around it that would give it away all the same.
+"""Masking personal data, and the terms of its documents that would give it away all the same.
 
 Every identifier found is a protected entity. Its information content is -log p(entity), and a term
 discloses the pointwise mutual information of the two, both estimated from document counts over the whole
@@ -6,7 +6,6 @@ corpus. A term that discloses too large a share is replaced by its most specific
 or removed if there is none (Sánchez and Batet, "C-sanitized", 2016).
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -14,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlake import storage
@@ -25,19 +24,19 @@ from laborlake.scaling.reuse import materialize, store_lookup
 
 REMOVED = "[REDACTED]"
 
+_HELD_TERMS = 500_000
+
 
 class Policy(NamedTuple):
     """When a term is too revealing.
 
     ``max_disclosure``: the share of an entity's information content from which a term must go.
-    ``context_terms``: how many terms on either side of a mention count as occurring with it.
     ``min_texts``: in how many different whole texts they must meet; exact copies of a text are one.
     ``broader``: a more general term for lower-case terms, such as a region for a town. Numbers lose digits.
     ``names``: entities to protect besides the identifiers, matched as whole words in any case.
     """
 
     max_disclosure: float = 0.9
-    context_terms: int = 12
     min_texts: int = 3
     broader: Mapping[str, str] = {}
     names: Sequence[str] = ()
@@ -45,7 +44,6 @@ class Policy(NamedTuple):
 
 _TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
-_MENTION = pa.struct({"entity": pa.int64(), "neighbors": pa.list_(pa.int64())})
 
 
 def _ladder(term: str, broader: Mapping[str, str]) -> list[str]:
@@ -80,73 +78,115 @@ def _terms_outside(text: str, spans: list[Span]) -> list[tuple[int, int]]:
     return [found.span() for found in _TERM.finditer(text) if hidden.find(1, *found.span()) < 0]
 
 
-def _surroundings(policy: Policy, text: str, spans: list[Span]) -> Iterator[tuple]:
-    """For each mention, its entity and the nearest terms outside all mentions, on every rung of their ladders."""
-    terms = _terms_outside(text, spans)
-    for kind, start, end, _ in spans:
-        here = bisect_left(terms, (start,))
-        value = "".join(filter(str.isdigit, text[start:end])) if kind in ("card", "phone") else text[start:end]
-        near = terms[max(0, here - policy.context_terms) : here + policy.context_terms]
-        rungs = [rung for first, last in near for rung in _ladder(text[first:last].lower(), policy.broader)]
-        yield _hashes([f"{kind}:{value}"])[0], _hashes(rungs)
+def _mentions(policy: Policy, texts: pa.Array) -> list[list[int]]:
+    """For each text, the hashes of its different entities."""
 
+    def entity(kind: str, value: str) -> str:
+        return f"{kind}:{''.join(filter(str.isdigit, value)) if kind in ('card', 'phone') else value}"
 
-def _mentions(policy: Policy, texts: pa.Array) -> list[list[tuple]]:
-    return [list(_surroundings(policy, text, spans)) if spans else [] for text, spans in _entities(policy, texts)]
+    return [
+        sorted(set(_hashes([entity(kind, text[start:end]) for kind, start, end, _ in spans]))) if spans else []
+        for text, spans in _entities(policy, texts)
+    ]
 
 
-def _count_documents(broader: Mapping[str, str], wanted: BloomFilter, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """In how many texts of a slice each wanted term occurs, itself or through a more specific one."""
+def _read_terms(broader: Mapping[str, str], texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the different terms on all rungs, and per occurrence its place among them and its text's number."""
 
     def terms(word: str) -> Sequence[str]:
         return [_as_key(rung) for term in _TERM.findall(word) for rung in _ladder(term.lower(), broader)]
 
-    words = split_words(batch["text"]).refine(terms, broader)
+    words = split_words(texts).refine(terms, broader)
     hashes, codes = np.unique(hash_strings(map(str.lower, as_list(words.vocabulary))), return_inverse=True)
-    codes = codes[words.codes]
+    return hashes, codes[words.codes], words.text_numbers()
+
+
+def _list_terms(broader: Mapping[str, str], wanted: BloomFilter, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """All different terms of each wanted text of a slice."""
+    batch = batch.take(wanted.admits(batch["text_hash"].to_numpy().view(np.uint64)))
+    hashes, codes, numbers = _read_terms(broader, batch["text"])
+    numbers, codes = np.divmod(distinct(numbers * len(hashes) + codes), len(hashes))
+    terms = pa.ListArray.from_arrays(np.searchsorted(numbers, np.arange(len(batch) + 1)), hashes[codes].view(np.int64))
+    return pa.record_batch({"text_hash": batch["text_hash"], "terms": terms})
+
+
+def _count_documents(broader: Mapping[str, str], wanted: BloomFilter, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """In how many texts of a slice each wanted term occurs, itself or through a more specific one."""
+    hashes, codes, numbers = _read_terms(broader, batch["text"])
     is_wanted = np.isin(codes, wanted.admits(hashes), kind="table")
-    in_text = distinct(codes[is_wanted] * len(batch) + words.text_numbers()[is_wanted])
+    in_text = distinct(codes[is_wanted] * len(batch) + numbers[is_wanted])
     codes, documents = np.unique(in_text // len(batch), return_counts=True)
     return pa.record_batch({"term": hashes[codes].view(np.int64), "documents": documents})
 
 
-def _neighbors(mentions: DataFrame) -> DataFrame:
-    return mentions.select("key", "row", "entity", F.explode("neighbors").alias("term"))
+def _add_counts(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of a task's slices by term. Sums for more than ``_HELD_TERMS`` terms are handed on early."""
+    held = []
+    for batch in counts:
+        by_term = pa.Table.from_batches([*held, batch]).group_by("term", use_threads=False)
+        sums = by_term.aggregate([("documents", "sum")])
+        held = pa.table({"term": sums["term"], "documents": sums["documents_sum"]}).to_batches()
+        if len(sums) > _HELD_TERMS:
+            yield from held
+            held = []
+    yield from held
+
 
+def _supported_mentions(texts: DataFrame, policy: Policy, folder: str) -> DataFrame:
+    """Per ``text_hash`` and ``entity`` with enough support: the text's ``copies``, and the documents ``with_entity``.
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy, folder: str) -> DataFrame:
-    """``entity``, ``term`` and the ``disclosure`` of the one by the other, for the pairs with enough evidence."""
-    together = (
-        _neighbors(mentions)
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("with_both"), F.count_distinct("key.text_hash").alias("texts"))
+    Entities that stand in just the same texts are revealed by the same terms, so the least speaks for them all.
+    """
+    find = text_function(partial(_mentions, policy), pa.list_(pa.int64()))
+    searched = texts if policy.names else texts.where(F.col("text").rlike(TELLTALES))
+    found = searched.select("text_hash", F.explode(find("text")).alias("entity"))
+    mentions = materialize(found.groupBy("text_hash", "entity").agg(F.count("*").alias("copies")), f"{folder}/mentions")
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), F.bit_xor("text_hash").alias("digest"))
         .where(F.col("texts") >= policy.min_texts)
+        .groupBy("digest", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("digest")
     )
-    together = materialize(together, f"{folder}/together")
-    count = partial(_count_documents, dict(policy.broader), build_bloom_filter(together, "term"))
-    terms = map_texts(texts.select("text"), count, "term long, documents long")
-    terms = materialize(terms.groupBy("term").agg(F.sum("documents").alias("with_term")), f"{folder}/terms")
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    information = F.log2(texts.count() / F.col("with_entity"))
-    mutual_information = information + F.log2(F.col("with_both") / F.col("with_term"))
-    return (
-        together.join(terms, "term")
-        .join(materialize(entities, f"{folder}/entities"), "entity")
-        .select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
-    )
+    return store_lookup(mentions.join(store_lookup(entities, f"{folder}/entities"), "entity"), f"{folder}/supported")
+
+
+def _supported_terms(texts: DataFrame, mentions: DataFrame, policy: Policy, folder: str) -> DataFrame:
+    """Per ``text_hash`` of the ``mentions`` and ``term`` that enough of them have: the documents ``with_term``."""
+    list_terms = partial(_list_terms, dict(policy.broader), build_bloom_filter(mentions, "text_hash"))
+    listed = materialize(map_texts(texts, list_terms, "text_hash long, terms array<long>"), f"{folder}/listed")
+    in_texts = listed.distinct().select("text_hash", F.explode("terms").alias("term"))
+    wanted = in_texts.groupBy("term").count().where(F.col("count") >= policy.min_texts)
+    wanted = build_bloom_filter(materialize(wanted, f"{folder}/wanted"), "term")
+    count = partial(_count_documents, dict(policy.broader), wanted)
+    terms = map_texts(texts.select("text"), count, "term long, documents long", _add_counts)
+    terms = store_lookup(terms.groupBy("term").agg(F.sum("documents").alias("with_term")), f"{folder}/terms")
+    return in_texts.join(terms, "term")
 
 
 def _revealing_terms(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per document that has any: the hashes of the ``terms`` that stand near an entity and reveal it."""
-    find = text_function(partial(_mentions, policy), pa.list_(_MENTION))
-    searched = texts if policy.names else texts.where(F.col("text").rlike(TELLTALES))
-    numbered = searched.select("key", F.monotonically_increasing_id().alias("row"), "text")
+    """Per ``text_hash`` that has any: the hashes of the ``terms`` anywhere in it that reveal one of its entities."""
+    information = F.log2(texts.count() / F.col("with_entity"))
+
+    def reveals(with_both: Column) -> Column:
+        mutual_information = information + F.log2(with_both / F.col("with_term"))
+        return F.try_divide(mutual_information, information) >= policy.max_disclosure
+
     with storage.temporary_folder(texts.sparkSession) as folder:
-        mentions = materialize(numbered.select("key", "row", F.inline(find("text"))), f"{folder}/mentions")
-        revealing = _disclosures(texts, mentions, policy, folder).where(F.col("disclosure") >= policy.max_disclosure)
-        found = _neighbors(mentions).join(store_lookup(revealing, f"{folder}/revealing"), ["entity", "term"])
-        per_document = found.groupBy("key").agg(F.collect_set("term").alias("terms"))
-        return store_lookup(per_document, array_bytes=8 * F.size("terms"))
+        mentions = _supported_mentions(texts, policy, folder)
+        pairs = _supported_terms(texts, mentions, policy, folder).join(mentions, "text_hash")
+        # No pair meets more often than its rarer side occurs, so this drops only what cannot reach the threshold.
+        pairs = pairs.where(reveals(F.least("with_entity", "with_term")))
+        revealing = (
+            pairs.groupBy("entity", "term", "with_entity", "with_term")
+            .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+            .where((F.col("texts") >= policy.min_texts) & reveals(F.col("with_both")))
+            .select("entity", "term")
+        )
+        found = pairs.join(store_lookup(revealing, f"{folder}/revealing"), ["entity", "term"])
+        per_text = found.groupBy("text_hash").agg(F.collect_set("term").alias("terms"))
+        return store_lookup(per_text, array_bytes=8 * F.size("terms"))
 
 
 def _masked(text: str, spans: list[Span]) -> str:
@@ -178,10 +218,10 @@ def _sanitize(policy: Policy, texts: pa.Array, terms: pa.Array) -> list[tuple]:
 
 def _sanitized(docs: DataFrame, policy: Policy) -> DataFrame:
     """Each row as ``doc``, with its ``result``."""
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    key = F.xxhash64("text").alias("text_hash")
     revealing = _revealing_terms(docs.select(key, whole_text().alias("text")), policy)
     apply = text_function(partial(_sanitize, policy), pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)}))
-    with_terms = docs.select(F.struct("*").alias("doc"), key).join(revealing, "key", "left")
+    with_terms = docs.select(F.struct("*").alias("doc"), key).join(revealing, "text_hash", "left")
     return with_terms.select("doc", apply(whole_text("doc.text"), "terms").alias("result"))
 
 
@@ -189,7 +229,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, the sanitized ``text``, and the ``spans`` replaced.
 
     Spans are places in the original text: the identifiers by kind and start, then protected names, then
-    revealing terms. A term that stands near the entity it reveals is replaced throughout that document.
+    revealing terms. A term is replaced throughout every document that mentions an entity it reveals.
     A document without personal data never changes.
 
     A null text counts as empty, and a long one is searched whole. Repeated rows each count and get the

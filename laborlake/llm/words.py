@@ -43,13 +43,19 @@ def _slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
-def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``function`` to non-empty slices of ``rows``, whose ``text`` column has no nulls."""
+def map_texts(
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    combine: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+) -> DataFrame:
+    """Apply ``function`` to non-empty slices of ``rows``, whose ``text`` column has no nulls.
+
+    ``combine`` may reduce the results of a task before they leave Python.
+    """
 
     def map_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch["text"]):
-                yield function(batch[part])
+        yield from combine(function(batch[part]) for batch in batches for part in _slices(batch["text"]))
         pa.default_memory_pool().release_unused()
 
     _bound_batches(rows.sparkSession)

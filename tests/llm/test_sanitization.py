@@ -3,6 +3,7 @@
 import random
 import re
 from hashlib import sha256
+from math import log2
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -84,6 +85,39 @@ def test_a_shared_signature_counts_once_for_each_different_text(spark):
     ]
 
 
+def test_a_term_reveals_an_entity_however_far_apart_they_stand(spark):
+    filler = " and so on" * 20
+    texts = [f"Quillby {word}{filler} Tarnow ida@mail.example" for word in "abc"]
+    texts += [f"Quillby Tarnow {word}{filler} ida@mail.example" for word in "defghij"]
+    expected = [re.sub("Quillby|Tarnow", "[REDACTED]", text).replace("ida@mail.example", "[EMAIL]") for text in texts]
+    found = by_id(find_personal_data(docs_of(spark, texts + [filler] * 40)))
+    assert [found[number].text for number in range(10)] == expected
+
+
+def test_revealing_terms_against_plain_document_counts(spark, without_broadcasts):
+    draw, docs = random.Random(1), []
+    for _ in range(150):
+        words = [f"w{draw.randrange(300)}" for _ in range(40)]
+        for person in draw.sample(range(25), draw.randint(0, 2)):
+            words += [f"t{person}x{trait}" for trait in range(5) if draw.random() < 0.8]
+            words += [f"p{person}@{host}.example" for host in "ab" if draw.random() < 0.9]
+        docs += [draw.sample(words, len(words))] * draw.choice([1, 1, 3])
+
+    def reveals(term, entity):
+        with_entity, with_term = ([doc for doc in docs if word in doc] for word in (entity, term))
+        both, information = [tuple(doc) for doc in with_entity if term in doc], log2(len(docs) / len(with_entity))
+        return len(set(both)) >= 3 and (information + log2(len(both) / len(with_term))) / information >= 0.9
+
+    def masked(word, doc):
+        if "@" in word:
+            return "[EMAIL]"
+        return "[REDACTED]" if any(reveals(word, entity) for entity in doc if "@" in entity) else word
+
+    expected = [" ".join(masked(word, doc) for word in doc) for doc in docs]
+    assert any("[REDACTED]" in text for text in expected)
+    assert_same_rows(sanitize(docs_of(spark, map(" ".join, docs))), list(enumerate(expected)))
+
+
 def test_odd_rows(spark, without_broadcasts):
     long = "a" * 500_000 + " @ " + "1" * 500_000 + " key=" * 1_000
     cases = [
