@@ -3,7 +3,8 @@
 Both sides are read three ways: literally, as a template in which each of those words is a typed
 placeholder, and as one in which a whole run of them is, such as "twenty five" or "Anna Berg". Windows of
 each reading meet in a hash join. Windows that line up form a passage, which counts only if its slots are
-consistent: wherever the item repeats a value, the document must repeat one too.
+consistent: wherever the item repeats a value, the document must repeat one too. A window that is mostly
+slots fits too many texts to start a passage, but it extends one with which it lines up.
 """
 
 from collections.abc import Collection
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from laborlake.llm.bloom import BloomFilter, build_bloom_filter
 from laborlake.llm.words import as_list, hash_strings, hash_windows, map_texts, offsets_of, split_words, whole_text
-from laborlake.scaling.reuse import store_lookup
+from laborlake.scaling.reuse import materialize, store_lookup
 
 # English numerals, and words that are capitalized at the start of a sentence without being names.
 NUMBER_WORDS = frozenset(
@@ -62,6 +63,8 @@ _WINDOWS = (
 _AS_WRITTEN, _BY_WORDS, _BY_RUNS = range(3)
 _READING_BITS = 3
 
+_PASSAGE = ("doc_id", "text_hash", "item_id", "item_hash", "item_words", "shift", "reading")
+
 
 class _Reading(NamedTuple):
     """A slice of texts as hashed tokens. Text ``i`` starts at token ``offsets[i]``, token ``j`` at word ``bounds[j]``.
@@ -140,31 +143,41 @@ def _window_rows(
     )
 
 
+def _is_telling(slots: np.ndarray | Column, width: int | Column) -> np.ndarray | Column:
+    """Whether a window with so many slots is at least half fixed words, as all literal ones are."""
+    return 2 * slots <= width
+
+
 def _item_windows(window_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The windows that are at least half fixed words, as all literal ones are. A short item is one window."""
+    """All windows of each reading. A short item is one window."""
     parts = []
     for reading in _read(batch["text"]):
         widths = np.minimum(np.diff(reading.offsets), window_words)[reading.texts]
-        slots_before = offsets_of(reading.slots != 0)
         for width in range(MIN_ITEM_WORDS, window_words + 1):
             windows = reading.windows(width)
             starts = np.flatnonzero(widths[: len(windows)] == width)
-            is_telling = 2 * (slots_before[starts + width] - slots_before[starts]) <= width
-            parts.append(_window_rows(batch, reading, width, windows, starts[is_telling]))
+            parts.append(_window_rows(batch, reading, width, windows, starts))
     return pa.concat_batches(parts)
 
 
 def _document_windows(shapes: list[tuple[int, int]], known: BloomFilter, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The windows that an item may have, in each reading and width among the items' ``shapes``."""
+    """The windows that an item may have, in each reading and width among the items' ``shapes``.
+
+    A text without a telling one has no passage for the others to extend, and gives none.
+    """
     readings, parts = _read(batch["text"]), []
     for number, width in shapes:
-        windows = readings[number].windows(width)
-        parts.append(_window_rows(batch, readings[number], width, windows, known.admits(windows)))
+        reading = readings[number]
+        windows, slots_before = reading.windows(width), offsets_of(reading.slots != 0)
+        starts = known.admits(windows)
+        is_telling = _is_telling(slots_before[starts + width] - slots_before[starts], width)
+        texts = reading.texts[starts]
+        parts.append(_window_rows(batch, reading, width, windows, starts[np.isin(texts, texts[is_telling])]))
     return pa.concat_batches(parts)
 
 
-def _reading() -> Column:
-    return F.col("window").bitwiseAND(_READING_BITS).alias("reading")
+def _reading(window: str = "window") -> Column:
+    return F.col(window).bitwiseAND(_READING_BITS).alias("reading")
 
 
 def _texts(rows: DataFrame, id_column: str) -> DataFrame:
@@ -173,29 +186,53 @@ def _texts(rows: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def _consistent_passages(in_docs: DataFrame, in_items: DataFrame) -> DataFrame:
-    """Join the windows, and group those at one distance from their place in the item. No group outgrows its item."""
+def _as_passages(matches: DataFrame) -> DataFrame:
+    """Each pair of a ``doc`` window and an ``item`` window as a passage of its own."""
     slot_pairs = F.expr("filter(zip_with(item.slots, doc.slots, (was, now) -> struct(was, now)), s -> s.was != 0)")
-    passages = (
-        in_docs.alias("doc")
-        .join(in_items.alias("item"), ["window", "width"])
-        .groupBy(
-            F.col("doc.id").alias("doc_id"),
-            "doc.text_hash",
-            F.col("item.id").alias("item_id"),
-            F.col("item.text_hash").alias("item_hash"),
-            F.col("item.n_words").alias("item_words"),
-            (F.col("doc.place") - F.col("item.place")).alias("shift"),
-            _reading(),
-        )
-        .agg(
-            F.array_distinct(F.flatten(F.collect_set(F.slice("item.bounds", 1, "width")))).alias("places"),
-            F.array_distinct(F.flatten(F.collect_set(slot_pairs))).alias("slots"),
-            F.min(F.array_min("doc.bounds")).cast("long").alias("first_word"),
-            F.max(F.array_max("doc.bounds") - 1).cast("long").alias("last_word"),
-        )
+    return matches.select(
+        F.col("doc.id").alias("doc_id"),
+        "doc.text_hash",
+        F.col("item.id").alias("item_id"),
+        F.col("item.text_hash").alias("item_hash"),
+        F.col("item.n_words").alias("item_words"),
+        (F.col("doc.place") - F.col("item.place")).alias("shift"),
+        _reading("doc.window"),
+        F.slice("item.bounds", 1, "doc.width").alias("places"),
+        slot_pairs.alias("slots"),
+        F.array_min("doc.bounds").cast("long").alias("first_word"),
+        (F.array_max("doc.bounds") - 1).cast("long").alias("last_word"),
+    )
+
+
+def _merge_consistent(passages: DataFrame) -> DataFrame:
+    """Merge the passages at one distance from their place in the item, if consistent. None outgrows its item."""
+    merged = passages.groupBy(*_PASSAGE).agg(
+        *(F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("places", "slots")),
+        F.min("first_word").alias("first_word"),
+        F.max("last_word").alias("last_word"),
+    )
+    return merged.where("size(array_distinct(slots.was)) = size(slots)")
+
+
+def _consistent_passages(in_docs: DataFrame, in_items: DataFrame) -> DataFrame:
+    """The passages of telling windows, each also with the slot-dense windows in line with it if it stays consistent.
+
+    Slot-dense windows are looked up at the one place that a passage gives them, so tables of numbers never meet whole.
+    """
+    is_telling = _is_telling(F.size(F.filter("slots", lambda slot: slot != 0)), F.col("width"))
+    telling = in_docs.where(is_telling).alias("doc").join(in_items.where(is_telling).alias("item"), ["window", "width"])
+    anchors = materialize(_merge_consistent(_as_passages(telling)))
+    of_item = F.expr("item.id <=> anchor.item_id AND item.text_hash = anchor.item_hash")
+    in_line = F.expr(
+        "doc.id <=> anchor.doc_id AND doc.text_hash = anchor.text_hash AND doc.place = item.place + anchor.shift"
+        " AND doc.window = item.window AND doc.width = item.width"
+    )
+    dense = (
+        anchors.alias("anchor")
+        .join(in_items.where(~is_telling).alias("item"), of_item & (_reading("item.window") == F.col("anchor.reading")))
+        .join(in_docs.where(~is_telling).alias("doc"), in_line)
     )
-    return passages.where("size(array_distinct(slots.was)) = size(slots)")
+    return anchors.unionByName(_merge_consistent(anchors.unionByName(_as_passages(dense))))
 
 
 def find_leaks(
@@ -223,7 +260,7 @@ def find_leaks(
     changed = F.expr("bigint(size(filter(slots, s -> s.was != s.now)))").alias("changed")
     longest = F.max(F.struct(F.size("places"), F.col("reading") != _BY_RUNS, changed))
     return (
-        _consistent_passages(map_texts(_texts(docs, "doc_id"), probe, _WINDOWS), in_items)
+        _consistent_passages(materialize(map_texts(_texts(docs, "doc_id"), probe, _WINDOWS)), in_items)
         .groupBy("doc_id", "text_hash", "item_id", "item_hash", "item_words")
         .agg(
             F.expr("bigint(size(array_distinct(flatten(collect_set(places)))))").alias("matched_words"),

@@ -70,6 +70,23 @@ def test_a_value_may_be_replaced_by_one_of_more_or_fewer_words(spark):
     assert_same_rows(found, [(number, *leak) for number, leak in enumerate(cases.values()) if leak])
 
 
+def test_slot_dense_windows_extend_a_passage_but_neither_start_nor_spoil_one(spark):
+    weights = "{} has {} {unit}, {} has {} {unit} and {} has {} {unit}."
+    item = weights.format("Tom", 3, "Ann", 5, "Bob", 7, unit="kg")
+    changed = weights.format("Ida", 4, "Joe", 6, "Eve", 9, unit="lb")
+    ending = "were all drawn from the urn so what is the chance of drawing an even ball next"
+    cases = {
+        f"so {changed} How much in all?": (1, 17),
+        changed: None,
+        f"{changed} well then, 2 lb and Eve has 9 lb. How much in all?": None,
+        f"9 9 8 7 6 5 4 3 {ending}": (2, 25),
+        f"9 2 8 7 6 5 4 3 {ending}": (2, 22),
+    }
+    items = frame(spark, [(1, f"{item} How much in all?"), (2, f"1 1 2 3 4 5 6 7 {ending}")], BENCHMARK)
+    found = find_leaks(docs_of(spark, cases).coalesce(1), items).select("doc_id", "item_id", "matched_words")
+    assert_same_rows(found, [(number, *leak) for number, leak in enumerate(cases.values()) if leak])
+
+
 def test_odd_rows(spark, without_broadcasts):
     long = f"{prose(random.Random(0), 20_000)} {QUESTION}"
     clean = [(1, None), (2, ""), (None, "fine"), (3, "fine"), (3, "fine")]
