@@ -6,11 +6,12 @@ which of its texts are constant and how much varying text it tends to hold. Adve
 vary too, so the article is the one region in which the varying text gathers.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ MAX_SPLIT_HOSTS = 100_000
 
 _PAGE_CHARS = 250_000
 _MIN_SHARD_PAGES = 4 * COHORT_PAGES
-# Longer lists of children are matched stretch by stretch, which keeps the work linear.
-_STRETCH = 32
+# Lists of children with more pairs than this are first cut where their best mapping allows it.
+_TABLE_CELLS = 1_024
 _MENU_LINK_SHARE = 0.6
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "section", "story"})
@@ -51,6 +52,59 @@ class Slot:
         return self.texts[text] >= max(min_pages, CONSTANT_SHARE * self.pages)
 
 
+class _Siblings:
+    """Lists of nodes side by side, each after a column for its empty start, so that a slot meets them all at once."""
+
+    def __init__(self, lists: list[list[Node]]):
+        nodes, columns = [node for siblings in lists for node in (None, *siblings)], defaultdict(list)
+        for column, node in enumerate(nodes):
+            if node:
+                columns[node.label].append(column)
+        widths = [1 + len(siblings) for siblings in lists]
+        self.ends = np.cumsum(widths) - 1
+        # Each list starts above any size of the one before, so one running maximum serves them all.
+        self.floors = np.repeat(np.arange(len(lists), dtype=np.int64) << 32, widths)
+        self.by_label = {}
+        for label, places in columns.items():
+            alike, by_text = [nodes[column] for column in places], defaultdict(list)
+            for number, node in enumerate(alike):
+                if node.blocks:
+                    by_text[node.blocks[0]].append(number)
+            by_text = {text: np.array(numbers) for text, numbers in by_text.items()}
+            self.by_label[label] = np.array(places), by_text, _Siblings([node.children for node in alike])
+
+    def best_sizes(self, slots: list[Slot]) -> np.ndarray:
+        """For each column, the size of the largest mapping of ``slots`` to its list up to there."""
+        best = self.floors.copy()
+        for slot in slots:
+            if slot.label in self.by_label:
+                columns, by_text, below = self.by_label[slot.label]
+                sizes = best[columns - 1] + 1
+                for text in slot.texts.keys() & by_text.keys():
+                    sizes[by_text[text]] += 1
+                if slot.children:
+                    sizes += below.best_sizes(slot.children)[below.ends]
+                best[columns] = np.maximum(best[columns], sizes)
+                np.maximum.accumulate(best, out=best)
+        return best - self.floors
+
+
+def _aligned_parts(slots: list[Slot], nodes: list[Node]) -> Iterator[tuple[list[Slot], list[Node]]]:
+    """Cut both lists into short parts, in order, that a largest mapping does not cross (Hirschberg, 1975)."""
+    waiting = [(slots, nodes)]
+    while waiting:
+        slots, nodes = waiting.pop()
+        if len(slots) < 2 or len(slots) * len(nodes) <= _TABLE_CELLS:
+            yield slots, nodes
+            continue
+        first, second = slots[: len(slots) // 2], slots[len(slots) // 2 :]
+        before = _Siblings([nodes]).best_sizes(first)
+        total = before + _Siblings([nodes[::-1]]).best_sizes(second[::-1])[::-1]
+        # Of equally good cuts, the one that fills the earlier slots best.
+        cut = np.argmax(np.where(total == total.max(), before, -1))
+        waiting += [(second, nodes[cut:]), (first, nodes[:cut])]
+
+
 def match_trees(slot: Slot, node: Node) -> tuple[int, list[tuple]]:
     """Simple tree matching: the size of the largest ordered top-down mapping of two roots with the same label.
 
@@ -58,10 +112,11 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, list[tuple]]:
     before counts as one more matched node.
     """
     size, mapping = 1 + (bool(node.blocks) and node.blocks[0] in slot.texts), []
-    for start in range(0, min(len(slot.children), len(node.children)), _STRETCH):
-        nodes = node.children[start : start + _STRETCH]
+    if not (slot.children and node.children):
+        return size, mapping
+    for slots, nodes in _aligned_parts(slot.children, node.children):
         best = [(0, [])] * (len(nodes) + 1)
-        for left in slot.children[start : start + _STRETCH]:
+        for left in slots:
             above, best = best, [(0, [])]
             for column, right in enumerate(nodes):
                 cell = above[column + 1] if above[column + 1][0] >= best[-1][0] else best[-1]
@@ -70,7 +125,8 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, list[tuple]]:
                     if above[column][0] + below > cell[0]:
                         cell = above[column][0] + below, [*above[column][1], (left, right, pairs)]
                 best.append(cell)
-        size, mapping = size + best[-1][0], mapping + best[-1][1]
+        size += best[-1][0]
+        mapping += best[-1][1]
     return size, mapping
 
 

@@ -97,6 +97,40 @@ def test_simple_tree_matching_keeps_order_and_levels():
     assert (size, [slot.label for slot, _, _ in mapping]) == (5, ["div", "ul"])
 
 
+@pytest.mark.parametrize("place", [0, 4, 9])
+def test_a_long_article_among_short_ones_loses_the_constant_block_at_its_end(place):
+    draw, layout = random.Random(0), "<article>{}<div>Tell your friends about us.</div></article>"
+    pages = [[(prose(draw, 3), prose(draw, 20)) for _ in range(300 if page == place else 2)] for page in range(10)]
+    htmls = [layout.format("".join(f"<h2>{head}</h2><p>{text}</p>" for head, text in page)) for page in pages]
+    assert wrappers._extract_cohort(htmls) == ["\n\n".join(map("\n\n".join, page)) for page in pages]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_long_lists_of_children_get_a_largest_mapping(seed):
+    draw = random.Random(seed)
+
+    def elements(count, depth):
+        tags = draw.choices(["h2", "pre", *["div", "section"] * bool(depth)], k=count)
+        inner = [draw.randrange(9) if tag in ("h2", "pre") else elements(draw.randrange(4), depth - 1) for tag in tags]
+        return "".join(f"<{tag}>{content}</{tag}>" for tag, content in zip(tags, inner))
+
+    def largest(slot, node):
+        best = [0] * (len(node.children) + 1)
+        for left in slot.children:
+            above, best = best, [0]
+            for column, right in enumerate(node.children):
+                paired = above[column] + largest(left, right) if left.label == right.label else 0
+                best.append(max(paired, above[column + 1], best[-1]))
+        return 1 + any(block in slot.texts for block in node.blocks[:1]) + best[-1]
+
+    wrapper = wrappers.Slot("body")
+    for count in (150, 20, 120):
+        page = parse_page(elements(count, 2))
+        size, mapping = wrappers.match_trees(wrapper, page)
+        assert size == largest(wrapper, page)
+        wrappers._merge(wrapper, page, mapping, votes=True)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
