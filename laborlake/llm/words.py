@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from laborlake.session import bound_arrow_batches
+
 # A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 SLICE_BYTES = 2 * 1024 * 1024
-BATCH_BYTES = 2 * SLICE_BYTES
 PLAIN_WORD_LETTERS = 48
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 # The golden ratio as a 64-bit fraction, the usual odd multiplier for mixing hashes.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -30,12 +29,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def _bound_batches(spark: SparkSession) -> None:
-    """Spark's default batches of text take hundreds of MB outside the heap. A limit that the user has set stays."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-
-
 def _slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts with about ``SLICE_BYTES`` bytes. A longer text is never cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
@@ -58,7 +51,7 @@ def map_texts(
         yield from combine(function(batch[part]) for batch in batches for part in _slices(batch["text"]))
         pa.default_memory_pool().release_unused()
 
-    _bound_batches(rows.sparkSession)
+    bound_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(map_slices, schema)
 
 
@@ -69,7 +62,7 @@ def text_function(function: Callable[..., Sequence], result: pa.DataType) -> Cal
         parts = [pa.array(function(*(column[part] for column in columns)), result) for part in _slices(columns[0])]
         return pa.concat_arrays(parts or [pa.array([], result)])
 
-    _bound_batches(SparkSession.active())
+    bound_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply_to_slices, from_arrow_type(result))
 
 

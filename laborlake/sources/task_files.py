@@ -20,6 +20,8 @@ from laborlake.session import shuffle_width
 
 # Having seen this many entries, a task leaves its unvisited folders to the tasks of the next pass.
 ENTRIES_PER_TASK = 10_000
+# Having read this many bytes, a task hands its files on before it opens the next one.
+CONTENT_BATCH_BYTES = 1024 * 1024
 
 _LISTING = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
 
@@ -64,17 +66,28 @@ def list_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
         waiting = waiting.repartition(shuffle_width(spark), "path")
 
 
+def _read_files(uri: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The whole content of each path, in order. A batch of paths is small however large their files are."""
+    file_system, root = open_file_system(uri)
+    for paths in batches:
+        contents, size = [], 0
+        for name in paths.to_pylist():
+            with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                contents.append(stream.read())
+            size += len(contents[-1])
+            if size >= CONTENT_BATCH_BYTES:
+                yield pa.array(contents, pa.binary())
+                contents, size = [], 0
+        if contents:
+            yield pa.array(contents, pa.binary())
+
+
 def file_content(spark: SparkSession, folder: str, path: Column) -> Column:
     """The bytes of the file at a ``path`` within ``folder``. Only files whose rows pass all filters are opened."""
     uri = storage.to_uri(spark, folder)
 
-    def read(paths: pa.Array) -> pa.Array:
-        file_system, root = open_file_system(uri)
-        contents = []
-        for name in paths.to_pylist():
-            with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                contents.append(stream.read())
-        return pa.array(contents, pa.binary())
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _read_files(uri, batches)
 
     return F.arrow_udf(read, "binary")(path)
 

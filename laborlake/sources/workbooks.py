@@ -27,6 +27,7 @@ from laborlake.functions.file_names import (
 from laborlake.functions.rules import first_that_applies
 from laborlake.scaling.skew import salted_join
 from laborlake.schemas import FIRST_YEAR, LAST_YEAR, WORKBOOK_FILES, Schema, ddl
+from laborlake.session import bound_arrow_batches
 from laborlake.sources._xlsx import Cells, first_sheet
 from laborlake.sources.task_files import file_content, list_files
 
@@ -119,7 +120,11 @@ def _try_first_sheet(content: bytes) -> tuple[dict[int, Cells], str | None]:
 
 
 def map_first_sheets(files: DataFrame, read: SheetReader, schema: Schema) -> DataFrame:
-    """Replace ``content`` by the records of ``schema``, among them ``cells``, that ``read`` makes of each file."""
+    """Replace ``content`` by the records of ``schema``, among them ``cells``, that ``read`` makes of each file.
+
+    A task holds only a few MB of its files at a time, however many it gets. A larger file is never cut.
+    """
+    bound_arrow_batches(files.sparkSession)
     types = [to_arrow_type(field.dataType) for field in StructType.fromDDL(ddl(schema))]
     cells_at = list(schema).index("cells")
 

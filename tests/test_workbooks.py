@@ -1,11 +1,14 @@
 """Decoding workbooks, and the jobs that start from them, against a plain decoder."""
 
+import gc
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from laborlake import snapshot
 from laborlake.functions.geography import US_STATES
 from laborlake.operators.workbook_loads import decode_load
 from laborlake.plans import queries as plans
@@ -18,6 +21,7 @@ from tests.builders import frame, workbook_from_xml, write_files
 from tests.comparing import assert_same_rows
 
 FILES = {"source_file": "string", "content": "binary"}
+MB = 1024 * 1024
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +86,48 @@ def test_scan_keeps_odd_paths_and_empty_files(spark, tmp_path, monkeypatch, entr
     assert_same_rows(workbooks.scan_workbook_files(spark, landing).select("source_file", "content"), wanted.items())
 
 
+@pytest.fixture
+def bulky_files(spark):
+    """40 files of 1 MB in one task of a session with Spark's own batch sizes. Their bytes are made up for the test."""
+    ids = spark.newSession().range(10, 50, 1, 1)
+    return ids.selectExpr("string(id) AS source_file", f"binary(repeat(string(id), {MB // 2})) AS content")
+
+
+def test_files_land_a_few_at_a_time(bulky_files, tmp_path, monkeypatch):
+    write = snapshot._write_files
+
+    def write_small_batches(folder, batches):
+        for batch in batches:
+            if batch.nbytes > 8 * MB:
+                raise MemoryError(f"{batch.nbytes} bytes at once")
+            yield from write(folder, [batch])
+
+    monkeypatch.setattr(snapshot, "_write_files", write_small_batches)
+    snapshot.land_files(bulky_files, str(tmp_path))
+    assert all((tmp_path / str(n)).read_text() == str(n) * (MB // 2) for n in range(10, 50))
+
+
+def test_landed_files_are_read_a_few_at_a_time(spark, tmp_path):
+    # The bytes are made up for the test.
+    sizes = [*[MB // 3] * 30, 0, 5 * MB, 1, 0]
+    files = {f"{n}.xlsx": bytes([n]) * size for n, size in enumerate(sizes)}
+    content = task_files.file_content(spark, write_files(tmp_path, files), F.col("path"))
+    paths = frame(spark, [(name,) for name in [*files, "absent"]], {"path": "string"}).coalesce(1)
+    assert dict(paths.withColumn("content", content).where("path != 'absent'").collect()) == files
+    batches = task_files._read_files(tmp_path.as_uri(), [pa.array(list(files)[:30])])
+    assert max(batch.nbytes for batch in batches) < 2 * MB
+
+
+def test_files_are_decoded_a_few_at_a_time(bulky_files):
+    def bytes_held(_file, _rows, _error):
+        batches = (item for item in gc.get_objects() if isinstance(item, pa.RecordBatch))
+        yield [], max(batch.nbytes for batch in batches)
+
+    held = workbooks.map_first_sheets(bulky_files, bytes_held, {"cells": "array<string>", "held": "bigint"})
+    count, most = held.agg(F.count("*"), F.max("held")).first()
+    assert count == 40 and MB <= most <= 8 * MB
+
+
 def test_a_stray_value_in_the_far_corner_is_rejected_unpadded(spark):
     content = workbook_from_xml('<row r="1048576"><c r="XFD1048576"><v>1</v></c></row>')
     load = decode_load(frame(spark, [("a", content)], FILES))
