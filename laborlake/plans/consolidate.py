@@ -13,7 +13,8 @@ from laborlake.operators.panel import add_state_name, split_county_state
 from laborlake.plans.maintenance import PREFERENCE
 from laborlake.scaling.reuse import materialized
 from laborlake.scaling.skew import mark_first_per_key
-from laborlake.schemas import KEY, PANEL, RAW
+from laborlake.schemas import PANEL, RAW
+from laborlake.session import setting
 from laborlake.sinks.catalog import replace_table
 from laborlake.sinks.parquet import write_parquet
 from laborlake.sources.csv import read_csv_lines
@@ -24,10 +25,19 @@ from laborlake.storage import Lake
 ORIGINS = ["raw", "csv", "legacy"]
 TIE_BREAKERS = [name for name in PREFERENCE if name != "laus_code"]
 
+# A task that meets no more years than this writes them side by side, without sorting its rows first.
+_OPEN_YEARS = 16
 
-def _deliveries(spark: SparkSession, exports: str, patterns: dict[str, str | None]) -> DataFrame:
+
+def _export_rows(spark: SparkSession, exports: str) -> DataFrame:
+    """The parsed lines of the exports. Only those with a ``problem`` keep their text."""
+    lines = parse_csv_lines(read_csv_lines(spark, exports))
+    return lines.withColumn("line_text", F.when(F.isnotnull("problem"), F.col("line_text")))
+
+
+def _deliveries(spark: SparkSession, export_rows: DataFrame, patterns: dict[str, str | None]) -> DataFrame:
     """All rows with their ``origin``, and a ``reason`` for those that cannot be candidates."""
-    parts = [parse_csv_lines(read_csv_lines(spark, exports)).withColumn("origin", F.lit("csv"))]
+    parts = [export_rows.withColumn("origin", F.lit("csv"))]
     parts += [
         to_canonical_types(scan).select(*RAW, F.lit(origin).alias("origin"))
         for origin, pattern in patterns.items()
@@ -41,10 +51,21 @@ def _deliveries(spark: SparkSession, exports: str, patterns: dict[str, str | Non
         *RAW,
         "source_file",
         "line_no",
-        F.when(F.isnotnull("problem"), F.col("line_text")).alias("line_text"),
+        "line_text",
     )
 
 
+def _ranked_candidates(rows: DataFrame) -> DataFrame:
+    """The rows without a ``reason``. The one that ``wins`` its county-year has the number of ``candidates``."""
+    order = [
+        (F.col("labor_force") > 0).eqNullSafe(True).desc(),
+        F.array_position(F.lit(ORIGINS), F.col("origin")).asc(),
+        *map(F.desc_nulls_last, TIE_BREAKERS),
+    ]
+    candidates = rows.where(F.isnull("reason")).drop("reason", "line_text")
+    return mark_first_per_key(candidates, ["year", "fips"], order, "wins", count="candidates")
+
+
 def consolidate_deliveries(
     spark: SparkSession, exports: str, lake: Lake, table: str, raw: str | None = None, legacy: str | None = None
 ) -> DataFrame:
@@ -53,19 +74,15 @@ def consolidate_deliveries(
     Each row is copied whole from one candidate, and names its ``origin`` and the number of ``candidates``.
     Malformed lines, rows without a key and losing candidates replace the table's quarantine in the lake,
     so that the two add up to the input. The sources are only read, and a rerun gives the same table.
+
+    One shuffle ranks and counts the candidates, and leaves them arranged by year for the table.
     """
-    order = [
-        (F.col("labor_force") > 0).eqNullSafe(True).desc(),
-        F.array_position(F.lit(ORIGINS), F.col("origin")).asc(),
-        *map(F.desc_nulls_last, TIE_BREAKERS),
-    ]
-    with (
-        materialized(_deliveries(spark, exports, {"raw": raw, "legacy": legacy})) as rows,
-        materialized(mark_first_per_key(rows.where(F.isnull("reason")), ["year", "fips"], order, "wins")) as candidates,
-    ):
-        losers = candidates.where("NOT wins").drop("wins").withColumn("reason", F.lit("outranked"))
-        write_parquet(rows.where(F.isnotnull("reason")).unionByName(losers), lake.quarantine(table))
-        counts = candidates.groupBy(*KEY).agg(F.count("*").alias("candidates")).where("candidates > 1")
-        winners = candidates.where("wins").join(counts, KEY, "left").fillna({"candidates": 1})
-        panel = add_state_name(split_county_state(winners)).select(*PANEL, "origin", "candidates")
-        return replace_table(panel.hint("rebalance", "year"), table, ["year"], lake.warehouse(table))
+    with materialized(_export_rows(spark, exports)) as export_rows:
+        rows = _deliveries(spark, export_rows, {"raw": raw, "legacy": legacy})
+        with materialized(_ranked_candidates(rows)) as ranked:
+            losers = ranked.where("NOT wins").drop("wins", "candidates").withColumn("reason", F.lit("outranked"))
+            set_aside = rows.where(F.isnotnull("reason")).unionByName(losers, allowMissingColumns=True)
+            write_parquet(set_aside, lake.quarantine(table))
+            panel = add_state_name(split_county_state(ranked.where("wins"))).select(*PANEL, "origin", "candidates")
+            with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_YEARS):
+                return replace_table(panel, table, ["year"], lake.warehouse(table))

@@ -26,7 +26,7 @@ from tests.builders import (
     revision,
     values,
 )
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 
 BLANK = [None] * 10
 
@@ -384,3 +384,27 @@ def test_consolidating_publishes_or_sets_aside_every_row(spark, tmp_path, lake):
     assert_same_rows(published, [("01001", 9, "csv", 3), ("01003", 5, "raw", 2), ("01009", None, "legacy", 1)])
     set_aside = [("csv", "bad_number"), ("csv", "no_key"), *((origin, "outranked") for origin in consolidate.ORIGINS)]
     assert_same_rows(spark.read.parquet(lake.quarantine(table)).select("origin", "reason"), set_aside)
+
+
+def test_consolidating_stores_and_shuffles_raw_rows_once(spark, tmp_path, lake, monkeypatch):
+    keys = [(f"{county:05}", year) for county in range(50) for year in range(1990, 2022)]
+    builders.write_table(tmp_path / "raw.parquet", [raw_row(*key) for key in keys * 2])
+    exports_folder = builders.write_files(tmp_path / "csv", {"a.csv": b"header"})
+    materialized, replace_table, stored, plans = consolidate.materialized, consolidate.replace_table, [], []
+
+    def counting(rows):
+        stored.append(rows.count())
+        return materialized(rows)
+
+    def explaining(rows, *place):
+        plans.append(plan_of(rows))
+        return replace_table(rows, *place)
+
+    monkeypatch.setattr(consolidate, "materialized", counting)
+    monkeypatch.setattr(consolidate, "replace_table", explaining)
+    table = snapshot.new_table_name(spark, "panel")
+    panel = consolidate.consolidate_deliveries(spark, exports_folder, lake, table, f"{tmp_path}/raw.parquet")
+    assert_same_rows(panel.select("fips", "year", "candidates"), [(*key, 2) for key in keys])
+    assert sum(stored) == 2 * len(keys)
+    assert "Exchange" not in plans[0]
+    assert len(data_files(Path(lake.warehouse(table)))) < 32 + spark.sparkContext.defaultParallelism

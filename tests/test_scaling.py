@@ -62,6 +62,21 @@ def test_exactly_one_row_per_key_is_marked(skewed):
     assert_same_rows(marked.where("first").drop("first"), rows_of(skewed.groupBy("key").max("value")))
 
 
+@pytest.mark.parametrize("kept", ["true", "key != 'hot'"])
+def test_the_marked_row_counts_all_rows_of_its_key(skewed, kept):
+    rows = skewed.where(kept)
+    marked = skew.mark_first_per_key(rows, ["key"], [F.desc("value")], "first", count="rows")
+    expected = rows.groupBy("key").agg(F.max("value"), F.count("*"))
+    assert_same_rows(marked.where("first").drop("first"), rows_of(expected))
+
+
+def test_more_rows_are_marked_by_more_tasks_in_one_sort(shuffling, monkeypatch):
+    monkeypatch.setattr(skew, "SORTED_ROWS_PER_TASK", 500)
+    marked = skew.mark_first_per_key(shuffling.range(20_000), ["id"], [(F.col("id") > 0).desc()], "first", "rows")
+    assert plan_of(marked).count("Sort [") == 1
+    assert _largest_task_share(marked) < 1_000 / 20_000
+
+
 def test_a_hot_county_is_reduced_before_its_window(skewed):
     rows = skewed.fillna("null").select(F.col("key").alias("fips"), (F.col("value") % 7).alias("year"), "value")
     series = county_series(rows)
