consolidate_deliveries: scan the sources half as often

Symptom: The job scanned raw and legacy files six times and read all ranked rows twice.
Evidence: 33.6 million rows were read for 3.6 million delivered; three of the scans only listed files, counted rows or fetched the rows without a key.
Fix: Drop the extra passes: list files without reading rows, take the row count from the hot-key sample, carry keyless rows through the ranking, and store its output by outcome.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1220 -> 1101 s, shuffle 2.35 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 4.48 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 3710 -> 3816 s, shuffle 14.08 -> 14.11 GB, spill 2.83 -> 3.70 GB, read 41.36 -> 27.96 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 1098 -> 1085 s, shuffle 2.35 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 4.49 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -11,7 +11,7 @@ from laborlake.operators.csv_lines import parse_csv_lines
 from laborlake.operators.number_types import to_canonical_types
 from laborlake.operators.panel import add_state_name, split_county_state
 from laborlake.plans.maintenance import PREFERENCE
-from laborlake.scaling.reuse import materialized
+from laborlake.scaling.reuse import PART, materialized
 from laborlake.scaling.skew import mark_first_per_key
 from laborlake.schemas import PANEL, RAW
 from laborlake.session import setting
@@ -25,45 +25,51 @@ from laborlake.storage import Lake
 ORIGINS = ["raw", "csv", "legacy"]
 TIE_BREAKERS = [name for name in PREFERENCE if name != "laus_code"]
 
-# A task that meets no more years than this writes them side by side, without sorting its rows first.
-_OPEN_YEARS = 16
+# A task that meets no more years or reasons than this writes them side by side, without sorting its rows first.
+_OPEN_FOLDERS = 16
+
+_DELIVERED = [*RAW, "source_file", "line_no"]
 
 
 def _export_rows(spark: SparkSession, exports: str) -> DataFrame:
-    """The parsed lines of the exports. Only those with a ``problem`` keep their text."""
-    lines = parse_csv_lines(read_csv_lines(spark, exports))
-    return lines.withColumn("line_text", F.when(F.isnotnull("problem"), F.col("line_text")))
+    """The parsed lines of the exports. Malformed ones have their problem as ``PART``, and only they keep their text."""
+    lines = parse_csv_lines(read_csv_lines(spark, exports)).withColumnRenamed("problem", PART)
+    return lines.withColumns({"origin": F.lit("csv"), "line_text": F.when(F.isnotnull(PART), F.col("line_text"))})
+
+
+def _for_ranking(rows: DataFrame, origin: str) -> DataFrame:
+    """Rows without a key come along, which saves a scan. Kept apart by the task that read them, they do not pile up."""
+    keyless_group = F.when(~has_key(), F.spark_partition_id())
+    return rows.withColumns({"origin_rank": F.lit(ORIGINS.index(origin)), "keyless_group": keyless_group})
 
 
 def _deliveries(spark: SparkSession, export_rows: DataFrame, patterns: dict[str, str | None]) -> DataFrame:
-    """All rows with their ``origin``, and a ``reason`` for those that cannot be candidates."""
-    parts = [export_rows.withColumn("origin", F.lit("csv"))]
+    """All rows but the malformed lines, with their ``origin_rank`` and ``keyless_group``."""
+    parts = [_for_ranking(export_rows.where(F.isnull(PART)).select(*_DELIVERED), "csv")]
     parts += [
-        to_canonical_types(scan).select(*RAW, F.lit(origin).alias("origin"))
+        _for_ranking(to_canonical_types(scan).select(*RAW), origin)
         for origin, pattern in patterns.items()
         if pattern
         for scan in read_parquet_by_schema(spark, pattern)
     ]
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return rows.select(
-        "origin",
-        F.coalesce("problem", first_that_applies({"no_key": ~has_key()})).alias("reason"),
-        *RAW,
-        "source_file",
-        "line_no",
-        "line_text",
-    )
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
 def _ranked_candidates(rows: DataFrame) -> DataFrame:
-    """The rows without a ``reason``. The one that ``wins`` its county-year has the number of ``candidates``."""
+    """All rows, with the reason to set them aside as ``PART``. Winners have none, and the number of ``candidates``."""
     order = [
         (F.col("labor_force") > 0).eqNullSafe(True).desc(),
-        F.array_position(F.lit(ORIGINS), F.col("origin")).asc(),
+        F.asc("origin_rank"),
         *map(F.desc_nulls_last, TIE_BREAKERS),
     ]
-    candidates = rows.where(F.isnull("reason")).drop("reason", "line_text")
-    return mark_first_per_key(candidates, ["year", "fips"], order, "wins", count="candidates")
+    ranked = mark_first_per_key(rows, ["year", "fips", "keyless_group"], order, "wins", count="candidates")
+    reason = first_that_applies({"no_key": ~has_key(), "outranked": ~F.col("wins")})
+    origin = F.get(F.lit(ORIGINS), "origin_rank")
+    return ranked.select(origin.alias("origin"), *_DELIVERED, "candidates", reason.alias(PART))
+
+
+def _set_aside(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.where(F.isnotnull(PART)).select("origin", F.col(PART).alias("reason"), *_DELIVERED, *more)
 
 
 def consolidate_deliveries(
@@ -75,14 +81,15 @@ def consolidate_deliveries(
     Malformed lines, rows without a key and losing candidates replace the table's quarantine in the lake,
     so that the two add up to the input. The sources are only read, and a rerun gives the same table.
 
-    One shuffle ranks and counts the candidates, and leaves them arranged by year for the table.
+    One shuffle ranks and counts the candidates, and leaves them arranged by year for the table. Its output is
+    stored by outcome, so that the table and the quarantine each read only their own rows.
     """
-    with materialized(_export_rows(spark, exports)) as export_rows:
-        rows = _deliveries(spark, export_rows, {"raw": raw, "legacy": legacy})
-        with materialized(_ranked_candidates(rows)) as ranked:
-            losers = ranked.where("NOT wins").drop("wins", "candidates").withColumn("reason", F.lit("outranked"))
-            set_aside = rows.where(F.isnotnull("reason")).unionByName(losers, allowMissingColumns=True)
-            write_parquet(set_aside, lake.quarantine(table))
-            panel = add_state_name(split_county_state(ranked.where("wins"))).select(*PANEL, "origin", "candidates")
-            with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_YEARS):
-                return replace_table(panel, table, ["year"], lake.warehouse(table))
+    with (
+        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FOLDERS),
+        materialized(_export_rows(spark, exports)) as export_rows,
+        materialized(_ranked_candidates(_deliveries(spark, export_rows, {"raw": raw, "legacy": legacy}))) as ranked,
+    ):
+        set_aside = _set_aside(export_rows, "line_text").unionByName(_set_aside(ranked), allowMissingColumns=True)
+        write_parquet(set_aside, lake.quarantine(table))
+        panel = add_state_name(split_county_state(ranked.where(F.isnull(PART)))).select(*PANEL, "origin", "candidates")
+        return replace_table(panel, table, ["year"], lake.warehouse(table))

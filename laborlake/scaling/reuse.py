@@ -14,6 +14,8 @@ from laborlake.schemas import Schema, ddl
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+PART = "_part"
+
 _ROW_BYTES = 48
 _FIELD_BYTES = 8
 
@@ -38,9 +40,17 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for the length of a block; the table is removed afterwards."""
+    """Like :func:`materialize`, for the length of a block; the table is removed afterwards.
+
+    Rows with a ``PART`` column get a folder for each of its values, so that a filter on it reads no other rows.
+    """
     with storage.temporary_folder(rows.sparkSession) as folder:
-        yield materialize(rows, f"{folder}/rows")
+        path = f"{folder}/rows"
+        if PART in rows.columns:
+            rows.write.parquet(path, partitionBy=PART)
+            yield rows.sparkSession.read.schema(rows.schema).parquet(path)
+        else:
+            yield materialize(rows, path)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: Schema) -> DataFrame:

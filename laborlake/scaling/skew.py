@@ -5,7 +5,7 @@ aggregate, and most lookups here are aggregates. So hot keys are found in a samp
 The sample only steers the plan: results are the same whichever keys it finds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,18 +24,28 @@ _SALT = "_salt"
 _PREFIX = "_prefix"
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _fingerprint(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
+def _sample_hot_keys(rows: DataFrame, keys: Sequence[str], with_total: bool = False) -> dict[int | None, int]:
+    """About how many rows each hot fingerprint has. ``with_total`` counts all rows as one more key, None."""
+    sampled = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).select(F.expr(_fingerprint(keys)).alias("fingerprint"))
+    counts = (sampled.rollup if with_total else sampled.groupBy)("fingerprint").count()
+    hot = counts.where(F.col("count") >= HOT_ROWS * SAMPLE_SHARE).orderBy(F.desc("count"))
+    return {fingerprint: round(count / SAMPLE_SHARE) for fingerprint, count in hot.take(MAX_HOT_KEYS + with_total)}
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], fingerprints: Collection[int] | None = None) -> Column | None:
     """A test for the keys with about ``HOT_ROWS`` rows or more, or None if there are none.
 
-    Runs one small job over the key columns. Null counts as a key, and the test is never null.
+    Runs one small job over the key columns, unless their ``fingerprints`` have been sampled already.
+    Null counts as a key, and the test is never null.
     """
-    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sampled = rows.select(*keys).sample(SAMPLE_SHARE, seed=0)
-    counts = sampled.groupBy(F.expr(fingerprint).alias("fingerprint")).count()
-    hot = counts.where(F.col("count") >= HOT_ROWS * SAMPLE_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hot = _sample_hot_keys(rows, keys) if fingerprints is None else fingerprints
     if not hot:
         return None
-    return F.expr(f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in hot)})")
+    return F.expr(f"{_fingerprint(keys)} IN ({', '.join(f'{fingerprint}L' for fingerprint in hot)})")
 
 
 def _salt_count(rows: DataFrame) -> int:
@@ -85,8 +95,10 @@ def mark_first_per_key(
         prefixed = part.withColumn(_PREFIX, sort_prefix)
         return prefixed.withColumns({flag: F.row_number().over(ranking) == 1, **counted}).drop(_PREFIX)
 
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // SORTED_ROWS_PER_TASK + 1)
-    is_hot = find_hot_keys(rows, keys)
+    sizes = _sample_hot_keys(rows, keys, with_total=True)
+    total = sizes.pop(None, 0)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total // SORTED_ROWS_PER_TASK + 1)
+    is_hot = find_hot_keys(rows, keys, sizes)
     if is_hot is None:
         return marked(rows.repartitionByRange(tasks, *keys), keys, F.lit(1))
     ordinary = marked(rows.where(~is_hot).repartitionByRange(tasks, *keys), keys, F.lit(1))

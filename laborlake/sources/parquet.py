@@ -63,6 +63,8 @@ def _open(uri: str) -> pq.ParquetFile:
 def _list_row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
         with _open(uri) as file:
+            if not file.metadata.num_rows:
+                continue
             types = pa.schema([(field.name, field.type) for field in file.schema_arrow]).serialize().to_pybytes()
             groups = [{"uri": uri, "types": types, "row_group": group} for group in range(file.num_row_groups)]
         yield pa.RecordBatch.from_pylist(groups)
@@ -89,13 +91,15 @@ def read_listed_files(listing: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_parquet_by_schema(spark: SparkSession, pattern: str) -> list[DataFrame]:
-    """One DataFrame for each distinct schema among the matching files.
+    """One DataFrame for each distinct schema among the matching files that hold rows.
 
     Tasks read the footers, and only the distinct schemas are collected. Spark's own reader cannot pass
     over a file whose types differ, so where they do, tasks also read the rows, a row group at a time.
     """
     scan = read_parquet_glob(spark, pattern)
-    files = scan.select(F.col("_metadata.file_path").alias("uri")).distinct().repartition(shuffle_width(spark), "uri")
+    # This source gives one row per file and opens none. The Parquet scan would repeat each path for every row.
+    paths = spark.read.format("binaryFile").load(pattern).select(F.col("_metadata.file_path").alias("uri"))
+    files = paths.distinct().repartition(shuffle_width(spark), "uri")
     groups = materialize(files.mapInArrow(_list_row_groups, "uri string, types binary, row_group bigint"))
     distinct = sorted(bytes(row.types) for row in groups.select("types").distinct().collect())
     schemas = [from_arrow_schema(pa.ipc.read_schema(pa.py_buffer(types))) for types in distinct]

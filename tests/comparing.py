@@ -2,12 +2,13 @@
 
 import io
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.snapshot import TABLES, table_path
 
@@ -34,6 +35,20 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's own counters, such as ``inputRecords()``, for each stage of the jobs that ``action`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(stage) for stage in sorted(stages) if tracker.getStageInfo(stage)]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from laborlake import snapshot, storage
 from laborlake.plans import backfill, consolidate, exports, ingest, maintenance, publish
 from laborlake.quality.raw_zone import check_labor_figures
-from laborlake.schemas import CSV_HEADER, CSV_LINES, LEGACY, LOAD_YEAR, REVISIONS, STORED_RAW
+from laborlake.schemas import CSV_HEADER, CSV_LINES, LEGACY, LOAD_YEAR, RAW, REVISIONS, STORED_RAW
 from laborlake.sinks import parquet
 from laborlake.sources.parquet import read_yearly_parquet
 from laborlake.sources.task_files import move_files
@@ -26,7 +26,7 @@ from tests.builders import (
     revision,
     values,
 )
-from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of, stages_of
 
 BLANK = [None] * 10
 
@@ -241,6 +241,13 @@ def test_types_are_taken_from_each_file(spark, tmp_path, lake):
     assert_same_rows(unified, [(*row, "old", row[-1] in "35") for row in values(rows)])
 
 
+def test_the_types_of_a_file_without_rows_do_not_count(spark, tmp_path, lake):
+    builders.write_table(tmp_path / "old/full.parquet", [raw_row()])
+    builders.write_table(tmp_path / "old/other.parquet", [], {"remark": "string"})
+    unified = maintenance.unify_number_types(spark, {"old": f"{tmp_path}/old"}, lake.raw)
+    assert_same_rows(unified.select(*RAW), values([raw_row()]))
+
+
 def test_merging_revisions_keeps_the_origin_of_other_rows(spark, lake):
     parquet.replace_all_years(frame(spark, [raw_row("02002", source_file="a.xlsx", row_no=7)], STORED_RAW), lake.raw)
     maintenance.upsert_revisions(frame(spark, [revision(1, day=1)], REVISIONS), lake)
@@ -408,3 +415,34 @@ def test_consolidating_stores_and_shuffles_raw_rows_once(spark, tmp_path, lake,
     assert sum(stored) == 2 * len(keys)
     assert "Exchange" not in plans[0]
     assert len(data_files(Path(lake.warehouse(table)))) < 32 + spark.sparkContext.defaultParallelism
+
+
+def test_consolidating_reads_raw_rows_three_times_and_ranked_rows_once(spark, tmp_path, lake):
+    rows = [raw_row(f"{county:05}", year) for county in range(500) for year in (2005, 2005, 2006, None)]
+    builders.write_table(tmp_path / "raw.parquet", rows)
+    exports_folder = builders.write_files(tmp_path / "csv", {"a.csv": b"header"})
+    arguments = exports_folder, lake, snapshot.new_table_name(spark, "panel"), f"{tmp_path}/raw.parquet"
+    stages = stages_of(spark, lambda: consolidate.consolidate_deliveries(spark, *arguments))
+    assert len(rows) <= sum(stage.inputRecords() for stage in stages) < 4.1 * len(rows)
+
+
+@pytest.mark.parametrize("copies", [0, 2, 10_000])
+def test_consolidating_sets_aside_keyless_and_repeated_rows_whole(spark, tmp_path, lake, copies):
+    # The faulty lines are made up for the test.
+    exports_folder = builders.write_files(tmp_path / "csv", {"a.csv": b'header\n"open\n\n,,,,2005,,,,,'})
+    keyless, repeated = [{}, raw_row(fips=None), raw_row(year=None)] * copies, [raw_row("")] * copies
+    builders.write_table(tmp_path / "raw/whole.parquet", keyless + repeated)
+    builders.write_table(tmp_path / "raw/real.parquet", [raw_row(year=2005.5)] * copies, LEGACY)
+    table = snapshot.new_table_name(spark, "panel")
+    panel = consolidate.consolidate_deliveries(spark, exports_folder, lake, table, f"{tmp_path}/raw")
+    assert_same_rows(panel.select("fips", "origin", "candidates"), [("", "raw", copies)] if copies else [])
+    set_aside = spark.read.parquet(lake.quarantine(table))
+    assert set_aside.columns == ["origin", "reason", *RAW, "source_file", "line_no", "line_text"]
+    expected = [
+        ("csv", "bad_quoting", *BLANK, 2, '"open'),
+        ("csv", "field_count", *BLANK, 3, ""),
+        ("csv", "no_key", *values([{"year": 2005}])[0], 4, None),
+        *(("raw", "no_key", *row, None, None) for row in values(keyless + [raw_row(year=None)] * copies)),
+        *(("raw", "outranked", *row, None, None) for row in values(repeated[1:])),
+    ]
+    assert_same_rows(set_aside.drop("source_file"), expected)
