@@ -1,19 +1,21 @@
 """Merging many small Parquet files into few."""
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laborlake import storage
 from laborlake.scaling.reuse import cached, literal_table
-from laborlake.schemas import ddl
-from laborlake.sources.parquet import detect_schema, read_listed_files
+from laborlake.schemas import LOAD_YEAR, RAW, ddl
+from laborlake.sources.parquet import detect_schema, read_listed_files, read_yearly_parquet
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _REPORT = dict.fromkeys(["row_count", "files_before", "files_after"], "bigint")
+_CHECKED = ["rows", "checksum", "files"]
 
 
 def _row_hash(scan: DataFrame) -> Column:
@@ -28,6 +30,10 @@ def _list_files(scan: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     )
 
 
+def _by_partition(folders: DataFrame, partition_by: Sequence[str]) -> dict[tuple, Row]:
+    return {tuple(row[name] for name in partition_by): row for row in folders.collect() if row.files}
+
+
 def _inventory(files: DataFrame, partition_by: Sequence[str]) -> dict[tuple, Row]:
     """The ``rows``, their ``checksum``, the ``files`` and the ``bytes`` of each partition folder."""
     folders = files.groupBy(*partition_by).agg(
@@ -36,7 +42,26 @@ def _inventory(files: DataFrame, partition_by: Sequence[str]) -> dict[tuple, Row
         F.count("*").alias("files"),
         F.sum("file_size").alias("bytes"),
     )
-    return {tuple(row[name] for name in partition_by): row for row in folders.collect() if row.files}
+    return _by_partition(folders, partition_by)
+
+
+def summarize_years(spark: SparkSession, zone: str) -> DataFrame:
+    """A ``read_back`` for raw rows stored by their year, which adds ``distinct_rows`` and the sum of ``labor_force``.
+
+    A row counts only in the folder of its own year, null being one, so a misfiled row fails the compaction.
+    """
+    scan = read_yearly_parquet(spark, zone, {**RAW, LOAD_YEAR: "int"})
+    in_own_folder, copies = F.col("year").eqNullSafe(F.col(LOAD_YEAR)), F.col("count")
+    variants = scan.where(in_own_folder).groupBy(*RAW).count().withColumn(LOAD_YEAR, F.col("year"))
+    contents = variants.groupBy("year").agg(
+        F.sum(copies).alias("rows"),
+        F.sum(_row_hash(scan) * copies).alias("checksum"),
+        F.count("*").alias("distinct_rows"),
+        F.sum(F.col("labor_force") * copies).alias("labor_force"),
+    )
+    file_counts = Counter(uri.split("/")[-2].partition("=")[2] for uri in scan.inputFiles())
+    folders = literal_table(spark, list(file_counts.items()), {LOAD_YEAR: "string", "files": "bigint"})
+    return contents.join(folders.withColumn(LOAD_YEAR, F.col(LOAD_YEAR).try_cast("int")), in_own_folder).drop("year")
 
 
 def _one_task_per_file(rows: DataFrame, partition_by: Sequence[str], file_counts: dict[tuple, int]) -> DataFrame:
@@ -70,6 +95,7 @@ def compact_parquet(
     partition_by: Sequence[str] = (),
     file_bytes: int = TARGET_FILE_BYTES,
     files: int | None = None,
+    read_back: Callable[[SparkSession, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Copy a dataset, with the columns of all its files, into files of about ``file_bytes``.
 
@@ -77,6 +103,9 @@ def compact_parquet(
     so many ``files`` per partition takes a shuffle. The source stays as it is. Fails if the row counts or the
     sums of row hashes of the two folders differ. Returns ``row_count``, ``files_before`` and ``files_after``
     per partition.
+
+    A caller that summarizes the target anyway saves a scan with ``read_back``, such as :func:`summarize_years`.
+    It gives each partition's ``rows``, ``checksum`` and ``files``, and its other columns are added to the report.
     """
     outer, inner = sorted(f"{storage.to_uri(spark, path)}/" for path in (source, target))
     if inner.startswith(outer):
@@ -93,9 +122,17 @@ def compact_parquet(
             rows = read_listed_files(_packed(listing, partition_by, file_counts), scan.schema)
         rows.write.option("partitionOverwriteMode", "static").parquet(target, "overwrite", list(partition_by))
 
-    after = _inventory(_list_files(spark.read.schema(ddl(schema)).parquet(target), partition_by), partition_by)
+    if read_back:
+        summary = read_back(spark, target)
+        after, figures = _by_partition(summary, partition_by), dict(summary.drop(*partition_by, *_CHECKED).dtypes)
+    else:
+        written = spark.read.schema(ddl(schema)).parquet(target)
+        after, figures = _inventory(_list_files(written, partition_by), partition_by), {}
     contents = [{key: (found.rows, found.checksum) for key, found in side.items()} for side in (before, after)]
     if contents[0] != contents[1]:
         raise RuntimeError(f"{target} does not hold the same rows as {source}")
-    report = [(*key, found.rows, before[key].files, found.files) for key, found in after.items()]
-    return literal_table(spark, report, {**{name: schema[name] for name in partition_by}, **_REPORT})
+    report = [
+        (*key, found.rows, before[key].files, found.files, *(found[name] for name in figures))
+        for key, found in after.items()
+    ]
+    return literal_table(spark, report, {**{name: schema[name] for name in partition_by}, **_REPORT, **figures})

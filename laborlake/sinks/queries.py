@@ -40,10 +40,10 @@ def materialize_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return catalog.materialize_table(spark, name, f"{name}_by_year", ["year"])
 
 
-def _compact(spark: SparkSession, sf_dir: str, target: str) -> DataFrame:
+def _compact(spark: SparkSession, sf_dir: str, target: str, **options) -> DataFrame:
     with storage.temporary_folder(spark) as zone:
         snapshot.restore_fragmented_zone(spark, sf_dir, zone)
-        return compaction.compact_parquet(spark, zone, target, [LOAD_YEAR])
+        return compaction.compact_parquet(spark, zone, target, [LOAD_YEAR], **options)
 
 
 def compact_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,11 +56,7 @@ def compact_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compact_raw_zone(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact a raw zone of small files, and show per year the rows it holds and its files before and after."""
     target = storage.scratch_folder(spark, "compacted")
-    files = _compact(spark, sf_dir, target)
-    variants = read_yearly_parquet(spark, target).groupBy(*RAW).count()
-    contents = variants.groupBy("year").agg(
-        F.count("*").alias("distinct_rows"), F.sum(F.col("labor_force") * F.col("count")).alias("labor_force")
-    )
-    return contents.join(files, F.col("year").eqNullSafe(F.col(LOAD_YEAR))).select(
-        "year", "row_count", "distinct_rows", "labor_force", "files_before", "files_after"
+    report = _compact(spark, sf_dir, target, read_back=compaction.summarize_years)
+    return report.select(
+        F.col(LOAD_YEAR).alias("year"), "row_count", "distinct_rows", "labor_force", "files_before", "files_after"
     )

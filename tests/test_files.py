@@ -23,7 +23,7 @@ from laborlake.sources.catalog import refresh_external_table, register_external_
 from laborlake.sources.csv import read_csv_export, read_csv_inferred, read_csv_lines, read_csv_strings, read_csv_typed
 from laborlake.sources.parquet import read_parquet_glob, read_yearly_parquet
 from tests.builders import data_files, frame, raw_row, revision, values, write_files, write_table
-from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of, stages_of
 
 LINE = 'CN0100100000000,01,001,"Alder County, AL",2005,2000,1918,82,4.5,01001'
 
@@ -187,6 +187,40 @@ def test_compact_raw_zone(spark, awkward_snapshot, awkward_db):
     assert all(row.files_before > 1 and row.files_after == 1 for row in summary.collect())
 
 
+def test_the_compacted_zone_is_checked_and_summarized_in_one_scan(spark, tmp_path):
+    rows = [raw_row(f"{county:05}", year) for county in range(500) for year in (2005, None)]
+    write_table(tmp_path / "raw_employment.parquet", rows)
+    stages = stages_of(spark, lambda: sinks.compact_raw_zone(spark, str(tmp_path)).collect())
+    # One scan each of the archive, the small files and the compacted ones.
+    assert len(rows) <= sum(stage.inputRecords() for stage in stages) < 3.1 * len(rows)
+
+
+def test_the_compacted_zone_counts_blank_repeated_and_odd_rows(spark, tmp_path):
+    rates = [raw_row(unemployment_rate=rate) for rate in (0.0, -0.0, float("nan"), float("nan"), None)]
+    write_table(tmp_path / "raw_employment.parquet", [{}, {}, {"fips": ""}, *rates, raw_row(year=-1)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    summary = sinks.compact_raw_zone(session, str(tmp_path)).drop("files_before")
+    assert_same_rows(summary, [(None, 3, 2, None, 2), (2005, 5, 3, 10_000, 3), (-1, 1, 1, 2000, 1)])
+
+
+@pytest.mark.parametrize(
+    "written",
+    [
+        [raw_row(load_year=2005), raw_row(load_year=2005, unemployed=83), {}],
+        [raw_row(load_year=2005), {}],
+        [raw_row(load_year=2005), raw_row(load_year=None), {LOAD_YEAR: 2005}],
+    ],
+    ids=["changed", "lost", "misfiled"],
+)
+def test_a_yearly_summary_notices_a_faulty_copy(spark, tmp_path, monkeypatch, written):
+    write_table(tmp_path / "raw_employment.parquet", [raw_row(), raw_row(), {}])
+    # The faulty copies are made up for the test.
+    monkeypatch.setattr(compaction, "read_listed_files", lambda *_: frame(spark, written, {**RAW, LOAD_YEAR: "int"}))
+    with pytest.raises(RuntimeError, match="same rows"):
+        sinks.compact_raw_zone(spark, str(tmp_path))
+
+
 def test_an_external_table_follows_its_folder_and_never_owns_it(spark, lake):
     name = snapshot.new_table_name(spark, "raw")
     parquet.write_yearly_parquet(frame(spark, [raw_row(year=None)]), lake.raw)
