profile_raw_columns: size the tasks from the input

Symptom: The profile spilled on large tables, because each task keeps all its different cells, up to nine per row, in a hash table.
Evidence: On only 0.05 GB a reading task held 369 MB and a merging task 185 MB, and the number of merging tasks did not follow the input.
Fix: Compute the profile with one task per 4 MB of input on both sides of the shuffle, store its few rows, and restore the session's settings. It is still one scan with exact counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 566 s, shuffle 1.58 -> 2.58 GB, spill 1.18 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 62 -> 7 s, peak JVM execution memory of a task 885 -> 201 MB; at 6 GB of input CPU 4004 -> 2488 s, shuffle 9.04 -> 17.20 GB, spill 7.07 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 84 -> 7 s, peak JVM execution memory of a task 1074 -> 369 MB; with hot keys, at 1 GB of input CPU 773 -> 569 s, shuffle 1.53 -> 2.52 GB, spill 1.15 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 56 -> 9 s, peak JVM execution memory of a task 885 -> 201 MB.

@@ -9,7 +9,9 @@ from laborlake.functions.geography import fips_state
 from laborlake.functions.numbers import percent
 from laborlake.functions.rules import all_that_apply, any_of
 from laborlake.operators.county_years import by_year, county_series, has_key
+from laborlake.scaling.reuse import materialize
 from laborlake.schemas import COUNTS, FIRST_YEAR, KEY, LAST_YEAR, RAW
+from laborlake.session import small_tasks
 from laborlake.sinks.parquet import write_parquet
 
 log = logging.getLogger(__name__)
@@ -17,6 +19,9 @@ log = logging.getLogger(__name__)
 # A rate with one decimal may lie half a step from the exact ratio, and a hair more in floating point.
 RATE_TOLERANCE = 0.051
 
+# A profiling task holds each of its different cells unpacked, which takes dozens of times their size in Parquet.
+PROFILE_TASK_BYTES = 4 * 1024 * 1024
+
 
 def repeated_county_years(raw: DataFrame) -> DataFrame:
     """The county-years with several rows; they are ``conflicting`` unless all are plain copies."""
@@ -62,7 +67,10 @@ def check_labor_figures(raw: DataFrame, folder: str) -> DataFrame:
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:
-    """Per year and column: rows, nulls, empty or zero values, and the exact number of distinct values."""
+    """Per year and column: rows, nulls, empty or zero values, and the exact number of distinct values.
+
+    The profile is computed by this call, in tasks whose number follows the size of the files, and is then stored.
+    """
     columns = {name: sql_type for name, sql_type in RAW.items() if name != "year"}
     # Each value sits in the slot of its own type, so numbers are never formatted as text.
     slots = {"string": "text", "bigint": "whole", "double": "real"}
@@ -86,7 +94,9 @@ def profile_columns(raw: DataFrame) -> DataFrame:
         rows_where(is_blank).alias("empty_or_zero_count"),
         F.count_if(is_filled).alias("distinct_count"),
     )
-    return profile.withColumn("index", F.get(F.lit(list(columns)), "index")).withColumnRenamed("index", "column_name")
+    named = profile.withColumn("index", F.get(F.lit(list(columns)), "index")).withColumnRenamed("index", "column_name")
+    with small_tasks(raw, PROFILE_TASK_BYTES):
+        return materialize(named)
 
 
 def reporting_coverage(raw: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:

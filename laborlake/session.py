@@ -1,10 +1,11 @@
 """A Spark session with suitable defaults. Every job also runs in a session of the caller's own."""
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -58,3 +59,26 @@ def setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator
             spark.conf.unset(name)
         else:
             spark.conf.set(name, usual)
+
+
+def _at_most(spark: SparkSession, name: str, size: int) -> AbstractContextManager[None]:
+    """Lower a :func:`setting` such as ``128m`` to ``size`` bytes, unless it is lower already."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return setting(spark, name, min(size, int(number) * 1024 ** "bkmgtp".index(unit or "b")))
+
+
+@contextmanager
+def small_tasks(scan: DataFrame, task_bytes: int) -> Iterator[None]:
+    """For the length of a block, give a task about ``task_bytes`` of the files of ``scan``, or one larger row group.
+
+    Shuffles get at least as many tasks as the scan, and are merged only up to the same size.
+    """
+    spark = scan.sparkSession
+    with (
+        _at_most(spark, "spark.sql.files.maxPartitionBytes", task_bytes),
+        _at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes),
+    ):
+        # A DataFrame keeps the splits it was first planned with, so a new one is asked.
+        splits = scan.select("*").rdd.getNumPartitions()
+        with setting(spark, SHUFFLE_PARTITIONS, max(splits, shuffle_width(spark))):
+            yield
